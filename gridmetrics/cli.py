@@ -85,7 +85,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     if parameter.annotation is Pace:
-        command.add_argument("--every", help='keep running at this interval, e.g. "30 seconds" (default: catch up and stop)')
+        command.add_argument("--every", help='keep running, e.g. every "30 seconds" (default: catch up and stop)')
         command.add_argument("--files-per-batch", type=int, help="take at most this many files at a time")
         return
     required = parameter.default is parameter.empty

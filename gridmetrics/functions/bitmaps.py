@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gridmetrics.functions.numbers import add_up, clamp, power_of_two
+from gridmetrics.functions.numbers import add_up, clamp
 
 SIDE = 8
 FULL = -1
@@ -19,11 +19,6 @@ FIRST_ROWS = [corner(count, SIDE) for count in range(SIDE + 1)]
 FIRST_COLS = [corner(SIDE, count) for count in range(SIDE + 1)]
 
 
-def bit_at(row: Column, col: Column) -> Column:
-    """The bitmap that holds only position (``row``, ``col``), both 0..7."""
-    return power_of_two(row * SIDE + col)
-
-
 def without(bits: Column, removed: Column) -> Column:
     """The positions of ``bits`` that are not in ``removed``."""
     return bits.bitwiseAND(F.bitwise_not(removed))

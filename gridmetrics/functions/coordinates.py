@@ -8,6 +8,14 @@ from gridmetrics.functions.numbers import power_of_two, quotient
 # The eight surrounding positions as (row, column) steps, in reading order.
 NEIGHBOR_STEPS = [(dr, dc) for dr in (-1, 0, 1) for dc in (-1, 0, 1) if dr or dc]
 
+# Values are shuffled in square patches with this many positions a side, a power of two.
+PATCH_SIDE = 4
+
+
+def step_array(steps: list[tuple[int, int]]) -> Column:
+    """A constant array of ``(dr, dc)`` structs, for exploding a cell into positions near it."""
+    return F.array(*(F.struct(F.lit(dr).alias("dr"), F.lit(dc).alias("dc")) for dr, dc in steps))
+
 
 def cell_index(r: Column, c: Column, width: Column) -> Column:
     """The row-major key of a position in a buffer that has a one-cell border around its columns."""

@@ -28,6 +28,11 @@ def clamp(value: Column, low: float, high: float) -> Column:
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 
+def finite(value: Column) -> Column:
+    """``value``, or null if it is infinite or NaN."""
+    return F.when(F.abs(value) < float("inf"), value)
+
+
 def power_of_two(exponent: Column) -> Column:
     """A 64-bit integer with only bit ``exponent`` (0..63) set."""
     return F.call_function("shiftleft", F.lit(1).cast("long"), exponent.cast("int"))

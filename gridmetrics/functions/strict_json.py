@@ -4,6 +4,8 @@ Left to itself, ``from_json`` accepts single quotes and NaN, ignores whatever fo
 and converts between numbers and strings. Feeds are audited here, so none of that may pass unnoticed.
 """
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,22 +17,40 @@ _STRICT = {
 
 
 def json_object(text: Column, schema: str) -> Column:
-    """``text`` parsed as ``schema`` (a struct or map of variants), if it is one complete JSON object.
+    """``text`` parsed as ``schema``, a struct or a map, if it is one complete JSON object that fits it.
 
     The text is parsed inside an envelope that ends with the text's own hash. The parser only arrives at
     that seal by reading all of the text, which rules out trailing garbage without a second parse.
-    In a struct, the last of repeated members counts.
+    In a struct, the last of repeated members counts, and a ``string`` field takes any member as text.
     """
     seal = F.xxhash64(text)
     envelope = F.concat(F.lit('{"items":['), text, F.lit('],"seal":'), seal.cast("string"), F.lit("}"))
-    parsed = F.from_json(envelope, f"items array<{schema}>, seal bigint, broken string", _STRICT)
 
     def unwrap(result: Column) -> Column:
         whole = result["broken"].isNull() & (result["seal"] == seal) & (F.array_size(result["items"]) == 1)
         return F.when(whole, F.get(result["items"], 0))
 
-    # Passing the result through a lambda names it, so the text is parsed once for its four uses.
-    return F.transform(F.array(parsed), unwrap)[0]
+    return _using(F.from_json(envelope, f"items array<{schema}>, seal bigint, broken string", _STRICT), unwrap)
+
+
+def json_record(text: Column, members: Mapping[str, str]) -> Column:
+    """Like :func:`json_object`, but an ``int`` or ``double`` member of another kind is just a null field.
+
+    ``members`` maps names to SQL types. Numbers are read directly as long as all of them fit, which is
+    nearly always. Only the remaining documents are read again by the slower way of variants.
+    """
+    readers = {"int": _as_int, "double": _as_double}
+    numbers = {name: readers[sql_type] for name, sql_type in members.items() if sql_type in readers}
+
+    def parse(types: Mapping[str, str]) -> Column:
+        fields = ", ".join(f"`{name}`: {sql_type}" for name, sql_type in types.items())
+        return json_object(text, f"struct<{fields}>")
+
+    def salvage(loose: Column) -> Column:
+        fields = ((numbers[name](loose[name]) if name in numbers else loose[name]).alias(name) for name in members)
+        return F.when(loose.isNotNull(), F.struct(*fields))
+
+    return F.coalesce(parse(members), _using(parse({**members, **dict.fromkeys(numbers, "variant")}), salvage))
 
 
 def json_type(member: Column) -> Column:
@@ -44,22 +64,18 @@ def json_type(member: Column) -> Column:
 
 
 def as_string(member: Column) -> Column:
-    """A member's text if it is a JSON string, else null."""
+    """A variant's text if it is a JSON string, else null."""
     return F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))
 
 
-def as_int(member: Column) -> Column:
-    """A member's value if it is an unquoted 32-bit integer without point or exponent, else null."""
+def _as_int(member: Column) -> Column:
     return F.when(F.schema_of_variant(member) == "BIGINT", member.try_cast("int"))
 
 
-def as_finite_number(member: Column) -> Column:
-    """A member's value if it is an unquoted number that fits a double, else null."""
-    value = member.try_cast("double")
-    is_number = ~F.schema_of_variant(member).isin("STRING", "BOOLEAN")
-    return F.when(is_number & (F.abs(value) < float("inf")), value)
+def _as_double(member: Column) -> Column:
+    return F.when(json_type(member) == "number", member.try_cast("double"))
 
 
-def as_token(member: Column) -> Column:
-    """The text of a string or of an unquoted integer, else null: for members sent either way."""
-    return F.when(F.schema_of_variant(member).isin("STRING", "BIGINT"), member.cast("string"))
+def _using(value: Column, function: Callable[[Column], Column]) -> Column:
+    """``function(value)`` with ``value`` evaluated once, however often the function uses it."""
+    return F.transform(F.array(value), function)[0]

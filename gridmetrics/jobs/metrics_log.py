@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmetrics.operators.telemetry.metrics import STAMP_MEMBER, metrics_document, parse_metrics, reported_metrics
+from gridmetrics.sources.files import Location
 from gridmetrics.sources.tables import CLOCK_MARKS
 
 _AS_WRITTEN = (
@@ -23,8 +24,9 @@ def write_metrics(records: DataFrame, path: str) -> None:
 
 
 def read_metrics(spark: SparkSession, path: str) -> DataFrame:
-    """The log as one typed table. Bad lines stay, with their raw ``line`` and ``valid`` false."""
-    return parse_metrics(spark.read.text(path).toDF("line"))
+    """The log as one typed table, empty before the first run. Bad lines stay, with ``valid`` false."""
+    lines = spark.read.text(path) if Location(spark, path).exists() else spark.createDataFrame([], "value string")
+    return parse_metrics(lines.toDF("line"))
 
 
 def read_as_written(spark: SparkSession, path: str) -> DataFrame:

@@ -12,7 +12,7 @@ from gridmetrics.operators.grid.passes import PASSES_PER_LEG, advance
 from gridmetrics.operators.grid.rules import STANDARD_RULE
 from gridmetrics.operators.telemetry.engines import SPARSE_ENGINE
 from gridmetrics.session import session_settings
-from gridmetrics.sources.files import Location
+from gridmetrics.sources.files import fingerprint
 from gridmetrics.sources.tables import CELL_SNAPSHOTS
 from gridmetrics.sources.versioned import VersionedTable
 
@@ -51,11 +51,11 @@ def run_sparse_grids(
         raise ValueError("source, output, progress and metrics must be four different locations")
     clock = RunClock()
     cells = CELL_SNAPSHOTS.read(spark, source)
-    fingerprint = Location(spark, source).fingerprint()
+    inputs = fingerprint(spark, source)
 
     saved = VersionedTable(spark, progress)
     notes = saved.notes()
-    if notes.get("input") == fingerprint and notes["passes"] <= passes:
+    if notes.get("inputs") == inputs and notes["passes"] <= passes:
         resumed_at, blocks = notes["passes"], saved.read()
         log.info("Resuming after pass %d", resumed_at)
     else:
@@ -67,7 +67,7 @@ def run_sparse_grids(
         while passes - done > save_every:
             done += save_every
             state = advance(blocks, STANDARD_RULE, save_every)
-            blocks = saved.replace(state, notes={"input": fingerprint, "passes": done}).read()
+            blocks = saved.replace(state, notes={"inputs": inputs, "passes": done}).read()
             log.info("Saved pass %d of %d", done, passes)
         final = unpack_blocks(advance(blocks, STANDARD_RULE, passes - done))
         table = VersionedTable(spark, output).replace(final.observe(total, F.count("*").alias("n_cells")))

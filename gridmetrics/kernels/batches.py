@@ -5,6 +5,9 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 
+from gridmetrics.functions.bitmaps import SIDE
+from gridmetrics.functions.coordinates import PATCH_SIDE
+
 Arrays = dict[str, np.ndarray]
 
 # A kernel takes one entry per tile and one entry per item, and yields sets of output columns.
@@ -12,8 +15,8 @@ Arrays = dict[str, np.ndarray]
 Kernel = Callable[[Arrays, Arrays], Iterable[Arrays]]
 
 # A kernel gets about this many items at once: enough to hide Python's overhead, few enough for the cache.
-ITEMS_PER_CALL = 32_768
-TILES_PER_CALL = 512
+ITEMS_PER_CALL = 8192
+TILES_PER_CALL = 256
 
 
 def apply_kernel(
@@ -25,13 +28,40 @@ def apply_kernel(
             numbers = (field.name for field in chunk.schema if pa.types.is_integer(field.type))
             tiles = {name: chunk[name].to_numpy() for name in numbers}
             flat = chunk["items"].flatten()
-            items = {field.name: column.to_numpy() for field, column in zip(flat.type, flat.flatten())}
+            items = {field.name: _to_numpy(column) for field, column in zip(flat.type, flat.flatten())}
             items["tile"] = list_owners(chunk["items"])
             for result in kernel(tiles, items):
                 columns = {name: chunk[name].take(result["tile"]) for name in keys}
                 yield pa.record_batch(columns | {name: result[name] for name in outputs})
 
 
+def cells_near_tile(size: int, halo: int, tiles: Arrays, patches: Arrays) -> Arrays:
+    """Unpack the cells up to ``halo`` outside their tile, with ``row`` and ``col`` counted from there."""
+    patch, slot = np.nonzero(~patches["values"].mask)
+    tile = patches["tile"]
+    row = (patches["top"] - tiles["tile_top"][tile] + halo)[patch] + slot // PATCH_SIDE
+    col = (patches["left"] - tiles["tile_left"][tile] + halo)[patch] + slot % PATCH_SIDE
+    near = (np.minimum(row, col) >= 0) & (np.maximum(row, col) < size + 2 * halo)
+    cells = {"tile": tile[patch], "row": row, "col": col, "v": patches["values"].data[patch, slot]}
+    return {name: column[near] for name, column in cells.items()}
+
+
+def cells_of_blocks(blocks: Arrays) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Unpack bitmaps into the tile, row and column of each cell."""
+    set_bits = np.flatnonzero(np.unpackbits(blocks["bits"].view(np.uint8), bitorder="little"))
+    block, slot = np.divmod(set_bits, SIDE * SIDE)
+    return blocks["tile"][block], blocks["top"][block] + slot // SIDE, blocks["left"][block] + slot % SIDE
+
+
+def _to_numpy(column: pa.Array) -> np.ndarray:
+    """A plain column as a vector, and a column of equally long lists as a matrix that masks its nulls."""
+    if not pa.types.is_list(column.type):
+        return column.to_numpy()
+    flat = column.flatten()
+    entries = np.ma.array(flat.fill_null(0).to_numpy(), mask=flat.is_null().to_numpy(zero_copy_only=False))
+    return entries.reshape(len(column), -1)
+
+
 def _chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     weights = batch["items"].value_lengths().to_numpy() + ITEMS_PER_CALL // TILES_PER_CALL
     _, starts, sizes = np.unique(np.cumsum(weights) // ITEMS_PER_CALL, return_index=True, return_counts=True)

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 
 from gridmetrics.functions.bitmaps import FIRST_COLS, FIRST_ROWS, SIDE
-from gridmetrics.kernels.batches import Arrays, list_owners, to_lists
+from gridmetrics.kernels.batches import Arrays, cells_of_blocks, list_owners, to_lists
 
 _FIRST_ROWS = np.array(FIRST_ROWS).astype(np.uint64)
 _FIRST_COLS = np.array(FIRST_COLS).astype(np.uint64)
@@ -69,10 +69,9 @@ def final_ones(keep: int, add: int, side: pa.Array, passes: pa.Array, ones: pa.L
     tiles |= {"keep": origin * keep, "add": origin * add, "passes": passes.to_numpy()}
     r, c = np.divmod(ones.flatten().to_numpy(), side[board] + 2)
     row, col = (r - 1) % SIDE, (c - 1) % SIDE
+    blocks = {"tile": board, "top": r - row, "left": c - col, "bits": 1 << (SIDE * row + col)}
     found = [np.empty(0, np.int64)]
-    for state in final_states(tiles, {"tile": board, "top": r - row, "left": c - col, "bits": 1 << (SIDE * row + col)}):
-        block, bit = np.divmod(np.flatnonzero(np.unpackbits(state["bits"].view(np.uint8), bitorder="little")), 64)
-        board, r, c = state["tile"][block], state["top"][block] + bit // SIDE, state["left"][block] + bit % SIDE
+    for board, r, c in map(cells_of_blocks, final_states(tiles, blocks)):
         found.append((board << 32) + r * (side[board] + 2) + c)
     ordered = np.sort(np.concatenate(found))
     return to_lists(ordered >> 32, pa.array(ordered.astype(np.int32)), len(side))

@@ -6,7 +6,7 @@ from itertools import batched
 import numpy as np
 import pyarrow as pa
 
-from gridmetrics.kernels.batches import Arrays, to_lists
+from gridmetrics.kernels.batches import Arrays, cells_near_tile, to_lists
 
 # Links are merged this many Arrow batches at a time, which bounds a task's memory.
 BATCHES_PER_MERGE = 100
@@ -15,14 +15,14 @@ BATCHES_PER_MERGE = 100
 _SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
 
 
-def fragments(size: int, tiles: Arrays, cells: Arrays) -> Iterator[Arrays]:
-    """Kernel: summarise the touching cells of tiles that come with a halo of one position.
+def fragments(size: int, tiles: Arrays, patches: Arrays) -> Iterator[Arrays]:
+    """Kernel: summarise each tile's groups of touching cells, looking one position beyond its edge.
 
-    A fragment is named after its first cell inside the tile. If it reaches the halo, ``seam`` lists
-    its cells on both sides of the tile's edge; another tile's fragment will list some of the same.
+    A fragment is named after its first cell inside the tile. If it reaches over the edge, ``seam`` lists
+    its cells on both sides of it; another tile's fragment will list some of the same.
     """
-    row = cells["r"] - tiles["tile_top"][cells["tile"]] + 1
-    col = cells["c"] - tiles["tile_left"][cells["tile"]] + 1
+    cells = cells_near_tile(size, 1, tiles, patches)
+    row, col = cells["row"], cells["col"]
     stride = size + 3
     spots, order = np.unique((cells["tile"] * stride + row) * stride + col, return_index=True)
     later = spots[:, None] + np.array([1, stride - 1, stride, stride + 1])
@@ -32,7 +32,8 @@ def fragments(size: int, tiles: Arrays, cells: Arrays) -> Iterator[Arrays]:
 
     by_label = np.argsort(label, kind="stable")
     label, order = label[by_label], order[by_label]
-    tile, r, c, v = (cells[name][order] for name in ("tile", "r", "c", "v"))
+    tile, v = cells["tile"][order], cells["v"][order]
+    r, c = tiles["tile_top"][tile] + row[order] - 1, tiles["tile_left"][tile] + col[order] - 1
     depth = np.minimum(np.minimum(row, col), size + 1 - np.maximum(row, col))[order]
     own = depth > 0
     names, starts, counts = np.unique(label[own], return_index=True, return_counts=True)

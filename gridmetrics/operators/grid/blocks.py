@@ -1,7 +1,9 @@
 """Blocks: the occupancy of 8 x 8 positions in one row ``(grid_id, top, left, bits)``.
 
-Operators that ignore values work on blocks. Packing is a map-side ``bit_or``, so it absorbs repeated
-rows and hot cells before the shuffle, which then moves up to 64 times fewer rows than cells would.
+Operators that ignore values work on blocks. Packing is a ``bit_or`` that starts on the map side, so it
+absorbs repeated rows and hot cells before the shuffle, which then moves up to 64 times fewer rows than
+cells would. Blocks that are packed with a ``halo`` overlap, so that each of their inner positions finds
+its surroundings in its own row.
 """
 
 from collections.abc import Sequence
@@ -10,47 +12,53 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridmetrics.functions.bitmaps import SIDE, bit_at
-from gridmetrics.functions.numbers import all_present, quotient
+from gridmetrics.functions.bitmaps import SIDE
+from gridmetrics.functions.numbers import all_present, power_of_two, quotient
 from gridmetrics.operators.grid.extents import Extents, existing_bits, is_bounded, with_extent
 from gridmetrics.operators.grid.keys import GRID
+from gridmetrics.operators.grid.tiles import Tiling
 
 
-def as_blocks(cells: DataFrame, by: Sequence[str] = GRID) -> DataFrame:
-    """One block with a single bit for each input row, not yet merged. ``by`` tells grids apart."""
-    r, c = F.col("r").cast("long"), F.col("c").cast("long")
-    row, col = F.pmod(r - 1, F.lit(SIDE)), F.pmod(c - 1, F.lit(SIDE))
-    return cells.where(all_present(*by, "r", "c")).select(
-        *by, (r - row).alias("top"), (c - col).alias("left"), bit_at(row, col).alias("bits")
-    )
+def as_blocks(cells: DataFrame, by: Sequence[str] = GRID, halo: int = 0) -> DataFrame:
+    """A block with a single bit for each input row, not yet merged. ``by`` tells grids apart."""
+    placed = Tiling(SIDE - 2 * halo, halo).place(cells.where(all_present(*by, "r", "c")))
+    return placed.select(*by, "top", "left", power_of_two(F.col("slot")).alias("bits"))
 
 
-def pack_blocks(cells: DataFrame, by: Sequence[str] = GRID) -> DataFrame:
-    """One row for each block that holds a cell."""
-    return side_by_side(by, bits=as_blocks(cells, by))
+def pack_blocks(cells: DataFrame, by: Sequence[str] = GRID, halo: int = 0) -> DataFrame:
+    """The ``bits`` of each block that holds a cell. Works on a stream too."""
+    return side_by_side(by, bits=as_blocks(cells, by, halo))
 
 
 def side_by_side(by: Sequence[str], **layers: DataFrame) -> DataFrame:
     """Line up sets of blocks in one shuffle: a bitmap column per name, 0 where a set has no block."""
-    padded = (
-        blocks.select(
-            *by, "top", "left", *((F.col("bits") if column == name else F.lit(0)).alias(column) for column in layers)
-        )
-        for name, blocks in layers.items()
-    )
-    stacked = reduce(DataFrame.unionByName, padded)
+
+    def padded(name: str) -> DataFrame:
+        bitmaps = ((F.col("bits") if other == name else F.lit(0)).alias(other) for other in layers)
+        return layers[name].select(*by, "top", "left", *bitmaps)
+
+    stacked = reduce(DataFrame.unionByName, map(padded, layers))
     return stacked.groupBy(*by, "top", "left").agg(*(F.bit_or(name).alias(name) for name in layers))
 
 
+def positions(blocks: DataFrame, halo: int = 0) -> DataFrame:
+    """Repeat each block for its inner positions, adding their ``slot``, ``r`` and ``c``."""
+    inner, slot = range(halo, SIDE - halo), F.col("slot")
+    slots = ", ".join(str(SIDE * row + col) for row in inner for col in inner)
+    return blocks.withColumn("slot", F.expr(f"explode(array({slots}))")).withColumns(
+        {"r": F.col("top") + quotient(slot, SIDE), "c": F.col("left") + slot % SIDE}
+    )
+
+
 def unpack_blocks(blocks: DataFrame, keep: Sequence[str] = GRID) -> DataFrame:
     """One row ``keep..., r, c`` for each set bit."""
-    bit = F.col("bit")
-    return (
-        blocks.where(F.col("bits") != 0)
-        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(SIDE * SIDE - 1))))
-        .where(F.getbit("bits", bit) == 1)
-        .select(*keep, (F.col("top") + quotient(bit, SIDE)).alias("r"), (F.col("left") + bit % SIDE).alias("c"))
-    )
+    occupied = F.getbit("bits", "slot") == 1
+    return positions(blocks.where(F.col("bits") != 0)).where(occupied).select(*keep, "r", "c")
+
+
+def with_existing(blocks: DataFrame, extents: Extents) -> DataFrame:
+    """Add each block's extent, and the bitmap ``existing`` of its positions that are on the grid."""
+    return with_extent(blocks, extents).withColumn("existing", existing_bits())
 
 
 def blocks_in_extent(cells: DataFrame, extents: Extents) -> DataFrame:

@@ -68,6 +68,7 @@ def run_boards(validated: DataFrame, rule: Rule) -> DataFrame:
 
     outcome = apply_rule(*(F.when(done, F.col(name)) for name in ("tam", "passes", "ones")))
     entries = F.transform(final, lambda index: F.struct(index.alias("slot"), F.lit(1).alias("v")))
+    final_buffer = dense_array(F.col("entries"), _buffer_length(), F.lit(0))
     intact = (F.array_size(final) == F.array_size("ones")) & (final == F.transform("ones", moved))
     return (
         validated.withColumn("final_ones", F.when(done, outcome))
@@ -76,7 +77,7 @@ def run_boards(validated: DataFrame, rule: Rule) -> DataFrame:
             "board_id",
             "pow",
             "passes",
-            F.when(done, dense_array(F.col("entries"), _buffer_length(), F.lit(0))).otherwise(F.col("cells")).alias("cells"),
+            F.when(done, final_buffer).otherwise(F.col("cells")).alias("cells"),
             "status",
             F.when(done, F.array_size("ones")).cast("long").alias("n_start"),
             F.array_size(final).cast("long").alias("n_final"),

@@ -9,9 +9,10 @@ from gridmetrics.functions.bitmaps import total_bits
 from gridmetrics.functions.coordinates import band_of, cell_index
 from gridmetrics.functions.numbers import all_present, floor_div
 from gridmetrics.functions.times import HOUR_US, micros_between
-from gridmetrics.operators.grid.blocks import pack_blocks
+from gridmetrics.operators.grid.blocks import blocks_in_extent, pack_blocks, unpack_blocks
 from gridmetrics.operators.grid.extents import Extents, in_extent, position_exists, with_extent
 from gridmetrics.operators.grid.keys import CELL, GRID
+from gridmetrics.operators.grid.patches import pack_values, unpack_values
 from gridmetrics.operators.relational import lookup
 
 # Beyond this magnitude a double no longer tells adjacent bins apart reliably.
@@ -27,9 +28,13 @@ def bin_cells(readings: DataFrame, *more: Column) -> DataFrame:
     return readings.where(all_present(*CELL)).groupBy(*CELL).agg(F.count("*").alias("readings"), total, *more)
 
 
-def cell_values(readings: DataFrame) -> DataFrame:
-    """One row ``grid_id, r, c, v`` per occupied cell."""
-    return bin_cells(readings).drop("readings")
+def cell_values(readings: DataFrame, extents: Extents = None) -> DataFrame:
+    """One row ``grid_id, r, c, v`` per occupied cell that exists on its grid.
+
+    This is :func:`clip` of :func:`bin_cells`, but it shuffles and looks up patches and not single cells.
+    """
+    cells = unpack_values(with_extent(pack_values(readings), extents))
+    return cells.where(position_exists()).drop("height", "width")
 
 
 def events_to_readings(
@@ -54,7 +59,7 @@ def clip(cells: DataFrame, extents: Extents) -> DataFrame:
 
 def index_cells(cells: DataFrame, extents: Extents) -> DataFrame:
     """The cells inside bounded grids, each with the row-major key ``idx`` of its position."""
-    inside = with_extent(cells.select(*CELL).distinct(), extents).where(all_present(*GRID) & in_extent())
+    inside = unpack_blocks(blocks_in_extent(cells, extents), [*GRID, "width"])
     return inside.select(*CELL, cell_index(F.col("r"), F.col("c"), F.col("width")).alias("idx"))
 
 
@@ -67,7 +72,7 @@ def band_stats(readings: DataFrame, grids: DataFrame) -> DataFrame:
     """Cell count and total value per horizontal band, for grids whose ``bands`` is in ``1..height``."""
     banded = grids.select(*GRID, "height", "width", "bands").where(F.col("bands").between(1, F.col("height")))
     return (
-        lookup(cell_values(readings), banded, GRID, "inner")
+        unpack_values(lookup(pack_values(readings), banded, GRID, "inner"))
         .where(in_extent())
         .groupBy(*GRID, band_of(F.col("r"), F.col("height"), F.col("bands")).alias("band"))
         .agg(F.count("*").alias("n_cells"), F.sum("v").alias("total_v"))

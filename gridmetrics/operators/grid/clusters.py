@@ -1,27 +1,27 @@
 """Grouping grids by how densely their cells lie."""
 
+from itertools import groupby
+from operator import attrgetter
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridmetrics.functions.numbers import add_up
 from gridmetrics.operators.grid.keys import GRID
 from gridmetrics.operators.grid.neighborhoods import neighborhoods
 from gridmetrics.operators.grid.rules import MAX_NEIGHBORS
 from gridmetrics.sources.scratch import materialize
 
-SHARES = [f"share_{n}" for n in range(MAX_NEIGHBORS + 1)]
-
 Centers = dict[int, list[float]]
 
 
 def density_profiles(cells: DataFrame) -> DataFrame:
-    """Per grid: ``n_cells``, ``mean_neighbors`` and the share of its cells with 0, 1, .. 8 neighbours."""
-    shares = ((F.count_if(F.col("n") == n) / F.count("*")).alias(name) for n, name in enumerate(SHARES))
+    """Per grid: ``n_cells``, ``mean_neighbors`` and a ``profile``, its shares of cells with 0..8 neighbours."""
+    shares = (F.count_if(F.col("n") == n) / F.count("*") for n in range(MAX_NEIGHBORS + 1))
     return (
         neighborhoods(cells)
         .where("occupied")
         .groupBy(*GRID)
-        .agg(F.count("*").alias("n_cells"), F.avg("n").alias("mean_neighbors"), *shares)
+        .agg(F.count("*").alias("n_cells"), F.avg("n").alias("mean_neighbors"), F.array(*shares).alias("profile"))
     )
 
 
@@ -48,17 +48,21 @@ def density_clusters(cells: DataFrame, clusters: int, tolerance: float = 0.02) -
 
 def _centers(profiles: DataFrame, cluster: Column) -> tuple[Centers, float]:
     """The mean profile of each cluster, and the summed squared distance of the profiles from theirs."""
-    summary = profiles.groupBy(cluster.alias("cluster")).agg(
-        F.array(*map(F.avg, SHARES)).alias("center"), (F.count("*") * add_up(map(F.var_pop, SHARES))).alias("cost")
+    summary = (
+        profiles.withColumn("cluster", cluster)
+        .select("cluster", F.posexplode("profile").alias("n", "share"))
+        .groupBy("cluster", "n")
+        .agg(F.avg("share").alias("mean"), (F.count("*") * F.var_pop("share")).alias("cost"))
     )
-    rows = summary.collect()
-    return {row.cluster: row.center for row in rows}, sum(row.cost for row in rows)
+    rows = sorted(summary.collect())
+    centers = {number: [row.mean for row in group] for number, group in groupby(rows, key=attrgetter("cluster"))}
+    return centers, sum(row.cost for row in rows)
 
 
 def _nearest(centers: Centers) -> Column:
-    def distance(center: list[float]) -> Column:
-        gaps = F.zip_with(F.array(*SHARES), F.lit(center), lambda share, mean: share - mean)
-        return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
+    def option(number: int) -> Column:
+        gaps = F.zip_with("profile", F.lit(centers[number]), lambda share, mean: share - mean)
+        distance = F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
+        return F.struct(distance.alias("distance"), F.lit(number).alias("number"))
 
-    options = (F.struct(distance(center).alias("distance"), F.lit(number).alias("number")) for number, center in centers.items())
-    return F.array_min(F.array(*options))["number"]
+    return F.array_min(F.array(*map(option, centers)))["number"]

@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from gridmetrics.functions.bitmaps import SIDE
 from gridmetrics.kernels import bitwise
 from gridmetrics.operators.grid.blocks import pack_blocks, unpack_blocks
-from gridmetrics.operators.grid.keys import BLOCK, GRID, TILE_CORNER
+from gridmetrics.operators.grid.keys import BLOCK, TILE, TILE_CORNER
 from gridmetrics.operators.grid.neighborhoods import neighborhoods
-from gridmetrics.operators.grid.passes import block_tiling
 from gridmetrics.operators.grid.rules import MAX_NEIGHBORS
 from gridmetrics.operators.grid.tiles import Tiling, map_tiles
 from gridmetrics.sources.scratch import materialize_and_measure
 
-TILING = block_tiling(halo=32)
+TILING = Tiling.around_origin(size=1024, halo=32)
 
 
 def dense_core(cells: DataFrame, min_neighbors: int, tiling: Tiling = TILING) -> DataFrame:
@@ -41,9 +40,9 @@ def dense_core(cells: DataFrame, min_neighbors: int, tiling: Tiling = TILING) ->
 
 
 def _peel(blocks: DataFrame, min_neighbors: int, tiling: Tiling) -> DataFrame:
-    tiles = tiling.gather(blocks.where(F.col("bits") != 0), ["top", "left", "bits", "sure"])
+    tiles = tiling.gather(blocks.where(F.col("bits") != 0), "bits", "sure")
     kernel = partial(bitwise.peel, min_neighbors, tiling.size, tiling.halo)
-    peeled = map_tiles(tiles, kernel, "top long, left long, bits long, sure long, changed boolean", [*GRID, *TILE_CORNER])
+    peeled = map_tiles(tiles, kernel, "top long, left long, bits long, sure long, changed boolean", TILE)
     return peeled.where(tiling.owns("top", "left")).drop(*TILE_CORNER)
 
 

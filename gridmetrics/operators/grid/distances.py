@@ -1,15 +1,18 @@
 """How far the positions of a bounded grid are from its nearest cell."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridmetrics.functions.bitmaps import FIRST_ROWS, SIDE
 from gridmetrics.functions.numbers import floor_to, quotient
 from gridmetrics.kernels import rasters
-from gridmetrics.operators.grid.blocks import blocks_in_extent, unpack_blocks
+from gridmetrics.operators.grid.blocks import blocks_in_extent
 from gridmetrics.operators.grid.extents import Extents
 from gridmetrics.operators.grid.keys import GRID
 from gridmetrics.operators.grid.tiles import map_tiles
-from gridmetrics.session import shuffle_partitions
+from gridmetrics.operators.relational import collect_items
 
 STRIP_AREA = 1 << 18
 
@@ -17,26 +20,35 @@ STRIP_AREA = 1 << 18
 def coverage_distance(cells: DataFrame, extents: Extents, strip_area: int = STRIP_AREA) -> DataFrame:
     """Count each bounded grid's positions by the fewest neighbour steps from there to a cell.
 
-    A grid is cut into full-height strips of at most ``strip_area`` positions, or of one column if it is
-    taller than that. Of all the cells beside a strip only the nearest on either side of each row can
-    matter, so a strip gets just those and its own. Distances of any length then take no iteration.
+    A grid is cut into full-height strips of at most ``strip_area`` positions, or one block wide if it is
+    too tall for that. Of all the cells beside a strip only the nearest on either side of each row can
+    matter, so a strip gets just the blocks with those and its own. No distance takes any iteration.
     """
-    grid = [*GRID, "height", "width"]
-    step, home = F.col("step"), F.col("home")
-    along_row = Window.partitionBy(*GRID, "r").orderBy("c")
-    first = F.coalesce(F.lag(home).over(along_row), F.lit(1))
-    last = F.coalesce(F.lead(home).over(along_row), F.col("width"))
-    strips = (
-        unpack_blocks(blocks_in_extent(cells, extents), grid)
-        .withColumn("step", F.greatest(quotient(F.lit(strip_area), F.col("height")), F.lit(1)))
-        .withColumn("home", floor_to(F.col("c"), step, origin=1))
-        .withColumns({"first": first, "last": last})
-        .withColumn("left", F.explode(F.sequence("first", "last", step)))
-        .withColumn("cols", F.least(step, F.col("width") - F.col("left") + 1))
-        # A strip's cost is its area and not its size in the shuffle, so partitions must not be merged.
-        .repartition(shuffle_partitions(cells.sparkSession), *GRID, "left")
-        .groupBy(*GRID, "height", "left", "cols")
-        .agg(F.collect_list(F.struct("r", "c")).alias("items"))
+    step = F.col("step")
+    blocks = (
+        blocks_in_extent(cells, extents)
+        .withColumn("step", SIDE * F.greatest(quotient(F.lit(strip_area // SIDE), F.col("height")), F.lit(1)))
+        .withColumn("home", floor_to(F.col("left"), step, origin=1))
+        .withColumn("first", F.least(*_next_strips(F.asc, F.lit(1))))
+        .withColumn("last", F.greatest(*_next_strips(F.desc, F.col("width"))))
+        .withColumn("strip_left", F.explode(F.sequence("first", "last", step)))
+        .withColumn("cols", F.least(step, F.col("width") - F.col("strip_left") + 1))
+        .withColumn("item", F.struct("top", "left", "bits"))
     )
+    strips = collect_items(blocks, [*GRID, "strip_left", "height", "cols"], expands=True)
     counts = map_tiles(strips, rasters.distance_counts, "distance long, n_positions long")
     return counts.groupBy(*GRID, "distance").agg(F.sum("n_positions").alias("n_positions"))
+
+
+def _next_strips(order: Callable[[str], Column], edge: Column) -> list[Column]:
+    """For each row of a block, the strip of the row's next cell on one side, or else that side's ``edge``.
+
+    A row in which the block has no cell itself yields the block's own strip.
+    """
+    beside = Window.partitionBy(*GRID, "top").orderBy(order("left")).rowsBetween(Window.unboundedPreceding, -1)
+    strips = []
+    for row in range(SIDE):
+        occupied = F.shiftright("bits", SIDE * row).bitwiseAND(FIRST_ROWS[1]) != 0
+        nearest = F.last(F.when(occupied, F.col("home")), ignorenulls=True).over(beside)
+        strips.append(F.when(occupied, F.coalesce(nearest, edge)).otherwise(F.col("home")))
+    return strips

@@ -76,7 +76,7 @@ def settling_report(cells: DataFrame, rule: Rule, passes: int) -> DataFrame:
     if not 1 <= passes <= MAX_SETTLING_PASSES:
         raise ValueError(f"passes must be in 1..{MAX_SETTLING_PASSES}, got {passes}")
     states = materialize(trace(pack_blocks(cells), rule, passes).drop("before"))
-    histories = _histories(states)
+    histories = materialize(_histories(states))
     history = F.col("history")
 
     def ending_at(state: Column) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridmetrics.functions.coordinates import NEIGHBOR_STEPS
+from gridmetrics.functions.coordinates import NEIGHBOR_STEPS, step_array
 from gridmetrics.functions.numbers import add_up, all_present
 from gridmetrics.operators.grid.keys import CELL, GRID
 
@@ -31,13 +31,12 @@ def edited_neighborhoods(edits: DataFrame) -> DataFrame:
     proportion to its own edits and not to the size of the grids.
     """
     directions = [(0, 0), *NEIGHBOR_STEPS]
-    steps = F.array(*(F.struct(F.lit(dr).alias("dr"), F.lit(dc).alias("dc")) for dr, dc in directions))
     own, *around = (F.max(F.when(F.col("direction") == number, F.col("edit"))) for number in range(len(directions)))
     set_around = add_up(F.coalesce((~edit["cleared"]).cast("long"), F.lit(0)) for edit in around)
     return (
         edits.where(edit_problem().isNull())
         .withColumn("edit", _ranked_edit())
-        .select(*CELL, "edit", F.posexplode(steps).alias("direction", "step"))
+        .select(*CELL, "edit", F.posexplode(step_array(directions)).alias("direction", "step"))
         .groupBy(*GRID, (F.col("r") + F.col("step.dr")).alias("r"), (F.col("c") + F.col("step.dc")).alias("c"))
         .agg(own["cleared"].alias("cleared"), own["v"].alias("v"), set_around.alias("n"))
         .where(F.col("cleared").isNotNull())

@@ -3,23 +3,26 @@
 from functools import partial
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridmetrics.functions.coordinates import NEIGHBOR_STEPS
-from gridmetrics.functions.numbers import add_up, all_of, quotient
+from gridmetrics.functions.coordinates import PATCH_SIDE
+from gridmetrics.functions.numbers import add_up, quotient
 from gridmetrics.kernels import rasters
-from gridmetrics.operators.grid.cells import cell_values, clip
+from gridmetrics.operators.grid.cells import cell_values
 from gridmetrics.operators.grid.extents import Extents, with_edges, with_extent
-from gridmetrics.operators.grid.keys import CELL, GRID, TILE_CORNER
+from gridmetrics.operators.grid.keys import CELL, GRID, TILE
+from gridmetrics.operators.grid.patches import pack_values, patch_tiles
+from gridmetrics.operators.grid.stencils import lay_out, neighbor_values, own_value, tile_entries
 from gridmetrics.operators.grid.tiles import Tiling, map_tiles
+from gridmetrics.operators.relational import collect_items
 
-TILE_SIZE = 32
+TILING = Tiling(size=32, halo=PATCH_SIDE)
 
 # Sums grow ninefold with each pass of smoothing and must stay within 64 bits.
 MAX_SMOOTHING_PASSES = 19
 
-# Tiles up to this zoom level are rolled up inside one task.
+# The pyramid's tiles up to this level are rolled up inside one task.
 _LOCAL_LEVELS = 6
 
 
@@ -29,31 +32,7 @@ def hot_spots(readings: DataFrame, top: int) -> DataFrame:
     A cell's ``heat`` is its value plus its neighbours'. A peak is hotter than every occupied neighbour;
     between equally hot cells, the first in reading order wins.
     """
-    tiling = Tiling(TILE_SIZE, halo=2)
-    steps = (-1, 0, 1)
-
-    def line(dr: int, dc: int) -> str:
-        return f"line_{dr + 2}_{dc + 1}"
-
-    def heat(dr: int, dc: int) -> Column:
-        return add_up(F.col(line(dr + step, dc)) for step in steps)
-
-    def beats(dr: int, dc: int) -> Column:
-        wins = F.col("heat") > heat(dr, dc) if (dr, dc) < (0, 0) else F.col("heat") >= heat(dr, dc)
-        return tiling.value_at(dr, dc).isNull() | wins
-
-    line_sums = {
-        line(dr, dc): add_up(F.coalesce(tiling.value_at(dr, dc + step), F.lit(0)) for step in steps)
-        for dr, dc in product(range(-2, 3), steps)
-    }
-    peaks = (
-        _value_tiles(cell_values(readings), tiling)
-        .withColumn("slot", F.explode("items.slot"))
-        .transform(_at_own_positions, tiling)
-        .withColumns(line_sums)
-        .withColumn("heat", F.explode(F.array(heat(0, 0))))
-        .where(all_of(beats(dr, dc) for dr, dc in NEIGHBOR_STEPS))
-    )
+    peaks = map_tiles(patch_tiles(readings, TILING), partial(rasters.peaks, TILING.size), "r long, c long, heat long")
     # Spark applies the limit before the shuffle too, so a grid's task gets `top` rows per partition.
     place = F.row_number().over(Window.partitionBy(*GRID).orderBy(F.desc("heat"), "r", "c"))
     return peaks.select(*GRID, place.alias("place"), "r", "c", "heat").where(F.col("place") <= top)
@@ -63,38 +42,23 @@ def fill_gaps(readings: DataFrame, min_neighbors: int, extents: Extents = None)
     """The cells, plus the holes with at least ``min_neighbors`` (4..8) cells around, ``filled`` with their mean."""
     if not 4 <= min_neighbors <= 8:
         raise ValueError(f"min_neighbors must be in 4..8, got {min_neighbors}")
-    tiling = Tiling(TILE_SIZE, halo=1)
-    own = tiling.value_at(0, 0)
-    around = [tiling.value_at(dr, dc) for dr, dc in NEIGHBOR_STEPS]
+    tiling, slot = Tiling(TILING.size, halo=1), F.col("slot")
+    own, around = own_value(), neighbor_values(tiling)
     n = add_up(value.isNotNull().cast("int") for value in around)
-    mean = add_up(F.coalesce(value, F.lit(0)) for value in around) / n
+    mean = add_up(map(F.zeroifnull, around)) / n
+    tiles = collect_items(tile_entries(cell_values(readings, extents), tiling), TILE)
     # With four neighbours or more, a hole lies inside the extent and next to the span of its tile's cells.
-    slots = F.sequence(F.array_min("items.slot") - 1, F.array_max("items.slot") + 1)
+    span = F.sequence(F.array_min("items.slot") - 1, F.array_max("items.slot") + 1)
     return (
-        _value_tiles(clip(cell_values(readings), extents), tiling)
-        .withColumn("slot", F.explode(slots))
-        .transform(_at_own_positions, tiling)
-        .where(own.isNotNull() | (n >= min_neighbors))
+        lay_out(tiles, tiling)
+        .withColumn("slot", F.explode(span))
+        .withColumn("r", F.col("tile_top") - tiling.halo + quotient(slot, tiling.window))
+        .withColumn("c", F.col("tile_left") - tiling.halo + slot % tiling.window)
+        .where(tiling.owns() & (own.isNotNull() | (n >= min_neighbors)))
         .select(*CELL, F.when(own.isNull(), mean).otherwise(own).alias("v"), own.isNull().alias("filled"))
     )
 
 
-def _value_tiles(cells: DataFrame, tiling: Tiling) -> DataFrame:
-    item = F.struct(tiling.slot().alias("slot"), "v")
-    tiles = tiling.spread(cells).groupBy(*GRID, *TILE_CORNER).agg(F.collect_list(item).alias("items"))
-    return tiling.with_values(tiles)
-
-
-def _at_own_positions(slots: DataFrame, tiling: Tiling) -> DataFrame:
-    """Add the ``r`` and ``c`` of each row's ``slot``, and drop the rows in a halo."""
-    slot = F.col("slot")
-    position = {
-        "r": F.col("tile_top") - tiling.halo + quotient(slot, tiling.window),
-        "c": F.col("tile_left") - tiling.halo + slot % tiling.window,
-    }
-    return slots.withColumns(position).where(tiling.owns())
-
-
 def smooth(readings: DataFrame, passes: int, extents: Extents = None) -> DataFrame:
     """Replace every value by its 3 x 3 sum, ``passes`` times. Positions outside an extent stay 0.
 
@@ -103,40 +67,43 @@ def smooth(readings: DataFrame, passes: int, extents: Extents = None) -> DataFra
     """
     if not 0 <= passes <= MAX_SMOOTHING_PASSES:
         raise ValueError(f"passes must be in 0..{MAX_SMOOTHING_PASSES}, got {passes}")
-    fits = F.abs("v") < (1 << 63) // 9**passes - 1
-    checked = F.when(fits, F.col("v")).otherwise(F.raise_error(f"A value is too large for {passes} passes"))
-    cells = cell_values(readings).withColumn("v", checked)
-    tiles = with_edges(with_extent(Tiling(TILE_SIZE, halo=passes).gather(cells, ["r", "c", "v"]), extents))
-    return map_tiles(tiles, partial(rasters.smooth, TILE_SIZE, passes), "r long, c long, heat long")
+    tiling = Tiling(TILING.size, halo=passes + -passes % PATCH_SIDE)
+    tiles = with_edges(with_extent(patch_tiles(readings, tiling), extents))
+    return map_tiles(tiles, partial(rasters.smooth, tiling.size, passes), "r long, c long, heat long")
 
 
 def tile_pyramid(readings: DataFrame, levels: int) -> DataFrame:
-    """Count, sum and maximum of the cell values in tiles of ``2 ** level`` a side, for ``1..levels``."""
+    """Count, sum and maximum of the cell values in tiles of ``2 ** level`` a side, for ``1..levels``.
+
+    Once the patches are partitioned by zone, the many small tiles within a zone need no shuffle of their
+    own, and the higher levels start from one row per zone.
+    """
     if not 1 <= levels <= 62:
         raise ValueError(f"levels must be in 1..62, got {levels}")
-    local = min(levels, _LOCAL_LEVELS)
-    row, col = F.col("r") - 1, F.col("c") - 1
     zone = [*GRID, "zone_r", "zone_c"]
-    # Once the cells are partitioned by their tile of the highest local level, the many small tiles
-    # need no shuffle of their own, and the higher levels start from one row per zone.
-    cells = (
-        cell_values(readings)
+    row, col, slot = F.col("top") - 1, F.col("left") - 1, F.col("slot")
+    corners = [PATCH_SIDE * down + across for down, across in product(range(0, PATCH_SIDE, 2), repeat=2)]
+    quad = [F.get("values", slot + (PATCH_SIDE * dr + dc)) for dr, dc in product((0, 1), repeat=2)]
+    finest = (
+        pack_values(readings)
+        .withColumns({"zone_r": F.shiftright(row, _LOCAL_LEVELS), "zone_c": F.shiftright(col, _LOCAL_LEVELS)})
+        .repartition(*zone)
+        .withColumn("slot", F.explode(F.lit(corners)))
+        .where(F.coalesce(*quad).isNotNull())
         .select(
-            *GRID,
-            F.shiftright(row, local).alias("zone_r"),
-            F.shiftright(col, local).alias("zone_c"),
-            F.lit(0).alias("level"),
-            row.alias("tile_r"),
-            col.alias("tile_c"),
-            F.lit(1).alias("n_cells"),
-            F.col("v").alias("total_v"),
-            F.col("v").alias("max_v"),
+            *zone,
+            F.lit(1).alias("level"),
+            F.shiftright(row + quotient(slot, PATCH_SIDE), 1).alias("tile_r"),
+            F.shiftright(col + slot % PATCH_SIDE, 1).alias("tile_c"),
+            add_up(value.isNotNull().cast("long") for value in quad).alias("n_cells"),
+            add_up(map(F.zeroifnull, quad)).alias("total_v"),
+            F.greatest(*quad).alias("max_v"),
         )
-        .repartition(*zone)
     )
-    pyramid = _zoom_out(_zoom_out(cells, zone, 1, 1), zone, 1, local).drop("zone_r", "zone_c")
-    if levels > local:
-        pyramid = pyramid.unionByName(_zoom_out(_zoom_out(cells, zone, local, local), GRID, local + 1, levels))
+    pyramid = _zoom_out(finest, zone, 1, min(levels, _LOCAL_LEVELS)).drop("zone_r", "zone_c")
+    if levels > _LOCAL_LEVELS:
+        zones = _zoom_out(finest, zone, _LOCAL_LEVELS, _LOCAL_LEVELS)
+        pyramid = pyramid.unionByName(_zoom_out(zones, GRID, _LOCAL_LEVELS + 1, levels))
     return pyramid
 
 

@@ -4,3 +4,4 @@ GRID = ["grid_id"]
 CELL = ["grid_id", "r", "c"]
 BLOCK = ["grid_id", "top", "left"]
 TILE_CORNER = ["tile_top", "tile_left"]
+TILE = ["grid_id", *TILE_CORNER]

@@ -7,6 +7,8 @@ from gridmetrics.functions.bitmaps import SIDE, slide_down, slide_right, total_b
 from gridmetrics.functions.times import utc_day
 from gridmetrics.operators.grid.blocks import as_blocks, pack_blocks, side_by_side, unpack_blocks
 from gridmetrics.operators.grid.keys import BLOCK, GRID
+from gridmetrics.operators.relational import collect_items
+from gridmetrics.sources.scratch import materialize
 
 
 def union_cells(a: DataFrame, b: DataFrame) -> DataFrame:
@@ -47,30 +49,33 @@ def verify_cells(actual: DataFrame, expected: DataFrame) -> DataFrame:
 def layer_overlap(readings: DataFrame) -> DataFrame:
     """Sizes, shared cells and Jaccard index for every two layers that have cells in the same grid.
 
-    Only layer names are paired, which is the report itself; cells meet block by block.
+    Cells are never paired. The layers of one block meet as bitmaps, in no more combinations than the
+    report has rows for that grid.
     """
-    blocks = pack_blocks(readings, [*GRID, "layer"])
-    sizes = blocks.groupBy(*GRID, "layer").agg(total_bits(F.col("bits")).alias("n"))
     pair = [*GRID, "layer_a", "layer_b"]
+    bitmaps = pack_blocks(readings, [*GRID, "layer"]).select(*BLOCK, F.struct("layer", "bits").alias("item"))
     shared = (
-        _pair_layers(blocks, BLOCK, "bits")
+        collect_items(bitmaps, BLOCK)
+        .select(*GRID, "items", F.inline("items").alias("layer_a", "bits_a"))
+        .select(*GRID, "layer_a", "bits_a", F.inline("items").alias("layer_b", "bits_b"))
+        .where(F.col("layer_a") <= F.col("layer_b"))
         .groupBy(*pair)
         .agg(total_bits(F.col("bits_a").bitwiseAND(F.col("bits_b"))).alias("n_both"))
     )
+    shared = materialize(shared)
+    # What a layer shares with itself is its size.
+    sizes = shared.where(F.col("layer_a") == F.col("layer_b"))
+    a, b = (sizes.select(*GRID, f"layer_{side}", F.col("n_both").alias(f"n_{side}")) for side in "ab")
     jaccard = F.col("n_both") / (F.col("n_a") + F.col("n_b") - F.col("n_both"))
     return (
-        _pair_layers(sizes, GRID, "n")
+        a.join(b, GRID)
+        .where(F.col("layer_a") < F.col("layer_b"))
         .join(shared, pair, "left")
         .fillna({"n_both": 0})
         .select(*pair, "n_a", "n_b", "n_both", jaccard.alias("jaccard"))
     )
 
 
-def _pair_layers(rows: DataFrame, on: list[str], measure: str) -> DataFrame:
-    a, b = (rows.withColumnsRenamed({"layer": f"layer_{side}", measure: f"{measure}_{side}"}) for side in "ab")
-    return a.join(b, on).where(F.col("layer_a") < F.col("layer_b"))
-
-
 def daily_turnover(readings: DataFrame) -> DataFrame:
     """Per grid and UTC day, the cells that ``appeared``, ``stayed`` and ``vanished`` since the day before."""
     by = [*GRID, "day"]

@@ -1,8 +1,8 @@
 """Neighbour counts, and the selections and labels that follow from one look at them.
 
-The plain way to count neighbours sends nine rows per cell through a shuffle. Here every 6 x 6 tile and
-its one-position halo are packed into a single 64-bit window instead. That takes one shuffle straight
-from raw readings, and a count is then a shift, a mask and a population count.
+The plain way to count neighbours sends nine rows per cell through a shuffle. Here the readings are packed
+into overlapping blocks instead, each with 6 x 6 positions and their halo in 64 bits. That takes one small
+shuffle, and a count is then a shift, a mask and a population count.
 """
 
 from collections.abc import Collection, Sequence
@@ -10,49 +10,33 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridmetrics.functions.bitmaps import SIDE, bit_at, corner
-from gridmetrics.functions.coordinates import NEIGHBOR_STEPS
-from gridmetrics.functions.numbers import all_present, quotient
-from gridmetrics.operators.grid.blocks import pack_blocks, unpack_blocks
-from gridmetrics.operators.grid.extents import Extents, existing_bits, with_extent
+from gridmetrics.functions.bitmaps import SIDE, corner
+from gridmetrics.functions.coordinates import NEIGHBOR_STEPS, step_array
+from gridmetrics.operators.grid.blocks import pack_blocks, positions, unpack_blocks, with_existing
+from gridmetrics.operators.grid.extents import Extents, position_exists
 from gridmetrics.operators.grid.keys import CELL, GRID
 from gridmetrics.operators.grid.rules import Rule
-from gridmetrics.operators.grid.tiles import Tiling
 
-_WINDOWS = Tiling(size=SIDE - 2, halo=1)
-
-# Shifting a window right by one of these offsets brings a 3 x 3 neighbourhood to its top left corner.
-_OFFSETS = [SIDE * row + col for row in range(_WINDOWS.size) for col in range(_WINDOWS.size)]
+# A 3 x 3 neighbourhood in the top left corner of a block, and the slot of its centre.
 _NEIGHBORHOOD = corner(3, 3)
-_CENTER_BIT = SIDE + 1
-
-
-def pack_windows(cells: DataFrame, by: Sequence[str] = GRID) -> DataFrame:
-    """One row ``by..., top, left, bits`` per overlapping window with a cell. Works on a stream too."""
-    top, left = F.col("tile_top") - 1, F.col("tile_left") - 1
-    return (
-        _WINDOWS.spread(cells.select(*by, "r", "c").where(all_present(*by, "r", "c")))
-        .groupBy(*by, top.alias("top"), left.alias("left"))
-        .agg(F.bit_or(bit_at(F.col("r") - top, F.col("c") - left)).alias("bits"))
-    )
+_CENTER = SIDE + 1
 
 
-def read_windows(windows: DataFrame, extents: Extents = None, by: Sequence[str] = GRID) -> DataFrame:
-    """``by..., r, c, occupied, n`` for the positions that are a cell or have one as a neighbour."""
-    offset, patch = F.col("offset"), F.col("patch")
+def count_in_blocks(blocks: DataFrame, extents: Extents = None, by: Sequence[str] = GRID) -> DataFrame:
+    """:func:`neighborhoods` for blocks that are already packed with a halo of 1."""
+    patch = F.col("patch")
+    shifted = F.call_function("shiftrightunsigned", F.col("bits"), F.col("slot") - _CENTER)
+    clipped = with_existing(blocks, extents).withColumn("bits", F.col("bits").bitwiseAND(F.col("existing")))
     return (
-        with_extent(windows, extents)
-        .withColumn("existing", existing_bits())
-        .withColumn("bits", F.col("bits").bitwiseAND(F.col("existing")))
-        .withColumn("offset", F.explode(F.lit(_OFFSETS)))
-        .withColumn("patch", F.call_function("shiftrightunsigned", F.col("bits"), offset).bitwiseAND(_NEIGHBORHOOD))
-        .where((patch != 0) & (F.getbit("existing", offset + _CENTER_BIT) == 1))
+        positions(clipped, halo=1)
+        .withColumn("patch", shifted.bitwiseAND(_NEIGHBORHOOD))
+        .where((patch != 0) & position_exists())
         .select(
             *by,
-            (F.col("top") + 1 + quotient(offset, SIDE)).alias("r"),
-            (F.col("left") + 1 + offset % SIDE).alias("c"),
-            (patch.bitwiseAND(1 << _CENTER_BIT) != 0).alias("occupied"),
-            F.bit_count(patch.bitwiseAND(~(1 << _CENTER_BIT))).cast("long").alias("n"),
+            "r",
+            "c",
+            (patch.bitwiseAND(1 << _CENTER) != 0).alias("occupied"),
+            F.bit_count(patch.bitwiseAND(~(1 << _CENTER))).cast("long").alias("n"),
         )
     )
 
@@ -62,15 +46,14 @@ def neighborhoods(cells: DataFrame, extents: Extents = None) -> DataFrame:
 
     Cells outside their grid's extent are dropped first, and positions outside it get no row.
     """
-    return read_windows(pack_windows(cells), extents)
+    return count_in_blocks(pack_blocks(cells, halo=1), extents)
 
 
 def expand_neighbors(cells: DataFrame) -> DataFrame:
     """Eight rows per cell, one for each surrounding position ``(nr, nc)``, occupied or not."""
-    steps = F.array(*(F.struct(F.lit(dr).alias("dr"), F.lit(dc).alias("dc")) for dr, dc in NEIGHBOR_STEPS))
     return (
         unpack_blocks(pack_blocks(cells))
-        .select(*CELL, F.inline(steps))
+        .select(*CELL, F.inline(step_array(NEIGHBOR_STEPS)))
         .select(*CELL, (F.col("r") + F.col("dr")).alias("nr"), (F.col("c") + F.col("dc")).alias("nc"))
     )
 

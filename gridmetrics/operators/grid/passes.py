@@ -12,28 +12,23 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridmetrics.functions.bitmaps import SIDE
 from gridmetrics.kernels import bitwise
 from gridmetrics.kernels.batches import Kernel
 from gridmetrics.operators.grid.blocks import pack_blocks, unpack_blocks
 from gridmetrics.operators.grid.extents import Extents, with_edges, with_extent
-from gridmetrics.operators.grid.keys import GRID, TILE_CORNER
+from gridmetrics.operators.grid.keys import GRID, TILE, TILE_CORNER
 from gridmetrics.operators.grid.rules import Rule
 from gridmetrics.operators.grid.tiles import Tiling, map_tiles
 from gridmetrics.operators.relational import lookup
 from gridmetrics.sources.scratch import materialize, materialize_and_measure
 
+TILE_SIZE = 1024
 PASSES_PER_LEG = 64
 
 # Adds each tile's `keep`, `add`, `passes`, `height` and `width`.
 Settings = Callable[[DataFrame], DataFrame]
 
 
-def block_tiling(halo: int) -> Tiling:
-    """Tiles of 128 x 128 blocks, placed so that no seam runs through a small grid near the origin."""
-    return Tiling(size=1024, halo=halo + -halo % SIDE, origin=1 - 256)
-
-
 def neighborhood_filter(cells: DataFrame, rule: Rule, extents: Extents = None, passes: int = 1) -> DataFrame:
     """The cells that are occupied after ``passes`` passes of ``rule``. Extents hold in every pass."""
     return unpack_blocks(advance(pack_blocks(cells), rule, passes, extents))
@@ -100,10 +95,10 @@ def _run_legs(blocks: DataFrame, settings: Settings, longest: int) -> DataFrame:
 def _leg(
     blocks: DataFrame, settings: Settings, done: int, longest: int, kernel: Kernel, schema: str
 ) -> DataFrame:
-    tiling = block_tiling(halo=min(longest - done, PASSES_PER_LEG))
+    tiling = Tiling.around_origin(TILE_SIZE, halo=min(longest - done, PASSES_PER_LEG))
     left_to_do = F.col("passes") - done
-    tiles = with_edges(settings(tiling.gather(blocks, ["top", "left", "bits"]))).withColumns(
+    tiles = with_edges(settings(tiling.gather(blocks, "bits"))).withColumns(
         {"passes": F.least(left_to_do, F.lit(PASSES_PER_LEG)), "unfinished": left_to_do > PASSES_PER_LEG}
     )
-    states = map_tiles(tiles, kernel, schema, keys=[*GRID, *TILE_CORNER, "unfinished"])
+    states = map_tiles(tiles, kernel, schema, keys=[*TILE, "unfinished"])
     return states.where(tiling.owns("top", "left")).drop(*TILE_CORNER)

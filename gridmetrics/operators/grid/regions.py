@@ -6,9 +6,10 @@ from itertools import count
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridmetrics.functions.coordinates import PATCH_SIDE
 from gridmetrics.kernels import components
-from gridmetrics.operators.grid.cells import cell_values
 from gridmetrics.operators.grid.keys import CELL, GRID
+from gridmetrics.operators.grid.patches import patch_tiles
 from gridmetrics.operators.grid.tiles import Tiling, map_tiles
 from gridmetrics.sources.scratch import materialize, materialize_and_measure
 
@@ -27,8 +28,7 @@ def connected_regions(readings: DataFrame, tile_size: int = TILE_SIZE) -> DataFr
     Each tile labels its own cells, which settles every region that stays inside one. Only the fragments
     that cross a seam are merged afterwards, so a region of any size is never held by one task.
     """
-    tiling = Tiling(tile_size, halo=1, origin=1 - tile_size // 4)
-    tiles = tiling.gather(cell_values(readings), ["r", "c", "v"])
+    tiles = patch_tiles(readings, Tiling.around_origin(tile_size, halo=1, unit=PATCH_SIDE))
     labelled = map_tiles(tiles, partial(components.fragments, tile_size), _FRAGMENT)
     # The ids are only read from the stored table, where a retried task cannot change them.
     fragments = materialize(labelled.withColumn("id", F.monotonically_increasing_id()))
@@ -48,7 +48,7 @@ def _links(fragments: DataFrame) -> DataFrame:
 
 
 def _merge(fragments: DataFrame, links: DataFrame) -> DataFrame:
-    """Contract linked fragments until no link is left.
+    """Merge linked fragments until no link is left.
 
     Every task merges the links that it happens to hold, and each fragment then joins the leader with the
     lowest lot among those proposed for it. As the lots are pseudo-random, each step removes a constant

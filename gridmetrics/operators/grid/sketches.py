@@ -12,8 +12,8 @@ from gridmetrics.operators.grid.keys import CELL, GRID
 # 2^14 HyperLogLog registers give a standard error of 0.8%. Small sets are counted almost exactly.
 PRECISION_BITS = 14
 
-# A frequent-items sketch that tracks k items overcounts by less than this many times N / k.
-_OVERCOUNT_FACTOR = 4
+# A frequent-items sketch that tracks k items is off by less than this many times N / k.
+_ERROR_FACTOR = 4
 # The sketches of the input partitions are merged in this many groups before the final merge.
 _MERGE_GROUPS = 256
 
@@ -57,10 +57,10 @@ def rolling_coverage(sketches: DataFrame) -> DataFrame:
 def approx_hot_cells(readings: DataFrame, one_in: int) -> DataFrame:
     """The cells that get more than one in ``one_in`` of all N readings, with ``est_readings``.
 
-    The sketch never undercounts and overcounts by less than half that threshold. So every such cell is
-    reported, and none with less than half as many readings. It takes one scan.
+    Estimates are off by less than a quarter of that threshold, and the cut is made at three quarters. So
+    every such cell is reported, and none with less than half as many readings. It takes one scan.
     """
-    tracked = 2 * _OVERCOUNT_FACTOR * one_in
+    tracked = 4 * _ERROR_FACTOR * one_in
     label = F.concat_ws(",", "r", "c", "grid_id")
     partial = F.call_function("approx_top_k_accumulate", label, F.lit(tracked))
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
@@ -70,10 +70,11 @@ def approx_hot_cells(readings: DataFrame, one_in: int) -> DataFrame:
         .withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("group")
         .agg(partial.alias("sketch"), F.count("*").alias("total"))
+        # Merging no sketches is an error. Unlike a global aggregate, a grouped one skips empty partitions.
+        .groupBy(F.lit(True))
         .agg(merged.alias("sketch"), F.sum("total").alias("total"))
-        .where(F.col("total") > 0)
         .select("total", F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(2 * one_in))))
-        .where(F.col("count") * one_in > F.col("total"))
+        .where(F.col("count") > 0.75 * F.col("total") / one_in)
         .select(
             parts[2].alias("grid_id"),
             parts[0].cast("long").alias("r"),

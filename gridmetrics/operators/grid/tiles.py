@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridmetrics.functions.arrays import dense_array
+from gridmetrics.functions.bitmaps import SIDE
 from gridmetrics.functions.numbers import floor_to
 from gridmetrics.kernels.batches import Kernel, apply_kernel
-from gridmetrics.operators.grid.keys import GRID, TILE_CORNER
+from gridmetrics.operators.grid.keys import GRID, TILE, TILE_CORNER
+from gridmetrics.operators.relational import collect_items
 
 
 @dataclass(frozen=True)
@@ -26,48 +27,52 @@ class Tiling:
     halo: int = 0
     origin: int = 1
 
+    @classmethod
+    def around_origin(cls, size: int, halo: int, unit: int = SIDE) -> "Tiling":
+        """Tiles and halos of whole blocks, or patches, with no seam through small grids near the origin."""
+        if size % unit:
+            raise ValueError(f"The size of a tile must be a multiple of {unit}, got {size}")
+        return cls(size, halo + -halo % unit, origin=1 - size // (4 * unit) * unit)
+
     @property
     def window(self) -> int:
         """The side of a tile together with its halo."""
         return self.size + 2 * self.halo
 
     def spread(self, rows: DataFrame, r: str = "r", c: str = "c") -> DataFrame:
-        """Copy each row to every tile whose window holds it, adding ``tile_top`` and ``tile_left``."""
+        """Copy each row to every tile that holds it, halo included, adding ``tile_top`` and ``tile_left``."""
+        steps = list(range(0, 2 * self.halo + self.size, self.size))
         for corner, coordinate in zip(TILE_CORNER, (r, c)):
             at = F.col(coordinate).cast("long")
-            first, last = (floor_to(at + reach, self.size, self.origin) for reach in (-self.halo, self.halo))
-            step = F.lit(self.size).cast("long")
-            rows = rows.withColumn(corner, F.explode(F.sequence(first, last, step)) if self.halo else first)
+            rows = rows.withColumn(corner, floor_to(at - self.halo, self.size, self.origin))
+            if self.halo:
+                rows = (
+                    rows.withColumn("_step", F.explode(F.lit(steps)))
+                    .withColumn(corner, F.col(corner) + F.col("_step"))
+                    .where(F.col(corner) <= at + self.halo)
+                    .drop("_step")
+                )
         return rows
 
-    def gather(self, rows: DataFrame, fields: Sequence[str], by: Sequence[str] = GRID) -> DataFrame:
-        """One row per tile, with the ``fields`` of the rows in its window as the list ``items``.
-
-        The first two fields are the position. Rows must be unique on it, which bounds every list.
-        """
-        windows = self.spread(rows, *fields[:2])
-        return windows.groupBy(*by, *TILE_CORNER).agg(F.collect_list(F.struct(*fields)).alias("items"))
-
-    def owns(self, r: str = "r", c: str = "c") -> Column:
-        """Whether a position lies in its row's tile proper, and not in the halo."""
-        row, col = F.col(r) - F.col("tile_top"), F.col(c) - F.col("tile_left")
-        return row.between(0, self.size - 1) & col.between(0, self.size - 1)
-
     def slot(self) -> Column:
-        """The row-major index of position ``(r, c)`` in its row's window."""
+        """The row-major index of a row's position ``(r, c)`` in the window of its tile."""
         row, col = F.col("r") - F.col("tile_top") + self.halo, F.col("c") - F.col("tile_left") + self.halo
         return (row * self.window + col).cast("int")
 
-    def with_values(self, tiles: DataFrame) -> DataFrame:
-        """Lay the ``(slot, v)`` list ``items`` out as the array ``values``, null where there is no cell."""
-        ordered = tiles.withColumn("items", F.sort_array("items"))
-        return ordered.withColumn(
-            "values", dense_array(F.col("items"), F.lit(self.window**2), F.lit(None).cast("long"))
-        )
+    def place(self, rows: DataFrame) -> DataFrame:
+        """Like :meth:`spread`, adding the ``top`` and ``left`` of the window and the row's ``slot`` in it."""
+        corner = {"top": F.col("tile_top") - self.halo, "left": F.col("tile_left") - self.halo}
+        return self.spread(rows).withColumns({**corner, "slot": self.slot()})
+
+    def gather(self, blocks: DataFrame, *fields: str) -> DataFrame:
+        """One row per tile, with the corner and ``fields`` of its blocks, or patches, as the list ``items``."""
+        item = F.struct("top", "left", *fields)
+        return collect_items(self.spread(blocks, "top", "left").select(*TILE, item.alias("item")), TILE)
 
-    def value_at(self, dr: int, dc: int) -> Column:
-        """The entry of ``values`` that lies ``dr`` rows and ``dc`` columns from a row's ``slot``."""
-        return F.get("values", F.col("slot") + (dr * self.window + dc))
+    def owns(self, r: str = "r", c: str = "c") -> Column:
+        """Whether a row's position lies in its tile proper, and not in the halo."""
+        row, col = F.col(r) - F.col("tile_top"), F.col(c) - F.col("tile_left")
+        return row.between(0, self.size - 1) & col.between(0, self.size - 1)
 
 
 def map_tiles(tiles: DataFrame, kernel: Kernel, schema: str, keys: Sequence[str] = GRID) -> DataFrame:

@@ -5,16 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridmetrics.session import shuffle_partitions
+
 SALTS = 16
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the optimizer's size for ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+def fits_broadcast(rows: DataFrame, limit: int | None = None) -> bool:
+    """Whether the optimizer's size for ``rows`` is within ``limit`` bytes, by default the session's threshold."""
+    if limit is None:
+        limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "left", broadcast_limit: int | None = None
+) -> DataFrame:
     """Join ``facts``, where one key may hold most rows, to a ``dimension`` with one row per key.
 
     A small dimension is broadcast. A larger one is joined on the key and a salt, which spreads a hot
@@ -22,13 +27,25 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str =
     alone, so adaptive execution stays free to split those tasks further. The salt is a hash of the
     row and not a random number, so a retried task sends every row to the same place again.
     """
-    if fits_broadcast(dimension):
+    if fits_broadcast(dimension, broadcast_limit):
         return facts.join(F.broadcast(dimension), list(on), how)
     salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), F.lit(SALTS)))
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
+def collect_items(rows: DataFrame, keys: Sequence[str], *more: Column, expands: bool = False) -> DataFrame:
+    """Per key, the list ``items`` of the rows' ``item`` and ``more`` aggregates. The keys must bound each list.
+
+    Lists do not shrink on the map side, so the rows are shuffled first. They are then grouped by sorting,
+    which a leading hash speeds up because string keys often share their first bytes. Where a small
+    result ``expands`` into much work, adaptive execution is kept from merging partitions by their size.
+    """
+    partitions = [shuffle_partitions(rows.sparkSession)] if expands else []
+    groups = rows.repartition(*partitions, *keys).groupBy(F.xxhash64(*keys).alias("_hash"), *keys)
+    return groups.agg(F.collect_list("item").alias("items"), *more).drop("_hash")
+
+
 def with_costly_columns(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add columns that are evaluated once per row, however later steps use them.
 

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridmetrics.functions.numbers import all_of, all_present
-from gridmetrics.functions.strict_json import as_finite_number, as_int, as_string, as_token, json_object, json_type
+from gridmetrics.functions.numbers import all_of, all_present, finite
+from gridmetrics.functions.strict_json import as_string, json_object, json_record, json_type
 from gridmetrics.functions.times import (
     SECOND_US,
     epoch_ms_stamp,
@@ -16,13 +16,20 @@ from gridmetrics.functions.times import (
 from gridmetrics.operators.relational import with_costly_columns
 from gridmetrics.operators.telemetry.engines import DENSE_ENGINE, SPARSE_ENGINE
 
-CONFIGURATION = ["engine", "tam", "cpus", "threads_per_cpu"]
+_SIZES = ["tam", "cpus", "threads_per_cpu"]
+CONFIGURATION = ["engine", *_SIZES]
 TIMES = ["time_init", "time_comp", "time_final", "time_total"]
 RECORD = [*CONFIGURATION, *TIMES, "ts"]
 
 # In a JSON document, `ts` goes by this name.
 STAMP_MEMBER = "@timestamp"
 MEMBERS = [*CONFIGURATION, *TIMES, STAMP_MEMBER]
+_MEMBER_TYPES = {
+    "engine": "variant",
+    **dict.fromkeys(_SIZES, "int"),
+    **dict.fromkeys(TIMES, "double"),
+    STAMP_MEMBER: "string",
+}
 
 # Longer times, about eleven days, can only come from a broken clock.
 MAX_RUN_S = 1_000_000
@@ -40,6 +47,11 @@ def workers() -> Column:
     return F.col("cpus").cast("long") * F.col("threads_per_cpu")
 
 
+def is_sized() -> Column:
+    """Whether a run's board size, cpus and threads are all positive."""
+    return all_of(F.col(name) > 0 for name in _SIZES)
+
+
 def is_plausible(seconds: str) -> Column:
     """Whether a duration is a number from 0 to ``MAX_RUN_S``."""
     return F.col(seconds).between(0, MAX_RUN_S)
@@ -50,8 +62,7 @@ def usable_runs(metrics: DataFrame) -> DataFrame:
 
     Equal records all stay: they carry no id, so they may well be different runs.
     """
-    sized = all_of(F.col(name) > 0 for name in CONFIGURATION[1:])
-    usable = all_present(*RECORD) & sized & is_plausible("time_comp") & is_plausible("time_total")
+    usable = all_present(*RECORD) & is_sized() & is_plausible("time_comp") & is_plausible("time_total")
     return metrics.where(usable).withColumn("comp_us", whole_micros(F.col("time_comp")))
 
 
@@ -106,12 +117,12 @@ def parse_metrics(lines: DataFrame) -> DataFrame:
     document = F.col("document")
     fields = {
         "engine": as_string(document["engine"]),
-        **{name: as_int(document[name]) for name in CONFIGURATION[1:]},
-        **{name: as_finite_number(document[name]) for name in TIMES},
-        "ts": normalize_timestamp(F.col("stamp")),
+        **{name: document[name] for name in _SIZES},
+        **{name: finite(document[name]) for name in TIMES},
+        "ts": normalize_timestamp(document[STAMP_MEMBER]),
     }
-    typed = with_costly_columns(_with_document(lines, MEMBERS), **fields)
-    return typed.drop("document", "stamp").withColumn("valid", all_present(*RECORD))
+    parsed = with_costly_columns(lines, document=json_record(F.col("line"), _MEMBER_TYPES))
+    return with_costly_columns(parsed, **fields).drop("document").withColumn("valid", all_present(*RECORD))
 
 
 def is_chartable() -> Column:
@@ -121,18 +132,13 @@ def is_chartable() -> Column:
 
 def arrival_lags(lines: DataFrame) -> DataFrame:
     """Each document's completion time ``ts``, how it was spelled, and ``lag_us`` until it arrived."""
-    stamped = with_costly_columns(_with_document(lines, [STAMP_MEMBER]), ts=normalize_timestamp(F.col("stamp")))
+    stamp = json_object(F.col("line"), f"struct<`{STAMP_MEMBER}`: string>")[STAMP_MEMBER]
+    stamped = with_costly_columns(with_costly_columns(lines, stamp=stamp), ts=normalize_timestamp(F.col("stamp")))
     spelling = F.when(F.col("ts").isNull(), "invalid").when(F.col("stamp").endswith("Z"), "iso").otherwise("epoch_ms")
     lag = micros_between(F.col("ts"), F.col("received_at"))
     return stamped.select("line_id", spelling.alias("spelling"), "ts", lag.alias("lag_us"))
 
 
-def _with_document(lines: DataFrame, members: list[str]) -> DataFrame:
-    schema = ", ".join(f"`{name}`: variant" for name in members)
-    parsed = with_costly_columns(lines, document=json_object(F.col("line"), f"struct<{schema}>"))
-    return parsed.withColumn("stamp", as_token(F.col("document")[STAMP_MEMBER]))
-
-
 def field_census(lines: DataFrame) -> DataFrame:
     """Which top-level members the feed's documents have, with which JSON types, how often and since when."""
     members = F.explode(json_object(F.col("line"), "map<string, variant>")).alias("field", "value")

@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridmetrics.functions.numbers import all_of, all_present, clamp
+from gridmetrics.functions.numbers import all_present, clamp
 from gridmetrics.functions.times import DAY_US, part_of_day
 from gridmetrics.operators.relational import lookup
 from gridmetrics.operators.telemetry.metrics import (
     CONFIGURATION,
     distinct_runs,
+    is_sized,
     marked_compute_time,
     usable_runs,
     workers,
@@ -84,17 +85,13 @@ def timeout_risk(validated: DataFrame, replies: DataFrame, holdout_days: int) ->
     The ``risk`` is the past share of timeouts at the same size, moved toward the share for the same
     engine and time of day as far as that has examples to show. ``timed_out`` is what really happened.
     """
-    examples = validated.where(is_accepted()).join(replies.where(F.col("outcome").isin("ok", "failed", "timeout")), "request_id")
-    examples = _hold_out(
-        examples.select(
-            "request_id",
-            "engine",
-            "pow",
-            (F.col("outcome") == "timeout").alias("timed_out"),
-            F.unix_micros("received_at").alias("at"),
-        ),
-        holdout_days,
+    waited_for = replies.where(F.col("outcome").isin("ok", "failed", "timeout"))
+    labelled = (
+        validated.where(is_accepted())
+        .join(waited_for.withColumn("timed_out", F.col("outcome") == "timeout"), "request_id")
+        .select("request_id", "engine", "pow", "timed_out", F.unix_micros("received_at").alias("at"))
     )
+    examples = _hold_out(labelled, holdout_days)
     situation = ["engine", "pow", "shift"]
     seen = _training_totals(examples, situation, F.col("timed_out").cast("int"))
     usual = F.coalesce(_pooled_mean("pow"), _overall_mean(seen), F.lit(0.0))
@@ -110,7 +107,7 @@ def forecast_runtime(marks: DataFrame, holdout_days: int) -> DataFrame:
     time of day. A new configuration gets the mean of its engine and size; a new size, its engine's trend
     over sizes; a new engine, the mean of its size or of everything.
     """
-    measured = all_of(value > 0 for value in (*map(F.col, CONFIGURATION[1:]), marked_compute_time()))
+    measured = is_sized() & (marked_compute_time() > 0)
     runs = distinct_runs(
         marks.where(all_present("engine", "start_us") & measured),
         *CONFIGURATION,

@@ -45,7 +45,8 @@ def _mean_us() -> Column:
 
 def run_summary(metrics: DataFrame) -> DataFrame:
     """Compute-time statistics per configuration, and computing's share of the total time."""
-    share = F.try_divide(F.sum(F.col("comp_us").cast("double")), F.sum(whole_micros(F.col("time_total")).cast("double")))
+    computing, total = (F.sum(whole_micros(F.col(name)).cast("double")) for name in ("time_comp", "time_total"))
+    share = F.try_divide(computing, total)
     return usable_runs(metrics).groupBy(*CONFIGURATION).agg(*compute_time_stats(), share.alias("comp_share"))
 
 

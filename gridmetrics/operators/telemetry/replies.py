@@ -7,7 +7,6 @@ from gridmetrics.functions.coordinates import board_side
 from gridmetrics.functions.numbers import all_present, floor_div, floor_to
 from gridmetrics.functions.sentences import REPORTED_STEP_US, reply_outcome, reported_micros
 from gridmetrics.functions.times import SECOND_US, micros_between, utc_day
-from gridmetrics.operators.relational import lookup
 from gridmetrics.operators.telemetry.metrics import usable_runs
 from gridmetrics.operators.telemetry.requests import is_accepted
 
@@ -102,30 +101,36 @@ def match_metrics(validated: DataFrame, replies: DataFrame, metrics: DataFrame,
     """Find the metrics record behind each reported result, although records carry no request id.
 
     ``candidates`` counts the records of the same engine and size that were stamped up to ``max_lead_s``
-    before the reply and whose compute time rounds to the reported one. The latest of them is returned,
+    before the reply and whose compute time agrees with the reported one. The latest of them is returned,
     or among equally late ones that with the fewest cpus, then threads.
 
     Requests and records are never paired. They are sorted together in short time slots, where a record
-    adds one to a running count when it is stamped and takes it off when it has become too old.
+    enters a running count when it is stamped and leaves it when it has become too old. A slot is as long
+    as that takes, so a record is carried into the next slot and expires there.
     """
     lifetime = max_lead_s * SECOND_US + 1
     stamp, half = F.unix_micros("ts"), REPORTED_STEP_US // 2
     slot = floor_div(stamp, lifetime)
 
-    def change(slots_later: int, micros_later: int, delta: int) -> Column:
-        return F.struct((slot + slots_later).alias("slot"), (stamp + micros_later).alias("at"), F.lit(delta).alias("delta"))
+    def change(slots_later: int, micros_later: int, delta: Column) -> Column:
+        when = (slot + slots_later).alias("slot"), (stamp + micros_later).alias("at")
+        return F.struct(*when, delta.alias("delta"))
 
     # A time exactly between two reportable ones fits both.
-    roundings = F.array_distinct(F.array(*(floor_to(F.col("comp_us") + up, REPORTED_STEP_US) for up in (half - 1, half))))
+    reportable = F.array(*(floor_to(F.col("comp_us") + up, REPORTED_STEP_US) for up in (half - 1, half)))
+    copies = F.col("copies")
     records = (
         usable_runs(metrics)
-        .withColumn("comp_us", F.explode(roundings))
+        .withColumn("comp_us", F.explode(F.array_distinct(reportable)))
+        .withColumn("record", F.struct(F.col("ts").alias("record_ts"), "cpus", "threads_per_cpu"))
+        .groupBy(F.col("engine").alias("metric_engine"), "tam", "comp_us", "ts")
+        .agg(F.count("*").alias("copies"), F.min("record").alias("record"))
         .select(
-            F.col("engine").alias("metric_engine"),
+            "metric_engine",
             "tam",
             "comp_us",
-            F.struct(F.col("ts").alias("record_ts"), "cpus", "threads_per_cpu").alias("record"),
-            F.inline(F.array(change(0, 0, 1), change(1, 0, 1), change(1, lifetime, -1))),
+            "record",
+            F.inline(F.array(change(0, 0, copies), change(1, 0, copies), change(1, lifetime, -copies))),
         )
     )
     results = (
@@ -144,7 +149,7 @@ def match_metrics(validated: DataFrame, replies: DataFrame, metrics: DataFrame,
     )
     so_far = (
         Window.partitionBy("metric_engine", "tam", "comp_us", "slot")
-        .orderBy("at", F.asc_nulls_first("request_id"), F.desc("record"))
+        .orderBy("at", F.asc_nulls_first("request_id"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     candidates = F.sum("delta").over(so_far)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridmetrics.functions.coordinates import board_side, standard_steps
 from gridmetrics.functions.numbers import all_present, floor_div
-from gridmetrics.functions.strict_json import as_string, as_token, json_object
+from gridmetrics.functions.strict_json import as_string, json_object
 from gridmetrics.functions.times import SECOND_US, micros_between, utc_hour
 from gridmetrics.operators.relational import lookup, with_costly_columns
 from gridmetrics.operators.telemetry.engines import MAX_POW, MIN_POW
@@ -18,6 +18,9 @@ REJECTED_ROUTE = "rejected"
 
 _PADDED_INTEGER = r"\A\s*([+-]?[0-9]+)\s*\z"
 
+# The limits have a row per engine. Up to this size they are broadcast, whatever the session prefers.
+_MAX_LIMITS_BYTES = 1 << 20
+
 # A client's requests are first chained within slices of this length, so no task sorts all of them.
 _SWEEP_SLICE_US = 10 * SECOND_US
 
@@ -31,10 +34,10 @@ def parse_requests(log: DataFrame) -> DataFrame:
     payload, document, parts = F.col("payload"), F.col("document"), F.col("parts")
     split = with_costly_columns(
         log,
-        document=F.when(F.col("format") == "json", json_object(payload, "struct<engine: variant, pow: variant>")),
+        document=F.when(F.col("format") == "json", json_object(payload, "struct<engine: variant, pow: string>")),
         parts=F.when((F.col("format") == "line") & payload.contains(","), F.split(payload, ",", 2)),
     )
-    pow_text = F.coalesce(parts[1], as_token(document["pow"]))
+    pow_text = F.coalesce(parts[1], document["pow"])
     parsed = with_costly_columns(
         split,
         engine=F.coalesce(parts[0], as_string(document["engine"])),
@@ -59,7 +62,7 @@ def validate_requests(requests: DataFrame, limits: DataFrame) -> DataFrame:
         .when(~F.col("pow").between(F.col("min_pow"), F.col("max_pow")), "out_of_range")
         .otherwise("ok")
     )
-    return lookup(requests, limits, ["engine"]).withColumn("status", status)
+    return lookup(requests, limits, ["engine"], broadcast_limit=_MAX_LIMITS_BYTES).withColumn("status", status)
 
 
 def is_accepted() -> Column:

@@ -73,7 +73,8 @@ def normalize_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 NORMALIZE_TIMESTAMP_SQL = f"""
 WITH {METRIC_DOCUMENTS}
-SELECT line_id, CASE WHEN ts IS NULL THEN 'invalid' WHEN contains(stamp, 'T') THEN 'iso' ELSE 'epoch_ms' END AS spelling,
+SELECT line_id,
+       CASE WHEN ts IS NULL THEN 'invalid' WHEN contains(stamp, 'T') THEN 'iso' ELSE 'epoch_ms' END AS spelling,
        ts, epoch_us(received_at) - epoch_us(ts) AS lag_us
 FROM parsed"""
 

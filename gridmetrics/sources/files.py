@@ -3,6 +3,13 @@
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+
+def fingerprint(spark: SparkSession, path: str) -> int:
+    """A number that changes when a file at ``path`` is added, removed or written again. No content is read."""
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0] or 0
 
 
 class Location:
@@ -24,12 +31,6 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
-    def fingerprint(self) -> str:
-        """Text that changes when data is added here, removed or written again."""
-        status = self._fs.getFileStatus(self._path)
-        content = self._fs.getContentSummary(self._path)
-        return f"{status.getPath()}:{content.getFileCount()}:{content.getLength()}:{status.getModificationTime()}"
-
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridmetrics.sources.files import Location
@@ -13,6 +14,7 @@ class Ledger:
     """An append-only table. Any Parquet reader can read it; it expects one writer at a time.
 
     If ``partition_by`` is part of the key, an append looks only at the partitions that it touches.
+    It then reads the offered rows more than once, so those should be cached or stored.
     """
 
     spark: SparkSession
@@ -27,26 +29,25 @@ class Ledger:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self._columns())
 
+    def read_touched_by(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that ``rows`` belong to. Only the partitions' names are collected."""
+        touched = [value for (value,) in rows.select(self.partition_by).distinct().collect()]
+        return self.read().where(F.col(self.partition_by).isin(touched))
+
     def append_new(self, rows: DataFrame) -> None:
         """Append those of ``rows``, unique on the key, that are not stored yet.
 
         A rerun adds nothing, and a rerun after a partial write adds exactly what is missing.
         """
         rows = rows.select(*self._columns())
+        keyed_by_partition = self.partition_by in self.key
         if Location(self.spark, self.path).exists():
-            rows = rows.join(self._stored_near(rows), list(self.key), "left_anti")
-        if self.partition_by is None:
-            writer = rows.write
-        else:
-            # Rebalancing gives small partitions one file each and splits large ones over many tasks.
-            writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
-        writer.mode("append").parquet(self.path)
-
-    def _stored_near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that ``rows`` could repeat. The semi join lets Spark skip partitions at run time."""
-        if self.partition_by not in self.key:
-            return self.read()
-        return self.read().join(rows.select(self.partition_by).distinct(), self.partition_by, "left_semi")
+            stored = self.read_touched_by(rows) if keyed_by_partition else self.read()
+            rows = rows.join(stored, list(self.key), "left_anti")
+        if keyed_by_partition:
+            # Ranges give small partitions one file each and split large ones over many tasks.
+            rows = rows.repartitionByRange(self.partition_by, *self.key)
+        rows.write.parquet(self.path, mode="append", partitionBy=self.partition_by)
 
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names

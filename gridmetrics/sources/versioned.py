@@ -1,6 +1,7 @@
 """A Parquet output that is replaced or updated atomically."""
 
 import json
+from bisect import bisect_left
 from collections.abc import Sequence
 from functools import reduce
 from typing import Any
@@ -87,17 +88,25 @@ class VersionedTable:
         rows.write.partitionBy(*partition_by).parquet(folder.path)
         return folder.name
 
+    def _version_file(self, number: int) -> Location:
+        return Location(self._spark, f"{self.path}/versions/{number:012d}.json")
+
     def _latest(self) -> dict[str, Any] | None:
-        names = [name for name in Location(self._spark, f"{self.path}/versions").names() if name.endswith(".json")]
-        if not names:
-            return None
-        return json.loads(Location(self._spark, f"{self.path}/versions/{names[-1]}").read_text())
+        """Versions count from 1 without gaps, so bisection finds the last without listing a long history."""
+
+        def is_unused(number: int) -> bool:
+            return not self._version_file(number).exists()
+
+        beyond = 1
+        while not is_unused(beyond):
+            beyond *= 2
+        last = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unused) - 1
+        return json.loads(self._version_file(last).read_text()) if last else None
 
     def _commit(self, version: dict[str, Any]) -> None:
         previous = self._latest() or {"number": 0, "folders": []}
         number = previous["number"] + 1
-        text = json.dumps({**version, "number": number})
-        Location(self._spark, f"{self.path}/versions/{number:012d}.json").create_text(text)
+        self._version_file(number).create_text(json.dumps({**version, "number": number}))
         # A long run tidies up after itself, but spares the previous version for readers in flight.
         in_use = {*version["folders"], *previous["folders"]}
         for folder in self._written:

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gridmetrics.functions.times import utc_day
+from gridmetrics.operators.grid.blocks import pack_blocks
 from gridmetrics.operators.grid.cells import bin_cells, clip
 from gridmetrics.operators.grid.edits import edited_neighborhoods
 from gridmetrics.operators.grid.keys import CELL, GRID
-from gridmetrics.operators.grid.neighborhoods import pack_windows, read_windows
+from gridmetrics.operators.grid.neighborhoods import count_in_blocks
 from gridmetrics.sources.ledger import Ledger
 from gridmetrics.sources.tables import CELL_EDITS, CELL_READINGS, GRIDS
 from gridmetrics.streaming.runner import CATCH_UP, Pace, held, keep_current, start
@@ -33,13 +34,13 @@ def alert_hot_spots(
 ) -> StreamingQuery:
     """Append one alert per cell and UTC day, once it has more than ``crowded_above`` neighbours that day.
 
-    The state is one 64-bit window per day and tile. A batch looks again only at the windows it touches.
+    The state is 64 bits per day and block. A batch looks again only at the blocks that it touches.
     """
     by = ["day", *GRID]
     readings = CELL_READINGS.stream(spark, source, pace.files_per_batch)
-    windows = pack_windows(readings.withColumn("day", utc_day(F.col("ts"))), by)
-    busy = windows.where(F.bit_count("bits") > crowded_above + 1)
-    crowded = read_windows(busy, by=by).where(F.col("occupied") & (F.col("n") > crowded_above))
+    blocks = pack_blocks(readings.withColumn("day", utc_day(F.col("ts"))), by, halo=1)
+    busy = blocks.where(F.bit_count("bits") > crowded_above + 1)
+    crowded = count_in_blocks(busy, by=by).where(F.col("occupied") & (F.col("n") > crowded_above))
     alerts = hot_spot_alerts(spark, table)
 
     def raise_new(batch: DataFrame, _batch_id: int) -> None:

@@ -66,7 +66,7 @@ def test_sketches_answer_any_range_of_days(spark):
 def test_hot_cells_stand_out_among_far_more_cells_than_the_sketch_tracks(spark):
     total, number = 300_000, F.col("id")
     r = F.when(number % 3 == 0, -1).when(number % 600 == 1, -2).when(number % 2400 == 2, -3).otherwise(number)
-    readings = spark.range(total, numPartitions=6).select(F.lit("a,b").alias("grid_id"), r.alias("r"), F.lit(0).alias("c"))
+    readings = spark.range(total, numPartitions=6).withColumns({"grid_id": F.lit("a,b"), "r": r, "c": F.lit(0)})
     found = tuples(sketches.approx_hot_cells(readings, one_in=1000))
     assert [row[:3] for row in found] == [("a,b", -2, 0), ("a,b", -1, 0)]
     assert [row[3] for row in found] == pytest.approx([total / 600, total / 3], abs=total / 2000)

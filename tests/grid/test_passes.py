@@ -6,8 +6,9 @@ from hypothesis import strategies as st
 
 from gridmetrics.operators.grid.dynamics import edge_divergence, pass_statistics, settling_report
 from gridmetrics.operators.grid.extents import Extent
-from gridmetrics.operators.grid.passes import PASSES_PER_LEG, block_tiling, filter_by_catalog, neighborhood_filter
+from gridmetrics.operators.grid.passes import PASSES_PER_LEG, TILE_SIZE, filter_by_catalog, neighborhood_filter
 from gridmetrics.operators.grid.rules import DESPECKLE_RULE, STANDARD_RULE, Rule, catalog_rules
+from gridmetrics.operators.grid.tiles import Tiling
 from gridmetrics.sources.tables import GRIDS
 from tests.support.brute_force import GLIDER, moved, run_passes, scatter, settle
 from tests.support.frames import cell_sets, cells_frame, frame, tuples
@@ -17,7 +18,7 @@ SQUARE = {(2, 2), (2, 3), (3, 2), (3, 3)}
 NINE = set(product((1, 2, 3), repeat=2))
 
 # The first row and column of the tile after the one at the origin.
-SEAM = block_tiling(0).origin + block_tiling(0).size
+SEAM = Tiling.around_origin(TILE_SIZE, halo=0).origin + TILE_SIZE
 
 
 @pytest.mark.parametrize(

@@ -31,7 +31,7 @@ def test_regions_merge_across_tiles_and_tasks(spark):
     }
     grids = {name: {(r, c): r - 2 * c for r, c in cells} for name, cells in shapes.items()}
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        found = tuples(connected_regions(cells_frame(spark, grids), tile_size=4))
+        found = tuples(connected_regions(cells_frame(spark, grids), tile_size=8))
     assert found == sorted((name, *region) for name, cells in grids.items() for region in brute_force.regions(cells))
 
 

@@ -204,7 +204,7 @@ def _boards(random):
         (3, 1, None),
         (3, 1, []),
         (3, 1, buffer(8, 0.3)[:-1]),
-        *((3, 1, with_entry(index, value)) for index, value in [(11, 255), (11, None), (11, -1), (0, 1), (19, 1), (95, 1)]),
+        *((3, 1, with_entry(*flaw)) for flaw in [(11, 255), (11, None), (11, -1), (0, 1), (19, 1), (95, 1)]),
     ]
     return [(board_id, *board) for board_id, board in enumerate(good + odd)]
 
@@ -243,7 +243,7 @@ def _replies_and_metrics(random, requests):
         replies.append((request_id, random.choice(["success", "error"]), message, at))
         for _ in range(3):
             engine = random.choices(["c_mpi_omp", "apache_spark", "C_MPI_OMP"], [8, 2, 1])[0]
-            seconds = random.choice([0.0, 0.000049, 0.00005, 0.0001, 0.00015, 0.000151, 0.0002, 61.5, -1.0, float("nan")])
+            seconds = random.choice([0.0, 49e-6, 50e-6, 100e-6, 150e-6, 151e-6, 200e-6, 61.5, -1.0, float("nan")])
             total = random.choices([seconds, 59.0 + random.random() * 1.1, 60.0, float("inf")], [2, 8, 1, 1])[0]
             stamp = at - random.choice([-1, 0, SECOND_US, 2 * SECOND_US, 2 * SECOND_US + 1])
             size = random.choice([3, 8, 8, 16, 32, 64, INT_MAX]), random.choice([0, 1, 2, 4]), random.choice([1, 2])

@@ -7,11 +7,12 @@ from random import Random
 
 from pyspark.sql import functions as F
 
+from gridmetrics.functions.numbers import finite
 from gridmetrics.functions.sentences import format_result, reply_outcome, reported_micros
-from gridmetrics.functions.strict_json import as_finite_number, as_int, as_string, json_object
+from gridmetrics.functions.strict_json import as_string, json_record
 from gridmetrics.functions.times import iso_stamp, normalize_timestamp, whole_micros
 from gridmetrics.operators.telemetry.requests import parse_requests, validate_requests
-from gridmetrics.sources.tables import ENGINE_LIMITS
+from gridmetrics.sources.tables import ENGINE_LIMITS, REQUEST_LOG
 from tests.support.frames import frame, tuples
 
 
@@ -33,12 +34,12 @@ def test_requests_are_sized_and_judged(spark, awkward_dir):
         ("line", "engine3,5", ("engine3", 5, 32, 116, "unknown_engine")),
         ("json", '{"engine":"engine1","pow":5,"engine":null}', (None, 5, 32, 116, "unknown_engine")),
         ("line", "engine3,x", ("engine3", None, None, None, "malformed")),
-        ("line", "engine1,5 ", ("engine1", None, None, None, "malformed")),
+        ("line", "engine1,5\u00a0", ("engine1", None, None, None, "malformed")),
         ("json", '{"engine":"engine1"}', ("engine1", None, None, None, "malformed")),
         ("json", '{"engine":"engine1","pow":5}]}', (None, None, None, None, "malformed")),
         ("json", '{"engine":"engine1","pow":5},{}', (None, None, None, None, "malformed")),
     ]
-    log = frame(spark, "request_id long, format string, payload string", [(n, *case[:2]) for n, case in enumerate(cases)])
+    log = frame(spark, REQUEST_LOG.schema, [(number, *case[:2]) for number, case in enumerate(cases)])
     judged = validate_requests(parse_requests(log), ENGINE_LIMITS.load(spark, awkward_dir))
     found = tuples(judged.select("request_id", "engine", "pow", "tam", "steps", "status"))
     assert [row[1:] for row in found] == [case[2] for case in cases]
@@ -46,7 +47,12 @@ def test_requests_are_sized_and_judged(spark, awkward_dir):
 
 def test_json_reading_agrees_with_the_standard_library_on_damaged_text(spark):
     random = Random(8)
-    originals = ['{"a":"x\\n","b":-12,"c":{"a":[1,true]}}', '{"b": 1.50, "a": 2147483647, "z": null}', '{"a":1e2,"a":7}']
+    originals = [
+        '{"a":"x\\n","b":-12,"c":{"a":[1,true]}}',
+        '{"b": 1.50, "a": 2147483647, "z": null}',
+        '{"a":1e2,"a":7}',
+        '{"a":"1"}',
+    ]
 
     def damaged():
         text = list(random.choice(originals))
@@ -71,9 +77,13 @@ def test_json_reading_agrees_with_the_standard_library_on_damaged_text(spark):
         }
 
     def read(text):
-        document = json_object(text, "struct<a: variant>")
-        kinds = {"text": as_string, "integer": as_int, "number": as_finite_number}
-        return F.struct(document.isNotNull().alias("whole"), *(kind(document["a"]).alias(name) for name, kind in kinds.items()))
+        loose, integer, number = (json_record(text, {"a": kind, "b": "int"}) for kind in ("variant", "int", "double"))
+        return F.struct(
+            integer.isNotNull().alias("whole"),
+            as_string(loose["a"]).alias("text"),
+            integer["a"].alias("integer"),
+            finite(number["a"]).alias("number"),
+        )
 
     texts = sorted({damaged() for _ in range(20_000)})
     found = applied(spark, "string", read, texts)

@@ -85,7 +85,8 @@ def test_sparse_job_refuses_bad_arguments(spark, locations, passes):
 
 
 def test_sweep_records_one_run_per_engine_size_and_parallelism(spark, tmp_path):
-    source = write_table(tables.BOARDS, tmp_path, [(1, 3, 0, buffer(GLIDER, 8)), (2, 5, 4, buffer(GLIDER, 32)), (3, 4, 4, [])])
+    boards = [(1, 3, 0, buffer(GLIDER, 8)), (2, 5, 4, buffer(GLIDER, 32)), (3, 4, 4, [])]
+    source = write_table(tables.BOARDS, tmp_path, boards)
     sweep_engines(spark, source, str(tmp_path / "metrics"), parallelisms=[1, 2])
     records = read_metrics(spark, str(tmp_path / "metrics")).where("valid AND time_comp > 0")
     assert tuples(records.select("engine", "tam", "cpus")) == [
@@ -166,7 +167,8 @@ def test_edits_can_be_merged_in_parts_and_again(spark, awkward_dir, tmp_path):
     for number in (1, 0, 1):
         cell_table.merge_edits(spark, str(tmp_path / str(number)), table, quarantine)
 
-    assert_same_rows(cell_table.read_cell_table(spark, table).drop("edit_ts"), run_sql(MERGE_CELL_EDITS_SQL, awkward_dir))
+    merged = cell_table.read_cell_table(spark, table).drop("edit_ts")
+    assert_same_rows(merged, run_sql(MERGE_CELL_EDITS_SQL, awkward_dir))
     unusable = {
         (edit["edit_id"],)
         for edit in read_rows(tables.CELL_EDITS, awkward_dir)

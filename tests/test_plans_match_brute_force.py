@@ -66,8 +66,8 @@ def test_coverage_distance(spark, data_dir):
     expected = [
         (grid["grid_id"], distance, count)
         for grid in read_rows(GRIDS, data_dir)
-        if extent_of(grid)
-        for distance, count in enumerate(brute_force.distance_counts(readings.get(grid["grid_id"], {}), extent_of(grid)))
+        if extent_of(grid) and grid["grid_id"] in readings
+        for distance, count in enumerate(brute_force.distance_counts(readings[grid["grid_id"]], extent_of(grid)))
     ]
     assert tuples(shapes.coverage_distance(spark, data_dir)) == sorted(expected)
 

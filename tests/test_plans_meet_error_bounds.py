@@ -45,7 +45,7 @@ def test_approx_rolling_coverage(spark, data_dir):
 
 def test_approx_hot_cells(spark, data_dir):
     truth = run_sql(f"WITH {CELLS} SELECT * FROM cells", data_dir).to_pandas().set_index(["grid_id", "r", "c"]).readings
-    reported = {(row.grid_id, row.r, row.c): row.est_readings for row in estimates.approx_hot_cells(spark, data_dir).collect()}
+    reported = {row[:3]: row.est_readings for row in estimates.approx_hot_cells(spark, data_dir).collect()}
     total = truth.sum()
     assert set() < set(truth[truth > total / 1000].index) <= set(reported)
     for cell, estimate in reported.items():
@@ -107,11 +107,13 @@ def test_runtime_forecast(spark, data_dir):
     SELECT DISTINCT run_id, engine, tam, cpus, threads_per_cpu, comp_end_us - comp_start_us AS comp_us,
            start_us > max(start_us) OVER () - {7 * DAY_US} AS held_out
     FROM clock_marks
-    WHERE engine IS NOT NULL AND start_us IS NOT NULL AND tam > 0 AND cpus > 0 AND threads_per_cpu > 0 AND comp_us > 0"""
+    WHERE engine IS NOT NULL AND start_us IS NOT NULL
+      AND tam > 0 AND cpus > 0 AND threads_per_cpu > 0 AND comp_us > 0"""
     runs = run_sql(sql, data_dir).to_pandas()
     runs["known"] = np.log(runs.comp_us).where(~runs.held_out)
     by_size = runs.groupby(["engine", "tam"]).known.transform("mean")
-    runs["baseline"] = runs.groupby(["engine", "tam", "cpus", "threads_per_cpu"]).known.transform("mean").fillna(by_size)
+    by_configuration = runs.groupby(["engine", "tam", "cpus", "threads_per_cpu"]).known.transform("mean")
+    runs["baseline"] = by_configuration.fillna(by_size)
     recent = beside_truth(performance.runtime_forecast(spark, data_dir), runs[runs.held_out], ["run_id", "comp_us"])
     assert ((recent.predicted_us > 0) & np.isfinite(recent.predicted_us)).all()
     seen = recent.dropna(subset="baseline")

@@ -21,7 +21,8 @@ def test_exact_quantile_equals_sorting(spark, percent, max_buckets):
     }
     rows = frame(spark, "name string, x double", [(name, x) for name, values in groups.items() for x in values])
     assert tuples(exact_quantile(rows, ["name"], "x", percent, max_buckets)) == [
-        (name, len(values), sorted(values)[math.ceil(percent * len(values) / 100) - 1]) for name, values in groups.items()
+        (name, len(values), sorted(values)[math.ceil(percent * len(values) / 100) - 1])
+        for name, values in groups.items()
     ]
 
 

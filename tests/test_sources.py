@@ -6,6 +6,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from gridmetrics.sources import versioned
+from gridmetrics.sources.files import Location
 from gridmetrics.sources.ledger import Ledger
 from gridmetrics.sources.scratch import materialize, scratch_folder
 from gridmetrics.sources.versioned import VersionedTable
@@ -61,3 +62,10 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(cluster, "anything")
+
+
+def test_a_second_writer_cannot_take_the_same_version(spark, tmp_path):
+    Location(spark, str(tmp_path / "version")).create_text("first")
+    with pytest.raises(FileExistsError):
+        Location(spark, str(tmp_path / "version")).create_text("second")
+    assert (tmp_path / "version").read_text() == "first"

@@ -113,8 +113,8 @@ def test_a_closed_hour_is_not_revised(spark, tmp_path, inbox, table, progress):
     )
     deliver(as_arrow(tables.METRIC_LINES, [(1, document, at(13, 9)), (2, document, at(13, 10))]), inbox)
     deliver(as_arrow(tables.METRIC_LINES, [(3, document, at(13, 5))]), inbox)
-    late = str(tmp_path / "late")
-    windows.publish_hourly_windows(spark, str(inbox), table, late, progress, pace=Pace(files_per_batch=1)).awaitTermination()
+    late, file_by_file = str(tmp_path / "late"), Pace(files_per_batch=1)
+    windows.publish_hourly_windows(spark, str(inbox), table, late, progress, pace=file_by_file).awaitTermination()
     assert tuples(windows.closed_windows(spark, table).read()) == [(at(12, 0), "e", 1, 10**6, 10**6)]
     assert tuples(spark.read.parquet(late).select("line_id", "line")) == [(2, document), (3, document)]
 
