@@ -8,23 +8,46 @@ from gridmetrics.functions.arrays import dense_array
 from gridmetrics.functions.coordinates import board_side, cell_index, index_position, standard_steps
 from gridmetrics.functions.numbers import quotient
 from gridmetrics.kernels.bitwise import final_ones
+from gridmetrics.operators.grid.blocks import blocks_in_extent, unpack_blocks
+from gridmetrics.operators.grid.extents import Extent, raster_sizes
+from gridmetrics.operators.grid.keys import GRID
 from gridmetrics.operators.grid.rules import Rule
-from gridmetrics.operators.relational import with_costly_columns
+from gridmetrics.operators.relational import collect_items, with_costly_columns
 
 # Boards have sides from 2^3 to 2^10.
 MIN_POW, MAX_POW = 3, 10
 
 
-def unpack_boards(boards: DataFrame, keep: tuple[str, ...] = ("board_id",)) -> DataFrame:
-    """``keep..., r, c`` for each interior entry that is 1, on the boards with a full-size buffer."""
+def unpack_boards(boards: DataFrame) -> DataFrame:
+    """``board_id, r, c`` for each interior entry that is 1, on the boards with a full-size buffer."""
     tam = F.col("tam")
     r, c = index_position(F.col("index"), tam)
     return (
         boards.withColumn("tam", _side())
         .where(_is_full_size())
-        .select(*keep, "tam", F.posexplode("cells").alias("index", "entry"))
+        .select("board_id", "tam", F.posexplode("cells").alias("index", "entry"))
         .where((F.col("entry") == 1) & _is_interior(F.col("index")))
-        .select(*keep, r.alias("r"), c.alias("c"))
+        .select("board_id", r.alias("r"), c.alias("c"))
+    )
+
+
+def pack_boards(cells: DataFrame, extents: Extent | DataFrame) -> DataFrame:
+    """``grid_id, pow, cells``: each bounded grid in the top left corner of the smallest board that holds it.
+
+    A grid with a side beyond the largest board has no such form and gets a null ``pow`` and buffer.
+    """
+    longest = F.greatest("height", "width")
+    exponent = F.coalesce(*(F.when(longest <= 2**power, power) for power in range(MIN_POW, MAX_POW + 1)))
+    index = cell_index(F.col("r"), F.col("c"), board_side(exponent))
+    fitting = blocks_in_extent(cells, extents).where(exponent.isNotNull())
+    ones = unpack_blocks(fitting, [*GRID, "height", "width"]).select(*GRID, _one_at(index).alias("item"))
+    return (
+        raster_sizes(cells, extents)
+        .join(collect_items(ones, GRID), GRID, "left")
+        .withColumn("pow", exponent)
+        .withColumn("tam", _side())
+        .withColumn("entries", F.sort_array(F.coalesce("items", F.array())))
+        .select(*GRID, "pow", _buffer("entries").alias("cells"))
     )
 
 
@@ -67,17 +90,15 @@ def run_boards(validated: DataFrame, rule: Rule) -> DataFrame:
         return F.when(c + travelled <= tam, cell_index(r + travelled, c + travelled, tam)).otherwise(-1).cast("int")
 
     outcome = apply_rule(*(F.when(done, F.col(name)) for name in ("tam", "passes", "ones")))
-    entries = F.transform(final, lambda index: F.struct(index.alias("slot"), F.lit(1).alias("v")))
-    final_buffer = dense_array(F.col("entries"), _buffer_length(), F.lit(0))
     intact = (F.array_size(final) == F.array_size("ones")) & (final == F.transform("ones", moved))
     return (
         validated.withColumn("final_ones", F.when(done, outcome))
-        .withColumn("entries", entries)
+        .withColumn("entries", F.transform(final, _one_at))
         .select(
             "board_id",
             "pow",
             "passes",
-            F.when(done, final_buffer).otherwise(F.col("cells")).alias("cells"),
+            F.when(done, _buffer("entries")).otherwise(F.col("cells")).alias("cells"),
             "status",
             F.when(done, F.array_size("ones")).cast("long").alias("n_start"),
             F.array_size(final).cast("long").alias("n_final"),
@@ -87,6 +108,14 @@ def run_boards(validated: DataFrame, rule: Rule) -> DataFrame:
     )
 
 
+def _one_at(index: Column) -> Column:
+    return F.struct(index.cast("int").alias("slot"), F.lit(1).alias("v"))
+
+
+def _buffer(entries: str) -> Column:
+    return dense_array(F.col(entries), _buffer_length(), F.lit(0))
+
+
 def _side() -> Column:
     return F.when(F.col("pow").between(MIN_POW, MAX_POW), board_side(F.col("pow")))
 

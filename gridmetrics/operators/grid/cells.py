@@ -6,14 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmetrics.functions.bitmaps import total_bits
-from gridmetrics.functions.coordinates import band_of, cell_index
+from gridmetrics.functions.coordinates import cell_index
 from gridmetrics.functions.numbers import all_present, floor_div
 from gridmetrics.functions.times import HOUR_US, micros_between
 from gridmetrics.operators.grid.blocks import blocks_in_extent, pack_blocks, unpack_blocks
-from gridmetrics.operators.grid.extents import Extents, in_extent, position_exists, with_extent
+from gridmetrics.operators.grid.extents import Extents, position_exists, with_extent
 from gridmetrics.operators.grid.keys import CELL, GRID
 from gridmetrics.operators.grid.patches import pack_values, unpack_values
-from gridmetrics.operators.relational import lookup
 
 # Beyond this magnitude a double no longer tells adjacent bins apart reliably.
 MAX_BINNED_VALUE = 1e15
@@ -68,17 +67,6 @@ def population(cells: DataFrame) -> DataFrame:
     return pack_blocks(cells).groupBy(*GRID).agg(total_bits(F.col("bits")).alias("n_cells"))
 
 
-def band_stats(readings: DataFrame, grids: DataFrame) -> DataFrame:
-    """Cell count and total value per horizontal band, for grids whose ``bands`` is in ``1..height``."""
-    banded = grids.select(*GRID, "height", "width", "bands").where(F.col("bands").between(1, F.col("height")))
-    return (
-        unpack_values(lookup(pack_values(readings), banded, GRID, "inner"))
-        .where(in_extent())
-        .groupBy(*GRID, band_of(F.col("r"), F.col("height"), F.col("bands")).alias("band"))
-        .agg(F.count("*").alias("n_cells"), F.sum("v").alias("total_v"))
-    )
-
-
 def audit_readings(readings: DataFrame, grids: DataFrame) -> DataFrame:
     """Check readings against the catalogue, with one row for each grid that either of them names.
 

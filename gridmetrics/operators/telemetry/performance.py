@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridmetrics.functions.coordinates import board_side, standard_steps
-from gridmetrics.functions.numbers import all_present, quotient
+from gridmetrics.functions.numbers import all_of, all_present, quotient
 from gridmetrics.functions.times import SECOND_US, utc_day, whole_micros
 from gridmetrics.operators.quantiles import exact_quantile
 from gridmetrics.operators.relational import lookup
@@ -16,6 +16,7 @@ from gridmetrics.operators.telemetry.metrics import (
     CONFIGURATION,
     distinct_runs,
     marked_compute_time,
+    phase_durations,
     usable_runs,
     workers,
 )
@@ -66,6 +67,21 @@ def latest_run_summary(metrics: DataFrame) -> DataFrame:
     )
 
 
+def phase_breakdown(marks: DataFrame) -> DataFrame:
+    """Mean seconds per phase for each engine and size, and the share of time that is not computing.
+
+    Only runs whose four marks are all there and in order count.
+    """
+    phases = ["time_init", "time_comp", "time_final"]
+    overhead = F.try_divide(F.sum(F.col("time_init") + F.col("time_final")), F.sum("time_total"))
+    return (
+        phase_durations(marks)
+        .where(all_present("engine", "tam") & all_of(F.col(name) >= 0 for name in phases))
+        .groupBy("engine", "tam")
+        .agg(_runs(), *(F.avg(name).alias(name) for name in phases), overhead.alias("overhead_share"))
+    )
+
+
 def metrics_by_window(metrics: DataFrame, duration: str, delay: str | None = None) -> DataFrame:
     """Runs and compute time per engine in tumbling windows. On a stream, ``delay`` sets the watermark."""
     runs = usable_runs(metrics)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridmetrics.operators.telemetry import capacity, models, performance
+from gridmetrics.operators.telemetry import capacity, models, performance, verdicts
 from gridmetrics.operators.telemetry.engines import DENSE_ENGINE, REPLY_LIMIT_S, SPARSE_ENGINE
 from gridmetrics.plans.sql_parts import USABLE_RUNS
 from gridmetrics.sources.tables import CLOCK_MARKS, ENGINE_LIMITS, RUN_METRICS
@@ -22,6 +22,40 @@ FROM usable
 GROUP BY ALL"""
 
 
+def phase_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the time of a run goes at each size, which shows from what size start-up stops mattering."""
+    return performance.phase_breakdown(CLOCK_MARKS.load(spark, data_dir))
+
+
+PHASE_BREAKDOWN_SQL = """
+SELECT engine, tam, count(*) AS runs, avg(comp_start_us - start_us) / 1e6 AS time_init,
+       avg(comp_end_us - comp_start_us) / 1e6 AS time_comp, avg(end_us - comp_end_us) / 1e6 AS time_final,
+       (time_init + time_final) / nullif(time_init + time_comp + time_final, 0) AS overhead_share
+FROM (SELECT DISTINCT * FROM clock_marks)
+WHERE engine IS NOT NULL AND tam IS NOT NULL
+  AND start_us <= comp_start_us AND comp_start_us <= comp_end_us AND comp_end_us <= end_us
+GROUP BY engine, tam"""
+
+
+def failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each configuration computes a wrong result, and which do so markedly more than their engine."""
+    return verdicts.failure_rates(CLOCK_MARKS.load(spark, data_dir), z=3)
+
+
+FAILURE_RATES_SQL = """
+WITH counted AS (
+    SELECT engine, tam, cpus, threads_per_cpu, count(*) AS runs, count(*) FILTER (NOT ok) AS failed
+    FROM (SELECT DISTINCT run_id, engine, tam, cpus, threads_per_cpu, ok FROM clock_marks)
+    WHERE COLUMNS(*) IS NOT NULL
+    GROUP BY ALL
+)
+SELECT *, failed / runs AS failure_rate,
+       if(failed = 0, 0, failure_rate + 4.5 / runs
+          - 3 * sqrt(failure_rate * (1 - failure_rate) / runs + 2.25 / runs / runs)) / (1 + 9 / runs) AS rate_at_least,
+       rate_at_least > sum(failed) OVER (PARTITION BY engine) / sum(runs) OVER (PARTITION BY engine) AS suspect
+FROM counted"""
+
+
 def compare_engines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many times longer the sparse engine computes than the dense one, at each size."""
     return performance.compare_engines(RUN_METRICS.load(spark, data_dir), DENSE_ENGINE, SPARSE_ENGINE)

@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from gridmetrics.operators.grid import cells, heat_maps, layers, rasters, sketches
+from gridmetrics.operators.grid import bands, boards, cells, heat_maps, layers, rasters, sketches
 from gridmetrics.operators.grid.extents import Extent
 from gridmetrics.sources.tables import CELL_READINGS, GRIDS
 from tests.support.brute_force import GLIDER, moved, run_passes, scatter
@@ -19,10 +19,31 @@ def test_index_leaves_room_for_a_border(spark):
 
 def test_last_band_takes_the_remainder(spark):
     column = cells_frame(spark, {"g": {(r, 1): r for r in range(1, 9)}})
-    stats = cells.band_stats(column, frame(spark, GRIDS.schema, [("g", 8, 1, 3)]))
+    stats = bands.band_stats(column, frame(spark, GRIDS.schema, [("g", 8, 1, 3)]))
     assert tuples(stats) == [("g", 0, 2, 1 + 2), ("g", 1, 2, 3 + 4), ("g", 2, 4, 5 + 6 + 7 + 8)]
 
 
+def test_balance_counts_idle_bands_and_exchanged_cells(spark):
+    top_heavy = cells_frame(spark, {"g": {(1, 1), (2, 1), (2, 2), (3, 1)}})
+    balance = bands.band_balance(top_heavy, frame(spark, GRIDS.schema, [("g", 8, 2, 3)]))
+    assert tuples(balance) == [("g", 3, 4, 1, 2.25, 3)]
+
+
+def test_packed_boards_are_valid_and_unpack_to_their_cells(spark):
+    grids = {"small": GLIDER, "wide": {(1, 9), (2, 1)}, "huge": {(1, 1)}}
+    sizes = frame(spark, GRIDS.schema, [("small", 3, 3), ("wide", 2, 9), ("huge", 1025, 1), ("blank", 8, 8)])
+    packed = boards.pack_boards(cells_frame(spark, grids), sizes).withColumnRenamed("grid_id", "board_id")
+    statuses = boards.validate_boards(packed.withColumn("passes", F.lit(0))).select("board_id", "pow", "status")
+    assert tuples(statuses) == [
+        ("blank", 3, "done"),
+        ("huge", None, "bad_request"),
+        ("small", 3, "done"),
+        ("wide", 4, "done"),
+    ]
+    unpacked = tuples(boards.unpack_boards(packed))
+    assert unpacked == sorted((name, *cell) for name in ("small", "wide") for cell in grids[name])
+
+
 def test_equal_counts_do_not_verify(spark):
     later = run_passes(GLIDER, {2, 3}, {3}, 1)
     verdict = layers.verify_cells(cells_frame(spark, {"g": GLIDER}), cells_frame(spark, {"g": later}))
