@@ -69,9 +69,14 @@ def _chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield batch.slice(start, size)
 
 
+def list_offsets(lists: pa.ListArray) -> np.ndarray:
+    """Where each list starts in ``lists.flatten()``, and where the last one ends. A null list is empty."""
+    return np.append(0, np.cumsum(lists.value_lengths().fill_null(0).to_numpy())).astype(np.int32)
+
+
 def list_owners(lists: pa.ListArray) -> np.ndarray:
     """For every value of ``lists.flatten()``, the number of the list that it came from."""
-    return np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy())
+    return np.repeat(np.arange(len(lists)), np.diff(list_offsets(lists)))
 
 
 def to_lists(owners: np.ndarray, values: pa.Array, count: int) -> pa.ListArray:

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 
 from gridmetrics.functions.bitmaps import FIRST_COLS, FIRST_ROWS, SIDE
-from gridmetrics.kernels.batches import Arrays, cells_of_blocks, list_owners, to_lists
+from gridmetrics.kernels.batches import Arrays, cells_of_blocks, list_offsets, list_owners, to_lists
 
 _FIRST_ROWS = np.array(FIRST_ROWS).astype(np.uint64)
 _FIRST_COLS = np.array(FIRST_COLS).astype(np.uint64)
@@ -61,20 +61,30 @@ def peel(min_neighbors: int, size: int, halo: int, tiles: Arrays, blocks: Arrays
     }
 
 
-def final_ones(keep: int, add: int, side: pa.Array, passes: pa.Array, ones: pa.ListArray) -> pa.ListArray:
-    """Apply a rule to square boards that are given, and returned, as the buffer indexes of their ones."""
-    side, board = side.to_numpy().astype(np.int64), list_owners(ones)
+def run_buffers(keep: int, add: int, side: pa.Array, passes: pa.Array, cells: pa.ListArray) -> pa.StructArray:
+    """Apply a rule to bordered buffers. Returns the indexes of ones before and after, and the new buffers."""
+    side, offsets = side.to_numpy().astype(np.int64), list_offsets(cells)
     origin = np.ones_like(side)
     tiles = {"tile_top": origin, "tile_left": origin, "first": origin, "last_r": side, "last_c": side}
     tiles |= {"keep": origin * keep, "add": origin * add, "passes": passes.to_numpy()}
-    r, c = np.divmod(ones.flatten().to_numpy(), side[board] + 2)
+
+    start = _ones(cells.flatten().to_numpy(), offsets)
+    board = list_owners(start)
+    r, c = np.divmod(start.values.to_numpy(), side[board] + 2)
     row, col = (r - 1) % SIDE, (c - 1) % SIDE
     blocks = {"tile": board, "top": r - row, "left": c - col, "bits": 1 << (SIDE * row + col)}
-    found = [np.empty(0, np.int64)]
+
+    final = np.zeros(offsets[-1], np.int32)
     for board, r, c in map(cells_of_blocks, final_states(tiles, blocks)):
-        found.append((board << 32) + r * (side[board] + 2) + c)
-    ordered = np.sort(np.concatenate(found))
-    return to_lists(ordered >> 32, pa.array(ordered.astype(np.int32)), len(side))
+        final[offsets[board] + r * (side[board] + 2) + c] = 1
+    results = [start, _ones(final, offsets), pa.ListArray.from_arrays(offsets, final)]
+    return pa.StructArray.from_arrays(results, ["start_ones", "final_ones", "final_cells"])
+
+
+def _ones(entries: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+    found = np.flatnonzero(entries)
+    board = np.searchsorted(offsets, found, side="right") - 1
+    return to_lists(board, pa.array((found - offsets[board]).astype(np.int32)), len(offsets) - 1)
 
 
 def _passes(tiles: Arrays, blocks: Arrays) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -91,8 +101,8 @@ def _passes(tiles: Arrays, blocks: Arrays) -> Iterator[tuple[int, np.ndarray, np
         running = (bits != 0) & (tiles["passes"][ids >> 32] > done)
         if not running.any():
             return
-        ids, bits = _with_margin(ids[running], bits[running])
-        around, inside = _adjacent(ids), _inside(tiles, ids)
+        ids, bits, inside = _with_margin(tiles, ids[running], bits[running])
+        around = _adjacent(ids)
         keep, add = tiles["keep"][ids >> 32], tiles["add"][ids >> 32]
         outcomes = [
             (count, np.where(keep >> count & 1, inside, _EMPTY), np.where(add >> count & 1, inside, _EMPTY))
@@ -173,12 +183,12 @@ def _inside(tiles: Arrays, ids: np.ndarray) -> np.ndarray:
     return inside
 
 
-def _with_margin(ids: np.ndarray, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Add an empty block wherever one touches a given block."""
+def _with_margin(tiles: Arrays, ids: np.ndarray, bits: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The given blocks and the empty ones that touch them on their grid, with their existing positions."""
     wider, slots = np.unique(ids + _AROUND, return_inverse=True)
-    padded = np.zeros(len(wider), np.uint64)
+    padded, inside = np.zeros(len(wider), np.uint64), _inside(tiles, wider)
     padded[slots[1, 1]] = bits
-    return wider, padded
+    return tuple(column[inside != 0] for column in (wider, padded, inside))
 
 
 def _adjacent(ids: np.ndarray) -> np.ndarray:

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from gridmetrics.functions.arrays import dense_array
 from gridmetrics.functions.coordinates import board_side, cell_index, index_position, standard_steps
-from gridmetrics.functions.numbers import quotient
-from gridmetrics.kernels.bitwise import final_ones
+from gridmetrics.functions.numbers import all_of, quotient
+from gridmetrics.kernels.bitwise import run_buffers
 from gridmetrics.operators.grid.blocks import blocks_in_extent, unpack_blocks
 from gridmetrics.operators.grid.extents import Extent, raster_sizes
 from gridmetrics.operators.grid.keys import GRID
@@ -40,33 +40,38 @@ def pack_boards(cells: DataFrame, extents: Extent | DataFrame) -> DataFrame:
     exponent = F.coalesce(*(F.when(longest <= 2**power, power) for power in range(MIN_POW, MAX_POW + 1)))
     index = cell_index(F.col("r"), F.col("c"), board_side(exponent))
     fitting = blocks_in_extent(cells, extents).where(exponent.isNotNull())
-    ones = unpack_blocks(fitting, [*GRID, "height", "width"]).select(*GRID, _one_at(index).alias("item"))
+    one = F.struct(index.cast("int").alias("slot"), F.lit(1).alias("v"))
+    ones = unpack_blocks(fitting, [*GRID, "height", "width"]).select(*GRID, one.alias("item"))
     return (
         raster_sizes(cells, extents)
         .join(collect_items(ones, GRID), GRID, "left")
         .withColumn("pow", exponent)
         .withColumn("tam", _side())
         .withColumn("entries", F.sort_array(F.coalesce("items", F.array())))
-        .select(*GRID, "pow", _buffer("entries").alias("cells"))
+        .select(*GRID, "pow", dense_array(F.col("entries"), _buffer_length(), F.lit(0)).alias("cells"))
     )
 
 
 def validate_boards(boards: DataFrame) -> DataFrame:
-    """Add ``tam``, the buffer indexes ``ones`` and a ``status``, which is ``done`` if the board can run.
+    """Add each board's side ``tam`` and a ``status``, which is ``done`` if nothing keeps it from running.
 
     ``bad_request`` means a size out of range, or a pass count that is missing, negative or beyond a
     standard run. ``bad_board`` means a buffer of the wrong length, with an entry other than 0 and 1, or
     with a 1 on its border.
     """
-    cells = F.col("cells")
-    requested_well = F.col("passes").between(0, standard_steps(F.col("tam")))
-    indexes = F.sequence(F.lit(0), F.array_size(cells) - 1)
-    nonzero = F.filter(indexes, lambda index: ~cells[index].eqNullSafe(0))
-    sound = F.forall("ones", lambda index: cells[index].eqNullSafe(1) & _is_interior(index))
+    tam = F.col("tam")
+
+    def border_is_clear(step: Column) -> Column:
+        ring = [(edge, step) for edge in (F.lit(0), tam + 1)] + [(step, edge) for edge in (F.lit(0), tam + 1)]
+        return all_of(F.col("cells")[cell_index(r, c, tam)] == 0 for r, c in ring)
+
+    # Looking for a value that is not there gives null, and not false, if the buffer holds a null.
+    binary = (F.array_min("cells") >= 0) & (F.array_max("cells") <= 1) & F.array_contains("cells", 2).isNotNull()
+    sound = F.when(_is_full_size(), F.col("binary") & F.forall(F.sequence(F.lit(0), tam + 1), border_is_clear))
+    requested_well = F.col("passes").between(0, standard_steps(tam))
     status = F.when(requested_well, F.when(sound, "done").otherwise("bad_board")).otherwise("bad_request")
-    sized = boards.withColumn("tam", _side())
-    scanned = with_costly_columns(sized, ones=F.when(requested_well & _is_full_size(), nonzero))
-    return with_costly_columns(scanned, status=status)
+    scanned = with_costly_columns(boards, tam=_side(), binary=binary)
+    return with_costly_columns(scanned, status=status).drop("binary")
 
 
 def run_boards(validated: DataFrame, rule: Rule) -> DataFrame:
@@ -78,44 +83,32 @@ def run_boards(validated: DataFrame, rule: Rule) -> DataFrame:
     """
     keep, add = rule.masks()
 
-    @F.arrow_udf("array<int>")
-    def apply_rule(side: pa.Array, passes: pa.Array, ones: pa.Array) -> pa.Array:
-        return final_ones(keep, add, side.fill_null(0), passes.fill_null(0), ones)
+    @F.arrow_udf("start_ones array<int>, final_ones array<int>, final_cells array<int>")
+    def apply_rule(side: pa.Array, passes: pa.Array, cells: pa.Array) -> pa.Array:
+        return run_buffers(keep, add, side.fill_null(0), passes.fill_null(0), cells)
 
-    done, tam, final = F.col("status") == "done", F.col("tam"), F.col("final_ones")
+    done, tam = F.col("status") == "done", F.col("tam")
+    start, final = F.col("run.start_ones"), F.col("run.final_ones")
     travelled = quotient(F.col("passes"), 4)
 
-    def moved(index: Column) -> Column:
-        r, c = index_position(index, tam)
-        return F.when(c + travelled <= tam, cell_index(r + travelled, c + travelled, tam)).otherwise(-1).cast("int")
-
-    outcome = apply_rule(*(F.when(done, F.col(name)) for name in ("tam", "passes", "ones")))
-    intact = (F.array_size(final) == F.array_size("ones")) & (final == F.transform("ones", moved))
-    return (
-        validated.withColumn("final_ones", F.when(done, outcome))
-        .withColumn("entries", F.transform(final, _one_at))
-        .select(
-            "board_id",
-            "pow",
-            "passes",
-            F.when(done, _buffer("entries")).otherwise(F.col("cells")).alias("cells"),
-            "status",
-            F.when(done, F.array_size("ones")).cast("long").alias("n_start"),
-            F.array_size(final).cast("long").alias("n_final"),
-            "final_ones",
-            F.when(done, intact).alias("ok"),
-        )
+    def arrived(start_index: Column, final_index: Column) -> Column:
+        ends = zip(index_position(start_index, tam), index_position(final_index, tam))
+        return all_of(after == before + travelled for before, after in ends)
+
+    n_start, n_final = (F.array_size(ones).cast("long") for ones in (start, final))
+    intact = (n_start == n_final) & ~F.array_contains(F.zip_with(start, final, arrived), False)
+    results = {"n_start": n_start, "n_final": n_final, "final_ones": final, "ok": intact}
+    run = apply_rule(*(F.when(done, F.col(name)) for name in ("tam", "passes", "cells")))
+    return validated.withColumn("run", run).select(
+        "board_id",
+        "pow",
+        "passes",
+        F.when(done, F.col("run.final_cells")).otherwise(F.col("cells")).alias("cells"),
+        "status",
+        *(F.when(done, value).alias(name) for name, value in results.items()),
     )
 
 
-def _one_at(index: Column) -> Column:
-    return F.struct(index.cast("int").alias("slot"), F.lit(1).alias("v"))
-
-
-def _buffer(entries: str) -> Column:
-    return dense_array(F.col(entries), _buffer_length(), F.lit(0))
-
-
 def _side() -> Column:
     return F.when(F.col("pow").between(MIN_POW, MAX_POW), board_side(F.col("pow")))
 

@@ -2,6 +2,7 @@
 
 from functools import partial
 from itertools import count
+from math import ceil
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from gridmetrics.operators.grid.tiles import Tiling, map_tiles
 from gridmetrics.sources.scratch import materialize, materialize_and_measure
 
 TILE_SIZE = 256
+LINKS_PER_TASK = 250_000
 
 _MEASURES = {"n_cells": F.sum, "total_v": F.sum, "max_r": F.max, "min_c": F.min, "max_c": F.max}
 _FRAGMENT = (
@@ -22,7 +24,9 @@ _FRAGMENT = (
 )
 
 
-def connected_regions(readings: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
+def connected_regions(
+    readings: DataFrame, tile_size: int = TILE_SIZE, links_per_task: int = LINKS_PER_TASK
+) -> DataFrame:
     """Size, total value and bounds of each region, under its first cell in reading order.
 
     Each tile labels its own cells, which settles every region that stays inside one. Only the fragments
@@ -31,9 +35,10 @@ def connected_regions(readings: DataFrame, tile_size: int = TILE_SIZE) -> DataFr
     tiles = patch_tiles(readings, Tiling.around_origin(tile_size, halo=1, unit=PATCH_SIDE))
     labelled = map_tiles(tiles, partial(components.fragments, tile_size), _FRAGMENT)
     # The ids are only read from the stored table, where a retried task cannot change them.
-    fragments = materialize(labelled.withColumn("id", F.monotonically_increasing_id()))
+    numbered = labelled.withColumn("id", F.monotonically_increasing_id())
+    fragments, seam_cells = materialize_and_measure(numbered, F.sum(F.array_size("seam")))
     crosses_seam = F.array_size("seam") > 0
-    merged = _merge(fragments.where(crosses_seam), _links(fragments))
+    merged = _merge(fragments.where(crosses_seam), _links(fragments), seam_cells, links_per_task)
     columns = [*CELL, *_MEASURES]
     return fragments.where(~crosses_seam).select(*columns).unionByName(merged.select(*columns))
 
@@ -44,30 +49,33 @@ def _links(fragments: DataFrame) -> DataFrame:
         fragments.select(*GRID, F.col("id").alias("a"), F.inline("seam"))
         .select("a", F.min("a").over(Window.partitionBy(*CELL)).alias("b"))
         .where(F.col("a") != F.col("b"))
+        .distinct()
     )
 
 
-def _merge(fragments: DataFrame, links: DataFrame) -> DataFrame:
-    """Merge linked fragments until no link is left.
+def _merge(fragments: DataFrame, links: DataFrame, remaining: int | None, links_per_task: int) -> DataFrame:
+    """Merge linked fragments until none of the links, at first at most ``remaining``, is left.
 
-    Every task merges the links that it happens to hold, and each fragment then joins the leader with the
-    lowest lot among those proposed for it. As the lots are pseudo-random, each step removes a constant
-    share of the fragments on average, so the number of steps is logarithmic whatever the regions' shape
+    Every task merges the links that it is dealt, and each fragment then joins the leader with the lowest
+    lot among those proposed for it. As the lots are pseudo-random, each step removes a constant share of
+    the fragments on average, so the number of steps is logarithmic whatever the regions' shape
     (Boegeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020).
     """
-    for step in count():
-        proposals = links.mapInArrow(partial(components.propose_leaders, step), "id long, leader long, lot long")
+    seeds = count()
+    while remaining:
+        dealt = links.repartition(ceil(remaining / links_per_task), "a", "b")
+        proposals = dealt.mapInArrow(partial(components.propose_leaders, next(seeds)), "id long, leader long, lot long")
         leaders = materialize(proposals.groupBy("id").agg(F.min_by("leader", "lot").alias("leader")))
-        fragments = (
-            _rename(fragments, "id", leaders)
-            .groupBy(*GRID, "id")
-            .agg(F.min(F.struct("r", "c")).alias("first"), *(how(name).alias(name) for name, how in _MEASURES.items()))
-            .select(*GRID, "id", "first.*", *_MEASURES)
-        )
+        fragments = _combine(_rename(fragments, "id", leaders))
         unmerged = _rename(_rename(links, "a", leaders), "b", leaders).where(F.col("a") != F.col("b"))
         links, remaining = materialize_and_measure(unmerged.distinct(), F.count("*"))
-        if not remaining:
-            return fragments
+    return fragments
+
+
+def _combine(fragments: DataFrame) -> DataFrame:
+    measures = (aggregate(name).alias(name) for name, aggregate in _MEASURES.items())
+    combined = fragments.groupBy(*GRID, "id").agg(F.min(F.struct("r", "c")).alias("first"), *measures)
+    return combined.select(*GRID, "id", "first.*", *_MEASURES)
 
 
 def _rename(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:

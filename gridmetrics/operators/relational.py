@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridmetrics.session import shuffle_partitions
 
-SALTS = 16
+SALTS = 32
 
 
 def fits_broadcast(rows: DataFrame, limit: int | None = None) -> bool:

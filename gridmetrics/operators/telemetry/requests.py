@@ -1,16 +1,15 @@
-"""The gateway's request log: parsing, validation, routing and sweeps.
+"""The gateway's request log: parsing, validation and routing.
 
 Rows with the same ``request_id`` are copies of one request. Payloads are parsed before copies are
 dropped, so that only the few parsed fields are shuffled.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmetrics.functions.coordinates import board_side, standard_steps
-from gridmetrics.functions.numbers import all_present, floor_div
 from gridmetrics.functions.strict_json import as_string, json_object
-from gridmetrics.functions.times import SECOND_US, micros_between, utc_hour
+from gridmetrics.functions.times import utc_hour
 from gridmetrics.operators.relational import lookup, with_costly_columns
 from gridmetrics.operators.telemetry.engines import MAX_POW, MIN_POW
 
@@ -21,9 +20,6 @@ _PADDED_INTEGER = r"\A\s*([+-]?[0-9]+)\s*\z"
 # The limits have a row per engine. Up to this size they are broadcast, whatever the session prefers.
 _MAX_LIMITS_BYTES = 1 << 20
 
-# A client's requests are first chained within slices of this length, so no task sorts all of them.
-_SWEEP_SLICE_US = 10 * SECOND_US
-
 
 def parse_requests(log: DataFrame) -> DataFrame:
     """One row per request, with the ``engine`` and ``pow`` that it asks for and the job's ``tam`` and ``steps``.
@@ -88,60 +84,3 @@ def hourly_request_counts(validated: DataFrame) -> DataFrame:
             F.sum(F.when(is_accepted(), F.col("steps")).otherwise(0)).alias("total_steps"),
         )
     )
-
-
-def detect_sweeps(validated: DataFrame, max_pause_s: int) -> DataFrame:
-    """Find where a client asked one engine for rising sizes, from the smallest on, at least twice in a row.
-
-    An accepted request continues a chain if it directly follows the client's last one to that engine,
-    within ``max_pause_s``, and asks for the next ``pow``. A sweep is ``complete`` if it reaches the largest.
-    """
-    sender = ["client_id", "engine", "metric_engine", "min_pow", "max_pow"]
-    requests = validated.where(is_accepted() & all_present("client_id")).select(
-        *sender,
-        floor_div(F.unix_micros("received_at"), _SWEEP_SLICE_US).alias("slice"),
-        F.col("received_at").alias("started_at"),
-        F.col("request_id").alias("first_request_id"),
-        F.col("pow").alias("first_pow"),
-        F.col("received_at").alias("ended_at"),
-        F.col("pow").alias("last_pow"),
-        F.lit(True).alias("open_start"),
-    )
-    pieces = _chain(requests, [*sender, "slice"], max_pause_s)
-    # Only the first and last piece of a slice can join another slice's. The others stay where they are.
-    at_edge = F.col("open_start") | F.col("open_end")
-    chains = _chain(pieces.withColumn("slice", F.when(~at_edge, F.col("slice"))), [*sender, "slice"], max_pause_s)
-    return chains.where((F.col("first_pow") == F.col("min_pow")) & (F.col("last_pow") > F.col("first_pow"))).select(
-        "first_request_id",
-        "client_id",
-        "metric_engine",
-        "started_at",
-        "ended_at",
-        "last_pow",
-        (F.col("last_pow") == F.col("max_pow")).alias("complete"),
-    )
-
-
-def _chain(pieces: DataFrame, group: list[str], max_pause_s: int) -> DataFrame:
-    """Join the consecutive pieces of chains in each group, and mark the group's first and last result."""
-    in_order = Window.partitionBy(*group).orderBy("started_at", "first_request_id")
-    pause = micros_between(F.lag("ended_at").over(in_order), F.col("started_at"))
-    continues = (
-        F.col("open_start")
-        & (F.col("first_pow") == F.lag("last_pow").over(in_order) + 1)
-        & (pause <= max_pause_s * SECOND_US)
-    )
-    head = F.when(~continues.eqNullSafe(True), F.col("first_request_id"))
-    marked = pieces.withColumns(
-        {"head": head, "is_first": pause.isNull(), "is_last": F.lead("first_pow").over(in_order).isNull()}
-    )
-    return (
-        marked.withColumn("head", F.last("head", ignorenulls=True).over(in_order))
-        .groupBy(*group, F.col("head").alias("first_request_id"))
-        .agg(
-            *(F.min(name).alias(name) for name in ("started_at", "first_pow")),
-            *(F.max(name).alias(name) for name in ("ended_at", "last_pow")),
-            F.bool_or("is_first").alias("open_start"),
-            F.bool_or("is_last").alias("open_end"),
-        )
-    )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridmetrics.jobs.dispatch import dispatch_requests
-from gridmetrics.operators.telemetry import models, replies, requests
+from gridmetrics.operators.telemetry import models, replies, requests, sweeps
 from gridmetrics.plans.sql_parts import REPLIES, REQUESTS, USABLE_RUNS, utc
 from gridmetrics.sources.scratch import scratch_folder
 from gridmetrics.sources.tables import ENGINE_LIMITS, REPLY_LOG, REQUEST_LOG, RUN_METRICS
@@ -83,7 +83,7 @@ GROUP BY ALL"""
 
 def sweep_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size sweeps that clients ran, with pauses of up to 75 seconds, and whether each got to the end."""
-    return requests.detect_sweeps(_validated(spark, data_dir), max_pause_s=75)
+    return sweeps.detect_sweeps(_validated(spark, data_dir), max_pause_s=75)
 
 
 SWEEP_DETECTION_SQL = f"""

@@ -9,7 +9,6 @@ from gridmetrics.operators.grid.distances import coverage_distance
 from gridmetrics.operators.grid.extents import Extent
 from gridmetrics.operators.grid.regions import connected_regions
 from gridmetrics.operators.grid.tiles import Tiling
-from gridmetrics.session import session_settings
 from tests.support import brute_force
 from tests.support.brute_force import moved, scatter
 from tests.support.frames import cells_frame, tuples
@@ -30,8 +29,7 @@ def test_regions_merge_across_tiles_and_tasks(spark):
         "soup": scatter(4, range(-25, 25), range(-25, 25), 0.4),
     }
     grids = {name: {(r, c): r - 2 * c for r, c in cells} for name, cells in shapes.items()}
-    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        found = tuples(connected_regions(cells_frame(spark, grids), tile_size=8))
+    found = tuples(connected_regions(cells_frame(spark, grids), tile_size=8, links_per_task=100))
     assert found == sorted((name, *region) for name, cells in grids.items() for region in brute_force.regions(cells))
 
 

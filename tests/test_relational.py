@@ -34,3 +34,18 @@ def test_lookup_spreads_a_hot_key_when_it_cannot_broadcast(spark):
         joined = lookup(facts, dimension, ["key"])
         assert tuples(joined.groupBy("label").count()) == [(None, 9), ("hot", 7990), ("rare", 1)]
         assert max(size for _, size in tuples(joined.groupBy(F.spark_partition_id()).count())) < 8000 / 3
+
+
+def test_adaptive_execution_splits_a_salted_join_further(spark, capsys):
+    facts = spark.range(40_000, numPartitions=8).select(F.when(F.col("id") % 3 > 0, 0).otherwise(1).alias("key"))
+    low_thresholds = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100",
+    }
+    with session_settings(spark, low_thresholds):
+        joined = lookup(facts, frame(spark, "key int, label string", [(0, "hot")]), ["key"])
+        counts = joined.groupBy("key").agg(F.count("label"))
+        assert sorted(counts.collect()) == [(0, 26_666), (1, 0)]
+    counts.explain()
+    assert "skew=true" in capsys.readouterr().out
