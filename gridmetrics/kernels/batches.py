@@ -6,7 +6,6 @@ import numpy as np
 import pyarrow as pa
 
 from gridmetrics.functions.bitmaps import SIDE
-from gridmetrics.functions.coordinates import PATCH_SIDE
 
 Arrays = dict[str, np.ndarray]
 
@@ -35,17 +34,6 @@ def apply_kernel(
                 yield pa.record_batch(columns | {name: result[name] for name in outputs})
 
 
-def cells_near_tile(size: int, halo: int, tiles: Arrays, patches: Arrays) -> Arrays:
-    """Unpack the cells up to ``halo`` outside their tile, with ``row`` and ``col`` counted from there."""
-    patch, slot = np.nonzero(~patches["values"].mask)
-    tile = patches["tile"]
-    row = (patches["top"] - tiles["tile_top"][tile] + halo)[patch] + slot // PATCH_SIDE
-    col = (patches["left"] - tiles["tile_left"][tile] + halo)[patch] + slot % PATCH_SIDE
-    near = (np.minimum(row, col) >= 0) & (np.maximum(row, col) < size + 2 * halo)
-    cells = {"tile": tile[patch], "row": row, "col": col, "v": patches["values"].data[patch, slot]}
-    return {name: column[near] for name, column in cells.items()}
-
-
 def cells_of_blocks(blocks: Arrays) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Unpack bitmaps into the tile, row and column of each cell."""
     set_bits = np.flatnonzero(np.unpackbits(blocks["bits"].view(np.uint8), bitorder="little"))

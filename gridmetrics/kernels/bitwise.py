@@ -1,7 +1,6 @@
 """Neighbour rules on 8 x 8 bitmaps, 64 positions per machine operation.
 
-Only blocks with or next to a cell are held, so empty space is free. A block is identified by one
-integer made of its tile, its block row and its block column, and blocks are kept in that order.
+Only blocks with or next to a cell are held, so empty space is free.
 """
 
 from collections.abc import Iterator
@@ -11,31 +10,28 @@ import pyarrow as pa
 
 from gridmetrics.functions.bitmaps import FIRST_COLS, FIRST_ROWS, SIDE
 from gridmetrics.kernels.batches import Arrays, cells_of_blocks, list_offsets, list_owners, to_lists
+from gridmetrics.kernels.lattice import Lattice
 
 _FIRST_ROWS = np.array(FIRST_ROWS).astype(np.uint64)
 _FIRST_COLS = np.array(FIRST_COLS).astype(np.uint64)
 _LEFT_EDGE, _RIGHT_EDGE = _FIRST_COLS[1], ~_FIRST_COLS[SIDE - 1]
-_EMPTY, _FULL = _FIRST_ROWS[0], _FIRST_ROWS[SIDE]
-
-# Block rows and columns take 16 bits each and are biased, because a halo lies before its tile.
-_BIAS = 1 << 15
-_AROUND = ((np.arange(-1, 2)[:, None] << 16) + np.arange(-1, 2))[:, :, None]
+_EMPTY = np.uint64(0)
 
 
 def final_states(tiles: Arrays, blocks: Arrays) -> Iterator[Arrays]:
     """Kernel: each tile's blocks after its number of ``passes``."""
     stops = set(tiles["passes"].tolist())
-    for pass_no, ids, _, bits in _passes(tiles, blocks):
+    for pass_no, lattice, _, bits in _passes(tiles, blocks):
         if pass_no in stops:
-            chosen = (bits != 0) & (tiles["passes"][ids >> 32] == pass_no)
-            yield _places(tiles, ids[chosen]) | {"bits": bits[chosen].view(np.int64)}
+            chosen = (bits != 0) & (lattice.setting("passes") == pass_no)
+            yield lattice[chosen].places() | {"bits": bits[chosen].view(np.int64)}
 
 
 def every_state(tiles: Arrays, blocks: Arrays) -> Iterator[Arrays]:
     """Kernel: the blocks ``before`` and after each pass, from pass 0. All tiles run equally long."""
-    for pass_no, ids, before, bits in _passes(tiles, blocks):
+    for pass_no, lattice, before, bits in _passes(tiles, blocks):
         chosen = (before | bits) != 0
-        yield _places(tiles, ids[chosen]) | {
+        yield lattice[chosen].places() | {
             "pass_no": np.full(chosen.sum(), pass_no, np.int32),
             "before": before[chosen].view(np.int64),
             "bits": bits[chosen].view(np.int64),
@@ -47,14 +43,13 @@ def peel(min_neighbors: int, size: int, halo: int, tiles: Arrays, blocks: Arrays
 
     The new ``bits`` remain if the outermost blocks of the halo hold, and the new ``sure`` in any case.
     """
-    ids, order = np.unique(_block_ids(tiles, blocks), return_index=True)
-    bits, sure = (blocks[name][order].view(np.uint64) for name in ("bits", "sure"))
-    outermost = [_BIAS - halo // SIDE, _BIAS + (size + halo) // SIDE - 1]
-    on_rim = np.isin(ids >> 16 & 0xFFFF, outermost) | np.isin(ids & 0xFFFF, outermost)
-    around = _adjacent(ids)
+    lattice, slots = Lattice.of(tiles, SIDE, blocks)
+    bits, sure = (_scatter(lattice, slots, blocks[name]) for name in ("bits", "sure"))
+    on_rim = np.isin(lattice.offsets(), [-halo, size + halo - SIDE]).any(axis=0)
+    around = lattice.adjacent()
     at_best = _peeled(bits, np.where(on_rim, bits, sure), around, min_neighbors)
     at_worst = _peeled(at_best, sure, around, min_neighbors)
-    yield _places(tiles, ids) | {
+    yield lattice.places() | {
         "bits": at_best.view(np.int64),
         "sure": at_worst.view(np.int64),
         "changed": at_best != bits,
@@ -87,23 +82,21 @@ def _ones(entries: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
     return to_lists(board, pa.array((found - offsets[board]).astype(np.int32)), len(offsets) - 1)
 
 
-def _passes(tiles: Arrays, blocks: Arrays) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """Yield ``(pass_no, ids, before, after)``. A tile's states beyond its own last pass mean nothing."""
-    ids, slots = np.unique(_block_ids(tiles, blocks), return_inverse=True)
-    bits = np.zeros(len(ids), np.uint64)
-    np.bitwise_or.at(bits, slots, blocks["bits"].view(np.uint64))
-    bits &= _inside(tiles, ids)
-    yield 0, ids, bits, bits
+def _passes(tiles: Arrays, blocks: Arrays) -> Iterator[tuple[int, Lattice, np.ndarray, np.ndarray]]:
+    """Yield ``(pass_no, lattice, before, after)``. A tile's states beyond its own last pass mean nothing."""
+    lattice, slots = Lattice.of(tiles, SIDE, blocks)
+    bits = _scatter(lattice, slots, blocks["bits"]) & _inside(lattice)
+    yield 0, lattice, bits, bits
 
     most = int(tiles["passes"].max(initial=0))
     # A pattern grows by at most one position per pass, so a margin of one block lasts eight passes.
     for done in range(0, most, SIDE):
-        running = (bits != 0) & (tiles["passes"][ids >> 32] > done)
+        running = (bits != 0) & (lattice.setting("passes") > done)
         if not running.any():
             return
-        ids, bits, inside = _with_margin(tiles, ids[running], bits[running])
-        around = _adjacent(ids)
-        keep, add = tiles["keep"][ids >> 32], tiles["add"][ids >> 32]
+        lattice, slots = lattice[running].widened()
+        bits, around, inside = _scatter(lattice, slots, bits[running]), lattice.adjacent(), _inside(lattice)
+        keep, add = lattice.setting("keep"), lattice.setting("add")
         outcomes = [
             (count, np.where(keep >> count & 1, inside, _EMPTY), np.where(add >> count & 1, inside, _EMPTY))
             for count in range(9)
@@ -114,7 +107,7 @@ def _passes(tiles: Arrays, blocks: Arrays) -> Iterator[tuple[int, np.ndarray, np
             before, bits = bits, np.zeros_like(bits)
             for count, stays, fills in outcomes:
                 bits |= _with_count(digits, count) & (before & stays | ~before & fills)
-            yield pass_no, ids, before, bits
+            yield pass_no, lattice, before, bits
 
 
 def _peeled(bits: np.ndarray, pinned: np.ndarray, around: np.ndarray, min_neighbors: int) -> np.ndarray:
@@ -156,43 +149,14 @@ def _with_count(digits: tuple[np.ndarray, ...], count: int) -> np.ndarray:
     return ones & twos & fours & eights
 
 
-def _block_ids(tiles: Arrays, blocks: Arrays) -> np.ndarray:
-    tile = blocks["tile"]
-    down = (blocks["top"] - tiles["tile_top"][tile]) // SIDE + _BIAS
-    across = (blocks["left"] - tiles["tile_left"][tile]) // SIDE + _BIAS
-    return tile << 32 | down << 16 | across
-
-
-def _places(tiles: Arrays, ids: np.ndarray) -> Arrays:
-    tile = ids >> 32
-    return {
-        "tile": tile,
-        "top": tiles["tile_top"][tile] + SIDE * ((ids >> 16 & 0xFFFF) - _BIAS),
-        "left": tiles["tile_left"][tile] + SIDE * ((ids & 0xFFFF) - _BIAS),
-    }
+def _scatter(lattice: Lattice, slots: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """One bitmap per block of the lattice, merged from the ``bits`` that ``slots`` assigns to it."""
+    merged = np.zeros(len(lattice), np.uint64)
+    np.bitwise_or.at(merged, slots, bits.view(np.uint64))
+    return merged
 
 
-def _inside(tiles: Arrays, ids: np.ndarray) -> np.ndarray:
+def _inside(lattice: Lattice) -> np.ndarray:
     """The positions of each block that exist on its grid."""
-    at = _places(tiles, ids)
-    inside = _FULL
-    for prefixes, start, last in ((_FIRST_ROWS, at["top"], "last_r"), (_FIRST_COLS, at["left"], "last_c")):
-        skipped = np.clip(tiles["first"][at["tile"]] - start, 0, SIDE)
-        reached = np.clip(tiles[last][at["tile"]] - start + 1, 0, SIDE)
-        inside = inside & prefixes[reached] & ~prefixes[skipped]
-    return inside
-
-
-def _with_margin(tiles: Arrays, ids: np.ndarray, bits: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The given blocks and the empty ones that touch them on their grid, with their existing positions."""
-    wider, slots = np.unique(ids + _AROUND, return_inverse=True)
-    padded, inside = np.zeros(len(wider), np.uint64), _inside(tiles, wider)
-    padded[slots[1, 1]] = bits
-    return tuple(column[inside != 0] for column in (wider, padded, inside))
-
-
-def _adjacent(ids: np.ndarray) -> np.ndarray:
-    """The indexes of the 3 x 3 blocks around each block; one past the end where a block is absent."""
-    wanted = ids + _AROUND
-    found = np.searchsorted(ids, wanted)
-    return np.where(np.append(ids, -1)[found] == wanted, found, len(ids))
+    (row_start, col_start), (row_stop, col_stop) = lattice.existing()
+    return _FIRST_ROWS[row_stop] & ~_FIRST_ROWS[row_start] & _FIRST_COLS[col_stop] & ~_FIRST_COLS[col_start]

@@ -6,7 +6,8 @@ from itertools import batched
 import numpy as np
 import pyarrow as pa
 
-from gridmetrics.kernels.batches import Arrays, cells_near_tile, to_lists
+from gridmetrics.functions.coordinates import PATCH_SIDE
+from gridmetrics.kernels.batches import Arrays, to_lists
 
 # Links are merged this many Arrow batches at a time, which bounds a task's memory.
 BATCHES_PER_MERGE = 100
@@ -21,7 +22,7 @@ def fragments(size: int, tiles: Arrays, patches: Arrays) -> Iterator[Arrays]:
     A fragment is named after its first cell inside the tile. If it reaches over the edge, ``seam`` lists
     its cells on both sides of it; another tile's fragment will list some of the same.
     """
-    cells = cells_near_tile(size, 1, tiles, patches)
+    cells = _cells_with_rim(size, tiles, patches)
     row, col = cells["row"], cells["col"]
     stride = size + 3
     spots, order = np.unique((cells["tile"] * stride + row) * stride + col, return_index=True)
@@ -64,6 +65,17 @@ def propose_leaders(seed: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa
         yield pa.record_batch({"id": ends[first], "leader": ends[first][leader], "lot": lots[leader]})
 
 
+def _cells_with_rim(size: int, tiles: Arrays, patches: Arrays) -> Arrays:
+    """Unpack the cells up to one position outside their tile, with ``row`` and ``col`` counted from there."""
+    patch, slot = np.nonzero(~patches["values"].mask)
+    tile = patches["tile"]
+    row = (patches["top"] - tiles["tile_top"][tile] + 1)[patch] + slot // PATCH_SIDE
+    col = (patches["left"] - tiles["tile_left"][tile] + 1)[patch] + slot % PATCH_SIDE
+    near = (np.minimum(row, col) >= 0) & (np.maximum(row, col) <= size + 1)
+    cells = {"tile": tile[patch], "row": row, "col": col, "v": patches["values"].data[patch, slot]}
+    return {name: column[near] for name, column in cells.items()}
+
+
 def _smallest_linked(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For nodes ``0..count-1`` and links ``a[i]``-``b[i]``, the smallest node connected to each."""
     label = np.arange(count)

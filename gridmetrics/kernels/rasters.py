@@ -1,63 +1,14 @@
-"""Kernels that lay a tile out as a dense array."""
+"""Distances to the nearest cell, in a strip of a grid that is laid out as a dense array."""
 
 from collections.abc import Iterator
 
 import numpy as np
 
-from gridmetrics.functions.coordinates import NEIGHBOR_STEPS
-from gridmetrics.kernels.batches import Arrays, cells_near_tile, cells_of_blocks
+from gridmetrics.kernels.batches import Arrays, cells_of_blocks
 
 _FAR = np.iinfo(np.int32).max
 
 
-def smooth(size: int, passes: int, tiles: Arrays, patches: Arrays) -> Iterator[Arrays]:
-    """Kernel: repeated 3 x 3 sums. Each pass uses up one position of a halo that is ``passes`` wide."""
-    steps, first = np.arange(-passes, size + passes), tiles["first"][:, None]
-    rows, cols = tiles["tile_top"][:, None] + steps, tiles["tile_left"][:, None] + steps
-    row_exists = (rows >= first) & (rows <= tiles["last_r"][:, None])
-    col_exists = (cols >= first) & (cols <= tiles["last_c"][:, None])
-    inside = row_exists[:, :, None] & col_exists[:, None, :]
-
-    heat, reached = (layer * inside for layer in _dense(size, passes, tiles, patches))
-    for _ in range(passes):
-        inside = inside[:, 1:-1, 1:-1]
-        heat, reached = _box_sum(heat) * inside, _box_sum(reached) & inside
-    yield _chosen(tiles, reached, heat)
-
-
-def peaks(size: int, tiles: Arrays, patches: Arrays) -> Iterator[Arrays]:
-    """Kernel: the cells whose 3 x 3 sum beats that of every occupied neighbour, the earlier one on a tie."""
-    values, occupied = _dense(size, 2, tiles, patches)
-    heat = np.where(occupied[:, 1:-1, 1:-1], _box_sum(values), np.iinfo(np.int64).min)
-    own, is_peak = heat[:, 1:-1, 1:-1], occupied[:, 2:-2, 2:-2]
-    for dr, dc in NEIGHBOR_STEPS:
-        rival = heat[:, 1 + dr : 1 + dr + size, 1 + dc : 1 + dc + size]
-        is_peak = is_peak & (own > rival if (dr, dc) < (0, 0) else own >= rival)
-    yield _chosen(tiles, is_peak, own)
-
-
-def _dense(size: int, halo: int, tiles: Arrays, patches: Arrays) -> tuple[np.ndarray, np.ndarray]:
-    """The values and the occupancy of each tile, with room for as many 3 x 3 sums as the halo is wide."""
-    cells = cells_near_tile(size, halo, tiles, patches)
-    if np.abs(cells["v"].astype(float)).max(initial=0) * 9**halo >= 2**63:
-        raise OverflowError("A value is too large for its neighbourhood sums to fit 64 bits")
-    shape = len(tiles["tile_top"]), size + 2 * halo, size + 2 * halo
-    values, occupied = np.zeros(shape, np.int64), np.zeros(shape, bool)
-    spots = cells["tile"], cells["row"], cells["col"]
-    values[spots], occupied[spots] = cells["v"].astype(np.int64, casting="safe"), True
-    return values, occupied
-
-
-def _chosen(tiles: Arrays, mask: np.ndarray, heat: np.ndarray) -> Arrays:
-    tile, row, col = np.nonzero(mask)
-    return {"tile": tile, "r": tiles["tile_top"][tile] + row, "c": tiles["tile_left"][tile] + col, "heat": heat[mask]}
-
-
-def _box_sum(values: np.ndarray) -> np.ndarray:
-    columns = values[:, :-2] + values[:, 1:-1] + values[:, 2:]
-    return columns[:, :, :-2] + columns[:, :, 1:-1] + columns[:, :, 2:]
-
-
 def distance_counts(strips: Arrays, blocks: Arrays) -> Iterator[Arrays]:
     """Kernel: count the positions of full-height strips by their distance to the nearest given cell."""
     owner, rows, cols = cells_of_blocks(blocks)

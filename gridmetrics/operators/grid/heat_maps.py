@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gridmetrics.functions.coordinates import PATCH_SIDE
 from gridmetrics.functions.numbers import add_up, quotient
-from gridmetrics.kernels import rasters
+from gridmetrics.kernels import box_sums
 from gridmetrics.operators.grid.cells import cell_values
 from gridmetrics.operators.grid.extents import Extents, with_edges, with_extent
 from gridmetrics.operators.grid.keys import CELL, GRID, TILE
@@ -17,7 +17,9 @@ from gridmetrics.operators.grid.stencils import lay_out, neighbor_values, own_va
 from gridmetrics.operators.grid.tiles import Tiling, map_tiles
 from gridmetrics.operators.relational import collect_items
 
-TILING = Tiling(size=32, halo=PATCH_SIDE)
+# Kernels skip a tile's empty space, so their tiles can be large. A tile that is laid out in full is small.
+KERNEL_TILE_SIZE = 256
+DENSE_TILE_SIZE = 16
 
 # Sums grow ninefold with each pass of smoothing and must stay within 64 bits.
 MAX_SMOOTHING_PASSES = 19
@@ -32,7 +34,8 @@ def hot_spots(readings: DataFrame, top: int) -> DataFrame:
     A cell's ``heat`` is its value plus its neighbours'. A peak is hotter than every occupied neighbour;
     between equally hot cells, the first in reading order wins.
     """
-    peaks = map_tiles(patch_tiles(readings, TILING), partial(rasters.peaks, TILING.size), "r long, c long, heat long")
+    tiles = patch_tiles(readings, KERNEL_TILE_SIZE, halo=2)
+    peaks = map_tiles(tiles, partial(box_sums.peaks, KERNEL_TILE_SIZE), "r long, c long, heat long")
     # Spark applies the limit before the shuffle too, so a grid's task gets `top` rows per partition.
     place = F.row_number().over(Window.partitionBy(*GRID).orderBy(F.desc("heat"), "r", "c"))
     return peaks.select(*GRID, place.alias("place"), "r", "c", "heat").where(F.col("place") <= top)
@@ -42,7 +45,7 @@ def fill_gaps(readings: DataFrame, min_neighbors: int, extents: Extents = None)
     """The cells, plus the holes with at least ``min_neighbors`` (4..8) cells around, ``filled`` with their mean."""
     if not 4 <= min_neighbors <= 8:
         raise ValueError(f"min_neighbors must be in 4..8, got {min_neighbors}")
-    tiling, slot = Tiling(TILING.size, halo=1), F.col("slot")
+    tiling, slot = Tiling(DENSE_TILE_SIZE, halo=1), F.col("slot")
     own, around = own_value(), neighbor_values(tiling)
     n = add_up(value.isNotNull().cast("int") for value in around)
     mean = add_up(map(F.zeroifnull, around)) / n
@@ -67,9 +70,8 @@ def smooth(readings: DataFrame, passes: int, extents: Extents = None) -> DataFra
     """
     if not 0 <= passes <= MAX_SMOOTHING_PASSES:
         raise ValueError(f"passes must be in 0..{MAX_SMOOTHING_PASSES}, got {passes}")
-    tiling = Tiling(TILING.size, halo=passes + -passes % PATCH_SIDE)
-    tiles = with_edges(with_extent(patch_tiles(readings, tiling), extents))
-    return map_tiles(tiles, partial(rasters.smooth, tiling.size, passes), "r long, c long, heat long")
+    tiles = with_edges(with_extent(patch_tiles(readings, KERNEL_TILE_SIZE, halo=passes), extents))
+    return map_tiles(tiles, partial(box_sums.smooth, KERNEL_TILE_SIZE, passes), "r long, c long, heat long")
 
 
 def tile_pyramid(readings: DataFrame, levels: int) -> DataFrame:

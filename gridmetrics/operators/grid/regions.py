@@ -7,11 +7,10 @@ from math import ceil
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridmetrics.functions.coordinates import PATCH_SIDE
 from gridmetrics.kernels import components
 from gridmetrics.operators.grid.keys import CELL, GRID
 from gridmetrics.operators.grid.patches import patch_tiles
-from gridmetrics.operators.grid.tiles import Tiling, map_tiles
+from gridmetrics.operators.grid.tiles import map_tiles
 from gridmetrics.sources.scratch import materialize, materialize_and_measure
 
 TILE_SIZE = 256
@@ -32,7 +31,7 @@ def connected_regions(
     Each tile labels its own cells, which settles every region that stays inside one. Only the fragments
     that cross a seam are merged afterwards, so a region of any size is never held by one task.
     """
-    tiles = patch_tiles(readings, Tiling.around_origin(tile_size, halo=1, unit=PATCH_SIDE))
+    tiles = patch_tiles(readings, tile_size, halo=1)
     labelled = map_tiles(tiles, partial(components.fragments, tile_size), _FRAGMENT)
     # The ids are only read from the stored table, where a retried task cannot change them.
     numbered = labelled.withColumn("id", F.monotonically_increasing_id())

@@ -40,6 +40,11 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session asks for in a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

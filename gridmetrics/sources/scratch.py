@@ -7,6 +7,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from gridmetrics.session import is_local
 from gridmetrics.sources.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -21,7 +22,7 @@ def _shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if spark.sparkContext.master.startswith("local"):
+    if is_local(spark):
         return Path(tempfile.gettempdir()).as_uri()
     raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
 

@@ -28,7 +28,8 @@ class InputTable:
 
     def stream(self, spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
         """Follow the files that arrive at ``path``, oldest first."""
-        reader = spark.readStream.schema(self.schema)
+        # By default Spark would skip a file that arrives with a modification time over a week in the past.
+        reader = spark.readStream.schema(self.schema).option("maxFileAge", "36500d")
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if Location(spark, path).is_file():

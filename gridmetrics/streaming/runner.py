@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from gridmetrics.session import session_settings
+from gridmetrics.session import is_local, session_settings
 from gridmetrics.sources.versioned import VersionedTable
 
 # Most of these jobs accept rows however late they are, so their state grows with the number of keys.
@@ -38,7 +38,11 @@ CATCH_UP = Pace()
 def start(spark: SparkSession, writer: DataStreamWriter, progress: str, pace: Pace) -> StreamingQuery:
     """Start a query that records its offsets and state at ``progress``."""
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    unset = {name: value for name, value in _STATE_DEFAULTS.items() if spark.conf.get(name, None) is None}
+    defaults = dict(_STATE_DEFAULTS)
+    if is_local(spark):
+        # State partitions are never merged, and Spark's default of 200 is far too many for one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
     with session_settings(spark, unset):
         return writer.option("checkpointLocation", f"{progress}/checkpoint").trigger(**trigger).start()
 

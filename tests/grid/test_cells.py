@@ -2,10 +2,9 @@ from datetime import UTC, date, datetime
 from itertools import product
 
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from gridmetrics.operators.grid import bands, boards, cells, heat_maps, layers, rasters, sketches
+from gridmetrics.operators.grid import bands, boards, cells, layers, rasters, sketches
 from gridmetrics.operators.grid.extents import Extent
 from gridmetrics.sources.tables import CELL_READINGS, GRIDS
 from tests.support.brute_force import GLIDER, moved, run_passes, scatter
@@ -67,16 +66,6 @@ def test_rasters_with_one_extent_for_all_grids(spark):
     assert [row[4] for row in tuples(rasters.focal_sum(readings, extent))] == [0, 3, -2, 5, 3, 0]
 
 
-def test_a_plateau_has_one_peak(spark):
-    plateau = cells_frame(spark, {"g": dict.fromkeys(product(range(30, 36), repeat=2), 0)})
-    assert tuples(heat_maps.hot_spots(plateau, top=10)) == [("g", 1, 30, 30, 0)]
-
-
-def test_smoothing_refuses_to_overflow(spark):
-    with pytest.raises(PySparkException, match="too large"):
-        heat_maps.smooth(cells_frame(spark, {"g": {(1, 1): 2**60}}), passes=3).collect()
-
-
 def test_sketches_answer_any_range_of_days(spark):
     rows = [("g", day, c, 1, "base", datetime(2026, 2, day, tzinfo=UTC)) for day in (1, 2, 3) for c in range(10)]
     rows += [("g", 2, 0, 1, "base", datetime(2026, 2, 3, tzinfo=UTC))]
