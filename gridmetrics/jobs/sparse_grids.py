@@ -13,7 +13,7 @@ from gridmetrics.operators.grid.rules import STANDARD_RULE
 from gridmetrics.operators.telemetry.engines import SPARSE_ENGINE
 from gridmetrics.session import session_settings
 from gridmetrics.sources.files import fingerprint
-from gridmetrics.sources.tables import CELL_SNAPSHOTS
+from gridmetrics.sources.tables import CELL_READINGS
 from gridmetrics.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -50,7 +50,7 @@ def run_sparse_grids(
     if len({source, output, progress, metrics}) < 4:
         raise ValueError("source, output, progress and metrics must be four different locations")
     clock = RunClock()
-    cells = CELL_SNAPSHOTS.read(spark, source)
+    cells = CELL_READINGS.read(spark, source)
     inputs = fingerprint(spark, source)
 
     saved = VersionedTable(spark, progress)

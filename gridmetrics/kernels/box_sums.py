@@ -16,7 +16,7 @@ def smooth(size: int, passes: int, tiles: Arrays, patches: Arrays) -> Iterator[A
         lattice, moved = lattice.widened()
         slots = moved[slots]
     around, inside = lattice.adjacent(), _inside(lattice)
-    heat, reached = (layer * inside for layer in _lay_out(lattice, slots, patches["values"], sums=passes))
+    heat, reached = (layer * inside for layer in _lay_out(lattice, slots, patches["values"]))
     for _ in range(passes):
         heat, reached = _box_sum(heat, around) * inside, _box_sum(reached, around) & inside
     yield _own_cells(size, lattice, reached, heat)
@@ -26,7 +26,7 @@ def peaks(size: int, tiles: Arrays, patches: Arrays) -> Iterator[Arrays]:
     """Kernel: the cells whose 3 x 3 sum beats that of every occupied neighbour, the earlier one on a tie."""
     lattice, slots = Lattice.of(tiles, PATCH_SIDE, patches)
     around = lattice.adjacent()
-    values, is_peak = _lay_out(lattice, slots, patches["values"], sums=1)
+    values, is_peak = _lay_out(lattice, slots, patches["values"])
     heat = _box_sum(values, around)
     rivals = np.where(_framed(is_peak, around), _framed(heat, around), np.iinfo(np.int64).min)
     for dr, dc in NEIGHBOR_STEPS:
@@ -35,10 +35,8 @@ def peaks(size: int, tiles: Arrays, patches: Arrays) -> Iterator[Arrays]:
     yield _own_cells(size, lattice, is_peak, heat)
 
 
-def _lay_out(lattice: Lattice, slots: np.ndarray, values: np.ma.MaskedArray, sums: int) -> list[np.ndarray]:
-    """The values and the occupancy, after checking that this many ``sums`` of them fit 64-bit integers."""
-    if np.abs(values.data.astype(float)).max() * 9**sums >= 2**63:
-        raise OverflowError("A value is too large for its neighbourhood sums to fit 64 bits")
+def _lay_out(lattice: Lattice, slots: np.ndarray, values: np.ma.MaskedArray) -> list[np.ndarray]:
+    """The integer values and the occupancy of every patch of the lattice."""
     layers = []
     for layer in (values.data.astype(np.int64, casting="safe"), ~values.mask):
         layers.append(np.zeros((PATCH_SIDE, PATCH_SIDE, len(lattice)), layer.dtype))
@@ -62,6 +60,13 @@ def _framed(layer: np.ndarray, around: np.ndarray) -> np.ndarray:
 
 def _box_sum(layer: np.ndarray, around: np.ndarray) -> np.ndarray:
     framed = _framed(layer, around)
+    # NumPy lets integers wrap around silently, so sums of very large values are rehearsed as floats.
+    if int(np.abs(layer).max()) > 2**63 // 9 and np.abs(_add_nine(framed.astype(float))).max() >= 2**63:
+        raise OverflowError("A value is too large for its neighbourhood sums to fit 64 bits")
+    return _add_nine(framed)
+
+
+def _add_nine(framed: np.ndarray) -> np.ndarray:
     columns = framed[:-2] + framed[1:-1] + framed[2:]
     return columns[:, :-2] + columns[:, 1:-1] + columns[:, 2:]
 

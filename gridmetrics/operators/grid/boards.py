@@ -5,10 +5,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmetrics.functions.arrays import dense_array
+from gridmetrics.functions.bitmaps import SIDE
 from gridmetrics.functions.coordinates import board_side, cell_index, index_position, standard_steps
 from gridmetrics.functions.numbers import all_of, quotient
 from gridmetrics.kernels.bitwise import run_buffers
-from gridmetrics.operators.grid.blocks import blocks_in_extent, unpack_blocks
+from gridmetrics.operators.grid.blocks import blocks_in_extent
 from gridmetrics.operators.grid.extents import Extent, raster_sizes
 from gridmetrics.operators.grid.keys import GRID
 from gridmetrics.operators.grid.rules import Rule
@@ -38,16 +39,24 @@ def pack_boards(cells: DataFrame, extents: Extent | DataFrame) -> DataFrame:
     """
     longest = F.greatest("height", "width")
     exponent = F.coalesce(*(F.when(longest <= 2**power, power) for power in range(MIN_POW, MAX_POW + 1)))
-    index = cell_index(F.col("r"), F.col("c"), board_side(exponent))
-    fitting = blocks_in_extent(cells, extents).where(exponent.isNotNull())
-    one = F.struct(index.cast("int").alias("slot"), F.lit(1).alias("v"))
-    ones = unpack_blocks(fitting, [*GRID, "height", "width"]).select(*GRID, one.alias("item"))
+
+    def indexes_of(block: Column) -> Column:
+        slots = F.filter(F.sequence(F.lit(0), F.lit(SIDE * SIDE - 1)), lambda slot: F.getbit(block["bits"], slot) == 1)
+        top, left, tam = block["top"], block["left"], F.col("tam")
+        return F.transform(slots, lambda slot: cell_index(top + quotient(slot, SIDE), left + slot % SIDE, tam))
+
+    def one_at(index: Column) -> Column:
+        return F.struct(index.cast("int").alias("slot"), F.lit(1).alias("v"))
+
+    blocks = blocks_in_extent(cells, extents).where(exponent.isNotNull())
+    contents = collect_items(blocks.select(*GRID, F.struct("top", "left", "bits").alias("item")), GRID)
+    ones = F.sort_array(F.flatten(F.transform(F.coalesce("items", F.array()), indexes_of)))
     return (
         raster_sizes(cells, extents)
-        .join(collect_items(ones, GRID), GRID, "left")
+        .join(contents.hint("merge"), GRID, "left")
         .withColumn("pow", exponent)
         .withColumn("tam", _side())
-        .withColumn("entries", F.sort_array(F.coalesce("items", F.array())))
+        .withColumn("entries", F.transform(ones, one_at))
         .select(*GRID, "pow", dense_array(F.col("entries"), _buffer_length(), F.lit(0)).alias("cells"))
     )
 

@@ -14,7 +14,7 @@ from gridmetrics.operators.grid.rules import MAX_NEIGHBORS
 from gridmetrics.operators.grid.tiles import Tiling, map_tiles
 from gridmetrics.sources.scratch import materialize_and_measure
 
-TILING = Tiling.around_origin(size=1024, halo=32)
+TILING = Tiling.around_origin(size=512, halo=32)
 
 
 def dense_core(cells: DataFrame, min_neighbors: int, tiling: Tiling = TILING) -> DataFrame:

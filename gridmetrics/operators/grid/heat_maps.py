@@ -66,7 +66,7 @@ def smooth(readings: DataFrame, passes: int, extents: Extents = None) -> DataFra
     """Replace every value by its 3 x 3 sum, ``passes`` times. Positions outside an extent stay 0.
 
     Returns the exact ``heat``, which is ``9 ** passes`` times the smoothed mean, at each position within
-    ``passes`` rows and columns of a cell. Values too large for that to fit 64 bits raise an error.
+    ``passes`` rows and columns of a cell. A sum that does not fit 64 bits raises an error.
     """
     if not 0 <= passes <= MAX_SMOOTHING_PASSES:
         raise ValueError(f"passes must be in 0..{MAX_SMOOTHING_PASSES}, got {passes}")

@@ -1,5 +1,7 @@
 """Set operations and comparisons between layers, snapshots and days, as bit logic on blocks."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,23 +13,54 @@ from gridmetrics.operators.relational import collect_items
 from gridmetrics.sources.scratch import materialize
 
 
+@dataclass(frozen=True)
+class LayerPair:
+    """Two layers lined up block by block, as the bitmap columns ``a`` and ``b``."""
+
+    blocks: DataFrame
+
+    @classmethod
+    def of(cls, a: DataFrame, b: DataFrame) -> "LayerPair":
+        """Pair two tables of cells."""
+        return cls(side_by_side(GRID, a=as_blocks(a), b=as_blocks(b)))
+
+    @classmethod
+    def within(cls, readings: DataFrame, a: str, b: str) -> "LayerPair":
+        """Pair two values of one table's ``layer`` column, reading the table once."""
+        layer = F.col("layer")
+        a_bits, b_bits = (F.bit_or(F.when(layer == name, F.col("bits")).otherwise(0)) for name in (a, b))
+        blocks = as_blocks(readings.where(layer.isin(a, b)), [*GRID, "layer"])
+        return cls(blocks.groupBy(*BLOCK).agg(a_bits.alias("a"), b_bits.alias("b")))
+
+    def union(self) -> DataFrame:
+        """The cells in either layer."""
+        return self._cells(F.col("a").bitwiseOR(F.col("b")))
+
+    def intersection(self) -> DataFrame:
+        """The cells in both layers."""
+        return self._cells(F.col("a").bitwiseAND(F.col("b")))
+
+    def difference(self) -> DataFrame:
+        """The cells of the first layer that are not in the second."""
+        return self._cells(without(F.col("a"), F.col("b")))
+
+    def _cells(self, bits: Column) -> DataFrame:
+        return unpack_blocks(self.blocks.withColumn("bits", bits))
+
+
 def union_cells(a: DataFrame, b: DataFrame) -> DataFrame:
-    """The cells in either layer."""
-    return _combine(a, b, F.col("a").bitwiseOR(F.col("b")))
+    """The cells in either table."""
+    return LayerPair.of(a, b).union()
 
 
 def intersect_cells(a: DataFrame, b: DataFrame) -> DataFrame:
-    """The cells in both layers."""
-    return _combine(a, b, F.col("a").bitwiseAND(F.col("b")))
+    """The cells in both tables."""
+    return LayerPair.of(a, b).intersection()
 
 
 def subtract_cells(a: DataFrame, b: DataFrame) -> DataFrame:
     """The cells of ``a`` that are not in ``b``."""
-    return _combine(a, b, without(F.col("a"), F.col("b")))
-
-
-def _combine(a: DataFrame, b: DataFrame, bits: Column) -> DataFrame:
-    return unpack_blocks(side_by_side(GRID, a=as_blocks(a), b=as_blocks(b)).withColumn("bits", bits))
+    return LayerPair.of(a, b).difference()
 
 
 def verify_cells(actual: DataFrame, expected: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from gridmetrics.operators.grid.tiles import Tiling, map_tiles
 from gridmetrics.operators.relational import lookup
 from gridmetrics.sources.scratch import materialize, materialize_and_measure
 
-TILE_SIZE = 1024
+TILE_SIZE = 512
 PASSES_PER_LEG = 64
 
 # Adds each tile's `keep`, `add`, `passes`, `height` and `width`.

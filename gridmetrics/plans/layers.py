@@ -1,16 +1,14 @@
 """Comparisons between layers, between readings and snapshots, and between days."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gridmetrics.operators.grid import layers
 from gridmetrics.plans.sql_parts import CELLS, utc
 from gridmetrics.sources.tables import CELL_READINGS, CELL_SNAPSHOTS
 
 
-def _base_and_overlay(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    readings = CELL_READINGS.load(spark, data_dir)
-    return [readings.where(F.col("layer") == name) for name in ("base", "overlay")]
+def _base_and_overlay(spark: SparkSession, data_dir: str) -> layers.LayerPair:
+    return layers.LayerPair.within(CELL_READINGS.load(spark, data_dir), "base", "overlay")
 
 
 def _set_operation_sql(operation: str) -> str:
@@ -23,7 +21,7 @@ SELECT grid_id, r, c FROM placed WHERE layer = 'overlay'"""
 
 def union_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells that the base layer or the overlay occupies."""
-    return layers.union_cells(*_base_and_overlay(spark, data_dir))
+    return _base_and_overlay(spark, data_dir).union()
 
 
 UNION_CELLS_SQL = _set_operation_sql("UNION")
@@ -31,7 +29,7 @@ UNION_CELLS_SQL = _set_operation_sql("UNION")
 
 def intersect_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells that both the base layer and the overlay occupy."""
-    return layers.intersect_cells(*_base_and_overlay(spark, data_dir))
+    return _base_and_overlay(spark, data_dir).intersection()
 
 
 INTERSECT_CELLS_SQL = _set_operation_sql("INTERSECT")
@@ -39,7 +37,7 @@ INTERSECT_CELLS_SQL = _set_operation_sql("INTERSECT")
 
 def subtract_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """The base layer with the overlay masked out."""
-    return layers.subtract_cells(*_base_and_overlay(spark, data_dir))
+    return _base_and_overlay(spark, data_dir).difference()
 
 
 SUBTRACT_CELLS_SQL = _set_operation_sql("EXCEPT")

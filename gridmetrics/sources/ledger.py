@@ -31,8 +31,8 @@ class Ledger:
 
     def read_touched_by(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that ``rows`` belong to. Only the partitions' names are collected."""
-        touched = [value for (value,) in rows.select(self.partition_by).distinct().collect()]
-        return self.read().where(F.col(self.partition_by).isin(touched))
+        name = F.col(self.partition_by).cast("string")
+        return self.read().where(name.isin([touched for (touched,) in rows.select(name).distinct().collect()]))
 
     def append_new(self, rows: DataFrame) -> None:
         """Append those of ``rows``, unique on the key, that are not stored yet.

@@ -8,7 +8,7 @@ from gridmetrics.operators.grid import bands, boards, cells, layers, rasters, sk
 from gridmetrics.operators.grid.extents import Extent
 from gridmetrics.sources.tables import CELL_READINGS, GRIDS
 from tests.support.brute_force import GLIDER, moved, run_passes, scatter
-from tests.support.frames import cells_frame, frame, tuples
+from tests.support.frames import cell_sets, cells_frame, frame, tuples
 
 
 def test_index_leaves_room_for_a_border(spark):
@@ -43,6 +43,14 @@ def test_packed_boards_are_valid_and_unpack_to_their_cells(spark):
     assert unpacked == sorted((name, *cell) for name in ("small", "wide") for cell in grids[name])
 
 
+def test_set_operations_on_two_tables(spark):
+    a, b = (scatter(seed, range(-9, 9), range(-9, 9), 0.5) for seed in (11, 12))
+    tables = cells_frame(spark, {"g": a}), cells_frame(spark, {"g": b, "only b": b})
+    assert cell_sets(layers.union_cells(*tables)) == {"g": a | b, "only b": b}
+    assert cell_sets(layers.intersect_cells(*tables)) == {"g": a & b}
+    assert cell_sets(layers.subtract_cells(*tables)) == {"g": a - b}
+
+
 def test_equal_counts_do_not_verify(spark):
     later = run_passes(GLIDER, {2, 3}, {3}, 1)
     verdict = layers.verify_cells(cells_frame(spark, {"g": GLIDER}), cells_frame(spark, {"g": later}))

@@ -74,6 +74,9 @@ BAD_MEMBERS = [
     ("@timestamp", '"2026-03-08T01:00:00+00:00"'),
     ("@timestamp", '"2026-03-08T02:30:00.5Z"'),
     ("@timestamp", '"2027-01-01T00:00:00Z"'),
+    ("@timestamp", '"0001-01-01T00:00:00Z"'),
+    ("@timestamp", '"1582-10-10T00:00:00Z"'),
+    ("@timestamp", "253402300799999"),
     ("@timestamp", "1772928000"),
     ("@timestamp", "1772928000000.0"),
     ("@timestamp", "-5"),
@@ -123,7 +126,7 @@ def _grids():
         ("plain", 40, 70, 3, [2, 3], [3], 5),
         ("Plain", 32, 32, 32, [3, 2, 3], [6, 3], 70),
         ("plain ", 1, 9, 1, [0, 1], [], 1),
-        ("seam", 790, 20, 7, [2, 3, 4, 5, 6, 7, 8], [5, 6, 7, 8], 3),
+        ("seam", 406, 20, 7, [2, 3, 4, 5, 6, 7, 8], [5, 6, 7, 8], 3),
         ("open", None, 10, 2, [2, 3], [3], 9),
         ("flat", 0, 10, 0, [2, 3], [3], 2),
         ("negative", -4, -4, 1, [2, 3], [3], 0),
@@ -144,8 +147,8 @@ def _readings(random):
         ("plain", -2, -2, 45, 0.35),
         ("Plain", 0, 0, 34, 0.5),
         ("plain ", 0, 0, 8, 0.4),
-        ("seam", 750, 0, 44, 0.4),
-        ("open", -270, -270, 30, 0.45),
+        ("seam", 366, 0, 44, 0.4),
+        ("open", -142, -142, 30, 0.45),
         ("flat", 0, 0, 5, 0.5),
         ("negative", -5, -5, 8, 0.5),
         ("far", INT_MAX - 7, -INT_MAX - 1, 8, 0.6),

@@ -49,10 +49,10 @@ def test_a_whole_leg_of_passes_shuffles_no_more_than_one_pass(spark, sample_dir)
         assert nodes(neighborhood_filter(readings, STANDARD_RULE, passes=passes)).count("Exchange") == 2
 
 
-def test_columns_and_filters_reach_the_scan(spark, sample_dir):
+def test_columns_and_filters_reach_a_single_scan(spark, sample_dir):
     plan = explained(layers.intersect_cells(spark, sample_dir))
-    assert "EqualTo(layer,overlay)" in plan
-    assert set(re.findall("ReadSchema: (.*)", plan)) == {"struct<grid_id:string,r:bigint,c:bigint,layer:string>"}
+    assert "In(layer, [base,overlay])" in plan
+    assert re.findall("ReadSchema: (.*)", plan) == ["struct<grid_id:string,r:bigint,c:bigint,layer:string>"]
 
 
 def test_the_catalogue_is_broadcast_only_while_it_is_small(spark, sample_dir):
