@@ -1,9 +1,16 @@
-"""Turning sparse lists into dense arrays."""
+"""Building arrays."""
+
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def integer_array(values: Iterable[int]) -> Column:
+    """A constant array, made in one call to the JVM where ``lit`` would take several for each element."""
+    return F.expr(f"array({', '.join(map(str, values))})")
+
+
 def dense_array(entries: Column, length: Column, fill: Column) -> Column:
     """An array of ``length`` copies of ``fill`` with each entry's ``v`` at its zero-based ``slot``.
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gridmetrics.functions.arrays import integer_array
 from gridmetrics.functions.numbers import add_up, clamp
 
 SIDE = 8
@@ -35,7 +36,7 @@ def rectangle(first_row: Column, last_row: Column, first_col: Column, last_col:
 
 
 def _span(prefixes: list[int], first: Column, last: Column) -> Column:
-    table = F.lit(prefixes)
+    table = integer_array(prefixes)
     return without(table[clamp(last + 1, 0, SIDE)], table[clamp(first, 0, SIDE)])
 
 

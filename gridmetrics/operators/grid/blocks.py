@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridmetrics.functions.arrays import integer_array
 from gridmetrics.functions.bitmaps import SIDE
 from gridmetrics.functions.numbers import all_present, power_of_two, quotient
 from gridmetrics.operators.grid.extents import Extents, existing_bits, is_bounded, with_extent
@@ -44,8 +45,8 @@ def side_by_side(by: Sequence[str], **layers: DataFrame) -> DataFrame:
 def positions(blocks: DataFrame, halo: int = 0) -> DataFrame:
     """Repeat each block for its inner positions, adding their ``slot``, ``r`` and ``c``."""
     inner, slot = range(halo, SIDE - halo), F.col("slot")
-    slots = ", ".join(str(SIDE * row + col) for row in inner for col in inner)
-    return blocks.withColumn("slot", F.expr(f"explode(array({slots}))")).withColumns(
+    slots = integer_array(SIDE * row + col for row in inner for col in inner)
+    return blocks.withColumn("slot", F.explode(slots)).withColumns(
         {"r": F.col("top") + quotient(slot, SIDE), "c": F.col("left") + slot % SIDE}
     )
 
@@ -56,12 +57,12 @@ def unpack_blocks(blocks: DataFrame, keep: Sequence[str] = GRID) -> DataFrame:
     return positions(blocks.where(F.col("bits") != 0)).where(occupied).select(*keep, "r", "c")
 
 
-def with_existing(blocks: DataFrame, extents: Extents) -> DataFrame:
-    """Add each block's extent, and the bitmap ``existing`` of its positions that are on the grid."""
-    return with_extent(blocks, extents).withColumn("existing", existing_bits())
+def clip_blocks(blocks: DataFrame, extents: Extents) -> DataFrame:
+    """Clear the bits that lie beyond their grid's edge, and attach its ``height`` and ``width``."""
+    sized = with_extent(blocks, extents)
+    return sized if extents is None else sized.withColumn("bits", F.col("bits").bitwiseAND(existing_bits()))
 
 
 def blocks_in_extent(cells: DataFrame, extents: Extents) -> DataFrame:
-    """The blocks of bounded grids, less any cell outside, with ``height`` and ``width`` attached."""
-    blocks = with_extent(pack_blocks(cells), extents).where(is_bounded())
-    return blocks.withColumn("bits", F.col("bits").bitwiseAND(existing_bits())).where(F.col("bits") != 0)
+    """The clipped blocks of bounded grids that still hold a cell."""
+    return clip_blocks(pack_blocks(cells), extents).where(is_bounded() & (F.col("bits") != 0))

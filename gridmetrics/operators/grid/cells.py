@@ -18,6 +18,14 @@ from gridmetrics.operators.grid.patches import pack_values, unpack_values
 MAX_BINNED_VALUE = 1e15
 
 
+def as_readings(
+    table: DataFrame, grid: Column | str, row: Column | str, col: Column | str, value: Column | str | None = None
+) -> DataFrame:
+    """View any table with two integer coordinates as readings. Without an integer ``value``, a row counts 1."""
+    named = table.select(grid, row, col, F.lit(1) if value is None else value).toDF(*CELL, "v")
+    return named.withColumns({name: F.col(name).cast("long") for name in ("r", "c", "v")})
+
+
 def bin_cells(readings: DataFrame, *more: Column) -> DataFrame:
     """One row per occupied cell: its number of ``readings``, their total ``v``, and ``more`` aggregates.
 
@@ -43,12 +51,9 @@ def events_to_readings(
 
     Row 1 starts at value 0 and column 1 at ``since``. Events without a usable value are left out.
     """
-    return events.where(F.abs(value) < MAX_BINNED_VALUE).select(
-        F.col(grid).alias("grid_id"),
-        (F.floor(F.col(value) / value_step) + 1).alias("r"),
-        (floor_div(micros_between(F.lit(since), F.col(ts)), hours * HOUR_US) + 1).alias("c"),
-        F.lit(1).cast("long").alias("v"),
-    )
+    row = F.floor(F.col(value) / value_step) + 1
+    col = floor_div(micros_between(F.lit(since), F.col(ts)), hours * HOUR_US) + 1
+    return as_readings(events.where(F.abs(value) < MAX_BINNED_VALUE), grid, row, col)
 
 
 def clip(cells: DataFrame, extents: Extents) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gridmetrics.functions.bitmaps import SIDE, corner
 from gridmetrics.functions.coordinates import NEIGHBOR_STEPS, step_array
-from gridmetrics.operators.grid.blocks import pack_blocks, positions, unpack_blocks, with_existing
+from gridmetrics.operators.grid.blocks import clip_blocks, pack_blocks, positions, unpack_blocks
 from gridmetrics.operators.grid.extents import Extents, position_exists
 from gridmetrics.operators.grid.keys import CELL, GRID
 from gridmetrics.operators.grid.rules import Rule
@@ -26,9 +26,8 @@ def count_in_blocks(blocks: DataFrame, extents: Extents = None, by: Sequence[str
     """:func:`neighborhoods` for blocks that are already packed with a halo of 1."""
     patch = F.col("patch")
     shifted = F.call_function("shiftrightunsigned", F.col("bits"), F.col("slot") - _CENTER)
-    clipped = with_existing(blocks, extents).withColumn("bits", F.col("bits").bitwiseAND(F.col("existing")))
     return (
-        positions(clipped, halo=1)
+        positions(clip_blocks(blocks, extents), halo=1)
         .withColumn("patch", shifted.bitwiseAND(_NEIGHBORHOOD))
         .where((patch != 0) & position_exists())
         .select(

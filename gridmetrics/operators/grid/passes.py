@@ -92,9 +92,7 @@ def _run_legs(blocks: DataFrame, settings: Settings, longest: int) -> DataFrame:
     return reduce(DataFrame.unionByName, results, blocks).drop("unfinished")
 
 
-def _leg(
-    blocks: DataFrame, settings: Settings, done: int, longest: int, kernel: Kernel, schema: str
-) -> DataFrame:
+def _leg(blocks: DataFrame, settings: Settings, done: int, longest: int, kernel: Kernel, schema: str) -> DataFrame:
     tiling = Tiling.around_origin(TILE_SIZE, halo=min(longest - done, PASSES_PER_LEG))
     left_to_do = F.col("passes") - done
     tiles = with_edges(settings(tiling.gather(blocks, "bits"))).withColumns(

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gridmetrics.functions.arrays import integer_array
 from gridmetrics.functions.bitmaps import SIDE
 from gridmetrics.functions.numbers import floor_to
 from gridmetrics.kernels.batches import Kernel, apply_kernel
@@ -41,17 +42,16 @@ class Tiling:
 
     def spread(self, rows: DataFrame, r: str = "r", c: str = "c") -> DataFrame:
         """Copy each row to every tile that holds it, halo included, adding ``tile_top`` and ``tile_left``."""
-        steps = list(range(0, 2 * self.halo + self.size, self.size))
+        steps = integer_array(range(0, self.window, self.size))
         for corner, coordinate in zip(TILE_CORNER, (r, c)):
             at = F.col(coordinate).cast("long")
-            rows = rows.withColumn(corner, floor_to(at - self.halo, self.size, self.origin))
+            first = floor_to(at - self.halo, self.size, self.origin)
             if self.halo:
-                rows = (
-                    rows.withColumn("_step", F.explode(F.lit(steps)))
-                    .withColumn(corner, F.col(corner) + F.col("_step"))
-                    .where(F.col(corner) <= at + self.halo)
-                    .drop("_step")
-                )
+                # Exploding a constant and filtering is cheaper than building a sequence for every row.
+                candidates = rows.withColumn(corner, F.explode(steps)).withColumn(corner, first + F.col(corner))
+                rows = candidates.where(F.col(corner) <= at + self.halo)
+            else:
+                rows = rows.withColumn(corner, first)
         return rows
 
     def slot(self) -> Column:

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from gridmetrics.session import shuffle_partitions
 
@@ -24,12 +25,14 @@ def lookup(
 
     A small dimension is broadcast. A larger one is joined on the key and a salt, which spreads a hot
     key over several tasks. The salt also stops later steps from reusing a partitioning by the key
-    alone, so adaptive execution stays free to split those tasks further. The salt is a hash of the
-    row and not a random number, so a retried task sends every row to the same place again.
+    alone, so adaptive execution stays free to split those tasks further.
     """
     if fits_broadcast(dimension, broadcast_limit):
         return facts.join(F.broadcast(dimension), list(on), how)
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), F.lit(SALTS)))
+    # A retried task must send each row to the same place again. So the salt is not random, and it leaves
+    # out lists, whose order can differ between attempts.
+    stable = (field.name for field in facts.schema if isinstance(field.dataType, AtomicType))
+    salted = facts.withColumn("_salt", F.pmod(F.hash(*stable), F.lit(SALTS)))
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 

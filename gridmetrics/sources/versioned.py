@@ -12,8 +12,8 @@ from pyspark.sql.types import StructType
 
 from gridmetrics.sources.files import Location, OwnFolder
 
-# After this many upserts the changes are folded into the base, which keeps reads cheap.
-MAX_CHANGE_FOLDERS = 24
+# When a version has more folders than this, they are merged, which keeps reads cheap.
+MAX_FOLDERS = 24
 
 
 class VersionedTable:
@@ -21,7 +21,7 @@ class VersionedTable:
 
     A write fills a new folder and then adds a version file, so readers see all of it or none, and a
     job that dies halfway leaves the previous version intact. Spark's overwrite mode gives neither.
-    The table expects one writer at a time.
+    The table expects one writer at a time; a write that another has overtaken fails.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -48,8 +48,9 @@ class VersionedTable:
         self, rows: DataFrame, partition_by: Sequence[str] = (), notes: dict[str, Any] | None = None
     ) -> "VersionedTable":
         """Publish ``rows`` in place of the table's contents, together with any JSON-ready ``notes``."""
-        folder = self._write(rows, partition_by)
-        self._commit({"schema": rows.schema.jsonValue(), "key": [], "folders": [folder], "notes": notes or {}})
+        previous = self._latest()
+        folders = [self._write(rows, partition_by)]
+        self._commit({"schema": rows.schema.jsonValue(), "folders": folders, "notes": notes or {}}, previous)
         return self
 
     def upsert(self, rows: DataFrame, key: Sequence[str], partition_by: Sequence[str] = ()) -> "VersionedTable":
@@ -57,13 +58,13 @@ class VersionedTable:
 
         Only the given rows are written. Repeating an upsert leaves the contents as they are.
         """
-        version = self._latest()
-        if version is None:
+        previous = self._latest()
+        if previous is None:
             return self.replace(rows, partition_by)
-        version |= {"key": list(key), "folders": [*version["folders"], self._write(rows, partition_by)]}
-        if len(version["folders"]) > MAX_CHANGE_FOLDERS:
-            version["folders"] = [self._write(self._rows(version), partition_by)]
-        self._commit(version)
+        version = previous | {"key": list(key), "folders": [*previous["folders"], self._write(rows, partition_by)]}
+        if len(version["folders"]) > MAX_FOLDERS:
+            version["folders"] = self._compact(version, partition_by)
+        self._commit(version, previous)
         return self
 
     def unused_folders(self) -> list[str]:
@@ -73,6 +74,13 @@ class VersionedTable:
         names = Location(self._spark, f"{self.path}/data").names()
         return [f"{self.path}/data/{name}" for name in names if name not in used]
 
+    def _compact(self, version: dict[str, Any], partition_by: Sequence[str]) -> list[str]:
+        """Merge the changes with each other, and with the base only once they have grown as large as it."""
+        base, *changes = (Location(self._spark, f"{self.path}/data/{name}").size() for name in version["folders"])
+        spared = 1 if sum(changes) < base else 0
+        merged = self._rows({**version, "folders": version["folders"][spared:]})
+        return [*version["folders"][:spared], self._write(merged, partition_by)]
+
     def _rows(self, version: dict[str, Any]) -> DataFrame:
         schema = StructType.fromJson(version["schema"])
         rows, *changes = (
@@ -103,8 +111,8 @@ class VersionedTable:
         last = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unused) - 1
         return json.loads(self._version_file(last).read_text()) if last else None
 
-    def _commit(self, version: dict[str, Any]) -> None:
-        previous = self._latest() or {"number": 0, "folders": []}
+    def _commit(self, version: dict[str, Any], previous: dict[str, Any] | None) -> None:
+        previous = previous or {"number": 0, "folders": []}
         number = previous["number"] + 1
         self._version_file(number).create_text(json.dumps({**version, "number": number}))
         # A long run tidies up after itself, but spares the previous version for readers in flight.

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gridmetrics.functions.times import HOUR_US, MINUTE_US, utc_hour, whole_micros
+from gridmetrics.functions.times import HOUR_US, MINUTE_US, utc_day, utc_hour, whole_micros
 from gridmetrics.operators.telemetry.metrics import is_chartable, parse_metrics
 from gridmetrics.operators.telemetry.performance import compute_time_totals
 from gridmetrics.sources.ledger import Ledger
@@ -21,6 +21,7 @@ from gridmetrics.streaming.runner import CATCH_UP, Pace, held, start
 
 _WINDOW_KEY = ("window_start", "engine")
 _WINDOWS = "window_start timestamp, engine string, runs bigint, total_us bigint, max_us bigint"
+_LATE_LINES = f"{METRIC_LINES.schema}, received_on date"
 
 
 def closed_windows(spark: SparkSession, table: str) -> Ledger:
@@ -44,7 +45,7 @@ def publish_hourly_windows(
     """
     publisher = _Publisher(
         closed=closed_windows(spark, table),
-        late=Ledger(spark, late, METRIC_LINES.schema, key=("line_id",)),
+        late=Ledger(spark, late, _LATE_LINES, key=("received_on", "line_id"), partition_by="received_on"),
         still_open=VersionedTable(spark, f"{progress}/open_windows"),
         grace_us=grace_minutes * MINUTE_US,
     )
@@ -66,7 +67,7 @@ class _Publisher:
             return
         with held(self._sort_lines(batch, state.get("clock_us"))) as lines:
             clock_us = lines.agg(F.coalesce(F.max("clock_us"), F.lit(state.get("clock_us")))).first()[0]
-            self.late.append_new(lines.where("is_late"))
+            self.late.append_new(lines.where("is_late").withColumn("received_on", utc_day(F.col("received_at"))))
             totals = lines.where(~F.col("is_late")).groupBy(*_WINDOW_KEY).agg(*compute_time_totals())
             if state:
                 totals = _add_up(totals.unionByName(self.still_open.read()))

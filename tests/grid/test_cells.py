@@ -11,6 +11,12 @@ from tests.support.brute_force import GLIDER, moved, run_passes, scatter
 from tests.support.frames import cell_sets, cells_frame, frame, tuples
 
 
+def test_any_table_can_be_binned(spark):
+    trips = frame(spark, "city int, x double, zone int", [(7, 0.5, 1), (7, 0.9, 1), (7, -0.5, 1), (7, None, 1)])
+    readings = cells.as_readings(trips, grid="city", row=F.floor("x"), col="zone")
+    assert tuples(cells.bin_cells(readings)) == [(7, -1, 1, 1, 1), (7, 0, 1, 2, 2)]
+
+
 def test_index_leaves_room_for_a_border(spark):
     indexed = cells.index_cells(cells_frame(spark, {"g": {(1, 2), (8, 8), (9, 1)}}), Extent(8, 8))
     assert tuples(indexed) == [("g", 1, 2, 12), ("g", 8, 8, 88)]

@@ -1,4 +1,5 @@
 import math
+from itertools import permutations
 from random import Random
 
 import pytest
@@ -9,6 +10,8 @@ from gridmetrics.operators.relational import lookup
 from gridmetrics.session import session_settings
 from tests.support.frames import frame, tuples
 
+NO_SHORTCUTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+
 
 @pytest.mark.parametrize(("percent", "max_buckets"), [(50, 32), (95, 65_536), (100, 65_536)])
 def test_exact_quantile_equals_sorting(spark, percent, max_buckets):
@@ -29,13 +32,19 @@ def test_exact_quantile_equals_sorting(spark, percent, max_buckets):
 def test_lookup_spreads_a_hot_key_when_it_cannot_broadcast(spark):
     facts = spark.range(8000).withColumn("key", F.when(F.col("id") < 7990, 0).otherwise(F.col("id")))
     dimension = frame(spark, "key long, label string", [(0, "hot"), (7999, "rare")])
-    no_shortcuts = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
-    with session_settings(spark, no_shortcuts):
+    with session_settings(spark, NO_SHORTCUTS):
         joined = lookup(facts, dimension, ["key"])
         assert tuples(joined.groupBy("label").count()) == [(None, 9), ("hot", 7990), ("rare", 1)]
         assert max(size for _, size in tuples(joined.groupBy(F.spark_partition_id()).count())) < 8000 / 3
 
 
+def test_the_order_within_a_list_does_not_decide_where_its_row_goes(spark):
+    facts = frame(spark, "key long, items array<int>", [(0, order) for order in permutations(range(4))])
+    with session_settings(spark, NO_SHORTCUTS):
+        joined = lookup(facts, frame(spark, "key long, label string", [(0, "hot")]), ["key"])
+        assert len(set(tuples(joined.select(F.spark_partition_id())))) == 1
+
+
 def test_adaptive_execution_splits_a_salted_join_further(spark, capsys):
     facts = spark.range(40_000, numPartitions=8).select(F.when(F.col("id") % 3 > 0, 0).otherwise(1).alias("key"))
     low_thresholds = {

@@ -29,14 +29,17 @@ def test_replacing_never_removes_what_an_earlier_run_wrote(spark, tmp_path):
     assert len(table.unused_folders()) == 2
 
 
-def test_upserts_keep_the_newest_row_through_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versioned, "MAX_CHANGE_FOLDERS", 3)
-    table, expected = VersionedTable(spark, str(tmp_path)), {}
-    for step in range(5):
+@pytest.mark.parametrize(("base_rows", "base_survives"), [(1, False), (5000, True)])
+def test_upserts_keep_the_newest_row_through_compaction(spark, tmp_path, monkeypatch, base_rows, base_survives):
+    monkeypatch.setattr(versioned, "MAX_FOLDERS", 3)
+    expected = dict.fromkeys(range(base_rows), "base")
+    table = VersionedTable(spark, str(tmp_path)).upsert(frame(spark, PAIRS, expected.items()), ["key"])
+    (base,) = (tmp_path / "data").iterdir()
+    for step in range(4):
         changes = {0: str(step), step + 1: "new"}
         expected |= changes
         assert tuples(table.upsert(frame(spark, PAIRS, changes.items()), ["key"]).read()) == sorted(expected.items())
-    assert len(list((tmp_path / "data").iterdir())) == 2
+    assert (base.exists(), table.unused_folders()) == (base_survives, [])
 
 
 def test_reading_an_unpublished_table_fails(spark, tmp_path):
