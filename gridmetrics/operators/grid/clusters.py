@@ -1,5 +1,6 @@
 """Grouping grids by how densely their cells lie."""
 
+import json
 from itertools import groupby
 from operator import attrgetter
 
@@ -60,9 +61,11 @@ def _centers(profiles: DataFrame, cluster: Column) -> tuple[Centers, float]:
 
 
 def _nearest(centers: Centers) -> Column:
-    def option(number: int) -> Column:
-        gaps = F.zip_with("profile", F.lit(centers[number]), lambda share, mean: share - mean)
-        distance = F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
-        return F.struct(distance.alias("distance"), F.lit(number).alias("number"))
+    """The number of the centre that is closest to a row's profile. Equal profiles get the same one."""
 
-    return F.array_min(F.array(*map(option, centers)))["number"]
+    def option(center: Column) -> Column:
+        squares = F.zip_with("profile", center["value"], lambda share, mean: F.pow(share - mean, 2))
+        return F.struct(F.aggregate(squares, F.lit(0.0), lambda a, b: a + b), center["key"].alias("number"))
+
+    constants = F.map_entries(F.from_json(F.lit(json.dumps(centers)), "map<string, array<double>>"))
+    return F.array_min(F.transform(constants, option))["number"].cast("int")

@@ -47,7 +47,7 @@ def edge_divergence(cells: DataFrame, rule: Rule, passes: int, extents: Extents)
     ``n_escaped`` counts the free run's cells beyond the extent, and ``n_differ`` the positions inside it
     that end occupied in just one of the runs.
     """
-    start = blocks_in_extent(cells, extents).drop("height", "width")
+    start = materialize(blocks_in_extent(cells, extents).drop("height", "width"))
     # The start is lined up too, so that a grid keeps its row when both runs empty it.
     results = side_by_side(
         GRID, start=start, bounded=advance(start, rule, passes, extents), free=advance(start, rule, passes)

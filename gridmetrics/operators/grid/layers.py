@@ -1,17 +1,22 @@
 """Set operations and comparisons between layers, snapshots and days, as bit logic on blocks."""
 
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmetrics.functions.bitmaps import SIDE, slide_down, slide_right, total_bits, without
+from gridmetrics.functions.coordinates import step_array
 from gridmetrics.functions.times import utc_day
 from gridmetrics.operators.grid.blocks import as_blocks, pack_blocks, side_by_side, unpack_blocks
-from gridmetrics.operators.grid.keys import BLOCK, GRID
+from gridmetrics.operators.grid.keys import BLOCK, GRID, TILE
+from gridmetrics.operators.grid.tiles import Tiling
 from gridmetrics.operators.relational import collect_items
 from gridmetrics.sources.scratch import materialize
 
+_SHIFT_TILE_SIZE = 256
+
 
 @dataclass(frozen=True)
 class LayerPair:
@@ -158,6 +163,7 @@ def best_shift(cells: DataFrame, snapshot: DataFrame, radius: int) -> DataFrame:
         )
         .where((F.col("n_cells") > 0) & (F.col("n_saved") > 0))
         .select("*", F.posexplode("matches").alias("index", "matched"))
+        .where(F.col("matched") == F.array_max("matches"))
         .withColumn("dc", F.col("index") - radius)
         .withColumn("identical", F.col("matched") == F.greatest("n_cells", "n_saved"))
     )
@@ -169,18 +175,25 @@ def best_shift(cells: DataFrame, snapshot: DataFrame, radius: int) -> DataFrame:
 def _with_surrounding_blocks(cells: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Per block, its ``own`` cells and the 3 x 3 snapshot blocks around it, ``saved_0`` to ``saved_8``."""
     place, own_place = F.col("place"), 9
-    offered = (
-        pack_blocks(snapshot)
-        .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(8))))
-        .withColumn("top", F.col("top") - SIDE * (F.floor(place / 3) - 1))
-        .withColumn("left", F.col("left") - SIDE * (place % 3 - 1))
+    # Blocks are shuffled once, by tile. Their nine copies are made and merged within that tile's task.
+    tiling = Tiling.around_origin(_SHIFT_TILE_SIZE, halo=SIDE)
+    both = side_by_side(GRID, own=as_blocks(cells), saved=as_blocks(snapshot))
+    copies = (
+        tiling.spread(both, "top", "left")
+        .repartition(*TILE)
+        .select("*", F.posexplode(step_array([*product((1, 0, -1), repeat=2), (0, 0)])).alias("place", "step"))
+        .withColumns(
+            {
+                "top": F.col("top") + SIDE * F.col("step.dr"),
+                "left": F.col("left") + SIDE * F.col("step.dc"),
+                "bits": F.when(place == own_place, F.col("own")).otherwise(F.col("saved")),
+            }
+        )
+        .where((F.col("bits") != 0) & tiling.owns("top", "left"))
     )
 
     def bits_at(number: int) -> Column:
         return F.bit_or(F.when(place == number, F.col("bits")).otherwise(0))
 
-    return (
-        offered.unionByName(as_blocks(cells).withColumn("place", F.lit(own_place)))
-        .groupBy(*BLOCK)
-        .agg(bits_at(own_place).alias("own"), *(bits_at(number).alias(f"saved_{number}") for number in range(9)))
-    )
+    saved = (bits_at(number).alias(f"saved_{number}") for number in range(own_place))
+    return copies.groupBy(*TILE, "top", "left").agg(bits_at(own_place).alias("own"), *saved)

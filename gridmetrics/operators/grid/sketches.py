@@ -5,17 +5,16 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridmetrics.functions.numbers import all_present
+from gridmetrics.functions.numbers import all_present, quotient
 from gridmetrics.functions.times import utc_day
 from gridmetrics.operators.grid.keys import CELL, GRID
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%. Small sets are counted almost exactly.
 PRECISION_BITS = 14
 
-# A frequent-items sketch that tracks k items is off by less than this many times N / k.
-_ERROR_FACTOR = 4
-# The sketches of the input partitions are merged in this many groups before the final merge.
-_MERGE_GROUPS = 256
+MAX_HOT_CELLS = 100_000
+# With this many counters per possible hot cell, at most one ordinary cell in as many shares a hot counter.
+_COUNTERS_PER_HOT_CELL = 32
 
 
 def approx_population(readings: DataFrame) -> DataFrame:
@@ -55,30 +54,24 @@ def rolling_coverage(sketches: DataFrame) -> DataFrame:
 
 
 def approx_hot_cells(readings: DataFrame, one_in: int) -> DataFrame:
-    """The cells that get more than one in ``one_in`` of all N readings, with ``est_readings``.
+    """The cells that get more than one in ``one_in`` of all readings, with their number as ``est_readings``.
 
-    Estimates are off by less than a quarter of that threshold, and the cut is made at three quarters. So
-    every such cell is reported, and none with less than half as many readings. It takes one scan.
+    A first scan hashes the readings into a fixed number of counters, which can only overestimate a cell.
+    A second one counts just the cells of the counters above the threshold, and so removes that error.
     """
-    tracked = 4 * _ERROR_FACTOR * one_in
-    label = F.concat_ws(",", "r", "c", "grid_id")
-    partial = F.call_function("approx_top_k_accumulate", label, F.lit(tracked))
-    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
-    parts = F.split("item", ",", 3)
+    if not 1 <= one_in <= MAX_HOT_CELLS:
+        raise ValueError(f"one_in must be in 1..{MAX_HOT_CELLS}, got {one_in}")
+    counter = F.pmod(F.hash(*CELL), F.lit(_COUNTERS_PER_HOT_CELL * one_in))
+    hashed = readings.where(all_present(*CELL)).select(*CELL, counter.alias("counter"))
+    counters = hashed.groupBy("counter").count()
+    is_hot = F.col("count") > F.col("threshold")
+    threshold = counters.agg(quotient(F.sum("count"), one_in)).scalar()
+    # Fewer than `one_in` counters can be above the threshold, which bounds the broadcast.
+    suspects = counters.withColumn("threshold", threshold).where(is_hot).drop("count")
     return (
-        readings.where(all_present(*CELL))
-        .withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
-        .groupBy("group")
-        .agg(partial.alias("sketch"), F.count("*").alias("total"))
-        # Merging no sketches is an error. Unlike a global aggregate, a grouped one skips empty partitions.
-        .groupBy(F.lit(True))
-        .agg(merged.alias("sketch"), F.sum("total").alias("total"))
-        .select("total", F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(2 * one_in))))
-        .where(F.col("count") > 0.75 * F.col("total") / one_in)
-        .select(
-            parts[2].alias("grid_id"),
-            parts[0].cast("long").alias("r"),
-            parts[1].cast("long").alias("c"),
-            F.col("count").alias("est_readings"),
-        )
+        hashed.join(F.broadcast(suspects), "counter")
+        .groupBy(*CELL, "threshold")
+        .count()
+        .where(is_hot)
+        .select(*CELL, F.col("count").alias("est_readings"))
     )

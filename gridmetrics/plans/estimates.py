@@ -1,4 +1,4 @@
-"""Approximate answers for dashboards, each from one scan and a bounded sketch per group."""
+"""Approximate answers for dashboards, from sketches of bounded size."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -1,7 +1,6 @@
 from datetime import UTC, date, datetime
 from itertools import product
 
-import pytest
 from pyspark.sql import functions as F
 
 from gridmetrics.operators.grid import bands, boards, cells, layers, rasters, sketches
@@ -87,10 +86,9 @@ def test_sketches_answer_any_range_of_days(spark):
     assert tuples(sketches.coverage_between(daily, date(2026, 2, 2), date(2026, 2, 9))) == [("base", 20)]
 
 
-def test_hot_cells_stand_out_among_far_more_cells_than_the_sketch_tracks(spark):
+def test_hot_cells_stand_out_among_far_more_cells_than_counters(spark):
     total, number = 300_000, F.col("id")
     r = F.when(number % 3 == 0, -1).when(number % 600 == 1, -2).when(number % 2400 == 2, -3).otherwise(number)
     readings = spark.range(total, numPartitions=6).withColumns({"grid_id": F.lit("a,b"), "r": r, "c": F.lit(0)})
     found = tuples(sketches.approx_hot_cells(readings, one_in=1000))
-    assert [row[:3] for row in found] == [("a,b", -2, 0), ("a,b", -1, 0)]
-    assert [row[3] for row in found] == pytest.approx([total / 600, total / 3], abs=total / 2000)
+    assert found == [("a,b", -2, 0, total // 600), ("a,b", -1, 0, total // 3)]
