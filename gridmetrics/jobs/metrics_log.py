@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmetrics.operators.telemetry.metrics import STAMP_MEMBER, metrics_document, parse_metrics, reported_metrics
-from gridmetrics.sources.files import Location
+from gridmetrics.sources.files import Location, appender
 from gridmetrics.sources.tables import CLOCK_MARKS
 
 _AS_WRITTEN = (
@@ -20,7 +20,7 @@ _AS_WRITTEN = (
 
 def write_metrics(records: DataFrame, path: str) -> None:
     """Append typed metrics records to the log, each in its engine's dialect. A failed write raises."""
-    records.select(metrics_document()).write.mode("append").text(path)
+    appender(records.select(metrics_document())).text(path)
 
 
 def read_metrics(spark: SparkSession, path: str) -> DataFrame:

@@ -175,7 +175,7 @@ def best_shift(cells: DataFrame, snapshot: DataFrame, radius: int) -> DataFrame:
 def _with_surrounding_blocks(cells: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Per block, its ``own`` cells and the 3 x 3 snapshot blocks around it, ``saved_0`` to ``saved_8``."""
     place, own_place = F.col("place"), 9
-    # Blocks are shuffled once, by tile. Their nine copies are made and merged within that tile's task.
+    # A block's nine copies are not shuffled. They are made and merged within the task of its tile.
     tiling = Tiling.around_origin(_SHIFT_TILE_SIZE, halo=SIDE)
     both = side_by_side(GRID, own=as_blocks(cells), saved=as_blocks(snapshot))
     copies = (

@@ -1,4 +1,4 @@
-"""Estimates from mergeable sketches, which shuffle a bounded summary per group and never the cells."""
+"""Estimates from sketches, which shuffle summaries of bounded size in place of all the cells."""
 
 from datetime import date
 
@@ -12,8 +12,10 @@ from gridmetrics.operators.grid.keys import CELL, GRID
 # 2^14 HyperLogLog registers give a standard error of 0.8%. Small sets are counted almost exactly.
 PRECISION_BITS = 14
 
+# The lowest threshold is one in this many readings, so no more cells than this can be hot.
 MAX_HOT_CELLS = 100_000
-# With this many counters per possible hot cell, at most one ordinary cell in as many shares a hot counter.
+
+# At most one counter in this many can be hot, which limits the cells that have to be counted one by one.
 _COUNTERS_PER_HOT_CELL = 32
 
 

@@ -1,11 +1,21 @@
 """The few file operations that Spark has no API for, on any file system that Spark can reach."""
 
+from secrets import randbelow
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 
+def appender(rows: DataFrame) -> DataFrameWriter:
+    """A writer that adds ``rows``, and nothing else, to a folder.
+
+    By default all jobs stage their files in the same subfolder, so an append would also publish whatever
+    a killed job left there. An attempt number of its own gives this job a separate one.
+    """
+    return rows.write.mode("append").option("mapreduce.job.application.attempt.id", 1 + randbelow(2**31 - 1))
+
+
 def fingerprint(spark: SparkSession, path: str) -> int:
     """A number that changes when a file at ``path`` is added, removed or written again. No content is read."""
     files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)

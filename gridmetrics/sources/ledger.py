@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridmetrics.sources.files import Location
+from gridmetrics.sources.files import Location, appender
 
 
 @dataclass(frozen=True)
@@ -47,7 +47,7 @@ class Ledger:
         if keyed_by_partition:
             # Ranges give small partitions one file each and split large ones over many tasks.
             rows = rows.repartitionByRange(self.partition_by, *self.key)
-        rows.write.parquet(self.path, mode="append", partitionBy=self.partition_by)
+        appender(rows).parquet(self.path, partitionBy=self.partition_by)
 
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names

@@ -56,6 +56,14 @@ def test_a_ledger_takes_each_key_once(spark, tmp_path, partition_by):
     assert tuples(ledger.read()) == [(1, "first"), (2, "second")]
 
 
+def test_an_append_does_not_publish_what_a_killed_job_left_behind(spark, tmp_path):
+    rows = frame(spark, PAIRS, [(1, "once")])
+    rows.write.parquet(str(tmp_path / "_temporary/0/task_202602020000000000_0001_m_000000"))
+    ledger = Ledger(spark, str(tmp_path), PAIRS, ("key",))
+    ledger.append_new(rows)
+    assert tuples(ledger.read()) == [(1, "once")]
+
+
 def test_intermediate_results_go_to_the_sessions_checkpoint_folder(spark):
     root = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
     assert {path.startswith(root) for path in materialize(spark.range(3)).inputFiles()} == {True}
