@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import tempfile
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
@@ -12,6 +13,7 @@ from gridmetrics.jobs import benchmark, cell_table, dashboard, dense_boards, dis
 from gridmetrics.jobs.metrics_log import report_runs
 from gridmetrics.plans.catalog import all_plans
 from gridmetrics.session import build_session
+from gridmetrics.sources.scratch import allow_local_scratch
 from gridmetrics.streaming import grids, metrics, requests, windows
 from gridmetrics.streaming.runner import Pace
 
@@ -66,6 +68,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("gridmetrics").setLevel(logging.INFO)
+    allow_local_scratch(tempfile.gettempdir())
     outcome = COMMANDS[command](build_session(f"gridmetrics {command}"), **options)
     if isinstance(outcome, StreamingQuery):
         outcome.awaitTermination()

@@ -1,7 +1,6 @@
 """Connected components of the cells in one tile, and of one batch of links between tiles."""
 
 from collections.abc import Iterable, Iterator
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -9,9 +8,6 @@ import pyarrow as pa
 from gridmetrics.functions.coordinates import PATCH_SIDE
 from gridmetrics.kernels.batches import Arrays, to_lists
 
-# Links are merged this many Arrow batches at a time, which bounds a task's memory.
-BATCHES_PER_MERGE = 100
-
 # An odd multiplier (2^64 divided by the golden ratio) shuffles 64-bit ids without collisions.
 _SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -29,7 +25,7 @@ def fragments(size: int, tiles: Arrays, patches: Arrays) -> Iterator[Arrays]:
     later = spots[:, None] + np.array([1, stride - 1, stride, stride + 1])
     found = np.searchsorted(spots, later)
     touches = np.append(spots, -1)[found] == later
-    label = _smallest_linked(len(spots), np.nonzero(touches)[0], found[touches])
+    label = smallest_linked(len(spots), np.nonzero(touches)[0], found[touches])
 
     by_label = np.argsort(label, kind="stable")
     label, order = label[by_label], order[by_label]
@@ -55,14 +51,15 @@ def fragments(size: int, tiles: Arrays, patches: Arrays) -> Iterator[Arrays]:
 
 def propose_leaders(seed: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each end of the links ``(a, b)``, the id that draws the lowest ``lot`` among those it reaches."""
-    for group in batched(batches, BATCHES_PER_MERGE):
-        links = pa.Table.from_batches(group)
-        ends = np.concatenate([links["a"].to_numpy(), links["b"].to_numpy()])
-        mixed = (ends + seed).view(np.uint64) * _SCRAMBLE
-        drawn = ((mixed ^ mixed >> 32) * _SCRAMBLE).view(np.int64)
-        lots, first, slots = np.unique(drawn, return_index=True, return_inverse=True)
-        leader = _smallest_linked(len(lots), *np.split(slots, 2))
-        yield pa.record_batch({"id": ends[first], "leader": ends[first][leader], "lot": lots[leader]})
+    if not (received := list(batches)):
+        return
+    links = pa.Table.from_batches(received)
+    ends = np.concatenate([links["a"].to_numpy(), links["b"].to_numpy()])
+    mixed = (ends + seed).view(np.uint64) * _SCRAMBLE
+    drawn = ((mixed ^ mixed >> 32) * _SCRAMBLE).view(np.int64)
+    lots, first, slots = np.unique(drawn, return_index=True, return_inverse=True)
+    leader = smallest_linked(len(lots), *np.split(slots, 2))
+    yield pa.record_batch({"id": ends[first], "leader": ends[first][leader], "lot": lots[leader]})
 
 
 def _cells_with_rim(size: int, tiles: Arrays, patches: Arrays) -> Arrays:
@@ -76,7 +73,7 @@ def _cells_with_rim(size: int, tiles: Arrays, patches: Arrays) -> Arrays:
     return {name: column[near] for name, column in cells.items()}
 
 
-def _smallest_linked(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def smallest_linked(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For nodes ``0..count-1`` and links ``a[i]``-``b[i]``, the smallest node connected to each."""
     label = np.arange(count)
     while len(a):

@@ -1,20 +1,18 @@
 """Regions: the groups of cells that chains of neighbours link."""
 
 from functools import partial
-from itertools import count
-from math import ceil
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridmetrics.kernels import components
+from gridmetrics.operators.graphs import LINKS_PER_TASK, component_leaders, follow_leaders
 from gridmetrics.operators.grid.keys import CELL, GRID
 from gridmetrics.operators.grid.patches import patch_tiles
 from gridmetrics.operators.grid.tiles import map_tiles
-from gridmetrics.sources.scratch import materialize, materialize_and_measure
+from gridmetrics.sources.scratch import materialize_and_measure
 
 TILE_SIZE = 256
-LINKS_PER_TASK = 250_000
 
 _MEASURES = {"n_cells": F.sum, "total_v": F.sum, "max_r": F.max, "min_c": F.min, "max_c": F.max}
 _FRAGMENT = (
@@ -36,9 +34,12 @@ def connected_regions(
     # The ids are only read from the stored table, where a retried task cannot change them.
     numbered = labelled.withColumn("id", F.monotonically_increasing_id())
     fragments, seam_cells = materialize_and_measure(numbered, F.sum(F.array_size("seam")))
-    crosses_seam = F.array_size("seam") > 0
-    merged = _merge(fragments.where(crosses_seam), _links(fragments), seam_cells, links_per_task)
     columns = [*CELL, *_MEASURES]
+    if not seam_cells:
+        return fragments.select(*columns)
+    crosses_seam = F.array_size("seam") > 0
+    leaders = component_leaders(_links(fragments), seam_cells, links_per_task)
+    merged = _combine(follow_leaders(fragments.where(crosses_seam).drop("seam"), "id", leaders))
     return fragments.where(~crosses_seam).select(*columns).unionByName(merged.select(*columns))
 
 
@@ -52,31 +53,7 @@ def _links(fragments: DataFrame) -> DataFrame:
     )
 
 
-def _merge(fragments: DataFrame, links: DataFrame, remaining: int | None, links_per_task: int) -> DataFrame:
-    """Merge linked fragments until none of the links, at first at most ``remaining``, is left.
-
-    Every task merges the links that it is dealt, and each fragment then joins the leader with the lowest
-    lot among those proposed for it. As the lots are pseudo-random, each step removes a constant share of
-    the fragments on average, so the number of steps is logarithmic whatever the regions' shape
-    (Boegeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020).
-    """
-    seeds = count()
-    while remaining:
-        dealt = links.repartition(ceil(remaining / links_per_task), "a", "b")
-        proposals = dealt.mapInArrow(partial(components.propose_leaders, next(seeds)), "id long, leader long, lot long")
-        leaders = materialize(proposals.groupBy("id").agg(F.min_by("leader", "lot").alias("leader")))
-        fragments = _combine(_rename(fragments, "id", leaders))
-        unmerged = _rename(_rename(links, "a", leaders), "b", leaders).where(F.col("a") != F.col("b"))
-        links, remaining = materialize_and_measure(unmerged.distinct(), F.count("*"))
-    return fragments
-
-
 def _combine(fragments: DataFrame) -> DataFrame:
     measures = (aggregate(name).alias(name) for name, aggregate in _MEASURES.items())
     combined = fragments.groupBy(*GRID, "id").agg(F.min(F.struct("r", "c")).alias("first"), *measures)
     return combined.select(*GRID, "id", "first.*", *_MEASURES)
-
-
-def _rename(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    joined = rows.join(leaders.withColumnRenamed("id", column), column, "left")
-    return joined.withColumn(column, F.coalesce("leader", column)).drop("leader")

@@ -4,12 +4,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
+from pyspark.sql.types import AtomicType, DataType, StructType
 
 from gridmetrics.session import shuffle_partitions
 
 SALTS = 32
 
+_SAMPLED_SHARE = 1 / 32
+_MIN_HOT_ROWS = 1000
+_MAX_HOT_KEYS = 256
+
 
 def fits_broadcast(rows: DataFrame, limit: int | None = None) -> bool:
     """Whether the optimizer's size for ``rows`` is within ``limit`` bytes, by default the session's threshold."""
@@ -19,24 +23,50 @@ def fits_broadcast(rows: DataFrame, limit: int | None = None) -> bool:
 
 
 def lookup(
-    facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "left", broadcast_limit: int | None = None
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    broadcast_limit: int | None = None,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``facts``, where one key may hold most rows, to a ``dimension`` with one row per key.
 
-    A small dimension is broadcast. A larger one is joined on the key and a salt, which spreads a hot
-    key over several tasks. The salt also stops later steps from reusing a partitioning by the key
-    alone, so adaptive execution stays free to split those tasks further.
+    A small dimension is broadcast. A larger one is joined on the key and a salt, which spreads each hot
+    key over several tasks; only the dimension rows of those keys are copied. Hot keys are measured on
+    ``facts``, or on the ``source`` rows that they were made from if those are cheaper to scan. The salt
+    also stops later steps from reusing a partitioning by the key alone, so adaptive execution stays free
+    to split tasks further.
     """
     if fits_broadcast(dimension, broadcast_limit):
         return facts.join(F.broadcast(dimension), list(on), how)
+    key = F.xxhash64(*(F.col(name).cast(facts.schema[name].dataType) for name in on))
+    hot = _hot_values(facts if source is None else source, key)
+    salts = F.when(key.isin(hot), SALTS).otherwise(1)
     # A retried task must send each row to the same place again. So the salt is not random, and it leaves
     # out lists, whose order can differ between attempts.
-    stable = (field.name for field in facts.schema if isinstance(field.dataType, AtomicType))
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*stable), F.lit(SALTS)))
-    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    stable = (field.name for field in facts.schema if _is_stable(field.dataType))
+    salted = facts.withColumn("_salt", F.pmod(F.hash(*stable), salts))
+    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
+def _hot_values(rows: DataFrame, value: Column) -> list[int]:
+    """The values, never null, that would fill half a task alone, judging by a sample. A stream shows none."""
+    if rows.isStreaming:
+        return []
+    counts = rows.sample(_SAMPLED_SHARE, seed=0).select(value.alias("value")).rollup("value").count()
+    top = dict(counts.orderBy(F.desc("count")).take(1 + _MAX_HOT_KEYS))
+    least = max(top.pop(None, 0) / (2 * shuffle_partitions(rows.sparkSession)), _MIN_HOT_ROWS * _SAMPLED_SHARE)
+    return [found for found, n in top.items() if n >= least]
+
+
+def _is_stable(kind: DataType) -> bool:
+    if isinstance(kind, StructType):
+        return all(_is_stable(field.dataType) for field in kind)
+    return isinstance(kind, AtomicType)
+
+
 def collect_items(rows: DataFrame, keys: Sequence[str], *more: Column, expands: bool = False) -> DataFrame:
     """Per key, the list ``items`` of the rows' ``item`` and ``more`` aggregates. The keys must bound each list.
 

@@ -1,37 +1,33 @@
 """Shared scratch space, where intermediate results outlive the executors that computed them."""
 
-import tempfile
 from functools import cache
 from pathlib import Path
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from gridmetrics.session import is_local
-from gridmetrics.sources.files import Location
+from gridmetrics.session import is_local, session_settings
+from gridmetrics.sources.files import Location, OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Once a result is stored, the shuffle files that led to it only take up disk.
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh path under ``spark.checkpoint.dir`` that is cleaned up when the application ends."""
-    return Location(spark, _application_folder(spark, _shared_root(spark))).new_folder(purpose).path
+_local_root: str | None = None
+_folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 
-def _shared_root(spark: SparkSession) -> str:
-    configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured
-    if is_local(spark):
-        return Path(tempfile.gettempdir()).as_uri()
-    raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+def allow_local_scratch(folder: str) -> None:
+    """Let single-process sessions that lack ``spark.checkpoint.dir`` use this local folder. Clusters never do."""
+    global _local_root
+    _local_root = Path(folder).resolve().as_uri()
 
 
-@cache
-def _application_folder(spark: SparkSession, root: str) -> str:
-    folder = Location(spark, root).new_folder("gridmetrics")
-    folder.remove_at_exit()
-    return folder.path
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A fresh path under ``spark.checkpoint.dir`` that is cleaned up when the application ends."""
+    return _new_folder(spark, purpose).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -40,9 +36,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, survives the loss of any executor, and tells the optimizer the true size.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark, "step")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = _new_folder(spark, "step")
+    with session_settings(spark, _DROP_SHUFFLE_FILES):
+        rows.write.parquet(folder.path)
+    stored = spark.read.schema(rows.schema).parquet(folder.path)
+    _folders[stored] = folder
+    return stored
 
 
 def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
@@ -50,3 +49,30 @@ def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame
     observation = Observation()
     stored = materialize(rows.observe(observation, measure.alias("measure")))
     return stored, observation.get["measure"]
+
+
+def release(*tables: DataFrame) -> None:
+    """Free scratch tables that nothing will read again. A DataFrame of any other origin is left alone."""
+    for table in tables:
+        if folder := _folders.pop(table, None):
+            folder.remove()
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    return Location(spark, _application_folder(spark, _shared_root(spark))).new_folder(purpose)
+
+
+def _shared_root(spark: SparkSession) -> str:
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if configured:
+        return configured
+    if _local_root and is_local(spark):
+        return _local_root
+    raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+
+
+@cache
+def _application_folder(spark: SparkSession, root: str) -> str:
+    folder = Location(spark, root).new_folder("gridmetrics")
+    folder.remove_at_exit()
+    return folder.path
