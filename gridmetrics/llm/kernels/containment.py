@@ -30,6 +30,7 @@ _FILTER_BITS = 22
 _MAX_STACKED_SEGMENT = 32
 # An odd multiplier (2^64 divided by the golden ratio) mixes low bits into high ones.
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+_UNMIX = np.uint64(pow(int(_MIX), -1, 1 << 64))
 
 
 class ItemIndex:
@@ -96,9 +97,9 @@ def _shingles(texts: pa.Array, width: int) -> Shingles:
 
 def _hashes(shingles: Shingles) -> np.ndarray:
     """A polynomial hash of each shingle's bytes, taken from running sums over all of them."""
-    powers = np.cumprod(np.broadcast_to(_MIX, len(shingles.data) + 1))
+    powers, inverses = (np.cumprod(np.broadcast_to(base, len(shingles.data) + 1)) for base in (_MIX, _UNMIX))
     sums = np.cumsum(np.frombuffer(b"\0" + shingles.data, np.uint8) * powers)
-    aligned = (sums[shingles.stops] - sums[shingles.starts]) * powers[-1 - shingles.starts]
+    aligned = (sums[shingles.stops] - sums[shingles.starts]) * inverses[shingles.starts]
     mixed = (aligned ^ aligned >> 32) * _MIX
     return mixed ^ mixed >> 32
 

@@ -1,21 +1,16 @@
 import pytest
-from pyspark.sql import functions as F
 
 from gridmetrics.llm import load_ranks
 from gridmetrics.llm.queries import BYTE_RANKS, tokenizer_file
 from gridmetrics.session import session_settings
-from tests.llm.corpora import DOCS, awkward_documents
+from tests.llm.corpora import DOCS, awkward_documents, with_clashing_columns
 from tests.support.frames import frame
 
-# Names that the operators use for their own columns.
-CLASHING_NAMES = (
-    "variant key row range kept content items item ids fingerprint matches host path rule verdict language start "
-    "n_bytes n_tokens keep_id position rank group leader docs keys _salt"
-).split()
 
-
-def with_clashing_columns(rows):
-    return rows.withColumns(dict.fromkeys(CLASHING_NAMES, F.lit("mine")))
+@pytest.fixture
+def no_broadcasts(spark):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
 
 
 @pytest.fixture(scope="session")
@@ -24,11 +19,10 @@ def awkward_rows():
 
 
 @pytest.fixture
-def awkward_docs(spark, awkward_rows):
-    """The awkward documents with extra columns, in a session that never broadcasts and has tiny Arrow batches."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.execution.arrow.maxRecordsPerBatch": "3"}
+def awkward_docs(spark, awkward_rows, no_broadcasts):
+    """The awkward documents with extra columns, in a session that prefers shuffles and has tiny Arrow batches."""
     docs = with_clashing_columns(frame(spark, DOCS, awkward_rows))
-    with session_settings(spark, settings):
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
         yield docs
 
 

@@ -2,6 +2,8 @@
 
 from random import Random
 
+from pyspark.sql import functions as F
+
 DOCS = "doc_id long, text string"
 
 _SYLLABLES = {
@@ -11,6 +13,16 @@ _SYLLABLES = {
     "ru": "ст но то на ен ов ни ра во ко ы я".split(),
 }
 
+# Names that the operators use for their own columns.
+_CLASHING_NAMES = (
+    "variant key row range kept content items item ids fingerprint matches host path rule verdict language start "
+    "n_bytes n_tokens keep_id position rank group leader docs keys _salt"
+).split()
+
+
+def with_clashing_columns(rows):
+    return rows.withColumns(dict.fromkeys(_CLASHING_NAMES, F.lit("mine")))
+
 
 def words(random: Random, count: int, language: str = "en") -> list[str]:
     return ["".join(random.choices(_SYLLABLES[language], k=random.randint(1, 4))) for _ in range(count)]
