@@ -30,7 +30,7 @@ def exact_duplicates(docs: DataFrame, ignored: str = WHITE_SPACE) -> DataFrame:
     that row is repeated. Other columns are ignored, and no rows give no rows.
     """
     splitters = Splitters.from_sample(_normalize(sample_for_ranges(docs), ignored).select("position"))
-    rows = _normalize(docs, ignored).withColumn("range", splitters.range_of(F.col("position")))
+    rows = _normalize(docs, ignored).withColumn("range", splitters.range_of(F.col("position"))).drop("position")
 
     opens_group = F.col("opens_group")
     first_range, last_range = splitters.ranges_of_prefix(F.col("route"))
@@ -85,10 +85,7 @@ def _compare_neighbours(rows: DataFrame, partition: str) -> DataFrame:
 def _describe_groups(rows: DataFrame, partition: str, weight: Column) -> DataFrame:
     """Copy what the first row of each group knows to its other rows, and add up their ``weight``."""
     so_far = Window.partitionBy(partition).orderBy("rank").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    inherited = {"group": "rank", "keep_id": "doc_id", "text_sha256": "text_sha256"}
-    from_first = {
-        name: F.last(F.when(F.col("opens_group"), F.col(source)), ignorenulls=True).over(so_far)
-        for name, source in inherited.items()
-    }
-    size = F.sum(weight).over(Window.partitionBy(partition, "group"))
-    return rows.withColumns(from_first).withColumn("group_size", size)
+    known = F.struct(F.col("rank").alias("group"), F.col("doc_id").alias("keep_id"), "text_sha256")
+    first = F.last(F.when(F.col("opens_group"), known), ignorenulls=True).over(so_far)
+    described = rows.withColumn("first", first).drop("keep_id", "text_sha256").select("*", "first.*").drop("first")
+    return described.withColumn("group_size", F.sum(weight).over(Window.partitionBy(partition, "group")))
