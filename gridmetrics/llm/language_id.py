@@ -119,7 +119,7 @@ def identify_languages(
     fused = lookup(evidence, hosts, ["host"], broadcast_limit=_MAX_BROADCAST_BYTES).withColumn("joint", joint)
 
     def best(scores: str) -> Column:
-        return F.element_at(F.lit(list(languages)), F.array_position(scores, F.array_max(scores)).cast("int"))
+        return F.get(F.lit(list(languages)), F.array_position(scores, F.array_max(scores)).cast("int") - 1)
 
     confidence = F.round(F.array_max(_softmax(F.col("joint"))), 6)
     return fused.select(
