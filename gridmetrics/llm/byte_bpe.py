@@ -58,7 +58,7 @@ def encode_documents(
     assembled = (
         stretches.mapInArrow(lambda rows: encode_texts(shared.value, trim_chunks(rows)), schema)
         .groupBy("key", "copies")
-        .agg(F.flatten(_in_order("ids")).alias("ids"))
+        .agg(F.flatten(_in_order(F.col("ids"))).alias("ids"))
         .select("key.doc_id", "ids", F.explode(F.sequence(F.lit(1), "copies")))
     )
     return direct.union(assembled.select("doc_id", "ids"))
@@ -110,17 +110,19 @@ def _stitch(chunks: DataFrame) -> DataFrame:
     )
     placed = chunks.join(materialize(seams), ["key", "start"]).withColumn("stop", F.coalesce("stop", F.length("text")))
 
-    own_text = F.substring("text", (F.col("first") + 1).cast("int"), (F.col("stop") - F.col("first")).cast("int"))
+    first, stop = F.col("first").cast("int"), F.col("stop").cast("int")
+    # A fresh split has to see what follows a stretch, because the pattern looks ahead.
+    sequel = F.max_by(F.substring("text", stop + 1, MARGIN), "start")
+    whole_text = F.concat(F.array_join(_in_order(F.substring("text", first + 1, stop - first)), ""), sequel)
     joined = (
         placed.where(~F.col("alone"))
-        .withColumn("text", own_text)
         .groupBy("key", "copies", "stretch")
-        .agg(F.array_join(_in_order("text"), "").alias("text"))
+        .agg(whole_text.alias("text"), F.lit(0).alias("first"), F.sum(stop - first).alias("stop"))
         .withColumnRenamed("stretch", "start")
     )
     alone = placed.where("alone").select("key", "copies", "start", "text", "lengths", "first", "stop")
     return alone.unionByName(joined, allowMissingColumns=True)
 
 
-def _in_order(column: str) -> Column:
-    return F.sort_array(F.collect_list(F.struct("start", column)))[column]
+def _in_order(part: Column) -> Column:
+    return F.sort_array(F.collect_list(F.struct("start", part.alias("part"))))["part"]

@@ -87,12 +87,17 @@ def split_chunks(size: int, overlap: int, batches: Iterable[pa.RecordBatch]) ->
 
 
 def trim_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut the ``text`` and ``lengths`` of each chunk down to the boundaries ``first`` and ``stop`` in it."""
+    """Cut the ``text`` and ``lengths`` of each chunk down to the boundaries ``first`` and ``stop`` in it.
+
+    A text without ``lengths`` is split first.
+    """
+    split = regex.compile(SPLIT_PATTERN).findall
     for batch in text_portions(batches):
         texts, kept = [], []
         for text, lengths, first, stop in zip(*batch.select(["text", "lengths", "first", "stop"]).to_pydict().values()):
+            lengths = lengths or list(map(len, split(text, concurrent=False)))
             texts.append(text[first:stop])
-            kept.append(lengths and [own for own, end in zip(lengths, accumulate(lengths)) if first < end <= stop])
+            kept.append([own for own, end in zip(lengths, accumulate(lengths)) if first < end <= stop])
         rest = batch.drop_columns(["text", "lengths", "first", "stop"])
         yield rest.append_column("text", pa.array(texts)).append_column("lengths", pa.array(kept, pa.list_(pa.int64())))
 
