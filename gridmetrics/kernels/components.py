@@ -35,7 +35,7 @@ def fragments(size: int, tiles: Arrays, patches: Arrays) -> Iterator[Arrays]:
     own = depth > 0
     names, starts, counts = np.unique(label[own], return_index=True, return_counts=True)
     on_seam = (depth <= 1) & np.isin(label, np.intersect1d(names, label[~own]))
-    seam = pa.StructArray.from_arrays([r[on_seam], c[on_seam]], ["r", "c"])
+    places = pa.StructArray.from_arrays([r, c], ["r", "c"])
     yield {
         "tile": tile[own][starts],
         "r": r[own][starts],
@@ -45,7 +45,8 @@ def fragments(size: int, tiles: Arrays, patches: Arrays) -> Iterator[Arrays]:
         "max_r": np.maximum.reduceat(r[own], starts),
         "min_c": np.minimum.reduceat(c[own], starts),
         "max_c": np.maximum.reduceat(c[own], starts),
-        "seam": to_lists(np.searchsorted(names, label[on_seam]), seam, len(names)),
+        "cells": to_lists(np.searchsorted(names, label[own]), places.filter(own), len(names)),
+        "seam": to_lists(np.searchsorted(names, label[on_seam]), places.filter(on_seam), len(names)),
     }
 
 

@@ -6,9 +6,11 @@ import numpy as np
 
 from gridmetrics.kernels.batches import Arrays
 
-# An id holds a tile's number and then 16 bits each for row and column, biased because halos precede tiles.
-_BIAS = 1 << 15
-_AROUND = ((np.arange(-1, 2)[:, None] << 16) + np.arange(-1, 2))[:, :, None]
+# An id holds a tile's number and then 21 bits each for row and column, biased because halos precede tiles.
+_BITS = 21
+_MASK = (1 << _BITS) - 1
+_BIAS = 1 << _BITS - 1
+_AROUND = ((np.arange(-1, 2)[:, None] << _BITS) + np.arange(-1, 2))[:, :, None]
 
 
 @dataclass(frozen=True)
@@ -25,7 +27,7 @@ class Lattice:
         tile = items["tile"]
         down = (items["top"] - tiles["tile_top"][tile]) // unit + _BIAS
         across = (items["left"] - tiles["tile_left"][tile]) // unit + _BIAS
-        ids, slots = np.unique(tile << 32 | down << 16 | across, return_inverse=True)
+        ids, slots = np.unique(tile << 2 * _BITS | down << _BITS | across, return_inverse=True)
         return cls(tiles, unit, ids), slots
 
     def __len__(self) -> int:
@@ -36,17 +38,17 @@ class Lattice:
 
     def setting(self, name: str) -> np.ndarray:
         """A setting of each square's tile."""
-        return self.tiles[name][self.ids >> 32]
+        return self.tiles[name][self.ids >> 2 * _BITS]
 
     def offsets(self) -> np.ndarray:
         """The rows, and the columns, from each square's tile corner to its own."""
-        return self.unit * (np.stack([self.ids >> 16 & 0xFFFF, self.ids & 0xFFFF]) - _BIAS)
+        return self.unit * (np.stack([self.ids >> _BITS & _MASK, self.ids & _MASK]) - _BIAS)
 
     def places(self) -> Arrays:
         """Each square's ``tile``, ``top`` and ``left``."""
         down, across = self.offsets()
         top, left = self.setting("tile_top") + down, self.setting("tile_left") + across
-        return {"tile": self.ids >> 32, "top": top, "left": left}
+        return {"tile": self.ids >> 2 * _BITS, "top": top, "left": left}
 
     def existing(self) -> tuple[np.ndarray, np.ndarray]:
         """For rows and for columns, the start and the stop of the part of each square that is on its grid."""

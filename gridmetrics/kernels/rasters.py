@@ -1,55 +1,104 @@
-"""Distances to the nearest cell, in a strip of a grid that is laid out as a dense array."""
+"""Distances to the nearest cell in one tile, and the sweep that tells tiles about cells above and below them."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import batched, groupby
+from operator import itemgetter
 
 import numpy as np
+import pyarrow as pa
 
-from gridmetrics.kernels.batches import Arrays, cells_of_blocks
+from gridmetrics.kernels.batches import Arrays, cells_of_blocks, to_lists
 
-_FAR = np.iinfo(np.int32).max
+_FAR = 1 << 40
+_CELLS_AT_ONCE = 1024
+_TILES_PER_BATCH = 256
 
 
-def distance_counts(strips: Arrays, blocks: Arrays) -> Iterator[Arrays]:
-    """Kernel: count the positions of full-height strips by their distance to the nearest given cell."""
+def distance_counts(size: int, tiles: Arrays, blocks: Arrays) -> Iterator[Arrays]:
+    """Kernel: count the positions of each tile by their distance to the nearest given cell, inside or not."""
     owner, rows, cols = cells_of_blocks(blocks)
-    cuts = np.flatnonzero(np.diff(owner)) + 1
+    cells = np.stack([rows - tiles["tile_top"][owner], cols - tiles["tile_left"][owner]])
+    heights = np.minimum(tiles["height"] - tiles["tile_top"] + 1, size)
+    widths = np.minimum(tiles["width"] - tiles["tile_left"] + 1, size)
     results = []
-    for strip, (row, col) in enumerate(np.split(np.stack([rows - 1, cols - strips["strip_left"][owner]]), cuts, 1)):
-        sideways = _row_distances(row, col, strips["height"][strip], strips["cols"][strip])
-        distances = _square_distances(sideways)
+    for tile, (row, col) in enumerate(np.split(cells, np.flatnonzero(np.diff(owner)) + 1, axis=1)):
+        distances = _distances(row, col, heights[tile], widths[tile])
         nearest = distances.min()
         counts = np.bincount((distances - nearest).ravel())
-        results.append((np.full(len(counts), strip), nearest + np.arange(len(counts)), counts))
+        results.append((np.full(len(counts), tile), nearest + np.arange(len(counts)), counts))
     yield dict(zip(("tile", "distance", "n_positions"), map(np.concatenate, zip(*results))))
 
 
-def _row_distances(row: np.ndarray, col: np.ndarray, height: int, width: int) -> np.ndarray:
-    """Each position's distance to the nearest cell of its own row. Cells may lie beside the strip."""
-    entry = np.clip(col, 0, width - 1)
-    start = np.full((height, width), _FAR, np.int64)
-    np.minimum.at(start, (row, entry), np.abs(col - entry))
-    steps = np.arange(width)
-    from_left = np.minimum.accumulate(start - steps, axis=1) + steps
-    from_right = np.minimum.accumulate((start + steps)[:, ::-1], axis=1)[:, ::-1] - steps
-    return np.minimum(from_left, from_right).astype(np.int32)
-
-
-def _square_distances(sideways: np.ndarray) -> np.ndarray:
-    """The least k for which some row within k rows has a cell within k columns, by binary search."""
-    height, width = sideways.shape
-    rows, cols = np.arange(height)[:, None], np.arange(width)
-    # least[j][r] is the minimum over the 2^j rows from r on.
-    least = [sideways]
-    while (span := 1 << (len(least) - 1)) < height and least[-1][: height - span + 1].max() > span:
-        least.append(np.minimum(least[-1], least[-1][np.minimum(rows[:, 0] + span, height - 1)]))
-
-    # The first `ruled_out` values of k are too small; `best` is the minimum over the rows they cover.
-    ruled_out, best = np.zeros(sideways.shape, np.int64), sideways
-    for level in reversed(range(len(least))):
-        trial = ruled_out + (1 << level)
-        above = least[level][np.maximum(rows - trial + 1, 0), cols]
-        below = least[level][np.minimum(rows + ruled_out, height - 1), cols]
-        within = np.minimum(best, np.minimum(above, below))
-        too_small = within >= trial
-        ruled_out, best = np.where(too_small, trial, ruled_out), np.where(too_small, within, best)
-    return np.maximum(ruled_out, sideways.min(axis=0))
+def hand_on_cells(size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For every tile, the cells of the tiles before it in its ``direction`` that can be nearest to a position.
+
+    The tiles that have any ``items`` come sorted in the order of each sweep. A cell is handed on as a block
+    with one bit, and a tile gets at most a few for each position on its edge.
+    """
+    sweeps = groupby(_rows(batches), lambda row: itemgetter("grid_id", "tile_left", "direction")(row[0]))
+    for group in batched((told for _, tiles in sweeps for told in _sweep(size, tiles)), _TILES_PER_BATCH):
+        sources, tops, cells = zip(*group)
+        owners, (rows, cols) = np.repeat(range(len(cells)), [own.shape[1] for own in cells]), np.hstack(cells)
+        items = pa.StructArray.from_arrays([rows, cols, np.ones_like(rows)], ["top", "left", "bits"])
+        told = pa.concat_batches(sources)
+        told = told.set_column(told.schema.get_field_index("tile_top"), "tile_top", pa.array(tops))
+        yield told.append_column("items", to_lists(owners, items, len(cells)))
+
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, pa.RecordBatch, np.ndarray]]:
+    """Each tile's values, its key as a batch of one row, and the rows and columns of its cells."""
+    for batch in batches:
+        keys = batch.drop_columns(["items", "direction"])
+        for index, tile in enumerate(batch.drop_columns("items").to_pylist()):
+            blocks = {name: batch["items"][index].values.field(name).to_numpy() for name in ("top", "left", "bits")}
+            yield tile, keys.slice(index, 1), np.stack(cells_of_blocks(blocks | {"tile": blocks["top"]})[1:])
+
+
+def _sweep(
+    size: int, tiles: Iterator[tuple[dict, pa.RecordBatch, np.ndarray]]
+) -> Iterator[tuple[pa.RecordBatch, int, np.ndarray]]:
+    """Walk a column of tiles, the empty ones too, from its first with a cell to the grid's edge."""
+    tile, key, passed = next(tiles)
+    direction, left, right = tile["direction"], tile["tile_left"], tile["tile_left"] + size - 1
+    passed, upcoming = _undominated(passed, direction, left, right), next(tiles, None)
+    for top in range(tile["tile_top"] + direction * size, tile["height"] + 1 if direction > 0 else 0, direction * size):
+        gaps = np.maximum([[top], [left]] - passed, passed - [[top + size - 1], [right]]).max(axis=0)
+        yield key, top, passed[:, gaps < gaps.min() + size]
+        if upcoming and upcoming[0]["tile_top"] == top:
+            passed, upcoming = _undominated(np.hstack([passed, upcoming[2]]), direction, left, right), next(tiles, None)
+
+
+def _undominated(cells: np.ndarray, direction: int, left: int, right: int) -> np.ndarray:
+    """The last cell of each column from ``left`` to ``right``, and beside them those later than all nearer ones."""
+    cells = cells[:, np.lexsort((cells[0] * direction, cells[1]))]
+    cells = cells[:, np.append(cells[1, 1:] != cells[1, :-1], True)]
+    lateness, cols = cells[0] * direction, cells[1]
+    matters = np.ones(len(cols), bool)
+    for outwards in (np.flatnonzero(cols < left)[::-1], np.flatnonzero(cols > right)):
+        matters[outwards[1:]] = lateness[outwards[1:]] > np.maximum.accumulate(lateness[outwards])[:-1]
+    return cells[:, matters]
+
+
+def _distances(row: np.ndarray, col: np.ndarray, height: int, width: int) -> np.ndarray:
+    """The way to an outside cell leads over the tile's edge, so exact distances there settle all others."""
+    distances = np.full((height, width), _FAR)
+    inside = (row >= 0) & (row < height) & (col >= 0) & (col < width)
+    distances[row[inside], col[inside]] = 0
+    outside = np.stack([row, col])[:, ~inside, None]
+    for first in range(0, outside.shape[1], _CELLS_AT_ONCE):
+        some = outside[:, first : first + _CELLS_AT_ONCE]
+        for view, (across, along) in ((distances, some), (distances.T, some[::-1])):
+            sideways = np.abs(along - np.arange(view.shape[1]))
+            for edge in {0, len(view) - 1}:
+                view[edge] = np.minimum(view[edge], np.maximum(np.abs(across - edge), sideways).min(axis=0))
+
+    # Any distance is a sum of 1, 2, 4, ... taken once or twice each, and parts of that sum give any shorter one.
+    for power in range(int(max(height, width)).bit_length() - 1):
+        for jump in (1 << power,) * 2:
+            reached = distances.copy()
+            for view in (reached, reached.T):
+                before = view.copy("K")
+                np.minimum(view[jump:], before[:-jump], out=view[jump:])
+                np.minimum(view[:-jump], before[jump:], out=view[:-jump])
+            np.minimum(distances, reached + jump, out=distances)
+    return distances

@@ -2,27 +2,34 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmetrics.functions.bitmaps import SIDE
+from gridmetrics.functions.numbers import floor_to
 from gridmetrics.kernels import bitwise
 from gridmetrics.operators.grid.blocks import pack_blocks, unpack_blocks
-from gridmetrics.operators.grid.keys import BLOCK, TILE, TILE_CORNER
+from gridmetrics.operators.grid.keys import BLOCK, GRID, TILE, TILE_CORNER
 from gridmetrics.operators.grid.neighborhoods import neighborhoods
 from gridmetrics.operators.grid.rules import MAX_NEIGHBORS
 from gridmetrics.operators.grid.tiles import Tiling, map_tiles
-from gridmetrics.sources.scratch import materialize_and_measure
+from gridmetrics.sources.scratch import materialize, materialize_and_measure, release
 
 TILING = Tiling.around_origin(size=512, halo=32)
+# Later steps use the largest tiles, up to this side, of which none holds more than this many blocks.
+MAX_TILE_SIZE = 1 << 22
+BLOCKS_PER_TILE = 1 << 16
 
 
-def dense_core(cells: DataFrame, min_neighbors: int, tiling: Tiling = TILING) -> DataFrame:
+def dense_core(
+    cells: DataFrame, min_neighbors: int, tiling: Tiling = TILING, blocks_per_tile: int = BLOCKS_PER_TILE
+) -> DataFrame:
     """The largest subset of each grid in which every cell has ``n >= min_neighbors`` neighbours.
 
     Each tile strips its cells to the end twice: once trusting everything beyond its halo to hold, and
     once trusting nothing there. Where both agree the answer is final, which is nearly everywhere. Only
-    blocks with an undecided cell go on, until an exchange between tiles removes nothing more.
+    blocks with an undecided cell go on, until an exchange between tiles removes nothing more. Those are
+    thin chains, so they are regrouped into much larger tiles, and a long chain unravels in a step or two.
     """
     if not 1 <= min_neighbors <= MAX_NEIGHBORS:
         raise ValueError(f"min_neighbors must be in 1..{MAX_NEIGHBORS}, got {min_neighbors}")
@@ -32,9 +39,11 @@ def dense_core(cells: DataFrame, min_neighbors: int, tiling: Tiling = TILING) ->
     start = pack_blocks(cells).withColumn("sure", F.lit(0).cast("long"))
     core, go_on = materialize_and_measure(_peel(start, min_neighbors, tiling), unsettled)
     if go_on:
-        working = core.join(_surroundings(core.where(undecided)), BLOCK, "left_semi")
+        working = materialize(core.join(_surroundings(core.where(undecided)), BLOCK, "left_semi"))
         while go_on:
-            working, go_on = materialize_and_measure(_peel(working, min_neighbors, tiling), unsettled)
+            before, tiling = working, _enlarged(tiling, working, blocks_per_tile)
+            working, go_on = materialize_and_measure(_peel(before, min_neighbors, tiling), unsettled)
+            release(before)
         core = core.where(~undecided).unionByName(working)
     return neighborhoods(unpack_blocks(core)).where("occupied").drop("occupied")
 
@@ -46,6 +55,22 @@ def _peel(blocks: DataFrame, min_neighbors: int, tiling: Tiling) -> DataFrame:
     return peeled.where(tiling.owns("top", "left")).drop(*TILE_CORNER)
 
 
+def _enlarged(tiling: Tiling, blocks: DataFrame, blocks_per_tile: int) -> Tiling:
+    """The tiling with its side doubled as often as the fullest tile allows."""
+    sizes = [tiling.size << power for power in range(1, (MAX_TILE_SIZE // tiling.size).bit_length())]
+    if not sizes:
+        return tiling
+    options = {size: Tiling.around_origin(size, tiling.halo) for size in sizes}
+
+    def home(option: Tiling) -> Column:
+        corner = (floor_to(F.col(name), option.size, option.origin).alias(name) for name in ("top", "left"))
+        return F.struct(F.lit(option.size).alias("size"), *corner)
+
+    homes = blocks.where(F.col("bits") != 0).select(*GRID, F.inline(F.array(*map(home, options.values()))))
+    fullest = homes.groupBy("size", *BLOCK).count().groupBy("size").max("count").collect()
+    return options.get(max((size for size, most in fullest if most <= blocks_per_tile), default=None), tiling)
+
+
 def _surroundings(blocks: DataFrame) -> DataFrame:
     """The keys of the given blocks and of the eight around each."""
     for name in ("top", "left"):

@@ -1,54 +1,75 @@
 """How far the positions of a bounded grid are from its nearest cell."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridmetrics.functions.bitmaps import FIRST_ROWS, SIDE
-from gridmetrics.functions.numbers import floor_to, quotient
+from gridmetrics.functions.numbers import floor_to
 from gridmetrics.kernels import rasters
 from gridmetrics.operators.grid.blocks import blocks_in_extent
 from gridmetrics.operators.grid.extents import Extents
-from gridmetrics.operators.grid.keys import GRID
+from gridmetrics.operators.grid.keys import GRID, TILE
 from gridmetrics.operators.grid.tiles import map_tiles
 from gridmetrics.operators.relational import collect_items
+from gridmetrics.session import shuffle_partitions
+from gridmetrics.sources.scratch import materialize
 
-STRIP_AREA = 1 << 18
+TILE_SIZE = 256
 
+_SIZED_TILE = [*TILE, "height", "width"]
 
-def coverage_distance(cells: DataFrame, extents: Extents, strip_area: int = STRIP_AREA) -> DataFrame:
+
+def coverage_distance(cells: DataFrame, extents: Extents, tile_size: int = TILE_SIZE) -> DataFrame:
     """Count each bounded grid's positions by the fewest neighbour steps from there to a cell.
 
-    A grid is cut into full-height strips of at most ``strip_area`` positions, or one block wide if it is
-    too tall for that. Of all the cells beside a strip only the nearest on either side of each row can
-    matter, so a strip gets just the blocks with those and its own. No distance takes any iteration.
+    Distances are worked out in tiles of a fixed size, each of which is first told about the few outside cells
+    that can be the nearest to one of its positions. Of the cells beside a tile, those are the nearest on either
+    side in each row. A sweep down and a sweep up each column of tiles then hand on the cells that still matter.
+    No distance takes any iteration.
     """
-    step = F.col("step")
+    if tile_size < SIDE or tile_size % SIDE:
+        raise ValueError(f"tile_size must be a positive multiple of {SIDE}, got {tile_size}")
     blocks = (
         blocks_in_extent(cells, extents)
-        .withColumn("step", SIDE * F.greatest(quotient(F.lit(strip_area // SIDE), F.col("height")), F.lit(1)))
-        .withColumn("home", floor_to(F.col("left"), step, origin=1))
-        .withColumn("first", F.least(*_next_strips(F.asc, F.lit(1))))
-        .withColumn("last", F.greatest(*_next_strips(F.desc, F.col("width"))))
-        .withColumn("strip_left", F.explode(F.sequence("first", "last", step)))
-        .withColumn("cols", F.least(step, F.col("width") - F.col("strip_left") + 1))
+        .withColumn("home", floor_to(F.col("left"), tile_size, origin=1))
+        .withColumn("first", F.least(*_next_tiles(F.asc, F.lit(1))))
+        .withColumn("last", F.greatest(*_next_tiles(F.desc, F.col("width"))))
+        .withColumn("tile_left", F.explode(F.sequence("first", "last", F.lit(tile_size))))
+        .withColumn("tile_top", floor_to(F.col("top"), tile_size, origin=1))
         .withColumn("item", F.struct("top", "left", "bits"))
     )
-    strips = collect_items(blocks, [*GRID, "strip_left", "height", "cols"], expands=True)
-    counts = map_tiles(strips, rasters.distance_counts, "distance long, n_positions long")
+    tiles = materialize(collect_items(blocks, _SIZED_TILE))
+
+    sweep = [*GRID, "tile_left", "direction"]
+    handed_on = (
+        tiles.where(F.col("height") > tile_size)
+        .withColumn("direction", F.explode(F.lit([1, -1])))
+        .repartition(*sweep)
+        .sortWithinPartitions(*sweep, F.col("tile_top") * F.col("direction"))
+        .mapInArrow(partial(rasters.hand_on_cells, tile_size), tiles.schema)
+    )
+    informed = (
+        tiles.union(handed_on)
+        .repartition(shuffle_partitions(cells.sparkSession), *_SIZED_TILE)
+        .groupBy(*_SIZED_TILE)
+        .agg(F.flatten(F.collect_list("items")).alias("items"))
+    )
+    counts = map_tiles(informed, partial(rasters.distance_counts, tile_size), "distance long, n_positions long")
     return counts.groupBy(*GRID, "distance").agg(F.sum("n_positions").alias("n_positions"))
 
 
-def _next_strips(order: Callable[[str], Column], edge: Column) -> list[Column]:
-    """For each row of a block, the strip of the row's next cell on one side, or else that side's ``edge``.
+def _next_tiles(order: Callable[[str], Column], edge: Column) -> list[Column]:
+    """For each row of a block, the tile of the row's next cell on one side, or else that side's ``edge``.
 
-    A row in which the block has no cell itself yields the block's own strip.
+    A row in which the block has no cell itself yields the block's own tile.
     """
     beside = Window.partitionBy(*GRID, "top").orderBy(order("left")).rowsBetween(Window.unboundedPreceding, -1)
-    strips = []
+    tiles = []
     for row in range(SIDE):
         occupied = F.shiftright("bits", SIDE * row).bitwiseAND(FIRST_ROWS[1]) != 0
         nearest = F.last(F.when(occupied, F.col("home")), ignorenulls=True).over(beside)
-        strips.append(F.when(occupied, F.coalesce(nearest, edge)).otherwise(F.col("home")))
-    return strips
+        tiles.append(F.when(occupied, F.coalesce(nearest, edge)).otherwise(F.col("home")))
+    return tiles

@@ -1,5 +1,6 @@
 """Set operations and comparisons between layers, snapshots and days, as bit logic on blocks."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import product
 
@@ -12,9 +13,11 @@ from gridmetrics.functions.times import utc_day
 from gridmetrics.operators.grid.blocks import as_blocks, pack_blocks, side_by_side, unpack_blocks
 from gridmetrics.operators.grid.keys import BLOCK, GRID, TILE
 from gridmetrics.operators.grid.tiles import Tiling
-from gridmetrics.operators.relational import collect_items
+from gridmetrics.operators.relational import collect_items, lookup
 from gridmetrics.sources.scratch import materialize
 
+LAYERS_PER_BUCKET = 256
+
 _SHIFT_TILE_SIZE = 256
 
 
@@ -84,36 +87,46 @@ def verify_cells(actual: DataFrame, expected: DataFrame) -> DataFrame:
     )
 
 
-def layer_overlap(readings: DataFrame) -> DataFrame:
+def layer_overlap(readings: DataFrame, layers_per_bucket: int = LAYERS_PER_BUCKET) -> DataFrame:
     """Sizes, shared cells and Jaccard index for every two layers that have cells in the same grid.
 
     Cells are never paired. The layers of one block meet as bitmaps, in no more combinations than the
-    report has rows for that grid.
+    report has rows for that grid. A grid with many layers deals them into buckets, and each pair of
+    buckets meets by itself, so that neither a row nor a task grows with the number of layers.
     """
     pair = [*GRID, "layer_a", "layer_b"]
-    bitmaps = pack_blocks(readings, [*GRID, "layer"]).select(*BLOCK, F.struct("layer", "bits").alias("item"))
-    shared = (
-        collect_items(bitmaps, BLOCK)
-        .select(*GRID, "items", F.inline("items").alias("layer_a", "bits_a"))
-        .select(*GRID, "layer_a", "bits_a", F.inline("items").alias("layer_b", "bits_b"))
-        .where(F.col("layer_a") <= F.col("layer_b"))
-        .groupBy(*pair)
-        .agg(total_bits(F.col("bits_a").bitwiseAND(F.col("bits_b"))).alias("n_both"))
-    )
-    shared = materialize(shared)
-    # What a layer shares with itself is its size.
-    sizes = shared.where(F.col("layer_a") == F.col("layer_b"))
-    a, b = (sizes.select(*GRID, f"layer_{side}", F.col("n_both").alias(f"n_{side}")) for side in "ab")
+    bitmaps = materialize(pack_blocks(readings, [*GRID, "layer"]))
+    sizes = materialize(bitmaps.groupBy(*GRID, "layer").agg(total_bits(F.col("bits")).alias("n")))
+    buckets = sizes.groupBy(*GRID).agg(F.ceil(F.count("*") / layers_per_bucket).alias("buckets"))
+    buckets = materialize(buckets.where(F.col("buckets") > 1))
+
+    in_both = total_bits(F.col("bits_a").bitwiseAND(F.col("bits_b"))).alias("n_both")
+    shared = _layer_pairs(bitmaps, BLOCK, "bits", buckets).groupBy(*pair).agg(in_both)
     jaccard = F.col("n_both") / (F.col("n_a") + F.col("n_b") - F.col("n_both"))
     return (
-        a.join(b, GRID)
-        .where(F.col("layer_a") < F.col("layer_b"))
+        _layer_pairs(sizes, GRID, "n", buckets)
         .join(shared, pair, "left")
         .fillna({"n_both": 0})
         .select(*pair, "n_a", "n_b", "n_both", jaccard.alias("jaccard"))
     )
 
 
+def _layer_pairs(rows: DataFrame, place: Sequence[str], value: str, buckets: DataFrame) -> DataFrame:
+    """``layer_a`` before ``layer_b``, each with its ``value``, for every two rows at the same ``place``."""
+    count, own, other = F.coalesce("buckets", F.lit(1)), F.col("bucket"), F.col("other")
+    dealt = (
+        lookup(rows, buckets, GRID)
+        .withColumn("bucket", F.pmod(F.xxhash64("layer"), count))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), count - 1)))
+        .withColumns({"low": F.least(own, other), "high": F.greatest(own, other)})
+        .withColumn("item", F.struct("layer", "bucket", value))
+    )
+    a, b = (F.inline("items").alias(f"layer_{side}", f"bucket_{side}", f"{value}_{side}") for side in "ab")
+    meet_only_here = F.col("bucket_a") + F.col("bucket_b") == F.col("low") + F.col("high")
+    meetings = collect_items(dealt, [*place, "low", "high"], expands=True)
+    return meetings.select("*", a).select("*", b).where((F.col("layer_a") < F.col("layer_b")) & meet_only_here)
+
+
 def daily_turnover(readings: DataFrame) -> DataFrame:
     """Per grid and UTC day, the cells that ``appeared``, ``stayed`` and ``vanished`` since the day before."""
     by = [*GRID, "day"]

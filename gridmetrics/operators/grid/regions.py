@@ -1,8 +1,8 @@
-"""Regions: the groups of cells that chains of neighbours link."""
+"""Regions, the groups of cells that chains of neighbours link, and their shapes."""
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridmetrics.kernels import components
@@ -10,15 +10,15 @@ from gridmetrics.operators.graphs import LINKS_PER_TASK, component_leaders, foll
 from gridmetrics.operators.grid.keys import CELL, GRID
 from gridmetrics.operators.grid.patches import patch_tiles
 from gridmetrics.operators.grid.tiles import map_tiles
-from gridmetrics.sources.scratch import materialize_and_measure
+from gridmetrics.operators.relational import lookup
+from gridmetrics.sources.scratch import materialize, materialize_and_measure
 
 TILE_SIZE = 256
 
 _MEASURES = {"n_cells": F.sum, "total_v": F.sum, "max_r": F.max, "min_c": F.min, "max_c": F.max}
-_FRAGMENT = (
-    "r long, c long, n_cells long, total_v long, max_r long, min_c long, max_c long, "
-    "seam array<struct<r: long, c: long>>"
-)
+_REGION = [*CELL, *_MEASURES]
+_PLACES = "array<struct<r: long, c: long>>"
+_FRAGMENT = f"r long, c long, n_cells long, total_v long, max_r long, min_c long, max_c long, seam {_PLACES}"
 
 
 def connected_regions(
@@ -29,18 +29,54 @@ def connected_regions(
     Each tile labels its own cells, which settles every region that stays inside one. Only the fragments
     that cross a seam are merged afterwards, so a region of any size is never held by one task.
     """
-    tiles = patch_tiles(readings, tile_size, halo=1)
-    labelled = map_tiles(tiles, partial(components.fragments, tile_size), _FRAGMENT)
+    whole, parts = _fragments(readings, _FRAGMENT, tile_size, links_per_task)
+    return whole.select(*_REGION).unionByName(_combine(parts).select(*_REGION))
+
+
+def shape_census(readings: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
+    """One row per shape that the regions have, wherever they lie and however they are turned or mirrored.
+
+    A shape is listed under the least first cell ``grid_id, r, c`` of its regions, with its ``n_cells``, the
+    ``short_side`` and ``long_side`` of its bounding box, and its numbers of regions and of grids with one.
+
+    Regions are compared by a signature and never cell by cell. For each of the eight orientations, the hashes of
+    the cells' offsets in the bounding box are combined by exclusive or, which works in any order and in parts.
+    The sorted eight values are the same for all orientations, so a region of any size takes 64 bytes.
+    """
+    whole, parts = _fragments(readings, f"{_FRAGMENT}, cells {_PLACES}", tile_size, LINKS_PER_TASK)
+    # A part's own first cell lets the join spread the parts of a huge region.
+    pieces = parts.select("id", "cells", F.struct("r", "c").alias("piece"))
+    bounded_parts = lookup(pieces, materialize(_combine(parts)), ["id"], "inner").drop("piece")
+    cells = whole.unionByName(bounded_parts).select(*_REGION, F.inline("cells").alias("row", "col"))
+
+    row, col, top, bottom, left, right = map(F.col, ("row", "col", "r", "max_r", "min_c", "max_c"))
+    offsets = [(down, across) for down in (row - top, bottom - row) for across in (col - left, right - col)]
+    hashes = [F.bit_xor(F.xxhash64(*turned)) for offset in offsets for turned in (offset, offset[::-1])]
+    sides = bottom - top + 1, right - left + 1
+    shape = ["signature", "n_cells", "short_side", "long_side"]
+    return (
+        cells.groupBy(*_REGION)
+        .agg(F.sort_array(F.array(*hashes)).alias("signature"))
+        .withColumns({"short_side": F.least(*sides), "long_side": F.greatest(*sides)})
+        .groupBy(*shape, *GRID)
+        .agg(_first("r", "c"), F.count("*").alias("n_regions"))
+        .groupBy(*shape)
+        .agg(_first(*GRID, "first.r", "first.c"), F.sum("n_regions").alias("n_regions"), F.count("*").alias("n_grids"))
+        .select("first.*", *shape[1:], "n_regions", "n_grids")
+    )
+
+
+def _fragments(readings: DataFrame, schema: str, tile_size: int, links_per_task: int) -> tuple[DataFrame, DataFrame]:
+    """The regions that lie within one tile, and the parts of all others, which share an ``id`` per region."""
+    labelled = map_tiles(patch_tiles(readings, tile_size, halo=1), partial(components.fragments, tile_size), schema)
     # The ids are only read from the stored table, where a retried task cannot change them.
     numbered = labelled.withColumn("id", F.monotonically_increasing_id())
     fragments, seam_cells = materialize_and_measure(numbered, F.sum(F.array_size("seam")))
-    columns = [*CELL, *_MEASURES]
-    if not seam_cells:
-        return fragments.select(*columns)
     crosses_seam = F.array_size("seam") > 0
-    leaders = component_leaders(_links(fragments), seam_cells, links_per_task)
-    merged = _combine(follow_leaders(fragments.where(crosses_seam).drop("seam"), "id", leaders))
-    return fragments.where(~crosses_seam).select(*columns).unionByName(merged.select(*columns))
+    parts = fragments.where(crosses_seam).drop("seam")
+    if seam_cells:
+        parts = follow_leaders(parts, "id", component_leaders(_links(fragments), seam_cells, links_per_task))
+    return fragments.where(~crosses_seam).drop("seam"), parts
 
 
 def _links(fragments: DataFrame) -> DataFrame:
@@ -55,5 +91,9 @@ def _links(fragments: DataFrame) -> DataFrame:
 
 def _combine(fragments: DataFrame) -> DataFrame:
     measures = (aggregate(name).alias(name) for name, aggregate in _MEASURES.items())
-    combined = fragments.groupBy(*GRID, "id").agg(F.min(F.struct("r", "c")).alias("first"), *measures)
+    combined = fragments.groupBy(*GRID, "id").agg(_first("r", "c"), *measures)
     return combined.select(*GRID, "id", "first.*", *_MEASURES)
+
+
+def _first(*columns: str) -> Column:
+    return F.min(F.struct(*columns)).alias("first")

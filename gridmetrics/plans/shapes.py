@@ -11,6 +11,11 @@ def connected_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     return regions.connected_regions(CELL_READINGS.load(spark, data_dir))
 
 
+def shape_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct shape of touching cells, however it is moved, turned or mirrored, and how often it occurs."""
+    return regions.shape_census(CELL_READINGS.load(spark, data_dir))
+
+
 def dense_core(spark: SparkSession, data_dir: str) -> DataFrame:
     """The solid part of each grid, in which every cell keeps at least three neighbours."""
     return cores.dense_core(CELL_READINGS.load(spark, data_dir), min_neighbors=3)

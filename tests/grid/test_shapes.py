@@ -1,17 +1,20 @@
 """Regions, cores and distances, on tiles so small that nearly every shape crosses a seam."""
 
 from itertools import product
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
+from gridmetrics.operators.grid import cores, distances
 from gridmetrics.operators.grid.cores import dense_core
 from gridmetrics.operators.grid.distances import coverage_distance
 from gridmetrics.operators.grid.extents import Extent
-from gridmetrics.operators.grid.regions import connected_regions
+from gridmetrics.operators.grid.regions import connected_regions, shape_census
 from gridmetrics.operators.grid.tiles import Tiling
 from tests.support import brute_force
 from tests.support.brute_force import moved, scatter
-from tests.support.frames import cells_frame, tuples
+from tests.support.frames import cell_sets, cells_frame, tuples
 
 SQUARE = set(product(range(3), repeat=2))
 
@@ -40,20 +43,48 @@ def test_core_follows_chains_through_many_tiles(spark, min_neighbors):
         "held": staircase(90) | SQUARE | moved(SQUARE, 88, 88),
         "soup": scatter(5, range(-30, 30), range(-30, 30), 0.13 * min_neighbors + 0.1),
     }
-    found = dense_core(cells_frame(spark, grids), min_neighbors, Tiling(size=16, halo=8))
+    found = dense_core(cells_frame(spark, grids), min_neighbors, Tiling(size=16, halo=8), blocks_per_tile=20)
     assert tuples(found) == sorted(
         (name, *cell, n) for name, cells in grids.items() for cell, n in brute_force.core(cells, min_neighbors).items()
     )
 
 
+def test_a_longer_chain_takes_no_more_steps(spark):
+    def steps(length):
+        with patch.object(cores, "_peel", wraps=cores._peel) as peel:
+            assert cell_sets(dense_core(cells_frame(spark, {"g": staircase(length)}), 3)) == {}
+        return peel.call_count
+
+    assert steps(4_000) == steps(16_000) == 2
+
+
+def test_shapes_are_recognised_across_seams_and_in_any_orientation(spark):
+    hook = staircase(30) | {(0, -1), (0, -2)}
+    grids = {
+        "a": hook | moved({(-c, r) for r, c in hook}, 100, 3) | {(50, 0)},
+        "B": {(r, -c) for r, c in hook} | moved(staircase(30) | {(-1, -1), (0, -2)}, 100, 0) | {(-9, -9)},
+        "soup": scatter(4, range(-25, 25), range(-25, 25), 0.25),
+    }
+    assert tuples(shape_census(cells_frame(spark, grids), tile_size=8)) == brute_force.shape_census(grids)
+
+
+def test_what_a_tile_is_told_is_bounded_by_its_size_and_not_the_grids_height(spark):
+    height, size = 5000, 32
+    funnel = {(r, c) for r in range(1, height + 1) for c in (1 + r % 50, 400 - r % 70)}
+    with patch.object(distances, "map_tiles", wraps=distances.map_tiles) as kernel:
+        counts = coverage_distance(cells_frame(spark, {"g": funnel}), Extent(height, 400), size)
+    assert tuples(counts.agg(F.sum("n_positions"))) == [(height * 400,)]
+    assert kernel.call_args.args[0].agg(F.max(F.array_size("items"))).first()[0] <= 4 * size
+
+
 @pytest.mark.parametrize(
-    ("extent", "strip_area"), [(Extent(37, 61), 200), (Extent(70, 9), 10), (Extent(1, 300), 64), (Extent(33, 33), 9999)]
+    ("extent", "tile_size"), [(Extent(37, 61), 8), (Extent(170, 9), 16), (Extent(1, 300), 64), (Extent(63, 33), 256)]
 )
-def test_distances_reach_across_strips(spark, extent, strip_area):
+def test_distances_reach_across_tiles(spark, extent, tile_size):
     rows, cols = range(extent.height + 2), range(extent.width + 2)
     grids = {str(seed): scatter(seed, rows, cols, 0.003 * 2 ** (seed % 6)) for seed in range(24)}
     grids |= {"first corner": {(1, 1)}, "last corner": {tuple(extent)}, "outside": {(0, 0)}}
-    assert tuples(coverage_distance(cells_frame(spark, grids), extent, strip_area)) == sorted(
+    assert tuples(coverage_distance(cells_frame(spark, grids), extent, tile_size)) == sorted(
         (name, distance, count)
         for name, cells in grids.items()
         for distance, count in enumerate(brute_force.distance_counts(cells, extent))

@@ -74,20 +74,46 @@ def core(cells, min_neighbors: int) -> dict:
     return {cell: len(around(cell) & cells) for cell in cells}
 
 
-def regions(values: dict) -> list[tuple]:
-    """``r, c, n_cells, total_v, max_r, min_c, max_c`` of each region."""
-    unseen, found = set(values), []
+def touching_groups(cells):
+    unseen = set(cells)
     while unseen:
         region = [unseen.pop()]
         for cell in region:
             touching = around(cell) & unseen
             unseen -= touching
             region += touching
+        yield region
+
+
+def regions(values: dict) -> list[tuple]:
+    """``r, c, n_cells, total_v, max_r, min_c, max_c`` of each region."""
+    found = []
+    for region in touching_groups(values):
         rows, cols = zip(*region)
         found.append((*min(region), len(region), sum(map(values.get, region)), max(rows), min(cols), max(cols)))
     return found
 
 
+def shape_census(grids: dict) -> list[tuple]:
+    """``grid_id, r, c, n_cells, short_side, long_side, n_regions, n_grids`` of each shape."""
+
+    def orientations(cells):
+        for _ in range(4):
+            cells = [(c, -r) for r, c in cells]
+            for turned in (cells, [(c, r) for r, c in cells]):
+                yield tuple(sorted(moved(turned, *(-min(axis) for axis in zip(*turned)))))
+
+    places = {}
+    for grid_id, cells in grids.items():
+        for region in touching_groups(cells):
+            places.setdefault(min(orientations(region)), []).append((grid_id, *min(region)))
+    census = []
+    for shape, found in places.items():
+        sides = sorted(max(axis) + 1 for axis in zip(*shape))
+        census.append((*min(found), len(shape), *sides, len(found), len({place[0] for place in found})))
+    return sorted(census)
+
+
 def distance_counts(cells, extent) -> list[int]:
     """The number of positions at distance 0, 1, ... from the cells inside ``extent``."""
     reached, front, counts = set(), within(cells, extent), []

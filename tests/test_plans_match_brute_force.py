@@ -61,6 +61,10 @@ def test_connected_regions(spark, data_dir):
     assert tuples(shapes.connected_regions(spark, data_dir)) == sorted(expected)
 
 
+def test_shape_census(spark, data_dir):
+    assert tuples(shapes.shape_census(spark, data_dir)) == brute_force.shape_census(load_grids(data_dir))
+
+
 def test_coverage_distance(spark, data_dir):
     readings = load_grids(data_dir)
     expected = [
