@@ -17,7 +17,7 @@ _LAYOUT = [*GRID, "height", "width", "bands"]
 def band_stats(readings: DataFrame, grids: DataFrame) -> DataFrame:
     """Cell count and total value per band, for the grids whose ``bands`` is in ``1..height``."""
     return (
-        unpack_values(_with_layout(pack_values(readings), grids))
+        unpack_values(_with_layout(pack_values(readings), grids, readings))
         .where(in_extent())
         .groupBy(*GRID, _band().alias("band"))
         .agg(F.count("*").alias("n_cells"), F.sum("v").alias("total_v"))
@@ -34,7 +34,7 @@ def band_balance(cells: DataFrame, grids: DataFrame) -> DataFrame:
         ((F.col("r") + step).between(1, F.col("height")) & (_band(step) != _band())).cast("int") for step in (-1, 1)
     )
     per_band = (
-        unpack_blocks(_with_layout(pack_blocks(cells), grids), _LAYOUT)
+        unpack_blocks(_with_layout(pack_blocks(cells), grids, cells), _LAYOUT)
         .where(in_extent())
         .groupBy(*GRID, "bands", _band())
         .agg(F.count("*").alias("n_cells"), F.sum(handed_over).alias("halo_cells"))
@@ -47,8 +47,9 @@ def band_balance(cells: DataFrame, grids: DataFrame) -> DataFrame:
     )
 
 
-def _with_layout(packed: DataFrame, grids: DataFrame) -> DataFrame:
-    return lookup(packed, grids.select(*_LAYOUT).where(F.col("bands").between(1, F.col("height"))), GRID, "inner")
+def _with_layout(packed: DataFrame, grids: DataFrame, source: DataFrame) -> DataFrame:
+    layouts = grids.select(*_LAYOUT).where(F.col("bands").between(1, F.col("height")))
+    return lookup(packed, layouts, GRID, "inner", source=source)
 
 
 def _band(rows_down: int = 0) -> Column:

@@ -57,12 +57,12 @@ def unpack_blocks(blocks: DataFrame, keep: Sequence[str] = GRID) -> DataFrame:
     return positions(blocks.where(F.col("bits") != 0)).where(occupied).select(*keep, "r", "c")
 
 
-def clip_blocks(blocks: DataFrame, extents: Extents) -> DataFrame:
+def clip_blocks(blocks: DataFrame, extents: Extents, source: DataFrame | None = None) -> DataFrame:
     """Clear the bits that lie beyond their grid's edge, and attach its ``height`` and ``width``."""
-    sized = with_extent(blocks, extents)
+    sized = with_extent(blocks, extents, source)
     return sized if extents is None else sized.withColumn("bits", F.col("bits").bitwiseAND(existing_bits()))
 
 
 def blocks_in_extent(cells: DataFrame, extents: Extents) -> DataFrame:
     """The clipped blocks of bounded grids that still hold a cell."""
-    return clip_blocks(pack_blocks(cells), extents).where(is_bounded() & (F.col("bits") != 0))
+    return clip_blocks(pack_blocks(cells), extents, cells).where(is_bounded() & (F.col("bits") != 0))

@@ -40,7 +40,7 @@ def cell_values(readings: DataFrame, extents: Extents = None) -> DataFrame:
 
     This is :func:`clip` of :func:`bin_cells`, but it shuffles and looks up patches and not single cells.
     """
-    cells = unpack_values(with_extent(pack_values(readings), extents))
+    cells = unpack_values(with_extent(pack_values(readings), extents, readings))
     return cells.where(position_exists()).drop("height", "width")
 
 
@@ -56,9 +56,9 @@ def events_to_readings(
     return as_readings(events.where(F.abs(value) < MAX_BINNED_VALUE), grid, row, col)
 
 
-def clip(cells: DataFrame, extents: Extents) -> DataFrame:
+def clip(cells: DataFrame, extents: Extents, source: DataFrame | None = None) -> DataFrame:
     """The rows whose position exists on their grid, unchanged. Unbounded grids keep all of theirs."""
-    return with_extent(cells, extents).where(position_exists()).drop("height", "width")
+    return with_extent(cells, extents, source).where(position_exists()).drop("height", "width")
 
 
 def index_cells(cells: DataFrame, extents: Extents) -> DataFrame:
@@ -93,7 +93,7 @@ def audit_readings(readings: DataFrame, grids: DataFrame) -> DataFrame:
     }
     distinct_rows = readings.where(all_present(*GRID)).groupBy(*readings.columns).agg(F.count("*").alias("copies"))
     observed = (
-        with_extent(distinct_rows, grids)
+        with_extent(distinct_rows, grids, readings)
         .groupBy(*GRID)
         .agg(*(value.alias(name) for name, value in (counts | bounds).items()))
     )

@@ -26,10 +26,13 @@ class Extent(NamedTuple):
 Extents = Extent | DataFrame | None
 
 
-def with_extent(rows: DataFrame, extents: Extents) -> DataFrame:
-    """Add the ``height`` and ``width`` of each row's grid. Both are null if it is unbounded."""
+def with_extent(rows: DataFrame, extents: Extents, source: DataFrame | None = None) -> DataFrame:
+    """Add the ``height`` and ``width`` of each row's grid. Both are null if it is unbounded.
+
+    If the catalogue is too large to broadcast, hot grids are found in ``source``, the readings behind ``rows``.
+    """
     if isinstance(extents, DataFrame):
-        return lookup(rows, extents.select(*GRID, "height", "width").where(is_bounded()), GRID)
+        return lookup(rows, extents.select(*GRID, "height", "width").where(is_bounded()), GRID, source=source)
     height, width = extents or (None, None)
     return rows.withColumns({"height": F.lit(height).cast("int"), "width": F.lit(width).cast("int")})
 

@@ -70,7 +70,7 @@ def smooth(readings: DataFrame, passes: int, extents: Extents = None) -> DataFra
     """
     if not 0 <= passes <= MAX_SMOOTHING_PASSES:
         raise ValueError(f"passes must be in 0..{MAX_SMOOTHING_PASSES}, got {passes}")
-    tiles = with_edges(with_extent(patch_tiles(readings, KERNEL_TILE_SIZE, halo=passes), extents))
+    tiles = with_edges(with_extent(patch_tiles(readings, KERNEL_TILE_SIZE, halo=passes), extents, readings))
     return map_tiles(tiles, partial(box_sums.smooth, KERNEL_TILE_SIZE, passes), "r long, c long, heat long")
 
 

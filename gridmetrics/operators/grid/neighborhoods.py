@@ -22,12 +22,14 @@ _NEIGHBORHOOD = corner(3, 3)
 _CENTER = SIDE + 1
 
 
-def count_in_blocks(blocks: DataFrame, extents: Extents = None, by: Sequence[str] = GRID) -> DataFrame:
+def count_in_blocks(
+    blocks: DataFrame, extents: Extents = None, by: Sequence[str] = GRID, source: DataFrame | None = None
+) -> DataFrame:
     """:func:`neighborhoods` for blocks that are already packed with a halo of 1."""
     patch = F.col("patch")
     shifted = F.call_function("shiftrightunsigned", F.col("bits"), F.col("slot") - _CENTER)
     return (
-        positions(clip_blocks(blocks, extents), halo=1)
+        positions(clip_blocks(blocks, extents, source), halo=1)
         .withColumn("patch", shifted.bitwiseAND(_NEIGHBORHOOD))
         .where((patch != 0) & position_exists())
         .select(
@@ -45,7 +47,7 @@ def neighborhoods(cells: DataFrame, extents: Extents = None) -> DataFrame:
 
     Cells outside their grid's extent are dropped first, and positions outside it get no row.
     """
-    return count_in_blocks(pack_blocks(cells, halo=1), extents)
+    return count_in_blocks(pack_blocks(cells, halo=1), extents, source=cells)
 
 
 def expand_neighbors(cells: DataFrame) -> DataFrame:

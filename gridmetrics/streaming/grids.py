@@ -18,10 +18,14 @@ from gridmetrics.streaming.runner import CATCH_UP, Pace, held, keep_current, sta
 def maintain_heat_map(
     spark: SparkSession, source: str, grids: str, table: str, progress: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
-    """Keep each cell's number of ``readings``, total ``v`` and ``last_ts`` current, within its grid's extent."""
+    """Keep each cell's number of ``readings``, total ``v`` and ``last_ts`` current, within its grid's extent.
+
+    Readings outside an extent are dropped before they can become state. If the catalogue is too large to
+    broadcast, the grids that are hot in the files present at the start are spread over several tasks.
+    """
     readings = CELL_READINGS.stream(spark, source, pace.files_per_batch)
-    cells = bin_cells(readings, F.max("ts").alias("last_ts"))
-    return keep_current(clip(cells, GRIDS.read(spark, grids)), CELL, table, progress, pace)
+    inside = clip(readings, GRIDS.read(spark, grids), source=CELL_READINGS.read(spark, source))
+    return keep_current(bin_cells(inside, F.max("ts").alias("last_ts")), CELL, table, progress, pace)
 
 
 def hot_spot_alerts(spark: SparkSession, table: str) -> Ledger:

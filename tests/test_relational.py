@@ -6,13 +6,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridmetrics.operators.quantiles import exact_quantile
-from gridmetrics.operators.relational import lookup
+from gridmetrics.operators.relational import SALTS, lookup
 from gridmetrics.session import session_settings
 from tests.support.frames import frame, tuples
 
 NO_SHORTCUTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
 
 
+def shuffled_rows(plan):
+    """The rows that each exchange of an executed plan has written."""
+    if plan.nodeName() == "Exchange":
+        yield plan.metrics().apply("shuffleRecordsWritten").value()
+    for index in range(plan.children().size()):
+        yield from shuffled_rows(plan.children().apply(index))
+
+
 @pytest.mark.parametrize(("percent", "max_buckets"), [(50, 32), (95, 65_536), (100, 65_536)])
 def test_exact_quantile_equals_sorting(spark, percent, max_buckets):
     random = Random(9)
@@ -38,8 +46,16 @@ def test_lookup_spreads_a_hot_key_when_it_cannot_broadcast(spark):
         assert max(size for _, size in tuples(joined.groupBy(F.spark_partition_id()).count())) < 8000 / 3
 
 
+def test_only_the_dimension_rows_of_hot_keys_are_copied(spark):
+    facts = spark.range(9000).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000))
+    with session_settings(spark, NO_SHORTCUTS):
+        joined = lookup(facts, spark.range(1000).toDF("key"), ["key"])
+        assert len(joined.collect()) == 9000
+    assert sorted(shuffled_rows(joined._jdf.queryExecution().executedPlan())) == [999 + SALTS, 9000]
+
+
 def test_the_order_within_a_list_does_not_decide_where_its_row_goes(spark):
-    facts = frame(spark, "key long, items array<int>", [(0, order) for order in permutations(range(4))])
+    facts = frame(spark, "key long, items array<int>", [(0, order) for order in permutations(range(7))])
     with session_settings(spark, NO_SHORTCUTS):
         joined = lookup(facts, frame(spark, "key long, label string", [(0, "hot")]), ["key"])
         assert len(set(tuples(joined.select(F.spark_partition_id())))) == 1
