@@ -5,6 +5,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 
 def appender(rows: DataFrame) -> DataFrameWriter:
@@ -16,6 +17,19 @@ def appender(rows: DataFrame) -> DataFrameWriter:
     return rows.write.mode("append").option("mapreduce.job.application.attempt.id", 1 + randbelow(2**31 - 1))
 
 
+def follow_files(spark: SparkSession, reader: DataStreamReader, path: str, files_per_batch: int | None) -> DataFrame:
+    """The stream of the files that arrive at ``path``, oldest first."""
+    # By default Spark would skip a file that arrives with a modification time over a week in the past.
+    reader = reader.option("maxFileAge", "36500d")
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if Location(spark, path).is_file():
+        # The file source takes folders and patterns only, so a lone file is named by a pattern.
+        folder, separator, name = path.rpartition("/")
+        path = f"{folder}{separator}{{{name}}}"
+    return reader.load(path)
+
+
 def fingerprint(spark: SparkSession, path: str) -> int:
     """A number that changes when a file at ``path`` is added, removed or written again. No content is read."""
     files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)

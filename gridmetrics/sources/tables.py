@@ -3,13 +3,15 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from gridmetrics.sources.files import Location
+from gridmetrics.sources.files import follow_files
+from gridmetrics.sources.versioned import VersionedTable
 
 
 @dataclass(frozen=True)
 class InputTable:
-    """A kind of Parquet input: one file, or a folder of files."""
+    """A kind of Parquet input: a file, a folder or pattern of files, or a versioned table that a job wrote."""
 
     name: str
     schema: str
@@ -23,20 +25,17 @@ class InputTable:
         return self.read(spark, self.path_in(data_dir))
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
-        """Read a table of this kind from any location."""
+        """Read a table of this kind from any location, which must exist. Columns that it lacks are null."""
+        versioned = VersionedTable(spark, path)
+        if versioned.is_started():
+            return versioned.read().to(StructType.fromDDL(self.schema))
         return spark.read.schema(self.schema).parquet(path)
 
     def stream(self, spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
         """Follow the files that arrive at ``path``, oldest first."""
-        # By default Spark would skip a file that arrives with a modification time over a week in the past.
-        reader = spark.readStream.schema(self.schema).option("maxFileAge", "36500d")
-        if files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        if Location(spark, path).is_file():
-            # The file source takes folders and patterns only, so a lone file is named by a pattern.
-            folder, separator, name = path.rpartition("/")
-            path = f"{folder}{separator}{{{name}}}"
-        return reader.parquet(path)
+        if VersionedTable(spark, path).is_started():
+            raise ValueError(f"{path} is a versioned table, whose rows are replaced and so cannot be followed")
+        return follow_files(spark, spark.readStream.format("parquet").schema(self.schema), path, files_per_batch)
 
 
 GRIDS = InputTable(
@@ -52,6 +51,8 @@ CELL_EDITS = InputTable(
     "cell_edits", "edit_id bigint, grid_id string, r bigint, c bigint, op string, v bigint, ts timestamp"
 )
 BOARDS = InputTable("boards", "board_id bigint, pow int, passes int, cells array<int>")
+# A board may say that only a part of its interior exists, from the top left corner on.
+SIZED_BOARDS = InputTable(BOARDS.name, f"{BOARDS.schema}, height int, width int")
 EVENTS = InputTable(
     "events", "event_id bigint, ts timestamp, user_id bigint, event_type string, value double, props string"
 )

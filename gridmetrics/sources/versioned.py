@@ -2,7 +2,7 @@
 
 import json
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import Any
 
@@ -15,6 +15,8 @@ from gridmetrics.sources.files import Location, OwnFolder
 # When a version has more folders than this, they are merged, which keeps reads cheap.
 MAX_FOLDERS = 24
 
+Notes = dict[str, Any]
+
 
 class VersionedTable:
     """Immutable Parquet folders under ``data/``, and small files under ``versions/`` that list them.
@@ -32,7 +34,11 @@ class VersionedTable:
     def exists(self) -> bool:
         return self._latest() is not None
 
-    def notes(self) -> dict[str, Any]:
+    def is_started(self) -> bool:
+        """Whether a write has begun here, even if none was completed."""
+        return any(name.startswith("rows-") for name in Location(self._spark, f"{self.path}/data").names())
+
+    def notes(self) -> Notes:
         """What the last writer recorded with its version; empty before the first write."""
         version = self._latest()
         return version["notes"] if version else {}
@@ -45,12 +51,16 @@ class VersionedTable:
         return self._rows(version)
 
     def replace(
-        self, rows: DataFrame, partition_by: Sequence[str] = (), notes: dict[str, Any] | None = None
+        self, rows: DataFrame, partition_by: Sequence[str] = (), notes: Notes | Callable[[], Notes] = dict
     ) -> "VersionedTable":
-        """Publish ``rows`` in place of the table's contents, together with any JSON-ready ``notes``."""
+        """Publish ``rows`` in place of the table's contents, together with any JSON-ready ``notes``.
+
+        A function in place of the notes is asked for them once the rows are written.
+        """
         previous = self._latest()
         folders = [self._write(rows, partition_by)]
-        self._commit({"schema": rows.schema.jsonValue(), "folders": folders, "notes": notes or {}}, previous)
+        notes = notes() if callable(notes) else notes
+        self._commit({"schema": rows.schema.jsonValue(), "folders": folders, "notes": notes}, previous)
         return self
 
     def upsert(self, rows: DataFrame, key: Sequence[str], partition_by: Sequence[str] = ()) -> "VersionedTable":
