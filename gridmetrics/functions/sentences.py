@@ -1,4 +1,4 @@
-"""The sentences in which a run's result is reported, written and read back."""
+"""The sentences in which the gateway replies, written and read back."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,6 +8,9 @@ from gridmetrics.functions.numbers import quotient
 # A sentence gives seconds to four decimals, so its last digit is worth this many microseconds.
 REPORTED_STEP_US = 100
 
+NOT_UNDERSTOOD = "Internal error: request not understood."
+UNKNOWN_ENGINE = "Unknown engine."
+
 _RESULT = r"\AResult: (OK|FAILED)\. Compute time: ([0-9]{1,9}\.[0-9]{4}) s\.\z"
 
 # How the other replies start, and the outcome that each start stands for.
@@ -39,6 +42,16 @@ def format_result(ok: Column, comp_us: Column) -> Column:
     return F.when(comp_us >= 0, sentence)
 
 
+def format_acceptance(exponent: Column) -> Column:
+    """The acknowledgement of a job that runs in the background."""
+    return F.concat(F.lit("Accepted: job with pow "), exponent.cast("string"), F.lit(" started."))
+
+
+def format_rejection(exponent: Column) -> Column:
+    """An engine's refusal of a size."""
+    return F.concat(F.lit("Rejected: pow "), exponent.cast("string"), F.lit(" is out of range."))
+
+
 def reply_outcome(message: Column) -> Column:
     """What a reply says happened: ok, failed, accepted, rejected, timeout, error or unreadable."""
     outcome = F.when(message.rlike(_RESULT), F.when(message.contains("OK"), "ok").otherwise("failed"))

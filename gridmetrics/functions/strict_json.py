@@ -2,26 +2,90 @@
 
 Left to itself, ``from_json`` accepts single quotes and NaN, ignores whatever follows the first value,
 and converts between numbers and strings. Feeds are audited here, so none of that may pass unnoticed.
+
+It also refuses some valid documents for the sake of a single member: one of an unexpected kind, a very long number,
+deep nesting or repeated names. Ordinary documents are parsed once. Only refused ones get a second reading, in
+which every value is first wrapped in an object that spells it out, so that the parser converts nothing.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gridmetrics.functions.numbers import all_of
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "broken",
 }
+_UNLIMITED = dict.fromkeys(("maxNestingDepth", "maxStringLen"), str(2**31 - 1))
+
+# How the first reading declares each kind of member. A `literal` is a string's text, or another value as written.
+_FIRST_READING = {"string": "variant", "int": "int", "double": "double", "literal": "string"}
+_SPELLED_OUT = "struct<string: string, token: string>"
+
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_BARE_VALUE = f"{_NUMBER}|true|false|null"
+# A string, with the colon after it if it is a name; a value without quotes; or any other single character.
+_TOKEN = rf'(?s)"(?:[^"\\]++|\\.)*+(?:"(?:[ \t\n\r]*+:)?)?|{_BARE_VALUE}|.'
+# Put before every name in a spelled-out document, so that none is taken for a field of a wrapper.
+_NAME_PREFIX = "+"
+
+
+def json_record(text: Column, members: Mapping[str, str]) -> Column:
+    """A struct of the top-level ``members`` of ``text``, or null if that is not one complete JSON object.
+
+    ``members`` maps names to ``string``, ``int``, ``double`` or ``literal``. A member that is missing or of
+    another kind is a null field and affects no other. Of repeated members the last counts.
+    """
+
+    def typed(loose: Column) -> Column:
+        fields = ((_as_string(loose[name]) if kind == "string" else loose[name]) for name, kind in members.items())
+        # The parser spells -0 as 0, so a literal 0 needs the second reading.
+        trusted = (~loose[name].eqNullSafe("0") for name, kind in members.items() if kind == "literal")
+        return F.when(all_of([loose.isNotNull(), *trusted]), named(fields))
+
+    def retyped(spelled: Column) -> Column:
+        fields = (_from_spelling(spelled[_NAME_PREFIX + name], kind) for name, kind in members.items())
+        return F.when(spelled.isNotNull(), named(fields))
+
+    def named(fields: Iterable[Column]) -> Column:
+        return F.struct(*(field.alias(name) for name, field in zip(members, fields)))
+
+    first = ", ".join(f"`{name}`: {_FIRST_READING[kind]}" for name, kind in members.items())
+    second = ", ".join(f"`{_NAME_PREFIX}{name}`: {_SPELLED_OUT}" for name in members)
+    return F.coalesce(
+        _using(_whole_object(text, f"struct<{first}>"), typed),
+        _using(_second_reading(text, f"struct<{second}>"), retyped),
+    )
+
+
+def json_member_types(text: Column) -> Column:
+    """A list of ``field, json_type`` for the top-level members, or null if ``text`` is no complete JSON object.
+
+    The type is ``string``, ``number``, ``boolean``, ``null``, ``array`` or ``object``.
+    """
+
+    def listed(members: Column, skipped: int, kind: Callable[[Column], Column]) -> Column:
+        def describe(entry: Column) -> Column:
+            name = F.substr(entry["key"], F.lit(skipped + 1))
+            return F.struct(name.alias("field"), kind(entry["value"]).alias("json_type"))
+
+        return F.transform(F.map_entries(members), describe)
+
+    return F.coalesce(
+        listed(_whole_object(text, "map<string, variant>"), 0, _variant_kind),
+        listed(_second_reading(text, f"map<string, {_SPELLED_OUT}>"), len(_NAME_PREFIX), _spelled_kind),
+    )
 
 
-def json_object(text: Column, schema: str) -> Column:
+def _whole_object(text: Column, schema: str, options: Mapping[str, str] = _STRICT) -> Column:
     """``text`` parsed as ``schema``, a struct or a map, if it is one complete JSON object that fits it.
 
     The text is parsed inside an envelope that ends with the text's own hash. The parser only arrives at
     that seal by reading all of the text, which rules out trailing garbage without a second parse.
-    In a struct, the last of repeated members counts, and a ``string`` field takes any member as text.
     """
     seal = F.xxhash64(text)
     envelope = F.concat(F.lit('{"items":['), text, F.lit('],"seal":'), seal.cast("string"), F.lit("}"))
@@ -30,31 +94,50 @@ def json_object(text: Column, schema: str) -> Column:
         whole = result["broken"].isNull() & (result["seal"] == seal) & (F.array_size(result["items"]) == 1)
         return F.when(whole, F.get(result["items"], 0))
 
-    return _using(F.from_json(envelope, f"items array<{schema}>, seal bigint, broken string", _STRICT), unwrap)
+    return _using(F.from_json(envelope, f"items array<{schema}>, seal bigint, broken string", options), unwrap)
 
 
-def json_record(text: Column, members: Mapping[str, str]) -> Column:
-    """Like :func:`json_object`, but an ``int`` or ``double`` member of another kind is just a null field.
+def _second_reading(text: Column, schema: str) -> Column:
+    """Parse ``text`` with each value other than an object wrapped in one, which is valid exactly if the text is."""
 
-    ``members`` maps names to SQL types. Numbers are read directly as long as all of them fit, which is
-    nearly always. Only the remaining documents are read again by the slower way of variants.
-    """
-    readers = {"int": _as_int, "double": _as_double}
-    numbers = {name: readers[sql_type] for name, sql_type in members.items() if sql_type in readers}
+    def wrap(token: Column) -> Column:
+        is_quoted = token.startswith('"')
+        return (
+            F.when(is_quoted & token.endswith(":"), F.concat(F.lit(f'"{_NAME_PREFIX}'), F.substr(token, F.lit(2))))
+            .when(is_quoted, F.concat(F.lit('{"string":'), token, F.lit("}")))
+            .when(token.rlike(rf"\A(?:{_BARE_VALUE})"), F.concat(F.lit('{"token":"'), token, F.lit('"}')))
+            .when(token == "[", '{"token":"[","elements":[')
+            .when(token == "]", "]}")
+            .otherwise(token)
+        )
 
-    def parse(types: Mapping[str, str]) -> Column:
-        fields = ", ".join(f"`{name}`: {sql_type}" for name, sql_type in types.items())
-        return json_object(text, f"struct<{fields}>")
+    spelled_out = F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_TOKEN), 0), wrap), "")
+    bare = F.btrim(text, F.lit(" \t\n\r"))
+    parsed = _using(spelled_out, lambda wrapped: _whole_object(wrapped, schema, _STRICT | _UNLIMITED))
+    return F.when(bare.startswith("{") & bare.endswith("}"), parsed)
 
-    def salvage(loose: Column) -> Column:
-        fields = ((numbers[name](loose[name]) if name in numbers else loose[name]).alias(name) for name in members)
-        return F.when(loose.isNotNull(), F.struct(*fields))
 
-    return F.coalesce(parse(members), _using(parse({**members, **dict.fromkeys(numbers, "variant")}), salvage))
+def _from_spelling(member: Column, kind: str) -> Column:
+    if kind == "string":
+        return member["string"]
+    if kind == "literal":
+        return F.coalesce(member["string"], F.nullif(member["token"], F.lit("null")))
+    return F.regexp_substr(member["token"], F.lit(r"\A-?[0-9]+\z" if kind == "int" else _NUMBER)).try_cast(kind)
 
 
-def json_type(member: Column) -> Column:
-    """The JSON kind of a variant: string, number, boolean, null, array or object."""
+def _spelled_kind(member: Column) -> Column:
+    token = member["token"]
+    return (
+        F.when(member["string"].isNotNull(), "string")
+        .when(token.isNull(), "object")
+        .when(token == "[", "array")
+        .when(token == "null", "null")
+        .when(token.isin("true", "false"), "boolean")
+        .otherwise("number")
+    )
+
+
+def _variant_kind(member: Column) -> Column:
     kind = F.schema_of_variant(member)
     return (
         F.when(kind.rlike("^(BIGINT|DECIMAL|DOUBLE)"), "number")
@@ -63,19 +146,10 @@ def json_type(member: Column) -> Column:
     )
 
 
-def as_string(member: Column) -> Column:
-    """A variant's text if it is a JSON string, else null."""
+def _as_string(member: Column) -> Column:
     return F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))
 
 
-def _as_int(member: Column) -> Column:
-    return F.when(F.schema_of_variant(member) == "BIGINT", member.try_cast("int"))
-
-
-def _as_double(member: Column) -> Column:
-    return F.when(json_type(member) == "number", member.try_cast("double"))
-
-
 def _using(value: Column, function: Callable[[Column], Column]) -> Column:
     """``function(value)`` with ``value`` evaluated once, however often the function uses it."""
     return F.transform(F.array(value), function)[0]

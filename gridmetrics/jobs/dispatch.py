@@ -1,24 +1,48 @@
-"""The gateway in batch: validate logged requests and hand each to its engine's folder."""
+"""The gateway in batch: validate logged requests, hand each to its engine's folder, and answer those it can."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gridmetrics.operators.telemetry.requests import parse_requests, route_requests, validate_requests
+from gridmetrics.functions.times import utc_day
+from gridmetrics.operators.telemetry.requests import immediate_replies, read_payloads, route_requests, validate_requests
 from gridmetrics.sources.ledger import Ledger
-from gridmetrics.sources.tables import ENGINE_LIMITS, REQUEST_LOG
+from gridmetrics.sources.tables import ENGINE_LIMITS, REPLY_LOG, REQUEST_LOG
 
+# Copies of a request are identical, so they all arrived on the same day.
+_DAY = "received_on"
+_KEY = (_DAY, "request_id")
 _DISPATCHED = (
     "request_id bigint, client_id bigint, received_at timestamp, status string, "
-    "pow int, tam int, steps int, format string, payload string, route string"
+    f"pow int, tam int, steps int, format string, payload string, route string, {_DAY} date"
 )
+_REPLIES = f"{REPLY_LOG.schema}, request_status string, {_DAY} date"
 
 
 def dispatch_requests(spark: SparkSession, log: str, limits: str, output: str) -> Ledger:
     """Add each new request to ``output/route=<engine>``, or with its payload to ``output/route=rejected``.
 
     A request that is already in any of the folders is skipped, even if the limits have changed since.
-    So the job can run again after a failure, or over a log that has grown.
+    So ``log`` may be a new instalment, one that overlaps earlier ones, or the whole log again. The folders
+    are divided by day of arrival, and only the days of the instalment are read back.
     """
-    requests = validate_requests(parse_requests(REQUEST_LOG.read(spark, log)), ENGINE_LIMITS.read(spark, limits))
-    dispatched = Ledger(spark, output, _DISPATCHED, key=("request_id",), partition_by="route")
-    dispatched.append_new(route_requests(requests))
+    requests = REQUEST_LOG.read(spark, log)
+    routed = route_requests(validate_requests(read_payloads(requests), ENGINE_LIMITS.read(spark, limits)))
+    dispatched = Ledger(spark, output, _DISPATCHED, _KEY, partition_by=_DAY, shelve_by="route")
+    dispatched.append_new(_with_day(routed), source=_with_day(requests))
     return dispatched
+
+
+def answer_requests(spark: SparkSession, log: str, limits: str, output: str) -> Ledger:
+    """Add to the reply log at ``output`` the refusals and acknowledgements that need not wait for a run.
+
+    A request is answered once, however often it is offered. Only the days of arrival in ``log`` are read back.
+    """
+    requests = REQUEST_LOG.read(spark, log)
+    replies = immediate_replies(validate_requests(read_payloads(requests), ENGINE_LIMITS.read(spark, limits)))
+    answered = Ledger(spark, output, _REPLIES, _KEY, partition_by=_DAY)
+    answered.append_new(_with_day(replies).withColumn("replied_at", F.current_timestamp()), source=_with_day(requests))
+    return answered
+
+
+def _with_day(requests: DataFrame) -> DataFrame:
+    return requests.withColumn(_DAY, utc_day(F.col("received_at")))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmetrics.functions.numbers import all_of, all_present, finite
-from gridmetrics.functions.strict_json import as_string, json_object, json_record, json_type
+from gridmetrics.functions.strict_json import json_member_types, json_record
 from gridmetrics.functions.times import (
     SECOND_US,
     epoch_ms_stamp,
@@ -25,10 +25,10 @@ RECORD = [*CONFIGURATION, *TIMES, "ts"]
 STAMP_MEMBER = "@timestamp"
 MEMBERS = [*CONFIGURATION, *TIMES, STAMP_MEMBER]
 _MEMBER_TYPES = {
-    "engine": "variant",
+    "engine": "string",
     **dict.fromkeys(_SIZES, "int"),
     **dict.fromkeys(TIMES, "double"),
-    STAMP_MEMBER: "string",
+    STAMP_MEMBER: "literal",
 }
 
 # Longer times, about eleven days, can only come from a broken clock.
@@ -116,8 +116,7 @@ def parse_metrics(lines: DataFrame) -> DataFrame:
     """
     document = F.col("document")
     fields = {
-        "engine": as_string(document["engine"]),
-        **{name: document[name] for name in _SIZES},
+        **{name: document[name] for name in CONFIGURATION},
         **{name: finite(document[name]) for name in TIMES},
         "ts": normalize_timestamp(document[STAMP_MEMBER]),
     }
@@ -132,7 +131,7 @@ def is_chartable() -> Column:
 
 def arrival_lags(lines: DataFrame) -> DataFrame:
     """Each document's completion time ``ts``, how it was spelled, and ``lag_us`` until it arrived."""
-    stamp = json_object(F.col("line"), f"struct<`{STAMP_MEMBER}`: string>")[STAMP_MEMBER]
+    stamp = json_record(F.col("line"), {STAMP_MEMBER: "literal"})[STAMP_MEMBER]
     stamped = with_costly_columns(with_costly_columns(lines, stamp=stamp), ts=normalize_timestamp(F.col("stamp")))
     spelling = F.when(F.col("ts").isNull(), "invalid").when(F.col("stamp").endswith("Z"), "iso").otherwise("epoch_ms")
     lag = micros_between(F.col("ts"), F.col("received_at"))
@@ -141,10 +140,9 @@ def arrival_lags(lines: DataFrame) -> DataFrame:
 
 def field_census(lines: DataFrame) -> DataFrame:
     """Which top-level members the feed's documents have, with which JSON types, how often and since when."""
-    members = F.explode(json_object(F.col("line"), "map<string, variant>")).alias("field", "value")
     return (
-        lines.select("received_at", members)
-        .groupBy("field", json_type(F.col("value")).alias("json_type"))
+        lines.select("received_at", F.inline(json_member_types(F.col("line"))))
+        .groupBy("field", "json_type")
         .agg(
             F.count("*").alias("n_lines"),
             F.min("received_at").alias("first_seen"),

@@ -7,11 +7,12 @@ dropped, so that only the few parsed fields are shuffled.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridmetrics.functions import sentences
 from gridmetrics.functions.coordinates import board_side, standard_steps
-from gridmetrics.functions.strict_json import as_string, json_object
+from gridmetrics.functions.strict_json import json_record
 from gridmetrics.functions.times import utc_hour
 from gridmetrics.operators.relational import lookup, with_costly_columns
-from gridmetrics.operators.telemetry.engines import MAX_POW, MIN_POW
+from gridmetrics.operators.telemetry.engines import MAX_POW, MIN_POW, SPARSE_ENGINE
 
 REJECTED_ROUTE = "rejected"
 
@@ -22,29 +23,30 @@ _MAX_LIMITS_BYTES = 1 << 20
 
 
 def parse_requests(log: DataFrame) -> DataFrame:
-    """One row per request, with the ``engine`` and ``pow`` that it asks for and the job's ``tam`` and ``steps``.
+    """One row of :func:`read_payloads` per request. Works on a stream too."""
+    return read_payloads(log).dropDuplicates(["request_id"])
+
+
+def read_payloads(log: DataFrame) -> DataFrame:
+    """Add to each row the ``engine`` and ``pow`` that it asks for, and the job's ``tam`` and ``steps``.
 
     A payload is a JSON object, or a line like ``engine1,8``. Whatever cannot be read is null, as are the
-    sizes for a ``pow`` that no engine accepts. The log's columns pass through. Works on a stream too.
+    sizes for a ``pow`` that no engine accepts.
     """
     payload, document, parts = F.col("payload"), F.col("document"), F.col("parts")
     split = with_costly_columns(
         log,
-        document=F.when(F.col("format") == "json", json_object(payload, "struct<engine: variant, pow: string>")),
+        document=F.when(F.col("format") == "json", json_record(payload, {"engine": "string", "pow": "literal"})),
         parts=F.when((F.col("format") == "line") & payload.contains(","), F.split(payload, ",", 2)),
     )
     pow_text = F.coalesce(parts[1], document["pow"])
     parsed = with_costly_columns(
         split,
-        engine=F.coalesce(parts[0], as_string(document["engine"])),
+        engine=F.coalesce(parts[0], document["engine"]),
         pow=F.regexp_extract(pow_text, _PADDED_INTEGER, 1).try_cast("int"),
     )
     tam = F.when(F.col("pow").between(MIN_POW, MAX_POW), board_side(F.col("pow")))
-    return (
-        parsed.drop("document", "parts")
-        .dropDuplicates(["request_id"])
-        .withColumns({"tam": tam, "steps": standard_steps(tam)})
-    )
+    return parsed.drop("document", "parts").withColumns({"tam": tam, "steps": standard_steps(tam)})
 
 
 def validate_requests(requests: DataFrame, limits: DataFrame) -> DataFrame:
@@ -67,11 +69,35 @@ def is_accepted() -> Column:
 
 
 def route_requests(validated: DataFrame) -> DataFrame:
-    """Give each request a ``route``: its engine with the job's size, or ``rejected`` with the raw payload."""
+    """Give each request a ``route``: its engine with the job's size, or ``rejected`` with the raw payload.
+
+    Copies are dropped last, when accepted payloads, which can be large, are already gone.
+    """
     job = (F.when(is_accepted(), F.col(name)).alias(name) for name in ("pow", "tam", "steps"))
     evidence = (F.when(~is_accepted(), F.col(name)).alias(name) for name in ("format", "payload"))
     route = F.when(is_accepted(), F.col("engine")).otherwise(REJECTED_ROUTE)
-    return validated.select("request_id", "client_id", "received_at", "status", *job, *evidence, route.alias("route"))
+    routed = validated.select("request_id", "client_id", "received_at", "status", *job, *evidence, route.alias("route"))
+    return routed.distinct()
+
+
+def immediate_replies(validated: DataFrame) -> DataFrame:
+    """The ``status`` and ``message`` with which the gateway answers each request that does not wait for a run.
+
+    The asynchronous engine is acknowledged before it checks the size. The other engine refuses a size itself,
+    which the gateway passes on as a success, and it has no words for a negative one. The outcome of the
+    validation is kept as ``request_status``.
+    """
+    status, is_asynchronous = F.col("status"), F.col("metric_engine") == SPARSE_ENGINE
+    message = (
+        F.when(status == "malformed", sentences.NOT_UNDERSTOOD)
+        .when(status == "unknown_engine", sentences.UNKNOWN_ENGINE)
+        .when(is_asynchronous, sentences.format_acceptance(F.col("pow")))
+        .when(F.col("pow") < 0, "")
+        .otherwise(sentences.format_rejection(F.col("pow")))
+    )
+    label = F.when(status.isin("malformed", "unknown_engine"), "error").otherwise("success")
+    reply = [status.alias("request_status"), label.alias("status"), message.alias("message")]
+    return validated.where(~is_accepted() | is_asynchronous).select("request_id", "received_at", *reply).distinct()
 
 
 def hourly_request_counts(validated: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridmetrics.jobs.dispatch import dispatch_requests
+from gridmetrics.jobs.dispatch import answer_requests, dispatch_requests
 from gridmetrics.operators.telemetry import models, replies, requests, sweeps
 from gridmetrics.plans.sql_parts import REPLIES, REQUESTS, USABLE_RUNS, utc
 from gridmetrics.sources.scratch import scratch_folder
@@ -50,6 +50,26 @@ UNION ALL
 SELECT request_id, 'rejected', status, NULL, NULL FROM requests WHERE status <> 'ok'"""
 
 
+def gateway_reply_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the refusals and acknowledgements that the gateway sends at once, and list them with their causes."""
+    answered = answer_requests(
+        spark, REQUEST_LOG.path_in(data_dir), ENGINE_LIMITS.path_in(data_dir), scratch_folder(spark, "replies")
+    )
+    written = answered.read().select("request_id", "request_status", "status", "message")
+    return written.toDF("request_id", "status", "reply_status", "message")
+
+
+GATEWAY_REPLY_JOB_SQL = f"""
+WITH {REQUESTS}
+SELECT request_id, status, if(status IN ('ok', 'out_of_range'), 'success', 'error') AS reply_status,
+       CASE WHEN status = 'malformed' THEN 'Internal error: request not understood.'
+            WHEN status = 'unknown_engine' THEN 'Unknown engine.'
+            WHEN engine = 'engine2' THEN format('Accepted: job with pow {{}} started.', pow)
+            WHEN pow < 0 THEN ''
+            ELSE format('Rejected: pow {{}} is out of range.', pow) END AS message
+FROM requests WHERE NOT (status = 'ok' AND engine = 'engine1')"""
+
+
 def parse_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each reply really says, including the failures that the gateway labelled a success."""
     return _replies(spark, data_dir).drop("replied_at")

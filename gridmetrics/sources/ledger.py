@@ -13,8 +13,8 @@ from gridmetrics.sources.files import Location, appender
 class Ledger:
     """An append-only table. Any Parquet reader can read it; it expects one writer at a time.
 
-    If ``partition_by`` is part of the key, an append looks only at the partitions that it touches.
-    It then reads the offered rows more than once, so those should be cached or stored.
+    ``partition_by`` is a part of the key, usually a day, and an append looks only at the partitions that it
+    touches. ``shelve_by`` names a column that sorts the rows into outer folders above the partitions.
     """
 
     spark: SparkSession
@@ -22,6 +22,7 @@ class Ledger:
     schema: str
     key: tuple[str, ...]
     partition_by: str | None = None
+    shelve_by: str | None = None
 
     def read(self) -> DataFrame:
         """The stored rows; none before the first append."""
@@ -34,20 +35,21 @@ class Ledger:
         name = F.col(self.partition_by).cast("string")
         return self.read().where(name.isin([touched for (touched,) in rows.select(name).distinct().collect()]))
 
-    def append_new(self, rows: DataFrame) -> None:
+    def append_new(self, rows: DataFrame, source: DataFrame | None = None) -> None:
         """Append those of ``rows``, unique on the key, that are not stored yet.
 
-        A rerun adds nothing, and a rerun after a partial write adds exactly what is missing.
+        A rerun adds nothing, and a rerun after a partial write adds exactly what is missing. Finding the
+        touched partitions takes a scan of ``rows``, or of the cheaper ``source`` rows that they were made from.
         """
         rows = rows.select(*self._columns())
-        keyed_by_partition = self.partition_by in self.key
         if Location(self.spark, self.path).exists():
-            stored = self.read_touched_by(rows) if keyed_by_partition else self.read()
+            stored = self.read_touched_by(rows if source is None else source) if self.partition_by else self.read()
             rows = rows.join(stored, list(self.key), "left_anti")
-        if keyed_by_partition:
-            # Ranges give small partitions one file each and split large ones over many tasks.
-            rows = rows.repartitionByRange(self.partition_by, *self.key)
-        appender(rows).parquet(self.path, partitionBy=self.partition_by)
+        folders = [name for name in (self.shelve_by, self.partition_by) if name]
+        if folders:
+            # Rebalancing gives small partitions one file each and splits large ones over many tasks.
+            rows = rows.hint("rebalance", *folders)
+        appender(rows).parquet(self.path, partitionBy=folders)
 
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names

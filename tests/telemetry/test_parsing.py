@@ -9,12 +9,17 @@ from pyspark.sql import functions as F
 
 from gridmetrics.functions.numbers import finite
 from gridmetrics.functions.sentences import format_result, reply_outcome, reported_micros
-from gridmetrics.functions.strict_json import as_string, json_record
+from gridmetrics.functions.strict_json import json_member_types, json_record
 from gridmetrics.functions.times import iso_stamp, normalize_timestamp, whole_micros
+from gridmetrics.operators.telemetry.metrics import arrival_lags, parse_metrics
 from gridmetrics.operators.telemetry.requests import parse_requests, validate_requests
-from gridmetrics.sources.tables import ENGINE_LIMITS, REQUEST_LOG
+from gridmetrics.sources.tables import ENGINE_LIMITS, METRIC_LINES, REQUEST_LOG
 from tests.support.frames import frame, tuples
 
+LONG_NUMBER = "7" * 1500
+DEEP_LIST = "[" * 15_000 + "]" * 15_000
+DEEP_OBJECT = '{"a":' * 1100 + "1" + "}" * 1100
+
 
 def applied(spark, sql_type, function, values):
     """The results of a column function for a list of values, in order."""
@@ -33,6 +38,14 @@ def test_requests_are_sized_and_judged(spark, awkward_dir):
         ("line", "engine1,-1", ("engine1", -1, None, None, "out_of_range")),
         ("line", "engine3,5", ("engine3", 5, 32, 116, "unknown_engine")),
         ("json", '{"engine":"engine1","pow":5,"engine":null}', (None, 5, 32, 116, "unknown_engine")),
+        ("json", '{"engine":{"a":1,"a":2},"pow":5}', (None, 5, 32, 116, "unknown_engine")),
+        ("json", '{"engine":{"a":1,"a":2},"pow":5,"engine":"engine1"}', ("engine1", 5, 32, 116, "ok")),
+        ("json", '{"engine":{"string":"engine1","string":1},"pow":"5"}', (None, 5, 32, 116, "unknown_engine")),
+        ("json", f'{{"engine":"engine1","pow":5,"x":{LONG_NUMBER}}}', ("engine1", 5, 32, 116, "ok")),
+        ("json", f'{{"x":{DEEP_LIST},"engine":"engine1","pow":5}}', ("engine1", 5, 32, 116, "ok")),
+        ("json", f'{{"engine":{DEEP_OBJECT},"pow":5}}', (None, 5, 32, 116, "unknown_engine")),
+        ("json", f'{{"engine":"engine1","pow":{DEEP_LIST}}}', ("engine1", None, None, None, "malformed")),
+        ("json", '{"engine":"engine1","pow":-0}', ("engine1", 0, None, None, "out_of_range")),
         ("line", "engine3,x", ("engine3", None, None, None, "malformed")),
         ("line", "engine1,5\u00a0", ("engine1", None, None, None, "malformed")),
         ("json", '{"engine":"engine1"}', ("engine1", None, None, None, "malformed")),
@@ -52,6 +65,7 @@ def test_json_reading_agrees_with_the_standard_library_on_damaged_text(spark):
         '{"b": 1.50, "a": 2147483647, "z": null}',
         '{"a":1e2,"a":7}',
         '{"a":"1"}',
+        '{"b":"b:","a":"\\"a\\":","c":[[],{"a":null}]}',
     ]
 
     def damaged():
@@ -77,10 +91,10 @@ def test_json_reading_agrees_with_the_standard_library_on_damaged_text(spark):
         }
 
     def read(text):
-        loose, integer, number = (json_record(text, {"a": kind, "b": "int"}) for kind in ("variant", "int", "double"))
+        string, integer, number = (json_record(text, {"a": kind, "b": "int"}) for kind in ("string", "int", "double"))
         return F.struct(
             integer.isNotNull().alias("whole"),
-            as_string(loose["a"]).alias("text"),
+            string["a"].alias("text"),
             integer["a"].alias("integer"),
             finite(number["a"]).alias("number"),
         )
@@ -90,6 +104,39 @@ def test_json_reading_agrees_with_the_standard_library_on_damaged_text(spark):
     assert [(text, result) for text, result in zip(texts, found) if result != expected(text)] == []
 
 
+def test_one_odd_member_spoils_no_other_of_a_metrics_line(spark):
+    def line(engine='"e"', stamp="1000", extra="0"):
+        numbers = '"tam":8,"cpus":1,"threads_per_cpu":2,"time_init":0,"time_comp":1.5,"time_final":0,"time_total":15e-1'
+        return f'{{"extra":{extra},"engine":{engine},{numbers},"@timestamp":{stamp}}}'
+
+    cases = [
+        (line(), ("e", 1.5, True, "epoch_ms")),
+        (line(extra=LONG_NUMBER), ("e", 1.5, True, "epoch_ms")),
+        (line(extra=DEEP_OBJECT, stamp='"2026-02-09T10:15:42Z"'), ("e", 1.5, True, "iso")),
+        (line(extra=DEEP_LIST[:-1]), (None, None, False, "invalid")),
+        (line(engine='{"a":1,"a":2}'), (None, 1.5, False, "epoch_ms")),
+        (line(stamp="0"), ("e", 1.5, True, "epoch_ms")),
+        (line(stamp='"0"'), ("e", 1.5, True, "epoch_ms")),
+        (line(stamp="-0"), ("e", 1.5, False, "invalid")),
+        (line(stamp=LONG_NUMBER), ("e", 1.5, False, "invalid")),
+    ]
+    lines = frame(spark, METRIC_LINES.schema, [(number, text) for number, (text, _) in enumerate(cases)])
+    read = parse_metrics(lines).join(arrival_lags(lines), "line_id")
+    found = tuples(read.select("line_id", "engine", "time_total", "valid", "spelling"))
+    assert [row[1:] for row in found] == [expected for _, expected in cases]
+
+
+def test_both_readings_name_the_types_of_members_alike(spark):
+    members = '"s":"1","n":-1.5e3,"t":true,"0":null,"a":[{}],"token":{"string":"x"},"":{}'
+    kinds = {"s": "string", "n": "number", "t": "boolean", "0": "null", "a": "array", "token": "object", "": "object"}
+    extras = {"1": "number", LONG_NUMBER: "number", DEEP_LIST: "array", '{"a":1,"a":2}': "object"}
+    found = applied(spark, "string", json_member_types, [f'{{{members},"x":{extra}}}' for extra in extras] + ["[1]"])
+    assert [listed and {member["field"]: member["json_type"] for member in listed} for listed in found] == [
+        *(kinds | {"x": kind} for kind in extras.values()),
+        None,
+    ]
+
+
 def test_timestamp_spellings(spark):
     instant = datetime(2025, 7, 18, 12, 24, 16, tzinfo=UTC)
     cases = {

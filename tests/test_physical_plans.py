@@ -6,11 +6,13 @@ from io import StringIO
 
 import pytest
 
+from gridmetrics.operators.grid.boards import unpack_boards
 from gridmetrics.operators.grid.passes import PASSES_PER_LEG, neighborhood_filter
 from gridmetrics.operators.grid.rules import STANDARD_RULE
+from gridmetrics.operators.telemetry.requests import read_payloads, route_requests, validate_requests
 from gridmetrics.plans import cells, gateway, heat_maps, layers, metrics, neighborhoods, performance
 from gridmetrics.session import session_settings
-from gridmetrics.sources.tables import CELL_READINGS
+from gridmetrics.sources.tables import BOARDS, CELL_READINGS, ENGINE_LIMITS, REQUEST_LOG
 
 
 def explained(result) -> str:
@@ -23,11 +25,15 @@ def nodes(result) -> list[str]:
     return re.findall(r"^\(\d+\) (\w+)", explained(result), re.MULTILINE)
 
 
+def unpacked_boards(spark, data_dir):
+    return unpack_boards(BOARDS.load(spark, data_dir))
+
+
 @pytest.mark.parametrize(
     ("query", "shuffles"),
     [
         (metrics.read_metrics, 0),
-        (cells.unpack_boards, 0),
+        (unpacked_boards, 0),
         (cells.clip, 1),
         (neighborhoods.classify_cells, 1),
         (layers.subtract_cells, 1),
@@ -67,5 +73,13 @@ def test_filtering_parsed_lines_does_not_parse_them_again(spark, sample_dir):
     assert explained(parsed.where("valid")).count("from_json") == explained(parsed).count("from_json")
 
 
+def test_raw_payloads_are_not_shuffled_for_routing(spark, sample_dir):
+    log = REQUEST_LOG.load(spark, sample_dir)
+    plan = explained(route_requests(validate_requests(read_payloads(log), ENGINE_LIMITS.load(spark, sample_dir))))
+    (shuffled,) = re.findall(r"\) Exchange\nInput .*", plan)
+    assert re.search(r"payload#\d+,", plan)[0] not in shuffled
+    assert "Sort" not in plan
+
+
 def test_hot_spots_are_limited_before_they_are_shuffled_by_grid(spark, sample_dir):
     assert nodes(heat_maps.hot_spot_ranking(spark, sample_dir)).count("WindowGroupLimit") == 2
