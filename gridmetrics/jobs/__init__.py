@@ -1 +1 @@
-"""Batch jobs: each reads from given locations, writes its outputs, and is safe to run again."""
+"""Batch jobs from locations to locations. Each says what happens when it is run again."""

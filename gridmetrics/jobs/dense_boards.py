@@ -10,12 +10,12 @@ from gridmetrics.operators.grid.boards import run_boards, validate_boards
 from gridmetrics.operators.grid.rules import STANDARD_RULE
 from gridmetrics.operators.telemetry.engines import DENSE_ENGINE
 from gridmetrics.session import session_settings
-from gridmetrics.sources.tables import BOARDS
+from gridmetrics.sources.tables import SIZED_BOARDS
 from gridmetrics.sources.versioned import VersionedTable
 
 # A row can hold a million entries, so rows are read in small batches and written without being sorted.
 WIDE_ROW_SETTINGS = {
-    "spark.sql.parquet.columnarReaderBatchSize": "64",
+    "spark.sql.parquet.columnarReaderBatchSize": "8",
     "spark.sql.maxConcurrentOutputFileWriters": "16",
 }
 
@@ -49,7 +49,7 @@ def run_dense_boards(
     """
     clock = RunClock()
     tasks = parallelism or spark.sparkContext.defaultParallelism
-    boards = BOARDS.read(spark, source)
+    boards = SIZED_BOARDS.read(spark, source)
     if parallelism or boards.rdd.getNumPartitions() < tasks:
         boards = boards.repartition(tasks, "board_id")
 

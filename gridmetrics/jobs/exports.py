@@ -1,7 +1,9 @@
 """Tables that are derived from the readings for other systems to read."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
+from gridmetrics.operators.grid.boards import pack_boards
 from gridmetrics.operators.grid.heat_maps import tile_pyramid
 from gridmetrics.operators.grid.rasters import pack_rows
 from gridmetrics.operators.grid.sketches import daily_coverage
@@ -9,6 +11,15 @@ from gridmetrics.sources.tables import CELL_READINGS, GRIDS
 from gridmetrics.sources.versioned import VersionedTable
 
 
+def export_boards(spark: SparkSession, readings: str, grids: str, output: str, passes: int = 0) -> VersionedTable:
+    """Store every bounded grid as boards that the dense job can run for ``passes`` passes.
+
+    ``restore_grids`` puts the job's results back on their grids, by the ids that this table gives its boards.
+    """
+    boards = pack_boards(CELL_READINGS.read(spark, readings), GRIDS.read(spark, grids), passes)
+    return VersionedTable(spark, output).replace(boards.select(F.monotonically_increasing_id().alias("board_id"), "*"))
+
+
 def export_rasters(spark: SparkSession, readings: str, grids: str, output: str) -> VersionedTable:
     """Store every bounded grid as one array of values per grid row."""
     rows = pack_rows(CELL_READINGS.read(spark, readings), GRIDS.read(spark, grids))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmetrics.operators.telemetry.metrics import STAMP_MEMBER, metrics_document, parse_metrics, reported_metrics
-from gridmetrics.sources.files import Location, appender
+from gridmetrics.sources.files import Location, appender, follow_files
 from gridmetrics.sources.tables import CLOCK_MARKS
 
 _AS_WRITTEN = (
@@ -20,13 +20,30 @@ _AS_WRITTEN = (
 
 def write_metrics(records: DataFrame, path: str) -> None:
     """Append typed metrics records to the log, each in its engine's dialect. A failed write raises."""
+    if Location(records.sparkSession, f"{path}/_spark_metadata").exists():
+        raise ValueError(f"The log at {path} belongs to a stream, and readers would not see other files in it")
     appender(records.select(metrics_document())).text(path)
 
 
 def read_metrics(spark: SparkSession, path: str) -> DataFrame:
-    """The log as one typed table, empty before the first run. Bad lines stay, with ``valid`` false."""
-    lines = spark.read.text(path) if Location(spark, path).exists() else spark.createDataFrame([], "value string")
-    return parse_metrics(lines.toDF("line"))
+    """The log at a file, folder or pattern, which must exist, as one typed table. Bad lines are not ``valid``."""
+    return parse_metrics(spark.read.text(path).toDF("line"))
+
+
+def follow_log(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """The stream of each ``line`` of the log, with its file as ``origin`` and that file's time as ``received_at``."""
+    lines = follow_files(spark, spark.readStream.format("text"), path, files_per_batch)
+    described = lines.select("value", "_metadata.file_path", "_metadata.file_modification_time")
+    return described.toDF("line", "origin", "received_at")
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Add a ``line_id`` to the lines of whole files, from their text and a count of equal lines in that file.
+
+    The ids do not depend on how a file is split among tasks, or on which other files are read with it.
+    """
+    copies = lines.groupBy(*lines.columns).count().withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
+    return copies.select(*lines.columns, F.xxhash64("origin", "line", "copy").alias("line_id"))
 
 
 def read_as_written(spark: SparkSession, path: str) -> DataFrame:
@@ -35,7 +52,10 @@ def read_as_written(spark: SparkSession, path: str) -> DataFrame:
 
 
 def report_runs(spark: SparkSession, marks: str, metrics: str) -> None:
-    """Append to the log at ``metrics`` one record for each completely timed run in the table ``marks``."""
+    """Append to the log at ``metrics`` one record for each completely timed run in the table ``marks``.
+
+    Records carry no id, so a second call appends them again. ``streaming.dashboard.log_runs`` logs each run once.
+    """
     write_metrics(reported_metrics(CLOCK_MARKS.read(spark, marks)), metrics)
 
 
@@ -50,12 +70,17 @@ class RunClock:
     marks: dict[str, int] = field(default_factory=lambda: {"start_us": _now_us()})
 
     @contextmanager
-    def computing(self) -> Iterator[None]:
-        """Mark the body of a ``with`` block as the run's computing phase."""
-        self.marks["comp_start_us"] = _now_us()
+    def computing(self, earlier_us: int = 0) -> Iterator[None]:
+        """Mark the body of a ``with`` block as the computing phase, of which earlier attempts did ``earlier_us``."""
+        self.marks["start_us"] -= earlier_us
+        self.marks["comp_start_us"] = _now_us() - earlier_us
         yield
         self.marks["comp_end_us"] = _now_us()
 
+    def computed_us(self) -> int:
+        """How long the computing phase has lasted so far."""
+        return _now_us() - self.marks["comp_start_us"]
+
     def report(self, spark: SparkSession, path: str, engine: str, tam: int, cpus: int) -> None:
         """End the run and append its record to the log."""
         run = {"run_id": 0, "engine": engine, "tam": tam, "cpus": cpus, "threads_per_cpu": 1}

@@ -3,21 +3,27 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from gridmetrics.functions.numbers import all_present
 from gridmetrics.jobs.metrics_log import RunClock
 from gridmetrics.operators.grid.blocks import pack_blocks, unpack_blocks
-from gridmetrics.operators.grid.passes import PASSES_PER_LEG, advance
+from gridmetrics.operators.grid.keys import CELL, GRID
+from gridmetrics.operators.grid.passes import PASSES_PER_LEG, continue_run, start_run
 from gridmetrics.operators.grid.rules import STANDARD_RULE
+from gridmetrics.operators.relational import lookup
 from gridmetrics.operators.telemetry.engines import SPARSE_ENGINE
 from gridmetrics.session import session_settings
 from gridmetrics.sources.files import fingerprint
-from gridmetrics.sources.tables import CELL_READINGS
+from gridmetrics.sources.tables import CELL_READINGS, GRIDS
 from gridmetrics.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
+# A metrics record holds `tam` in 32 bits.
+_MAX_TAM = 2**31 - 1
+
 
 @dataclass(frozen=True)
 class GridRun:
@@ -38,12 +44,16 @@ def run_sparse_grids(
     save_every: int = PASSES_PER_LEG,
     parallelism: int | None = None,
     tam: int | None = None,
+    grids: str | None = None,
 ) -> GridRun:
     """Run the cells at ``source``, replace the table at ``output`` and append a record to ``metrics``.
 
+    A catalogue at ``grids`` may give some grids an extent, and fewer passes of their own.
+
     Every ``save_every`` passes the packed state is saved at ``progress``. A later call continues from
-    there, provided that the input files are unchanged and it asks for at least that many passes.
-    The record's ``tam`` defaults to the size whose standard run has this many passes.
+    there, provided that the input files are unchanged and it asks for the same number of passes; its record
+    includes the time that led to the saved state. The run ends early once no grid changes any more.
+    The record's ``tam`` defaults to the longest side of any grid's cells at the start.
     """
     if passes < 0 or save_every < 1:
         raise ValueError(f"passes must be at least 0 and save_every at least 1, got {passes} and {save_every}")
@@ -51,32 +61,51 @@ def run_sparse_grids(
         raise ValueError("source, output, progress and metrics must be four different locations")
     clock = RunClock()
     cells = CELL_READINGS.read(spark, source)
-    inputs = fingerprint(spark, source)
+    order = [passes, *(fingerprint(spark, path) for path in (source, grids) if path)]
 
     saved = VersionedTable(spark, progress)
     notes = saved.notes()
-    if notes.get("inputs") == inputs and notes["passes"] <= passes:
-        resumed_at, blocks = notes["passes"], saved.read()
-        log.info("Resuming after pass %d", resumed_at)
+    if notes.get("order") == order:
+        run = saved.read()
+        log.info("Resuming after pass %d", notes["done"])
     else:
-        resumed_at, blocks = 0, pack_blocks(cells.coalesce(parallelism) if parallelism else cells)
+        notes = {"done": 0, "computed_us": 0}
+        run = _start(cells.coalesce(parallelism) if parallelism else cells, passes, grids)
 
     total = Observation()
-    with clock.computing(), session_settings(spark, _fixed_tasks(parallelism)):
-        done = resumed_at
-        while passes - done > save_every:
+    with clock.computing(notes["computed_us"]), session_settings(spark, _fixed_tasks(parallelism)):
+        done, moving = notes["done"], True
+        while moving and passes - done > save_every:
             done += save_every
-            state = advance(blocks, STANDARD_RULE, save_every)
-            blocks = saved.replace(state, notes={"inputs": inputs, "passes": done}).read()
+            tally = Observation()
+            state = continue_run(run, save_every).observe(tally, F.count_if("moving").alias("moving"))
+            saved.replace(state, notes=lambda: {"order": order, "done": done, "computed_us": clock.computed_us()})
+            run, moving = saved.read(), tally.get["moving"]
             log.info("Saved pass %d of %d", done, passes)
-        final = unpack_blocks(advance(blocks, STANDARD_RULE, passes - done))
+        final = unpack_blocks(continue_run(run, passes - done) if moving else run)
         table = VersionedTable(spark, output).replace(final.observe(total, F.count("*").alias("n_cells")))
 
     n_cells = total.get["n_cells"]
     log.info("%d cells are occupied after %d passes", n_cells, passes)
     cpus = parallelism or spark.sparkContext.defaultParallelism
-    clock.report(spark, metrics, SPARSE_ENGINE, tam=tam or passes // 4 + 3, cpus=cpus)
-    return GridRun(table, n_cells, resumed_at)
+    clock.report(spark, metrics, SPARSE_ENGINE, tam=tam or _longest_side(cells), cpus=cpus)
+    return GridRun(table, n_cells, notes["done"])
+
+
+def _start(cells: DataFrame, passes: int, grids: str | None) -> DataFrame:
+    run = start_run(pack_blocks(cells), STANDARD_RULE, passes)
+    if grids is None:
+        return run
+    own_passes = F.when(F.col("passes") >= 0, F.col("passes")).alias("own_passes")
+    catalog = GRIDS.read(cells.sparkSession, grids).select(*GRID, "height", "width", own_passes)
+    listed = lookup(run.drop("height", "width"), catalog, GRID, source=cells)
+    return listed.withColumn("passes", F.least("passes", "own_passes")).drop("own_passes")
+
+
+def _longest_side(cells: DataFrame) -> int:
+    side = F.greatest(*(F.max(axis) - F.min(axis) + 1 for axis in "rc")).alias("side")
+    sides = cells.where(all_present(*CELL)).groupBy(*GRID).agg(side)
+    return min(sides.agg(F.max("side")).first()[0] or 0, _MAX_TAM)
 
 
 def _fixed_tasks(parallelism: int | None) -> dict[str, str]:

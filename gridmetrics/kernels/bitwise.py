@@ -19,12 +19,12 @@ _EMPTY = np.uint64(0)
 
 
 def final_states(tiles: Arrays, blocks: Arrays) -> Iterator[Arrays]:
-    """Kernel: each tile's blocks after its number of ``passes``."""
+    """Kernel: each tile's blocks after its number of ``passes``, and whether the last one ``changed`` them."""
     stops = set(tiles["passes"].tolist())
-    for pass_no, lattice, _, bits in _passes(tiles, blocks):
+    for pass_no, lattice, before, bits in _passes(tiles, blocks):
         if pass_no in stops:
-            chosen = (bits != 0) & (lattice.setting("passes") == pass_no)
-            yield lattice[chosen].places() | {"bits": bits[chosen].view(np.int64)}
+            chosen = ((before | bits) != 0) & (lattice.setting("passes") == pass_no)
+            yield lattice[chosen].places() | {"bits": bits[chosen].view(np.int64), "changed": (before != bits)[chosen]}
 
 
 def every_state(tiles: Arrays, blocks: Arrays) -> Iterator[Arrays]:
@@ -56,11 +56,14 @@ def peel(min_neighbors: int, size: int, halo: int, tiles: Arrays, blocks: Arrays
     }
 
 
-def run_buffers(keep: int, add: int, side: pa.Array, passes: pa.Array, cells: pa.ListArray) -> pa.StructArray:
+def run_buffers(
+    keep: int, add: int, cells: pa.ListArray, side: pa.Array, height: pa.Array, width: pa.Array, passes: pa.Array
+) -> pa.StructArray:
     """Apply a rule to bordered buffers. Returns the indexes of ones before and after, and the new buffers."""
     side, offsets = side.to_numpy().astype(np.int64), list_offsets(cells)
     origin = np.ones_like(side)
-    tiles = {"tile_top": origin, "tile_left": origin, "first": origin, "last_r": side, "last_c": side}
+    tiles = {"tile_top": origin, "tile_left": origin, "first": origin}
+    tiles |= {"last_r": height.to_numpy(), "last_c": width.to_numpy()}
     tiles |= {"keep": origin * keep, "add": origin * add, "passes": passes.to_numpy()}
 
     start = _ones(cells.flatten().to_numpy(), offsets)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from gridmetrics.functions.arrays import dense_array
 from gridmetrics.functions.bitmaps import SIDE
 from gridmetrics.functions.coordinates import board_side, cell_index, index_position, standard_steps
-from gridmetrics.functions.numbers import all_of, quotient
+from gridmetrics.functions.numbers import all_of, floor_to, quotient
 from gridmetrics.kernels.bitwise import run_buffers
 from gridmetrics.operators.grid.blocks import blocks_in_extent
 from gridmetrics.operators.grid.extents import Extent, raster_sizes
@@ -18,6 +18,9 @@ from gridmetrics.operators.relational import collect_items, with_costly_columns
 # Boards have sides from 2^3 to 2^10.
 MIN_POW, MAX_POW = 3, 10
 
+# Where a packed board lies on its grid, and for which positions it answers.
+PLACEMENT = [*GRID, "top", "left", "first_r", "first_c", "last_r", "last_c"]
+
 
 def unpack_boards(boards: DataFrame) -> DataFrame:
     """``board_id, r, c`` for each interior entry that is 1, on the boards with a full-size buffer."""
@@ -32,35 +35,61 @@ def unpack_boards(boards: DataFrame) -> DataFrame:
     )
 
 
-def pack_boards(cells: DataFrame, extents: Extent | DataFrame) -> DataFrame:
-    """``grid_id, pow, cells``: each bounded grid in the top left corner of the smallest board that holds it.
+def pack_boards(cells: DataFrame, extents: Extent | DataFrame, passes: int = 0, max_pow: int = MAX_POW) -> DataFrame:
+    """Lay the bounded grids out on boards, on which the dense engine can run them for ``passes`` passes.
 
-    A grid with a side beyond the largest board has no such form and gets a null ``pow`` and buffer.
+    A board has ``pow``, ``passes`` and ``cells``, and the ``height`` and ``width`` of the part of its interior
+    that exists, so padding does not move a grid's edge. Its position (1, 1) is ``(top, left)`` of ``grid_id``.
+    A grid beyond a side of ``2^max_pow`` takes as many boards as it needs. These overlap by the reach of the
+    passes, and each answers for the positions from ``(first_r, first_c)`` to ``(last_r, last_c)``.
     """
-    longest = F.greatest("height", "width")
-    exponent = F.coalesce(*(F.when(longest <= 2**power, power) for power in range(MIN_POW, MAX_POW + 1)))
+    largest, halo = 2**max_pow, passes + -passes % SIDE
+    if not (MIN_POW <= max_pow <= MAX_POW and 0 <= passes and 2 * halo < largest):
+        raise ValueError(f"Boards of up to 2^{max_pow} a side cannot overlap enough for {passes} passes")
+
+    frames, blocks = raster_sizes(cells, extents), blocks_in_extent(cells, extents)
+    for axis, corner, side in (("r", "top", "height"), ("c", "left", "width")):
+        step = F.when(F.col(side) <= largest, largest).otherwise(largest - 2 * halo)
+        first, start = F.col(f"first_{axis}"), F.col(corner)
+        reached = floor_to(F.greatest(start - halo, F.lit(1)), step, origin=1), F.least(start + halo, side)
+        blocks = blocks.withColumn(f"first_{axis}", F.explode(F.sequence(*reached, step)))
+        frames = (
+            frames.withColumn(f"first_{axis}", F.explode(F.sequence(F.lit(1).cast("long"), side, step)))
+            .withColumns({corner: F.greatest(first - halo, F.lit(1)), f"last_{axis}": F.least(first + step - 1, side)})
+            .withColumn(side, (F.least(F.col(f"last_{axis}") + halo, side) - start + 1).cast("int"))
+        )
 
     def indexes_of(block: Column) -> Column:
         slots = F.filter(F.sequence(F.lit(0), F.lit(SIDE * SIDE - 1)), lambda slot: F.getbit(block["bits"], slot) == 1)
-        top, left, tam = block["top"], block["left"], F.col("tam")
+        top, left, tam = block["top"] - F.col("top") + 1, block["left"] - F.col("left") + 1, F.col("tam")
         return F.transform(slots, lambda slot: cell_index(top + quotient(slot, SIDE), left + slot % SIDE, tam))
 
     def one_at(index: Column) -> Column:
         return F.struct(index.cast("int").alias("slot"), F.lit(1).alias("v"))
 
-    blocks = blocks_in_extent(cells, extents).where(exponent.isNotNull())
-    contents = collect_items(blocks.select(*GRID, F.struct("top", "left", "bits").alias("item")), GRID)
+    long_enough = [power for power in range(MIN_POW, max_pow + 1) if standard_steps(2**power) >= passes]
+    exponent = F.coalesce(*(F.when(F.greatest("height", "width") <= 2**power, power) for power in long_enough))
+    key = [*GRID, "first_r", "first_c"]
+    contents = collect_items(blocks.select(*key, F.struct("top", "left", "bits").alias("item")), key, expands=True)
     ones = F.sort_array(F.flatten(F.transform(F.coalesce("items", F.array()), indexes_of)))
     return (
-        raster_sizes(cells, extents)
-        .join(contents.hint("merge"), GRID, "left")
-        .withColumn("pow", exponent)
+        frames.join(contents.hint("merge"), key, "left")
+        .withColumns({"pow": exponent, "passes": F.lit(passes)})
         .withColumn("tam", _side())
         .withColumn("entries", F.transform(ones, one_at))
-        .select(*GRID, "pow", dense_array(F.col("entries"), _buffer_length(), F.lit(0)).alias("cells"))
+        .withColumn("cells", dense_array(F.col("entries"), _buffer_length(), F.lit(0)))
+        .select("pow", "passes", "cells", "height", "width", *PLACEMENT)
     )
 
 
+def restore_grids(boards: DataFrame, packed: DataFrame) -> DataFrame:
+    """The cells of ``boards`` on their grids again, by the rows of :func:`pack_boards` with the same ``board_id``."""
+    placed = unpack_boards(boards).join(packed.select("board_id", *PLACEMENT), "board_id")
+    r, c = F.col("top") + F.col("r") - 1, F.col("left") + F.col("c") - 1
+    is_own = r.between(F.col("first_r"), F.col("last_r")) & c.between(F.col("first_c"), F.col("last_c"))
+    return placed.where(is_own).select(*GRID, r.alias("r"), c.alias("c"))
+
+
 def validate_boards(boards: DataFrame) -> DataFrame:
     """Add each board's side ``tam`` and a ``status``, which is ``done`` if nothing keeps it from running.
 
@@ -88,13 +117,14 @@ def run_boards(validated: DataFrame, rule: Rule) -> DataFrame:
 
     For a board that ran, ``cells`` is the final buffer and ``final_ones`` its indexes of ones. ``ok``
     says whether the pattern arrived intact, one step further down the diagonal for every four passes.
+    A ``height`` or ``width``, if the board has one, keeps the pattern within that part of the interior.
     A board is one row of bounded size and independent of all others, so nothing is shuffled.
     """
     keep, add = rule.masks()
 
     @F.arrow_udf("start_ones array<int>, final_ones array<int>, final_cells array<int>")
-    def apply_rule(side: pa.Array, passes: pa.Array, cells: pa.Array) -> pa.Array:
-        return run_buffers(keep, add, side.fill_null(0), passes.fill_null(0), cells)
+    def apply_rule(cells: pa.Array, numbers: pa.Array) -> pa.Array:
+        return run_buffers(keep, add, cells, *(column.fill_null(0) for column in numbers.flatten()))
 
     done, tam = F.col("status") == "done", F.col("tam")
     start, final = F.col("run.start_ones"), F.col("run.final_ones")
@@ -107,12 +137,15 @@ def run_boards(validated: DataFrame, rule: Rule) -> DataFrame:
     n_start, n_final = (F.array_size(ones).cast("long") for ones in (start, final))
     intact = (n_start == n_final) & ~F.array_contains(F.zip_with(start, final, arrived), False)
     results = {"n_start": n_start, "n_final": n_final, "final_ones": final, "ok": intact}
-    run = apply_rule(*(F.when(done, F.col(name)) for name in ("tam", "passes", "cells")))
+    extent = [name for name in ("height", "width") if name in validated.columns]
+    sides = ((F.least(name, tam) if name in extent else tam).alias(name) for name in ("height", "width"))
+    run = apply_rule(F.when(done, F.col("cells")), F.when(done, F.struct(tam, *sides, "passes")))
     return validated.withColumn("run", run).select(
         "board_id",
         "pow",
         "passes",
         F.when(done, F.col("run.final_cells")).otherwise(F.col("cells")).alias("cells"),
+        *extent,
         "status",
         *(F.when(done, value).alias(name) for name, value in results.items()),
     )

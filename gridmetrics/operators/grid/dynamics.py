@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gridmetrics.functions.bitmaps import left_col, top_row, total_bits, without
 from gridmetrics.functions.numbers import power_of_two
-from gridmetrics.operators.grid.blocks import blocks_in_extent, pack_blocks, side_by_side, unpack_blocks
+from gridmetrics.operators.grid.blocks import blocks_in_extent, side_by_side, unpack_blocks
 from gridmetrics.operators.grid.extents import Extents, existing_bits, with_extent
 from gridmetrics.operators.grid.keys import CELL, GRID
 from gridmetrics.operators.grid.passes import advance, trace
@@ -21,7 +21,7 @@ def pass_statistics(cells: DataFrame, rule: Rule, passes: int, extents: Extents
     """Cells, additions and removals after each pass, for every grid that starts with a cell."""
     pass_no, before, after = F.col("pass_no"), F.col("before"), F.col("bits")
     changes = (
-        trace(pack_blocks(cells), rule, passes, extents)
+        trace(cells, rule, passes, extents)
         .where(pass_no > 0)
         .groupBy(*GRID, "pass_no")
         .agg(
@@ -54,7 +54,7 @@ def edge_divergence(cells: DataFrame, rule: Rule, passes: int, extents: Extents)
     )
     bounded, free, inside = F.col("bounded"), F.col("free"), F.col("inside")
     return (
-        with_extent(results, extents)
+        with_extent(results, extents, start)
         .withColumn("inside", existing_bits())
         .groupBy(*GRID)
         .agg(
@@ -75,7 +75,7 @@ def settling_report(cells: DataFrame, rule: Rule, passes: int) -> DataFrame:
     """
     if not 1 <= passes <= MAX_SETTLING_PASSES:
         raise ValueError(f"passes must be in 1..{MAX_SETTLING_PASSES}, got {passes}")
-    states = materialize(trace(pack_blocks(cells), rule, passes).drop("before"))
+    states = materialize(trace(cells, rule, passes).drop("before"))
     histories = materialize(_histories(states))
     history = F.col("history")
 

@@ -4,99 +4,119 @@ A pass moves information by one position, so a tile with a halo of k positions c
 own. Long runs are therefore cut into legs of up to 64 passes, and a leg costs one shuffle of packed
 blocks where pass-by-pass counting would cost 64 shuffles of cells. Between legs the state is written
 to shared scratch space, which keeps plans shallow and limits what a lost executor can undo.
+
+A *run* is a table of blocks that each carry their grid's ``keep``, ``add``, ``height``, ``width`` and remaining
+``passes``. After its first leg they also say whether they are ``moving``: changed by the last pass, with more to
+come. A grid without a moving block is finished or has settled for good, and sits out all further legs.
 """
 
-from collections.abc import Callable
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridmetrics.functions.bitmaps import SIDE
+from gridmetrics.functions.numbers import all_of
 from gridmetrics.kernels import bitwise
 from gridmetrics.kernels.batches import Kernel
 from gridmetrics.operators.grid.blocks import pack_blocks, unpack_blocks
 from gridmetrics.operators.grid.extents import Extents, with_edges, with_extent
-from gridmetrics.operators.grid.keys import GRID, TILE, TILE_CORNER
+from gridmetrics.operators.grid.keys import BLOCK, GRID, TILE, TILE_CORNER
 from gridmetrics.operators.grid.rules import Rule
 from gridmetrics.operators.grid.tiles import Tiling, map_tiles
-from gridmetrics.operators.relational import lookup
-from gridmetrics.sources.scratch import materialize, materialize_and_measure
+from gridmetrics.operators.relational import collect_items, lookup
+from gridmetrics.sources.scratch import materialize, materialize_and_measure, release
 
 TILE_SIZE = 512
 PASSES_PER_LEG = 64
 
-# Adds each tile's `keep`, `add`, `passes`, `height` and `width`.
-Settings = Callable[[DataFrame], DataFrame]
+_SETTINGS = ["keep", "add", "passes", "height", "width"]
 
 
 def neighborhood_filter(cells: DataFrame, rule: Rule, extents: Extents = None, passes: int = 1) -> DataFrame:
     """The cells that are occupied after ``passes`` passes of ``rule``. Extents hold in every pass."""
-    return unpack_blocks(advance(pack_blocks(cells), rule, passes, extents))
+    return unpack_blocks(continue_run(start_run(pack_blocks(cells), rule, passes, extents, source=cells), passes))
 
 
 def filter_by_catalog(cells: DataFrame, rules: DataFrame) -> DataFrame:
-    """Filter each grid by its own row of ``catalog_rules``. Grids without a valid row are dropped."""
+    """Filter each grid by its own row of ``catalog_rules``. Grids without a valid row are dropped before tiling."""
     valid = rules.where("valid").drop("valid")
     longest = valid.agg(F.max("passes")).first()[0] or 0
-    settings = partial(lookup, dimension=valid, on=GRID, how="inner")
-    return unpack_blocks(_run_legs(pack_blocks(cells), settings, longest))
+    return unpack_blocks(continue_run(lookup(pack_blocks(cells), valid, GRID, "inner", source=cells), longest))
 
 
 def advance(blocks: DataFrame, rule: Rule, passes: int, extents: Extents = None) -> DataFrame:
     """The non-empty blocks after ``passes`` passes of ``rule``."""
-    return _run_legs(blocks, _same_settings(rule, passes, extents), passes)
+    run = continue_run(start_run(blocks, rule, passes, extents), passes)
+    return run.where(F.col("bits") != 0).select(*BLOCK, "bits")
+
+
+def start_run(
+    blocks: DataFrame, rule: Rule, passes: int, extents: Extents = None, source: DataFrame | None = None
+) -> DataFrame:
+    """A run in which all grids have the same rule and pass count. ``source`` is as for ``with_extent``."""
+    if passes < 0:
+        raise ValueError(f"passes must not be negative, got {passes}")
+    keep, add = rule.masks()
+    constants = {"keep": F.lit(keep), "add": F.lit(add), "passes": F.lit(passes)}
+    return with_extent(blocks, extents, source).withColumns(constants)
+
 
+def continue_run(run: DataFrame, passes: int) -> DataFrame:
+    """The run after each grid has had ``passes`` more passes, or as many as it had left."""
+    stored = None
+    while passes > PASSES_PER_LEG:
+        passes -= PASSES_PER_LEG
+        run, moving = materialize_and_measure(_next_leg(run, PASSES_PER_LEG), F.count_if("moving"))
+        if stored is not None:
+            release(stored)
+        if not moving:
+            return run
+        stored = run
+    return _next_leg(run, passes)
 
-def trace(blocks: DataFrame, rule: Rule, passes: int, extents: Extents = None) -> DataFrame:
+
+def trace(cells: DataFrame, rule: Rule, passes: int, extents: Extents = None) -> DataFrame:
     """Every state on the way: ``grid_id, pass_no, top, left`` and the block ``before`` and after (``bits``).
 
     Pass 0 is the input. A block has a row for a pass if it holds a cell before or after that pass.
     """
-    settings = _same_settings(rule, passes, extents)
+    run = start_run(pack_blocks(cells), rule, passes, extents, source=cells)
     schema = "pass_no int, top long, left long, before long, bits long"
     legs = []
     for done in range(0, max(passes, 1), PASSES_PER_LEG):
-        states = _leg(blocks, settings, done, passes, bitwise.every_state, schema).drop("unfinished")
+        states = _in_tiles(run, min(passes - done, PASSES_PER_LEG), bitwise.every_state, schema)
         if done:
             states = states.where(F.col("pass_no") > 0).withColumn("pass_no", F.col("pass_no") + done)
         if done + PASSES_PER_LEG < passes:
             states = materialize(states)
-            blocks = states.where(F.col("pass_no") == done + PASSES_PER_LEG)
-        legs.append(states)
+            run = states.where(F.col("pass_no") == done + PASSES_PER_LEG)
+        legs.append(states.drop(*_SETTINGS))
     return reduce(DataFrame.unionByName, legs)
 
 
-def _same_settings(rule: Rule, passes: int, extents: Extents) -> Settings:
-    if passes < 0:
-        raise ValueError(f"passes must not be negative, got {passes}")
-    keep, add = rule.masks()
-    constants = {"keep": F.lit(keep), "add": F.lit(add), "passes": F.lit(passes)}
-    return lambda tiles: with_extent(tiles, extents).withColumns(constants)
-
-
-def _run_legs(blocks: DataFrame, settings: Settings, longest: int) -> DataFrame:
-    """Run legs until every grid has had its passes or is empty. Finished grids sit the rest out."""
-    unfinished = F.col("unfinished")
-    results = []
-    for done in range(0, max(longest, 1), PASSES_PER_LEG):
-        blocks = _leg(blocks, settings, done, longest, bitwise.final_states, "top long, left long, bits long")
-        if done + PASSES_PER_LEG >= longest:
-            break
-        tally = F.struct(F.count_if(unfinished), F.count_if(~unfinished))
-        blocks, (going_on, finished) = materialize_and_measure(blocks, tally)
-        if not going_on:
-            break
-        if finished:
-            results.append(blocks.where(~unfinished))
-        blocks = blocks.where(unfinished)
-    return reduce(DataFrame.unionByName, results, blocks).drop("unfinished")
-
-
-def _leg(blocks: DataFrame, settings: Settings, done: int, longest: int, kernel: Kernel, schema: str) -> DataFrame:
-    tiling = Tiling.around_origin(TILE_SIZE, halo=min(longest - done, PASSES_PER_LEG))
-    left_to_do = F.col("passes") - done
-    tiles = with_edges(settings(tiling.gather(blocks, "bits"))).withColumns(
-        {"passes": F.least(left_to_do, F.lit(PASSES_PER_LEG)), "unfinished": left_to_do > PASSES_PER_LEG}
+def _next_leg(run: DataFrame, passes: int) -> DataFrame:
+    if "moving" in run.columns:
+        awake = run.where("moving").select(*GRID, F.lit(True).alias("awake")).distinct()
+        marked = lookup(run.where(F.col("bits") != 0), awake, GRID)
+        resting = marked.where(F.col("awake").isNull()).drop("awake")
+        return _next_leg(marked.where("awake").drop("awake", "moving"), passes).unionByName(resting)
+    after = _in_tiles(run, passes, bitwise.final_states, "top long, left long, bits long, changed boolean")
+    return after.select(*BLOCK, "bits", *_SETTINGS, (F.col("changed") & (F.col("passes") > 0)).alias("moving"))
+
+
+def _in_tiles(run: DataFrame, passes: int, kernel: Kernel, schema: str) -> DataFrame:
+    """Apply a kernel for up to ``passes`` passes. A grid's halo is only as wide as its own number of them."""
+    tiling = Tiling.around_origin(TILE_SIZE, halo=passes)
+    now = F.least("passes", F.lit(passes))
+    within_reach = all_of(
+        (F.col(edge) - F.col(corner)).between(1 - SIDE - now, TILE_SIZE - 1 + now)
+        for edge, corner in zip(("top", "left"), TILE_CORNER)
     )
-    states = map_tiles(tiles, kernel, schema, keys=[*TILE, "unfinished"])
-    return states.where(tiling.owns("top", "left")).drop(*TILE_CORNER)
+    placed = tiling.spread(run, "top", "left").where(within_reach)
+    items = placed.select(*TILE, *_SETTINGS, F.struct("top", "left", "bits").alias("item"))
+    afterwards = F.struct(*_SETTINGS).withField("passes", F.col("passes") - now)
+    tiles = collect_items(items, TILE, *(F.first(name).alias(name) for name in _SETTINGS))
+    tiles = with_edges(tiles.withColumns({"later": afterwards, "passes": now}))
+    states = map_tiles(tiles, kernel, schema, keys=[*TILE, "later"])
+    return states.where(tiling.owns("top", "left")).select("*", "later.*").drop(*TILE_CORNER, "later")

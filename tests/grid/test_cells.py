@@ -1,10 +1,12 @@
 from datetime import UTC, date, datetime
-from itertools import product
+from itertools import combinations, product
 
 from pyspark.sql import functions as F
 
 from gridmetrics.operators.grid import bands, boards, cells, layers, rasters, sketches
 from gridmetrics.operators.grid.extents import Extent
+from gridmetrics.operators.grid.rules import STANDARD_RULE
+from gridmetrics.sources.scratch import materialize
 from gridmetrics.sources.tables import CELL_READINGS, GRIDS
 from tests.support.brute_force import GLIDER, moved, run_passes, scatter
 from tests.support.frames import cell_sets, cells_frame, frame, tuples
@@ -33,19 +35,37 @@ def test_balance_counts_idle_bands_and_exchanged_cells(spark):
     assert tuples(balance) == [("g", 3, 4, 1, 2.25, 3)]
 
 
-def test_packed_boards_are_valid_and_unpack_to_their_cells(spark):
-    grids = {"small": GLIDER, "wide": {(1, 9), (2, 1)}, "huge": {(1, 1)}}
-    sizes = frame(spark, GRIDS.schema, [("small", 3, 3), ("wide", 2, 9), ("huge", 1025, 1), ("blank", 8, 8)])
-    packed = boards.pack_boards(cells_frame(spark, grids), sizes).withColumnRenamed("grid_id", "board_id")
-    statuses = boards.validate_boards(packed.withColumn("passes", F.lit(0))).select("board_id", "pow", "status")
-    assert tuples(statuses) == [
-        ("blank", 3, "done"),
-        ("huge", None, "bad_request"),
-        ("small", 3, "done"),
-        ("wide", 4, "done"),
+def test_grids_cut_into_small_boards_run_as_if_they_were_whole(spark):
+    extents = {"wide": (5, 100), "large": (70, 45), "full": (32, 32), "padded": (2, 3), "blank": (40, 8)}
+    grids = {name: scatter(3, range(h + 2), range(w + 2), 0.4) for name, (h, w) in extents.items() if name != "blank"}
+    grids["padded"] = {(2, 1), (2, 2), (2, 3)}
+    sizes = frame(spark, GRIDS.schema, [(name, *extent) for name, extent in extents.items()])
+    packed = boards.pack_boards(cells_frame(spark, grids), sizes, passes=7, max_pow=5)
+    packed = materialize(packed.withColumn("board_id", F.monotonically_increasing_id()))
+    done = boards.run_boards(boards.validate_boards(packed), STANDARD_RULE).where("status = 'done'")
+    assert done.count() == 7 + 5 * 3 + 1 + 1 + 3
+    expected = {name: run_passes(cells, {2, 3}, {3}, 7, extents[name]) for name, cells in grids.items()}
+    assert cell_sets(boards.restore_grids(done, packed)) == {name: cells for name, cells in expected.items() if cells}
+
+
+def test_the_layer_pairs_of_one_grid_are_made_in_several_tasks(spark):
+    shapes = {f"layer {number:02}": scatter(number, range(-4, 9), range(-4, 9), 0.05) for number in range(20)}
+    readings = frame(spark, CELL_READINGS.schema, [("g", *cell, 1, name) for name in shapes for cell in shapes[name]])
+    assert tuples(layers.layer_overlap(readings, layers_per_bucket=4)) == [
+        ("g", a, b, len(one), len(other), len(one & other), len(one & other) / len(one | other))
+        for (a, one), (b, other) in combinations(shapes.items(), 2)
     ]
-    unpacked = tuples(boards.unpack_boards(packed))
-    assert unpacked == sorted((name, *cell) for name in ("small", "wide") for cell in grids[name])
+    sizes = frame(spark, "grid_id string, layer string, n long", [("g", name, 1) for name in shapes])
+    pairs = layers._layer_pairs(sizes, ["grid_id"], "n", frame(spark, "grid_id string, buckets long", [("g", 5)]))
+    assert max(count for _, count in tuples(pairs.groupBy(F.spark_partition_id()).count())) < 190 / 2
+
+
+def test_turnover_compares_each_day_with_the_one_before(spark):
+    days = {1: [1, 2, 2], 2: [2, 3, 4], 4: [2]}
+    rows = [("g", 0, c, 1, "base", datetime(2026, 2, day, 23, tzinfo=UTC)) for day in days for c in days[day]]
+    turnover = layers.daily_turnover(frame(spark, CELL_READINGS.schema, rows))
+    found = tuples(turnover.select(F.day("day"), "appeared", "stayed", "vanished"))
+    assert found == [(1, 2, 0, 0), (2, 2, 1, 1), (3, 0, 0, 3), (4, 1, 0, 0), (5, 0, 0, 1)]
 
 
 def test_set_operations_on_two_tables(spark):

@@ -1,4 +1,5 @@
 from itertools import product
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given, settings
@@ -8,7 +9,7 @@ from gridmetrics.operators.grid.dynamics import edge_divergence, pass_statistics
 from gridmetrics.operators.grid.extents import Extent
 from gridmetrics.operators.grid.passes import PASSES_PER_LEG, TILE_SIZE, filter_by_catalog, neighborhood_filter
 from gridmetrics.operators.grid.rules import DESPECKLE_RULE, STANDARD_RULE, Rule, catalog_rules
-from gridmetrics.operators.grid.tiles import Tiling
+from gridmetrics.operators.grid.tiles import Tiling, map_tiles
 from gridmetrics.sources.tables import GRIDS
 from tests.support.brute_force import GLIDER, moved, run_passes, scatter, settle
 from tests.support.frames import cell_sets, cells_frame, frame, tuples
@@ -50,6 +51,20 @@ def test_long_run_across_tile_corners(spark):
     assert cell_sets(result) == {name: run_passes(cells, {2, 3}, {3}, passes) for name, cells in grids.items()}
 
 
+def test_a_run_ends_when_its_grids_have_settled(spark):
+    with patch("gridmetrics.operators.grid.passes.map_tiles", wraps=map_tiles) as leg:
+        result = neighborhood_filter(cells_frame(spark, {"g": SQUARE}), STANDARD_RULE, passes=1012)
+    assert (leg.call_count, cell_sets(result)) == (1, {"g": SQUARE})
+
+
+def test_a_settled_grid_sits_out_while_others_go_on(spark):
+    with patch("gridmetrics.operators.grid.passes.map_tiles", wraps=map_tiles) as leg:
+        grids = cells_frame(spark, {"still": SQUARE, "gliding": GLIDER | moved(SQUARE, -40, 0)})
+        result = neighborhood_filter(grids, STANDARD_RULE, passes=PASSES_PER_LEG + 16)
+    assert cell_sets(result) == {"still": SQUARE, "gliding": moved(GLIDER, 20, 20) | moved(SQUARE, -40, 0)}
+    assert tuples(leg.call_args.args[0].select("grid_id")) == [("gliding",)]
+
+
 def test_growth_at_full_speed_uses_the_whole_halo(spark):
     reach = PASSES_PER_LEG
     seeds = {"before": (SEAM - reach, SEAM - reach), "after": (SEAM + reach - 1, SEAM + reach - 1)}

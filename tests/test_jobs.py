@@ -3,28 +3,33 @@
 import json
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import patch
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 
 from gridmetrics.jobs import cell_table, sparse_grids
 from gridmetrics.jobs.benchmark import sweep_engines
 from gridmetrics.jobs.dashboard import update_dashboard
 from gridmetrics.jobs.dense_boards import run_dense_boards
-from gridmetrics.jobs.dispatch import dispatch_requests
-from gridmetrics.jobs.exports import export_pyramid
+from gridmetrics.jobs.dispatch import answer_requests, dispatch_requests
+from gridmetrics.jobs.exports import export_boards, export_pyramid
 from gridmetrics.jobs.grid_check import check_grids
 from gridmetrics.jobs.metrics_log import read_metrics, report_runs, write_metrics
+from gridmetrics.operators.grid.boards import restore_grids
 from gridmetrics.operators.telemetry.metrics import MEMBERS, RECORD
-from gridmetrics.plans.cells import MERGE_CELL_EDITS_SQL
+from gridmetrics.operators.telemetry.replies import parse_replies
+from gridmetrics.plans.cells import MERGE_CELL_EDITS_SQL, unpack_boards
 from gridmetrics.plans.gateway import REQUEST_DISPATCH_JOB_SQL
 from gridmetrics.plans.metrics import METRICS_DASHBOARD_JOB_SQL
 from gridmetrics.sources import tables
 from gridmetrics.sources.versioned import VersionedTable
-from tests.support.brute_force import GLIDER, moved
+from tests.support.brute_force import GLIDER, moved, run_passes, scatter
 from tests.support.failures import Crash, crash_after
-from tests.support.files import deliver, instalments, read_rows, run_sql, write_table
+from tests.support.files import as_arrow, deliver, instalments, read_rows, run_sql, write_table
 from tests.support.frames import assert_same_rows, cell_sets, frame, tuples
 
 
@@ -66,10 +71,12 @@ def test_sparse_job_resumes_where_it_stopped(spark, tmp_path):
 
     with crash_after(VersionedTable, "replace", calls=2), pytest.raises(Crash):
         run(passes=12)
+    saved_us = VersionedTable(spark, locations[1]).notes()["computed_us"]
     resumed = run(passes=12)
     assert (resumed.resumed_at, resumed.n_cells, cell_sets(resumed.table.read())) == (8, 5, {"g": moved(GLIDER, 3, 3)})
     (record,) = logged_records(tmp_path / "metrics")
     assert (record["time_init"], record["time_final"], record["@timestamp"][-1]) == (0, 0, "Z")
+    assert record["tam"] == 3 and record["time_comp"] > saved_us / 1e6 > 0
 
     shorter = run(passes=4)
     assert (shorter.resumed_at, cell_sets(shorter.table.read())) == (0, {"g": moved(GLIDER, 1, 1)})
@@ -84,16 +91,72 @@ def test_sparse_job_refuses_bad_arguments(spark, locations, passes):
         sparse_grids.run_sparse_grids(spark, *locations, passes=passes)
 
 
-def test_sweep_records_one_run_per_engine_size_and_parallelism(spark, tmp_path):
-    boards = [(1, 3, 0, buffer(GLIDER, 8)), (2, 5, 4, buffer(GLIDER, 32)), (3, 4, 4, [])]
-    source = write_table(tables.BOARDS, tmp_path, boards)
-    sweep_engines(spark, source, str(tmp_path / "metrics"), parallelisms=[1, 2])
+def test_sweep_runs_every_boards_own_passes_on_tasks_that_follow_the_volume(spark, tmp_path):
+    at_the_edge = buffer({(1, 2), (1, 3), (1, 4)}, 32)
+    boards = [(1, 3, 0, buffer(GLIDER, 8)), (2, 5, 116, buffer(GLIDER, 32)), (3, 5, 2, at_the_edge), (4, 4, 4, [])]
+    source, runs = write_table(tables.BOARDS, tmp_path, boards), []
+
+    def recording(*arguments, **options):
+        runs.append(sparse_grids.run_sparse_grids(*arguments, **options))
+        return runs[-1]
+
+    with patch("gridmetrics.jobs.benchmark.run_sparse_grids", recording):
+        sweep = sweep_engines(spark, source, str(tmp_path / "metrics"), parallelisms=[1, 2], entries_per_task=2000)
+    assert (sweep.boards, sweep.rejected) == ({8: 1, 32: 2}, 1)
+    assert cell_sets(runs[-1].table.read()) == {"2": moved(GLIDER, 29, 29)}
     records = read_metrics(spark, str(tmp_path / "metrics")).where("valid AND time_comp > 0")
     assert tuples(records.select("engine", "tam", "cpus")) == [
-        (engine, tam, cpus) for engine in ("apache_spark", "c_mpi_omp") for tam in (8, 32) for cpus in (1, 2)
+        (engine, *run) for engine in ("apache_spark", "c_mpi_omp") for run in [(8, 1), (8, 2), (32, 2), (32, 4)]
     ]
 
 
+def test_each_engine_can_go_on_from_its_own_output(spark, tmp_path):
+    boards = write_table(tables.BOARDS, tmp_path, [(1, 3, 4, buffer(GLIDER, 8)), (2, 3, 4, [])])
+    cells, metrics = write_cells(tables.CELL_READINGS, tmp_path, GLIDER), str(tmp_path / "metrics")
+    for folder in (tmp_path / "first", tmp_path / "second"):
+        dense = run_dense_boards(spark, boards, str(folder / "boards"), metrics)
+        sparse = sparse_grids.run_sparse_grids(spark, cells, str(folder / "cells"), str(folder / "saved"), metrics, 4)
+        boards, cells = dense.table.path, sparse.table.path
+    assert (tuples(dense.final_boards().select("cells")), dense.rejected) == ([(buffer(moved(GLIDER, 2, 2), 8),)], 1)
+    assert cell_sets(sparse.table.read()) == {"g": moved(GLIDER, 2, 2)}
+
+
+def test_the_dense_job_runs_exported_grids_of_any_size_within_their_edges(spark, tmp_path):
+    extents = {"wide": (12, 4096), "padded": (2, 3)}
+    grids = {"wide": scatter(7, range(1, 13), range(1, 4097), 0.3), "padded": {(2, 1), (2, 2), (2, 3)}}
+    readings = write_table(tables.CELL_READINGS, tmp_path, [(name, *cell) for name in grids for cell in grids[name]])
+    catalog = write_table(tables.GRIDS, tmp_path, [(name, *extent) for name, extent in extents.items()])
+    packed = export_boards(spark, readings, catalog, str(tmp_path / "boards"), passes=2)
+    run = run_dense_boards(spark, packed.path, str(tmp_path / "out"), str(tmp_path / "metrics"))
+
+    assert run.rejected == 0
+    assert cell_sets(restore_grids(packed.read(), packed.read())) == grids
+    final = run_passes(grids["wide"], {2, 3}, {3}, 2, extents["wide"])
+    assert cell_sets(restore_grids(run.final_boards(), packed.read())) == {"wide": final}
+
+
+def test_three_hundred_of_the_largest_boards_unpack_from_one_file(spark, tmp_path):
+    board = as_arrow(tables.BOARDS, [(0, 10, 0, buffer(GLIDER, 1024))])
+    boards = pa.concat_tables([board] * 300).set_column(0, "board_id", pa.array(range(300)))
+    pq.write_table(boards, tables.BOARDS.path_in(str(tmp_path)))
+    assert unpack_boards(spark, str(tmp_path)).count() == 300 * len(GLIDER)
+
+
+def test_a_missing_or_unfinished_source_is_an_error(spark, tmp_path):
+    (tmp_path / "unfinished/data/rows-0").mkdir(parents=True)
+    with pytest.raises(FileNotFoundError):
+        tables.CELL_READINGS.read(spark, str(tmp_path / "unfinished"))
+    for read in (tables.CELL_READINGS.read, read_metrics):
+        with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+            read(spark, str(tmp_path / "mistyped"))
+
+
+def test_a_pattern_reads_the_files_that_it_names(spark, tmp_path):
+    for name in ("a.txt", "b.txt", "c.log"):
+        (tmp_path / name).write_text(name)
+    assert tuples(read_metrics(spark, str(tmp_path / "*.txt")).select("line")) == [("a.txt",), ("b.txt",)]
+
+
 def test_grid_check_replaces_both_outputs(spark, tmp_path):
     readings = write_cells(tables.CELL_READINGS, tmp_path, GLIDER)
     snapshots = write_cells(tables.CELL_SNAPSHOTS, tmp_path, moved(GLIDER, 1, 1))
@@ -118,6 +181,40 @@ def test_dispatch_routes_each_request_once_as_the_log_grows(spark, awkward_dir,
     assert set(tuples(dispatched.where("route = 'rejected'").select("request_id", "payload"))) < payloads.items()
 
 
+def test_an_instalment_reads_only_its_own_days(spark, awkward_dir, tmp_path):
+    def dispatch(day):
+        request = (day, "line", "engine1,5", None, datetime(2026, 2, day, tzinfo=UTC))
+        log = write_table(tables.REQUEST_LOG, tmp_path / str(day), [request])
+        return dispatch_requests(spark, log, tables.ENGINE_LIMITS.path_in(awkward_dir), str(tmp_path / "out"))
+
+    dispatch(1)
+    (stored,) = (tmp_path / "out/route=engine1/received_on=2026-02-01").glob("part-*")
+    stored.write_text("Damaged for the test, so that reading it would fail.")
+    dispatch(2)
+    assert tuples(dispatch(2).read().where("received_on = '2026-02-02'").select("request_id")) == [(2,)]
+
+
+def test_requests_are_answered_once_in_words_that_read_back(spark, awkward_dir, tmp_path):
+    payloads = ["engine1,5", "engine1,+011", "engine1,-3", "engine2, 7", "engine2,-1", "engine3,5", "engine2,x"]
+    arrival = datetime(2026, 2, 2, tzinfo=UTC)
+    requests = [(number, "line", payload, None, arrival) for number, payload in enumerate(payloads)]
+    for offered in (requests[:4], requests * 2):
+        log = write_table(tables.REQUEST_LOG, tmp_path / str(len(offered)), offered)
+        answer_requests(spark, log, tables.ENGINE_LIMITS.path_in(awkward_dir), str(tmp_path / "out"))
+
+    replies = tables.REPLY_LOG.read(spark, str(tmp_path / "out"))
+    assert tuples(replies.select("request_id", "status", "message")) == [
+        (1, "success", "Rejected: pow 11 is out of range."),
+        (2, "success", ""),
+        (3, "success", "Accepted: job with pow 7 started."),
+        (4, "success", "Accepted: job with pow -1 started."),
+        (5, "error", "Unknown engine."),
+        (6, "error", "Internal error: request not understood."),
+    ]
+    outcomes = [outcome for _, outcome in tuples(parse_replies(replies).select("request_id", "outcome"))]
+    assert outcomes == ["rejected", "unreadable", "accepted", "accepted", "rejected", "error"]
+
+
 def test_metrics_log_grows_and_round_trips_both_dialects(spark, tmp_path):
     second = datetime(2025, 7, 18, 12, 24, 16, tzinfo=UTC)
     records = [
