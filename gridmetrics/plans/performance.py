@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridmetrics.operators.telemetry import capacity, models, performance, verdicts
 from gridmetrics.operators.telemetry.engines import DENSE_ENGINE, REPLY_LIMIT_S, SPARSE_ENGINE
-from gridmetrics.plans.sql_parts import USABLE_RUNS
+from gridmetrics.plans.sql_parts import USABLE_RUNS, micros
 from gridmetrics.sources.tables import CLOCK_MARKS, ENGINE_LIMITS, RUN_METRICS
 
 
@@ -17,7 +17,7 @@ RUN_SUMMARY_SQL = f"""
 WITH {USABLE_RUNS}
 SELECT engine, tam, cpus, threads_per_cpu, count(*) AS runs,
        min(comp_us) AS min_us, avg(comp_us) AS mean_us, max(comp_us) AS max_us,
-       sum(comp_us) / nullif(sum(floor(time_total * 1e6 + 0.5)), 0) AS comp_share
+       sum(comp_us) / nullif(sum({micros("time_total")}), 0) AS comp_share
 FROM usable
 GROUP BY ALL"""
 

@@ -65,12 +65,17 @@ def standard_object(text: str) -> str:
         AND NOT regexp_matches({outside_strings}, '(?i)nan|inf|,\s*[}}\]]') THEN {text} END"""
 
 
+def micros(seconds: str) -> str:
+    """Seconds as whole microseconds. Halves round up as the number is written, not as its binary value."""
+    return f"(try_cast({seconds}::VARCHAR AS DECIMAL(18, 6)) * 1000000::DECIMAL(20, 0))::BIGINT"
+
+
 # usable: the metrics records that reports count. NaN needs a test of its own, because DuckDB skips a range
 # test that a file's statistics seem to settle, and those leave NaN out.
 USABLE_RUNS = f"""
 usable AS (
     SELECT * REPLACE ({utc("ts")} AS ts),
-           floor(time_comp * 1e6 + 0.5)::BIGINT AS comp_us, cpus::BIGINT * threads_per_cpu AS workers
+           {micros("time_comp")} AS comp_us, cpus::BIGINT * threads_per_cpu AS workers
     FROM run_metrics
     WHERE COLUMNS(*) IS NOT NULL AND least(tam, cpus, threads_per_cpu) > 0
       AND time_comp BETWEEN 0 AND 1e6 AND time_total BETWEEN 0 AND 1e6 AND NOT isnan(time_comp + time_total)
@@ -162,5 +167,5 @@ parsed AS (
     FROM members
 ),
 chartable AS (
-    SELECT *, floor(time_comp * 1e6 + 0.5)::BIGINT AS comp_us FROM parsed WHERE valid AND time_comp BETWEEN 0 AND 1e6
+    SELECT *, {micros("time_comp")} AS comp_us FROM parsed WHERE valid AND time_comp BETWEEN 0 AND 1e6
 )"""
