@@ -15,6 +15,7 @@ from gridmetrics.plans.catalog import all_plans
 from gridmetrics.session import build_session
 from gridmetrics.sources.scratch import allow_local_scratch
 from gridmetrics.streaming import grids, metrics, requests, windows
+from gridmetrics.streaming.dashboard import carry_runs_to_dashboard, maintain_dashboard
 from gridmetrics.streaming.runner import Pace
 
 
@@ -38,14 +39,18 @@ COMMANDS: dict[str, Callable] = {
     "grid-check": grid_check.check_grids,
     "sweep": benchmark.sweep_engines,
     "dispatch": dispatch.dispatch_requests,
+    "answer": dispatch.answer_requests,
     "report-runs": report_runs,
     "dashboard": dashboard.update_dashboard,
+    "runs-to-dashboard": carry_runs_to_dashboard,
     "build-cells": cell_table.build_cell_table,
     "merge-edits": cell_table.merge_edits,
+    "export-boards": exports.export_boards,
     "export-rasters": exports.export_rasters,
     "export-pyramid": exports.export_pyramid,
     "export-coverage": exports.export_coverage,
     "ingest-metrics": metrics.ingest_metrics,
+    "stream-dashboard": maintain_dashboard,
     "stream-windows": windows.publish_hourly_windows,
     "stream-summary": metrics.maintain_run_summary,
     "stream-requests": requests.audit_requests,

@@ -2,64 +2,79 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmetrics.functions.times import utc_day, whole_micros
 from gridmetrics.operators.telemetry.metrics import is_chartable, parse_metrics
 from gridmetrics.operators.telemetry.performance import compute_time_stats
 from gridmetrics.sources.ledger import Ledger
-from gridmetrics.sources.scratch import materialize
-from gridmetrics.sources.tables import METRIC_LINES
+from gridmetrics.sources.scratch import materialize, release
+from gridmetrics.sources.tables import METRIC_LINES, RUN_METRICS
 from gridmetrics.sources.versioned import VersionedTable
 
 _DAILY_KEY = ["day", "engine", "tam"]
-_RUNS = "line_id bigint, engine string, tam int, comp_us bigint, day date"
-_QUARANTINED = "line_id bigint, line string, received_at timestamp, reason string"
+_LINE_KEY = ("origin", "line_id")
+_RUNS = f"origin string, line_id bigint, {RUN_METRICS.schema}, comp_us bigint, day date"
+_QUARANTINED = f"origin string, {METRIC_LINES.schema}, reason string"
 
 
 @dataclass(frozen=True)
 class Dashboard:
-    """The published table, the runs that it summarises, and the lines that were set aside."""
+    """The published table, the typed records that it summarises, and the lines that were set aside."""
 
     daily: VersionedTable
     runs: Ledger
     quarantine: Ledger
 
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> "Dashboard":
+        """The tables ``daily``, ``runs`` and ``quarantine`` under ``path``, whether or not they exist yet."""
+        return cls(
+            daily=VersionedTable(spark, f"{path}/daily"),
+            runs=Ledger(spark, f"{path}/runs", _RUNS, key=("day", *_LINE_KEY), partition_by="day"),
+            quarantine=Ledger(spark, f"{path}/quarantine", _QUARANTINED, key=_LINE_KEY),
+        )
+
+    def published(self) -> DataFrame:
+        """The rows of ``daily``; none before the first load."""
+        return self.daily.read() if self.daily.exists() else _summarize(self.runs.read().limit(0))
+
+    def load(self, instalment: DataFrame) -> None:
+        """Take in raw lines, each of which is identified by its ``origin`` and ``line_id``.
+
+        Each line is stored once, under the day on which its run finished. The days that the instalment
+        touches are then summarised again from all their runs. That corrects earlier days for late lines,
+        and makes overlapping instalments and reruns harmless.
+        """
+        derived = {
+            "day": utc_day(F.col("ts")),
+            "comp_us": F.when(is_chartable(), whole_micros(F.col("time_comp"))),
+            "reason": F.when(~F.col("valid"), "invalid").when(~is_chartable(), "implausible_time"),
+            "line": F.when(~is_chartable(), F.col("line")),
+        }
+        lines = materialize(parse_metrics(instalment).withColumns(derived))
+        counted = lines.where(F.col("reason").isNull())
+        self.quarantine.append_new(lines.where(F.col("reason").isNotNull()))
+        self.runs.append_new(counted)
+
+        summary = _summarize(self.runs.read_touched_by(counted))
+        if is_update := self.daily.exists():
+            summary = materialize(summary.exceptAll(self.daily.read()))
+        if not (is_update and summary.isEmpty()):
+            self.daily.upsert(summary.repartition("day"), _DAILY_KEY, partition_by=["day"])
+        release(lines, summary)
+
 
 def update_dashboard(spark: SparkSession, source: str, output: str) -> Dashboard:
-    """Load the lines at ``source`` into the tables ``daily``, ``runs`` and ``quarantine`` under ``output``.
+    """Load the table of lines at ``source`` into ``daily``, ``runs`` and ``quarantine`` under ``output``.
 
-    Each line is stored once, under the day on which its run finished. The days that the instalment
-    touches are then summarised again from all their runs. That corrects earlier days for late lines,
-    and makes overlapping instalments and reruns harmless.
+    Its line ids are unique across all instalments, so they share one ``origin``.
     """
-    dashboard = Dashboard(
-        daily=VersionedTable(spark, f"{output}/daily"),
-        runs=Ledger(spark, f"{output}/runs", _RUNS, key=("day", "line_id"), partition_by="day"),
-        quarantine=Ledger(spark, f"{output}/quarantine", _QUARANTINED, key=("line_id",)),
-    )
-    lines = materialize(
-        parse_metrics(METRIC_LINES.read(spark, source)).select(
-            "line_id",
-            "received_at",
-            "engine",
-            "tam",
-            utc_day(F.col("ts")).alias("day"),
-            F.when(is_chartable(), whole_micros(F.col("time_comp"))).alias("comp_us"),
-            F.when(~F.col("valid"), "invalid").when(~is_chartable(), "implausible_time").alias("reason"),
-            F.when(~is_chartable(), F.col("line")).alias("line"),
-        )
-    )
-    counted = lines.where(F.col("reason").isNull())
-    dashboard.quarantine.append_new(lines.where(F.col("reason").isNotNull()))
-    dashboard.runs.append_new(counted)
-
-    touched = dashboard.runs.read().join(counted.select("day").distinct(), "day", "left_semi")
-    summary = touched.groupBy(*_DAILY_KEY).agg(*compute_time_stats())
-    if dashboard.daily.exists():
-        summary = materialize(summary.exceptAll(dashboard.daily.read()))
-        if summary.isEmpty():
-            return dashboard
-    dashboard.daily.upsert(summary.repartition("day"), _DAILY_KEY, partition_by=["day"])
+    dashboard = Dashboard.at(spark, output)
+    dashboard.load(METRIC_LINES.read(spark, source).withColumn("origin", F.lit(METRIC_LINES.name)))
     return dashboard
+
+
+def _summarize(runs: DataFrame) -> DataFrame:
+    return runs.groupBy(*_DAILY_KEY).agg(*compute_time_stats())

@@ -10,6 +10,7 @@ from gridmetrics.operators.telemetry import metrics
 from gridmetrics.plans.sql_parts import METRIC_DOCUMENTS
 from gridmetrics.sources.scratch import scratch_folder
 from gridmetrics.sources.tables import CLOCK_MARKS, METRIC_LINES
+from gridmetrics.streaming.dashboard import carry_runs_to_dashboard
 
 
 def phase_durations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,3 +107,19 @@ SELECT ts::DATE AS day, engine, tam, count(*) AS runs,
        min(comp_us) AS min_us, avg(comp_us) AS mean_us, max(comp_us) AS max_us
 FROM chartable
 GROUP BY ALL"""
+
+
+def runs_to_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take every finished run through a fresh log of JSON lines into the dashboard, and read its daily table."""
+    folder = scratch_folder(spark, "runs-to-dashboard")
+    locations = (f"{folder}/{name}" for name in ("log", "dashboard", "progress"))
+    return carry_runs_to_dashboard(spark, CLOCK_MARKS.path_in(data_dir), *locations).published()
+
+
+RUNS_TO_DASHBOARD_JOB_SQL = """
+WITH runs AS (SELECT DISTINCT * EXCLUDE (ok), comp_end_us - comp_start_us AS comp_us FROM clock_marks)
+SELECT make_timestamp(end_us)::DATE AS day, engine, tam, count(*) AS runs,
+       min(comp_us) AS min_us, avg(comp_us) AS mean_us, max(comp_us) AS max_us
+FROM runs
+WHERE COLUMNS(*) IS NOT NULL AND comp_us BETWEEN 0 AND 1e12
+GROUP BY ALL"""

@@ -20,8 +20,10 @@ def empty_dir(tmp_path_factory):
     "query",
     [
         estimates.approx_hot_cells,
+        gateway.gateway_reply_job,
         gateway.timeout_risk,
         metrics.metrics_dashboard_job,
+        metrics.runs_to_dashboard_job,
         neighborhoods.grid_density_clusters,
         passes.dense_board_job,
         passes.engine_benchmark_sweep,
@@ -29,7 +31,9 @@ def empty_dir(tmp_path_factory):
         passes.sparse_grid_job,
         performance.slow_runs,
         shapes.connected_regions,
+        shapes.coverage_distance,
         shapes.dense_core,
+        shapes.shape_census,
         streams.stream_metric_windows,
     ],
 )

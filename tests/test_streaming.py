@@ -5,20 +5,23 @@ from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from gridmetrics.jobs.cell_table import read_cell_table
+from gridmetrics.jobs.dashboard import Dashboard
+from gridmetrics.jobs.metrics_log import report_runs, write_metrics
 from gridmetrics.operators.telemetry.performance import metrics_by_window
 from gridmetrics.plans import streams as plans
+from gridmetrics.plans.metrics import RUNS_TO_DASHBOARD_JOB_SQL, WRITE_METRICS_SQL
 from gridmetrics.session import session_settings
 from gridmetrics.sources import tables
 from gridmetrics.sources.ledger import Ledger
 from gridmetrics.sources.versioned import VersionedTable
-from gridmetrics.streaming import grids, metrics, requests, windows
+from gridmetrics.streaming import dashboard, grids, metrics, requests, windows
 from gridmetrics.streaming.runner import Pace, start
 from tests.support.failures import crash_after
-from tests.support.files import as_arrow, deliver, instalments, run_sql
-from tests.support.frames import assert_same_rows, tuples
+from tests.support.files import as_arrow, deliver, instalments, run_sql, write_table
+from tests.support.frames import assert_same_rows, frame, tuples
 
 
 @pytest.fixture(autouse=True)
@@ -68,6 +71,44 @@ def test_heat_map(spark, awkward_dir, inbox, table, progress):
     assert_same_rows(VersionedTable(spark, table).read(), run_sql(plans.STREAM_HEAT_MAP_SQL, awkward_dir))
 
 
+def test_readings_outside_their_grid_add_no_state(spark, tmp_path, inbox, table, progress):
+    catalog = write_table(tables.GRIDS, tmp_path, [("g", 2, 2)])
+    deliver(as_arrow(tables.CELL_READINGS, [("g", r, 1, 1) for r in range(-50, 50)]), inbox)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        query = grids.maintain_heat_map(spark, str(inbox), catalog, table, progress)
+        query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numRowsUpdated == 2
+
+
+@pytest.mark.parametrize("sink", [(Ledger, "append_new"), (VersionedTable, "upsert")])
+def test_runs_reach_the_dashboard_once(spark, awkward_dir, tmp_path, inbox, table, progress, sink):
+    job = partial(dashboard.carry_runs_to_dashboard, spark, str(inbox), str(tmp_path / "log"), table, progress)
+    first, second = instalments(rows_of(tables.CLOCK_MARKS, awkward_dir), 2)
+    deliver(first, inbox)
+    with crash_after(*sink, calls=1), pytest.raises(StreamingQueryException, match="Crash"):
+        job()
+    deliver(second, inbox)
+    deliver(first, inbox)
+    loaded = job()
+    assert_same_rows(loaded.published(), run_sql(RUNS_TO_DASHBOARD_JOB_SQL, awkward_dir))
+    placed = tuples(loaded.runs.read().select("line_id").union(loaded.quarantine.read().select("line_id")))
+    assert len(placed) == len(set(placed)) == len(run_sql(WRITE_METRICS_SQL, awkward_dir))
+    with pytest.raises(ValueError, match="belongs to a stream"):
+        report_runs(spark, str(inbox), str(tmp_path / "log"))
+
+
+def test_the_dashboard_follows_a_log_that_jobs_append_to(spark, inbox, table, progress):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        dashboard.maintain_dashboard(spark, str(inbox), table, progress)
+    for seconds in ([1.0, 1.0], [1.0, 5.0, -1.0]):
+        records = [("e", 8, 1, 1, 0.0, time, 0.0, time, at(12, 0)) for time in seconds]
+        write_metrics(frame(spark, tables.RUN_METRICS.schema, records).coalesce(1), str(inbox))
+        dashboard.maintain_dashboard(spark, str(inbox), table, progress).awaitTermination()
+    loaded = Dashboard.at(spark, table)
+    assert tuples(loaded.published()) == [(at(0, 0).date(), "e", 8, 4, 10**6, 2e6, 5 * 10**6)]
+    assert tuples(loaded.quarantine.read().select("reason")) == [("implausible_time",)]
+
+
 def test_hot_spots(spark, awkward_dir, inbox, table, progress):
     job = partial(grids.alert_hot_spots, spark, str(inbox), table, progress)
     feed_with_restarts(job, {inbox: rows_of(tables.CELL_READINGS, awkward_dir)}, sink=(Ledger, "append_new"))
