@@ -14,8 +14,9 @@ from gridmetrics.llm.kernels.trees import DecisionTree
 from gridmetrics.llm.labelled_pages import labelled_pages
 
 MAX_TRAINING_PAGES = 2000
-MAX_DEPTH = 9
-MIN_LEAF_BLOCKS = 8
+MAX_DEPTH = 12
+# A leaf has to put right at least this share of the labelled blocks.
+LEAF_WORTH = 0.0005
 
 
 def train_block_classifier(labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES) -> DecisionTree:
@@ -65,7 +66,7 @@ def _fit(pages: Iterable[tuple[str, str]]) -> DecisionTree:
         blocks, features = page_blocks(html)
         rows.append(features)
         labels += _align(blocks, wanted)
-    return DecisionTree.fit(np.vstack(rows), np.array(labels, bool), MAX_DEPTH, MIN_LEAF_BLOCKS)
+    return DecisionTree.fit(np.vstack(rows), np.array(labels, bool), MAX_DEPTH, LEAF_WORTH * len(labels))
 
 
 def _align(blocks: list[str], wanted: str) -> list[bool]:

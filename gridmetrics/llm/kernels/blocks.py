@@ -8,6 +8,7 @@ reader's comment, so a block also notes in what kind of element it lies.
 
 import re
 from collections import Counter
+from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
 
@@ -30,9 +31,12 @@ FEATURES = (
     "next_container",
 )
 
-# What an element says of its content. The last three are also the values of the feature `container`, for a block
-# inside the element that holds most of the page's prose. It is -1 outside, and 0 if that element is the whole page.
+# What an element says of its content.
 _FURNITURE, _BANNER, _PLAIN, _MAIN, _ARTICLE = -1, 0, 1, 2, 3
+# The feature `container` is that hint for blocks inside the element with most of the page's prose. If no element
+# stands out from the whole page, it tells the blocks in boxes of their own from the loose ones.
+_OUTSIDE, _BOXED, _LOOSE = -2, -1, 0
+_NO_BLOCK = (0, 0, False, False, _OUTSIDE)
 _PROSE_WEIGHTS = {_PLAIN: 1, _MAIN: 2, _ARTICLE: 16}
 
 # Tags by their part in the HTML standard.
@@ -84,16 +88,22 @@ _REMARK = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
 _LONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
 
 
+@dataclass(slots=True, eq=False)
 class _Element:
     """An element that is not inline, and what has been seen inside it."""
 
-    __slots__ = ("name", "parent", "hint", "words", "blocks", "has_title", "has_main", "prose", "furniture", "region")
-
-    def __init__(self, name: str, parent: "_Element | None", hint: int) -> None:
-        self.name, self.parent, self.hint = name, parent, hint
-        self.words = self.blocks = self.prose = 0
-        self.has_title, self.has_main = name == "h1", name == "main"
-        self.furniture, self.region = False, self
+    name: str
+    attributes: str
+    parent: "_Element | None"
+    hint: int
+    words: int = 0
+    blocks: int = 0
+    prose: float = 0
+    has_title: bool = False
+    has_main: bool = False
+    furniture: bool = False
+    # The outermost element around this one that has the strongest hint of content.
+    region: "_Element | None" = None
 
 
 class _Block(NamedTuple):
@@ -106,14 +116,15 @@ class _Block(NamedTuple):
 def page_blocks(html: str) -> tuple[list[str], np.ndarray]:
     """The texts of a page's blocks in order, and a row of :data:`FEATURES` for each."""
     blocks, elements = _read_blocks(html)
-    container = _locate_prose(blocks, elements)
+    _mark_furniture(blocks, elements)
+    container = _containers(blocks, elements)
     own = [
         (words, link_density, element.name in _HEADINGS, element.furniture, container[element])
         for _, words, link_density, element in blocks
     ]
-    padded = np.array([(0, 0, 0, 0, -1), *own, (0, 0, 0, 0, -1)], float)
+    padded = np.array([_NO_BLOCK, *own, _NO_BLOCK], float)
     before, here, after = padded[:-2], padded[1:-1], padded[2:]
-    features = np.hstack([here[:, :2], before[:, :2], after[:, :2], here[:, 2:], after[:, 4:]])
+    features = np.hstack([here[:, :2], before[:, :2], after[:, :2], here[:, 2:], after[:, -1:]])
     return [block.text for block in blocks], features
 
 
@@ -130,7 +141,7 @@ def main_texts(tree: DecisionTree, pages: pa.Array) -> pa.Array:
 
 def _read_blocks(html: str) -> tuple[list[_Block], list[_Element]]:
     """The visible blocks, and all elements with parents before children. Tags need not be balanced."""
-    blocks, elements = [], [_Element("", None, _PLAIN)]
+    blocks, elements = [], [_Element("", "", None, _PLAIN)]
     # Each open tag, with the innermost element, and whether text here is in a link and whether it is hidden.
     stack, open_tags = [("", elements[0], False, False)], Counter()
     pieces, linked = [], []
@@ -177,7 +188,8 @@ def _read_blocks(html: str) -> tuple[list[_Block], list[_Element]]:
                     close(stack[-1][1].name)
             _, element, in_link, hidden = stack[-1]
             if name not in _INLINE:
-                element = _Element(name, element, hint if hint == _FURNITURE else _TAG_HINTS.get(name, hint))
+                hint = hint if hint == _FURNITURE else _TAG_HINTS.get(name, hint)
+                element = _Element(name, attributes, element, hint, has_title=name == "h1", has_main=name == "main")
                 elements.append(element)
             stack.append((name, element, is_link if name == "a" else in_link, hidden or is_hidden))
             open_tags[name] += 1
@@ -201,9 +213,10 @@ def _read_attributes(source: str) -> tuple[int, bool, bool]:
     return hint, "href" in values, is_hidden
 
 
-def _locate_prose(blocks: list[_Block], elements: list[_Element]) -> dict[_Element, int]:
-    """Mark the elements that are page furniture, and return the feature ``container`` of each."""
+def _mark_furniture(blocks: list[_Block], elements: list[_Element]) -> None:
+    """Pass the hints down the elements. One that wraps the bulk of the page is no furniture, whatever it is called."""
     page = elements[0]
+    page.region = page
     for block in blocks:
         block.element.words += block.words
         block.element.blocks += 1
@@ -220,6 +233,9 @@ def _locate_prose(blocks: list[_Block], elements: list[_Element]) -> dict[_Eleme
         element.furniture = parent.furniture or is_furniture and not wraps_page
         element.region = element if element.hint > parent.region.hint else parent.region
 
+
+def _containers(blocks: list[_Block], elements: list[_Element]) -> dict[_Element, int]:
+    """The feature ``container`` of each element. A paragraph counts for its holder, and half for the next one out."""
     for block in blocks:
         if not block.element.furniture:
             holder = block.element
@@ -233,10 +249,24 @@ def _locate_prose(blocks: list[_Block], elements: list[_Element]) -> dict[_Eleme
     kind = best.region.hint
     if kind == _ARTICLE:
         best = best.region
-    elif kind == _PLAIN and best.blocks == page.blocks:
-        kind = 0
+    elif kind == _PLAIN and best.blocks == elements[0].blocks:
+        kind = _LOOSE
 
-    container = {None: -1}
+    container = {None: _OUTSIDE}
     for element in elements:
-        container[element] = kind if element is best else container[element.parent]
+        if element is best or _continues(element, best):
+            container[element] = kind
+        elif container[element.parent] == _LOOSE and element.name not in _RUNNING_TEXT:
+            container[element] = _BOXED
+        else:
+            container[element] = container[element.parent]
     return container
+
+
+def _continues(element: _Element, best: _Element) -> bool:
+    """Whether an element is a title just outside the ``best`` one, or a further section that is marked up like it."""
+    if element.parent is not best.parent:
+        return False
+    is_alike = (element.name, element.attributes) == (best.name, best.attributes)
+    is_section = is_alike and best.name != "article" and (best.name == "section" or "class" in best.attributes)
+    return is_section or element.has_title and element.blocks <= 2 and not best.has_title

@@ -16,18 +16,23 @@ class DecisionTree:
     above: "DecisionTree | None" = None
 
     @classmethod
-    def fit(cls, rows: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf: int) -> "DecisionTree":
-        """Split greedily where the Gini impurity falls most, leaving at least ``min_leaf`` rows on each side."""
-        leaf = cls(bool(2 * labels.sum() > len(labels)))
-        if not max_depth or labels.all() or not labels.any():
-            return leaf
-        cuts = ((*_best_cut(values, labels, min_leaf), feature) for feature, values in enumerate(rows.T))
-        impurity, threshold, feature = min(cuts)
-        if np.isinf(impurity):
-            return leaf
-        low = rows[:, feature] <= threshold
-        at_most, above = (cls.fit(rows[side], labels[side], max_depth - 1, min_leaf) for side in (low, ~low))
-        return at_most if at_most == above else cls(leaf.verdict, feature, threshold, at_most, above)
+    def fit(cls, rows: np.ndarray, labels: np.ndarray, max_depth: int, leaf_cost: float) -> "DecisionTree":
+        """Split where the Gini impurity falls most, and prune each leaf that saves under ``leaf_cost`` errors."""
+        return cls._grow(rows, labels, max_depth, leaf_cost)[0]
+
+    @classmethod
+    def _grow(cls, rows: np.ndarray, labels: np.ndarray, depth: int, leaf_cost: float) -> tuple["DecisionTree", float]:
+        """A tree, and its errors plus the cost of its leaves."""
+        verdict = bool(2 * labels.sum() > len(labels))
+        errors = np.count_nonzero(labels != verdict)
+        if depth and errors > leaf_cost:
+            impurity, threshold, feature = min((*_best_cut(values, labels), at) for at, values in enumerate(rows.T))
+            if np.isfinite(impurity):
+                low = rows[:, feature] <= threshold
+                sides, costs = zip(*(cls._grow(rows[own], labels[own], depth - 1, leaf_cost) for own in (low, ~low)))
+                if sum(costs) < errors + leaf_cost:
+                    return cls(verdict, feature, threshold, *sides), sum(costs)
+        return cls(verdict), errors + leaf_cost
 
     def predict(self, rows: np.ndarray) -> np.ndarray:
         verdicts = np.full(len(rows), self.verdict)
@@ -42,13 +47,13 @@ class DecisionTree:
         return {self.feature} | self.at_most.features_used() | self.above.features_used()
 
 
-def _best_cut(values: np.ndarray, labels: np.ndarray, min_leaf: int) -> tuple[float, float]:
-    """The least impurity of any threshold on these values, which is infinite if none is allowed, and that threshold."""
+def _best_cut(values: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+    """The least impurity of any threshold on these values, infinite if they are all equal, and that threshold."""
     order = np.argsort(values)
     values, positives = values[order], np.cumsum(labels[order])
     low, low_positives = np.arange(1, len(values)), positives[:-1]
     high, high_positives = len(values) - low, positives[-1] - low_positives
     impurity = low_positives * (1 - low_positives / low) + high_positives * (1 - high_positives / high)
-    impurity[(values[:-1] == values[1:]) | (np.minimum(low, high) < min_leaf)] = np.inf
+    impurity[values[:-1] == values[1:]] = np.inf
     cut = impurity.argmin()
     return float(impurity[cut]), float(values[cut : cut + 2].mean())

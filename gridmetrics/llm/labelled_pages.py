@@ -38,7 +38,7 @@ _STYLES["anonymous"] = dict.fromkeys(_STYLES["semantic"], "div")
 _STORY, _OTHER = "story", "other"
 
 
-def labelled_pages(count: int = 400, seed: int = 0) -> list[tuple[str, str]]:
+def labelled_pages(count: int = 800, seed: int = 0) -> list[tuple[str, str]]:
     """Rows ``html, text`` of pages and their main text. The same arguments give the same rows."""
     random = Random(seed)
     pages = [_PageWriter(random, style).page() for _ in range(count // len(_STYLES)) for style in _STYLES]
@@ -49,6 +49,7 @@ class _PageWriter:
     def __init__(self, random: Random, style: str) -> None:
         self._random, self._tags = random, _STYLES[style]
         self._is_described = style in ("semantic", "named")
+        self._clutter = random.uniform(0.2, 1)
 
     def page(self) -> str:
         sidebar = self._part("sidebar", f"<h3>{self._words(_OTHER, 1, 3)}</h3>{self._links(2, 8)}{self._aside()}")
@@ -60,25 +61,34 @@ class _PageWriter:
         ]
         after = [sidebar, self._part("footer", self._links(1, 3) + self._paragraph(_OTHER, 3, 12))]
         comments = self._part("comments", self._comments()) if self._tags and self._random.random() < 0.6 else ""
-        column = self._part("column", self._part("article", self._article(), always=True) + comments)
+        title = self._some([f"<h1>{self._words(_STORY, 1, 14)}</h1>"])
+        column = self._part("column", self._part("article", title + self._article(), always=True) + comments)
         return f"<html><body>{self._some(before)}{column}{self._some(after)}</body></html>"
 
     def _article(self) -> str:
-        extras = [
-            f"<h2>{self._words(_STORY, 1, 8)}</h2>{self._prose()}",
-            self._paragraph(_STORY, 1, 9) + self._prose(),
-            f"<blockquote>{self._paragraph(_STORY, 8, 40)}</blockquote>",
+        """Inside an element of its own an article may be terse, while on a flat page it has to look like prose."""
+        kinds = [
+            self._prose,
+            self._prose,
+            lambda: f"<h2>{self._words(_STORY, 1, 8)}</h2>{self._prose()}",
+            lambda: self._prose() + self._paragraph(_STORY, 1, 9) + self._prose(),
         ]
-        ending = []
+        intruders = []
         if self._tags:
-            items = "".join(f"<li>{self._words(_STORY, 1, 12)}</li>" for _ in range(self._random.randint(2, 5)))
-            extras += [f"<ul>{items}</ul>", self._paragraph(_STORY, 1, 3)]
-            ending += [self._links(1, 7), f"<form><label>{_OTHER}</label><button>{_OTHER}</button></form>"]
-        if self._is_described:
-            extras.append(self._part("advert", self._aside(), always=True))
-        body = [self._prose() for _ in range(self._random.randint(1, 6))] + [self._some([extra]) for extra in extras]
-        self._random.shuffle(body)
-        return f"<h1>{self._words(_STORY, 1, 14)}</h1>{self._prose()}{''.join(body)}{self._some(ending)}"
+            terse = [
+                lambda: self._paragraph(_STORY, 1, 3),
+                lambda: self._paragraph(_STORY, 1, 25),
+                lambda: f"<ul><li>{self._words(_STORY, 1, 12)}<li>{self._words(_STORY, 1, 12)}</ul>",
+            ]
+            kinds = terse if self._is_described and self._random.random() < 0.4 else kinds + terse
+            if self._is_described:
+                kinds.append(lambda: f"<div>{self._paragraph(_STORY, 1, 60)}</div>")
+                intruders.append(self._part("advert", self._aside(), always=True))
+            intruders += [self._links(1, 7), f"<form><label>{_OTHER}</label><button>{_OTHER}</button></form>"]
+        body = [kind() for kind in self._random.choices(kinds, k=self._random.randint(1 if self._tags else 2, 8))]
+        for intruder in intruders:
+            body.insert(self._random.randint(0, len(body)), self._some([intruder]))
+        return "".join(body)
 
     def _prose(self) -> str:
         """A paragraph of the article, at times with a link in it."""
@@ -89,7 +99,7 @@ class _PageWriter:
 
     def _aside(self) -> str:
         """A paragraph of boilerplate. Without an element around it, only its shortness gives it away."""
-        return self._paragraph(_OTHER, 3, 45 if self._tags else 12)
+        return self._paragraph(_OTHER, 3, 120 if self._is_described else 45 if self._tags else 12)
 
     def _comments(self) -> str:
         comment = (self._paragraph(_OTHER, 1, 5) + self._aside() for _ in range(self._random.randint(1, 4)))
@@ -107,7 +117,7 @@ class _PageWriter:
         return f"<{tag}>{content}</{tag.split()[0]}>"
 
     def _some(self, parts: list[str]) -> str:
-        return "".join(part for part in parts if self._random.random() < 0.7)
+        return "".join(part for part in parts if self._random.random() < self._clutter)
 
     def _paragraph(self, word: str, fewest: int, most: int) -> str:
         return f"<p>{self._words(word, fewest, most)}</p>"

@@ -41,7 +41,7 @@ def test_items_of_all_sizes_are_found_in_pieces_in_long_documents(spark, block_b
 
 def test_awkward_rows(spark, awkward_docs, awkward_rows):
     texts = dict(awkward_rows)
-    items = [(1, None), (2, "..."), (3, "Word!"), (None, texts[20][:200]), (4, texts[31]), (4, texts[31]), (5, texts[41])]
+    items = [(1, None), (2, "..."), (3, "Word!"), (None, texts[20][:200]), *[(4, texts[31])] * 2, (5, texts[41])]
     found = find_contamination(awkward_docs, with_clashing_columns(frame(spark, ITEMS, items)))
     assert matches(found) == sorted(contained_items(awkward_rows, items), key=repr)
 
