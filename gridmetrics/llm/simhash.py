@@ -110,8 +110,9 @@ def hamming_links(
         )
 
     meeting = sharded(entries, False).union(sharded(probes, True)).repartition("shard")
-    verify = partial(hamming.verify_probes, max_distance)
-    return meeting.sortWithinPartitions("shard", "is_probe").mapInArrow(verify, "a long, b long").distinct()
+    # With the order fixed in full, a retried task picks the same spanning links again.
+    ordered = meeting.sortWithinPartitions("shard", "is_probe", "fingerprint")
+    return ordered.mapInArrow(partial(hamming.verify_probes, max_distance), "a long, b long").distinct()
 
 
 def _partition_bits(values: DataFrame, count: int, max_distance: int) -> Partitions:
