@@ -23,8 +23,7 @@ def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     A document's source stands for its host. Texts that are null, without letters or in no known language go.
     """
-    model = llm.train_language_model(DOCUMENTS.load(spark, sf_dir))
-    return llm.keep_languages(docs, model, address="source")
+    return llm.keep_languages(docs, llm.train_language_model(docs), address="source")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
