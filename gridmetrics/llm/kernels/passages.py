@@ -7,7 +7,7 @@ all that a portion of text sends to one bucket.
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -36,11 +36,14 @@ _PASSAGE = np.dtype(
     [("anchor", "u4"), ("variant", "i4"), ("doc_id", "i8"), ("settled", "?"), ("start", ">i4"), ("count", "u1")]
 )
 _MAX_COUNT = 255
-_WINDOWS_PER_SEND = 4 * PORTION_BYTES
+_BYTES_PER_SEND = 4 * PORTION_BYTES
 _WINDOWS_IN_CACHE = 1 << 15
 # An odd multiplier (2^64 divided by the golden ratio) mixes low bits into high ones.
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
+# Portions of the passages of one bucket, each with the bytes of those that are not settled.
+Arrivals = Iterator[tuple[np.ndarray, np.ndarray]]
+
 
 def send_anchors(length: int, buckets: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks with every passage of the texts, without its bytes. One passage per anchor asks for all."""
@@ -52,62 +55,89 @@ def send_anchors(length: int, buckets: int, batches: Iterable[pa.RecordBatch]) -
             yield _blocks(passages, np.where(is_first, anchors, _anywhere(passages)), buckets)
 
 
-def find_shared_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The ranges of window starts whose anchor occurs twice. No other window can be a repeat."""
-    for arrivals in _by_bucket(batches):
-        held = np.empty(0, _PASSAGE)
-        for arrived, _ in arrivals:
-            passages = np.concatenate([held, arrived], dtype=_PASSAGE)
-            repeated, is_first = _repeats(passages["anchor"])
-            shared = (repeated | passages["settled"]) & (passages["count"] > 0)
-            found = passages.compress(shared)
-            yield _ranges(found, found["start"], found["start"] + found["count"])
-            passages["count"][shared] = 0
-            held = passages.compress(is_first)
+def find_shared_anchors(homes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks, by document, with the passages whose anchor occurs twice. No other window can be a repeat."""
+    return _send_home(homes, chain.from_iterable(map(_shared_in_bucket, _by_bucket(batches))))
 
 
 def send_passages(length: int, buckets: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks with the passages in the ranges ``items`` of the texts.
 
-    Of identical passages in one portion, only those of the earliest document need a place in the suffix
-    array. So a passage that a third of the corpus repeats reaches its bucket once per portion.
+    Identical passages are combined first, so one that a third of the corpus repeats reaches its bucket once per
+    portion of text.
     """
     for batch in batches:
         for passages, anchors, data, at in _passages(batch, *merged_ranges(batch), length):
             texts = pa.array(substrings(data, at, at + passages["count"] + length - 1), pa.binary())
-            kinds = texts.dictionary_encode().indices.to_numpy()
-            earliest = np.full(len(kinds), np.iinfo(np.int64).max)
-            np.minimum.at(earliest, kinds, passages["doc_id"].copy())
-            passages["settled"] = passages["doc_id"] > earliest[kinds]
-            passages["anchor"] = 0
+            passages["settled"], passages["anchor"] = _has_earlier_twin(passages, texts), 0
             yield _blocks(passages, np.where(passages["settled"], _anywhere(passages), anchors), buckets, texts)
 
 
-def find_later_copies(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The byte ranges of the windows whose longest factor in an earlier document is the whole window.
+def find_later_copies(length: int, homes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks, by document, with the windows whose longest factor in an earlier document is the whole window."""
+    return _send_home(homes, chain.from_iterable(_copies_in_bucket(length, own) for own in _by_bucket(batches)))
 
-    A bucket is read in portions. A passage whose windows all have earlier matches can teach nothing that
-    those matches do not, so only the others are held for the next portion.
-    """
+
+def unite_windows(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From blocks by document, the maximal ranges that the first ``length`` bytes of their windows cover."""
     for arrivals in _by_bucket(batches):
-        held, held_data = np.empty(0, _PASSAGE), np.empty(0, np.uint8)
-        for arrived, arrived_data in arrivals:
-            settled = arrived.compress(arrived["settled"])
-            yield _ranges(settled, settled["start"], settled["start"] + settled["count"] + length - 1)
-            if not len(arrived_data):
-                continue
-            passages = np.concatenate([held, arrived.compress(~arrived["settled"])], dtype=_PASSAGE)
-            data = np.concatenate([held_data, arrived_data])
-            counts = passages["count"].astype(np.int64)
-            sizes, owner = counts + length - 1, owners_of(counts)
-            ages = np.unique(passages["doc_id"], return_inverse=True)[1].astype(np.int32)
-            suffixes = ragged_range(offsets_of(sizes)[:-1], counts)
-            is_copy = longest_previous_factors(data, suffixes, ages[owner], length) == length
-            starts = ragged_range(passages["start"], counts)[is_copy]
-            copied, starts, stops = merge_ranges(owner[is_copy], starts, starts + length)
-            yield _ranges(passages.take(copied), starts, stops)
-            is_original = np.bincount(owner[~is_copy], minlength=len(passages)) > 0
-            held, held_data = passages.compress(is_original), data[np.repeat(is_original, sizes)]
+        for passages, _ in arrivals:
+            documents = np.unique(passages["doc_id"], return_inverse=True)[1] << 32 | passages["variant"].astype("u4")
+            _, firsts, rows = np.unique(documents, return_index=True, return_inverse=True)
+            starts = passages["start"].astype(np.int64)
+            rows, starts, stops = merge_ranges(rows, starts, starts + passages["count"] + length - 1)
+            owners = passages.take(firsts[rows])
+            yield pa.record_batch(range_columns(owners["doc_id"].copy(), owners["variant"].copy(), starts, stops))
+
+
+def _shared_in_bucket(arrivals: Arrivals) -> Iterator[np.ndarray]:
+    """One passage per anchor is held for the portions to come, with no windows left once it has been reported."""
+    held = np.empty(0, _PASSAGE)
+    for arrived, _ in arrivals:
+        passages = _joined([held, arrived])
+        repeated, is_first = _repeats(passages["anchor"])
+        shared = (repeated | passages["settled"]) & (passages["count"] > 0)
+        yield passages.compress(shared)
+        passages["count"][shared] = 0
+        held = passages.compress(is_first)
+
+
+def _copies_in_bucket(length: int, arrivals: Arrivals) -> Iterator[np.ndarray]:
+    """Match the suffixes of each portion with each other and with those that are held from earlier portions.
+
+    A passage whose windows all have earlier matches can teach nothing that those matches do not, so it is neither
+    held nor, if it has an identical twin, sorted.
+    """
+    held, held_texts = np.empty(0, _PASSAGE), pa.array([], pa.binary())
+    for arrived, arrived_data in arrivals:
+        yield arrived.compress(arrived["settled"])
+        arrived = arrived.compress(~arrived["settled"])
+        if not len(arrived):
+            continue
+        arrived_texts = binary_array(arrived_data, offsets_of(arrived["count"].astype(np.int64) + length - 1))
+        passages, texts = _joined([held, arrived]), pa.concat_arrays([held_texts, arrived_texts])
+        is_twin = _has_earlier_twin(passages, texts)
+        yield passages.compress(is_twin)
+        passages, texts = passages.compress(~is_twin), texts.filter(~is_twin)
+
+        counts, (data, offsets) = passages["count"].astype(np.int64), flatten_bytes(texts)
+        owner, ages = owners_of(counts), np.unique(passages["doc_id"], return_inverse=True)[1].astype(np.int32)
+        is_copy = longest_previous_factors(data, ragged_range(offsets[:-1], counts), ages[owner], length) == length
+        starts = ragged_range(passages["start"], counts)[is_copy]
+        copied, starts, stops = merge_ranges(owner[is_copy], starts, starts + 1)
+        copies = passages.take(copied)
+        copies["start"], copies["count"] = starts, stops - starts
+        yield copies
+
+        is_original = np.bincount(owner[~is_copy], minlength=len(passages)) > 0
+        held, held_texts = passages.compress(is_original), texts.filter(is_original)
+
+
+def _has_earlier_twin(passages: np.ndarray, texts: pa.Array) -> np.ndarray:
+    kinds, doc_ids = texts.dictionary_encode().indices.to_numpy(), passages["doc_id"].copy()
+    earliest = np.full(len(kinds), np.iinfo(np.int64).max)
+    np.minimum.at(earliest, kinds, doc_ids)
+    return doc_ids > earliest[kinds]
 
 
 def _passages(
@@ -116,23 +146,22 @@ def _passages(
     """For portions of these ranges of window starts: the passages, their anchors, some bytes, their places there."""
     texts, text_offsets = flatten_bytes(batch["text"])
     parent, starts, stops = split_ranges(starts, stops, PORTION_BYTES)
-    for part in portions(stops - starts + length, _WINDOWS_PER_SEND):
+    for part in portions(stops - starts + length, _BYTES_PER_SEND):
         row, start, windows = rows[parent[part]], starts[part], stops[part] - starts[part]
         source = text_offsets[row] + start
         data = b"".join(substrings(memoryview(texts), source, source + windows + length - 1))
         offsets = offsets_of(windows + length - 1)[:-1]
-        anchors = _window_anchors(data, length)
+        changes, anchors = _anchor_runs(data, length)
 
-        is_border = np.ones(len(anchors) + 1, bool)
-        np.not_equal(anchors[1:], anchors[:-1], out=is_border[1:-1])
-        is_border[offsets] = is_border[offsets + windows] = True
+        is_border = np.zeros(len(data), bool)
+        is_border[changes] = is_border[offsets] = is_border[offsets + windows] = True
         borders = np.flatnonzero(is_border)
         piece = np.searchsorted(offsets, borders[:-1], side="right") - 1
         # Windows that run from one text into the next get a stop before their start, and so vanish.
         run, at, stop = split_ranges(borders[:-1], np.minimum(borders[1:], (offsets + windows)[piece]), _MAX_COUNT)
         piece = piece[run]
 
-        mixed = (anchors[at] ^ anchors[at] >> 29) * _MIX
+        mixed = ((anchors ^ anchors >> 29) * _MIX)[np.searchsorted(changes, at, side="right") - 1]
         passages = np.zeros(len(at), _PASSAGE)
         passages["anchor"], passages["start"], passages["count"] = mixed, at + (start - offsets)[piece], stop - at
         for name in ("doc_id", "variant"):
@@ -140,23 +169,30 @@ def _passages(
         yield passages, mixed, data, at
 
 
-def _window_anchors(data: bytes, length: int) -> np.ndarray:
-    """The anchor of each window. Hashed substrings take about half a window, in whole 64-bit words."""
-    span = 8 * max(length // 16, 1)
-    choices = length - span + 1
+def _anchor_runs(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first window of each run with one anchor, and that anchor."""
     words = np.ndarray(len(data) - 7, "<u8", data, strides=1)
-    anchors = np.empty(len(data) - length + 1, np.uint64)
-    for first in range(0, len(anchors), _WINDOWS_IN_CACHE):
-        near = words[first : first + _WINDOWS_IN_CACHE + length - 8].copy()
-        least = (near[: len(near) - span + 8] + _MIX) * _MIX
-        for offset in range(8, span, 8):
-            least = ((least ^ least >> 32) + near[offset : offset + len(least)]) * _MIX
-        covered = 1
-        while covered < choices:
-            step = min(covered, choices - covered)
-            least, covered = np.minimum(least[:-step], least[step:]), covered + step
-        anchors[first : first + len(least)] = least
-    return anchors
+    changes, values = [], []
+    for first in range(0, len(data) - length + 1, _WINDOWS_IN_CACHE):
+        anchors = _window_anchors(words[first : first + _WINDOWS_IN_CACHE + length - 8].copy(), length)
+        changes.append(first + np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1])))
+        values.append(anchors[changes[-1] - first])
+    changes, values = np.concatenate(changes), np.concatenate(values)
+    is_new = np.append(True, values[1:] != values[:-1])
+    return changes[is_new], values[is_new]
+
+
+def _window_anchors(words: np.ndarray, length: int) -> np.ndarray:
+    """The anchor of each window, from the 64-bit word at each byte. Hashed substrings take about half a window."""
+    span = 8 * max(length // 16, 1)
+    least = (words[: len(words) - span + 8] + _MIX) * _MIX
+    for offset in range(8, span, 8):
+        least = ((least ^ least >> 32) + words[offset : offset + len(least)]) * _MIX
+    covered, choices = 1, length - span + 1
+    while covered < choices:
+        step = min(covered, choices - covered)
+        least, covered = np.minimum(least[:-step], least[step:]), covered + step
+    return least
 
 
 def _repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -193,8 +229,8 @@ def _blocks(passages: np.ndarray, anchors: np.ndarray, buckets: int, texts: pa.A
     )
 
 
-def _by_bucket(batches: Iterable[pa.RecordBatch]) -> Iterator[Iterator[tuple[np.ndarray, np.ndarray]]]:
-    """For each bucket of blocks that are sorted by it, portions of its passages and their bytes."""
+def _by_bucket(batches: Iterable[pa.RecordBatch]) -> Iterator[Arrivals]:
+    """What arrives for each bucket, from blocks that are sorted by it."""
 
     def arrivals() -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         for batch in batches:
@@ -208,5 +244,25 @@ def _by_bucket(batches: Iterable[pa.RecordBatch]) -> Iterator[Iterator[tuple[np.
     return (map(itemgetter(1, 2), group) for _, group in groupby(arrivals(), itemgetter(0)))
 
 
-def _ranges(passages: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch(range_columns(passages["doc_id"].copy(), passages["variant"].copy(), starts, stops))
+def _send_home(homes: int, found: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Deal passages into buckets by their document, many at a time."""
+
+    def blocks(parts: list[np.ndarray]) -> pa.RecordBatch:
+        passages = _joined(parts)
+        passages["anchor"], passages["settled"] = 0, False
+        return _blocks(passages, (passages["doc_id"] + passages["variant"]).astype(np.uint64) * _MIX, homes)
+
+    pending, size = [], 0
+    for passages in found:
+        pending.append(passages)
+        size += passages.nbytes
+        if size > _BYTES_PER_SEND:
+            yield blocks(pending)
+            pending, size = [], 0
+    if size:
+        yield blocks(pending)
+
+
+def _joined(parts: list[np.ndarray]) -> np.ndarray:
+    """Concatenate passages as plain bytes, which is many times faster than field by field."""
+    return np.concatenate([part.view(np.uint8) for part in parts]).view(_PASSAGE)

@@ -1,12 +1,13 @@
 """Removing long byte strings that an earlier document already holds, by partitioned suffix arrays."""
 
+from collections.abc import Callable
 from functools import partial
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmetrics.llm.documents import cut_ranges, keyed_texts, spread, with_ranges
+from gridmetrics.llm.documents import KEY, cut_ranges, keyed_texts, spread, with_ranges
 from gridmetrics.llm.kernels import passages
 from gridmetrics.llm.kernels.cuts import RANGES
 from gridmetrics.session import shuffle_partitions
@@ -16,7 +17,7 @@ MIN_LENGTH = 50
 
 # The number of buckets follows the input, so that one bucket takes a few megabytes in a task.
 TEXT_BYTES_PER_BUCKET = 1 << 21
-SUFFIXES_PER_BUCKET = 1 << 16
+SUFFIXES_PER_BUCKET = 1 << 17
 
 
 def remove_repeated_bytes(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
@@ -42,13 +43,16 @@ def remove_repeated_bytes(docs: DataFrame, min_length: int = MIN_LENGTH) -> Data
     named = texts.where(F.col("doc_id").isNotNull())
 
     buckets = _bucket_count(spark, named.agg(F.sum(F.octet_length("text"))).first()[0], TEXT_BYTES_PER_BUCKET)
-    anchors = _exchange(named.mapInArrow(partial(passages.send_anchors, min_length, buckets), passages.BLOCKS))
-    windows = F.col("item").bitwiseAND(0xFFFFFFFF) - F.shiftright("item", 32)
-    shared, suffixes = materialize_and_measure(anchors.mapInArrow(passages.find_shared_anchors, RANGES), F.sum(windows))
+    anchors = _exchange(_in_fixed_order(named), partial(passages.send_anchors, min_length, buckets))
+    shared = _exchange(anchors, partial(passages.find_shared_anchors, buckets))
+    starts = shared.mapInArrow(partial(passages.unite_windows, 1), RANGES)
+    size = F.col("item").bitwiseAND(0xFFFFFFFF) - F.shiftright("item", 32)
+    starts, suffixes = materialize_and_measure(starts, F.sum(size))
 
     send = partial(passages.send_passages, min_length, _bucket_count(spark, suffixes, SUFFIXES_PER_BUCKET))
-    candidates = _exchange(with_ranges(texts, shared, "inner").mapInArrow(send, passages.BLOCKS))
-    return cut_ranges(texts, candidates.mapInArrow(partial(passages.find_later_copies, min_length), RANGES))
+    candidates = _exchange(_in_fixed_order(with_ranges(texts, starts, "inner")), send)
+    copies = _exchange(candidates, partial(passages.find_later_copies, min_length, buckets))
+    return cut_ranges(texts, copies.mapInArrow(partial(passages.unite_windows, min_length), RANGES))
 
 
 def _bucket_count(spark: SparkSession, total: int | None, per_bucket: int) -> int:
@@ -57,5 +61,11 @@ def _bucket_count(spark: SparkSession, total: int | None, per_bucket: int) -> in
     return partitions * ceil((total or 1) / (per_bucket * partitions))
 
 
-def _exchange(blocks: DataFrame) -> DataFrame:
-    return spread(blocks, "bucket").sortWithinPartitions("bucket")
+def _in_fixed_order(texts: DataFrame) -> DataFrame:
+    """Where a passage is sent depends on the texts around it, so a retried task has to read them in the same order."""
+    return texts.sortWithinPartitions(*KEY)
+
+
+def _exchange(rows: DataFrame, make_blocks: Callable) -> DataFrame:
+    """Turn rows into blocks, and bring those of each bucket together."""
+    return spread(rows.mapInArrow(make_blocks, passages.BLOCKS), "bucket").sortWithinPartitions("bucket")
