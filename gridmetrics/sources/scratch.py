@@ -1,6 +1,5 @@
 """Shared scratch space, where intermediate results outlive the executors that computed them."""
 
-from functools import cache
 from pathlib import Path
 from typing import Any
 from weakref import WeakKeyDictionary
@@ -16,6 +15,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _local_root: str | None = None
+_application_folders: dict[tuple[str, str], str] = {}
 _folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 
@@ -71,8 +71,11 @@ def _shared_root(spark: SparkSession) -> str:
     raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
 
 
-@cache
 def _application_folder(spark: SparkSession, root: str) -> str:
-    folder = Location(spark, root).new_folder("gridmetrics")
-    folder.remove_at_exit()
-    return folder.path
+    """One folder for all sessions of an application; a stream makes a new session for every batch."""
+    key = spark.sparkContext.applicationId, root
+    if key not in _application_folders:
+        folder = Location(spark, root).new_folder("gridmetrics")
+        folder.remove_at_exit()
+        _application_folders[key] = folder.path
+    return _application_folders[key]
