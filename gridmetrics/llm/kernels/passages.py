@@ -69,7 +69,7 @@ def send_passages(length: int, buckets: int, batches: Iterable[pa.RecordBatch])
     for batch in batches:
         for passages, anchors, data, at in _passages(batch, *merged_ranges(batch), length):
             texts = pa.array(substrings(data, at, at + passages["count"] + length - 1), pa.binary())
-            passages["settled"], passages["anchor"] = _has_earlier_twin(passages, texts), 0
+            passages["settled"] = _has_earlier_twin(passages, texts)
             yield _blocks(passages, np.where(passages["settled"], _anywhere(passages), anchors), buckets, texts)
 
 
@@ -106,7 +106,7 @@ def _copies_in_bucket(length: int, arrivals: Arrivals) -> Iterator[np.ndarray]:
     """Match the suffixes of each portion with each other and with those that are held from earlier portions.
 
     A passage whose windows all have earlier matches can teach nothing that those matches do not, so it is neither
-    held nor, if it has an identical twin, sorted.
+    held nor, if it has an identical twin, sorted. One that is left alone with its anchor waits for company.
     """
     held, held_texts = np.empty(0, _PASSAGE), pa.array([], pa.binary())
     for arrived, arrived_data in arrivals:
@@ -120,7 +120,8 @@ def _copies_in_bucket(length: int, arrivals: Arrivals) -> Iterator[np.ndarray]:
         yield passages.compress(is_twin)
         passages, texts = passages.compress(~is_twin), texts.filter(~is_twin)
 
-        counts, (data, offsets) = passages["count"].astype(np.int64), flatten_bytes(texts)
+        has_company, _ = _repeats(passages["anchor"])
+        counts, (data, offsets) = passages["count"].astype(np.int64) * has_company, flatten_bytes(texts)
         owner, ages = owners_of(counts), np.unique(passages["doc_id"], return_inverse=True)[1].astype(np.int32)
         is_copy = longest_previous_factors(data, ragged_range(offsets[:-1], counts), ages[owner], length) == length
         starts = ragged_range(passages["start"], counts)[is_copy]
@@ -129,7 +130,7 @@ def _copies_in_bucket(length: int, arrivals: Arrivals) -> Iterator[np.ndarray]:
         copies["start"], copies["count"] = starts, stops - starts
         yield copies
 
-        is_original = np.bincount(owner[~is_copy], minlength=len(passages)) > 0
+        is_original = np.bincount(owner[is_copy], minlength=len(passages)) < passages["count"]
         held, held_texts = passages.compress(is_original), texts.filter(is_original)
 
 

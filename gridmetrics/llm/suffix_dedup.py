@@ -7,10 +7,10 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmetrics.llm.documents import KEY, cut_ranges, keyed_texts, spread, with_ranges
+from gridmetrics.llm.documents import cut_ranges, keyed_texts, spread, with_ranges
 from gridmetrics.llm.kernels import passages
 from gridmetrics.llm.kernels.cuts import RANGES
-from gridmetrics.session import shuffle_partitions
+from gridmetrics.session import session_settings, shuffle_partitions
 from gridmetrics.sources.scratch import materialize_and_measure
 
 MIN_LENGTH = 50
@@ -19,6 +19,10 @@ MIN_LENGTH = 50
 TEXT_BYTES_PER_BUCKET = 1 << 21
 SUFFIXES_PER_BUCKET = 1 << 17
 
+# Where a passage is sent depends on the texts read with it, so the output of two attempts of a task must not mix
+# unless they read in the same order. Spark checks that for the first exchange, and a merge join fixes the second.
+_REDO_ALL_IF_A_RETRY_DIFFERS = {"spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true"}
+
 
 def remove_repeated_bytes(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     """Remove each byte that lies in a string of ``min_length`` bytes which a smaller ``doc_id`` holds too.
@@ -43,14 +47,15 @@ def remove_repeated_bytes(docs: DataFrame, min_length: int = MIN_LENGTH) -> Data
     named = texts.where(F.col("doc_id").isNotNull())
 
     buckets = _bucket_count(spark, named.agg(F.sum(F.octet_length("text"))).first()[0], TEXT_BYTES_PER_BUCKET)
-    anchors = _exchange(_in_fixed_order(named), partial(passages.send_anchors, min_length, buckets))
+    anchors = _exchange(named, partial(passages.send_anchors, min_length, buckets))
     shared = _exchange(anchors, partial(passages.find_shared_anchors, buckets))
     starts = shared.mapInArrow(partial(passages.unite_windows, 1), RANGES)
     size = F.col("item").bitwiseAND(0xFFFFFFFF) - F.shiftright("item", 32)
-    starts, suffixes = materialize_and_measure(starts, F.sum(size))
+    with session_settings(spark, _REDO_ALL_IF_A_RETRY_DIFFERS):
+        starts, suffixes = materialize_and_measure(starts, F.sum(size))
 
     send = partial(passages.send_passages, min_length, _bucket_count(spark, suffixes, SUFFIXES_PER_BUCKET))
-    candidates = _exchange(_in_fixed_order(with_ranges(texts, starts, "inner")), send)
+    candidates = _exchange(with_ranges(texts.hint("merge"), starts, "inner"), send)
     copies = _exchange(candidates, partial(passages.find_later_copies, min_length, buckets))
     return cut_ranges(texts, copies.mapInArrow(partial(passages.unite_windows, min_length), RANGES))
 
@@ -61,11 +66,6 @@ def _bucket_count(spark: SparkSession, total: int | None, per_bucket: int) -> in
     return partitions * ceil((total or 1) / (per_bucket * partitions))
 
 
-def _in_fixed_order(texts: DataFrame) -> DataFrame:
-    """Where a passage is sent depends on the texts around it, so a retried task has to read them in the same order."""
-    return texts.sortWithinPartitions(*KEY)
-
-
 def _exchange(rows: DataFrame, make_blocks: Callable) -> DataFrame:
     """Turn rows into blocks, and bring those of each bucket together."""
     return spread(rows.mapInArrow(make_blocks, passages.BLOCKS), "bucket").sortWithinPartitions("bucket")
