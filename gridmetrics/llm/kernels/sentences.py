@@ -10,7 +10,7 @@ from gridmetrics.llm.kernels.arrays import substrings, text_portions
 from gridmetrics.llm.kernels.cuts import RANGES, range_columns
 from gridmetrics.llm.kernels.words import NON_SPACES, Words
 
-SPANS = f"{RANGES}, hash_high long, hash_low int"
+SPANS = f"{RANGES}, hash_high long, hash_low int, is_echo boolean"
 
 _FULL_STOPS = list(b".!?")
 _CLOSERS = list(b"\"')]")
@@ -19,7 +19,7 @@ _CLOSERS = list(b"\"')]")
 def hash_spans(
     sentences: int, min_bytes: int, long_bytes: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The byte range and a 96-bit hash of every span of sentences."""
+    """The byte range and a 96-bit hash of every span of sentences, and whether its own text has had it before."""
     for batch in text_portions(batches):
         words = Words(batch["text"], NON_SPACES)
         opening = _opening_words(words)
@@ -35,7 +35,9 @@ def hash_spans(
         text_start, text_stop = words.source_offsets[row], words.source_offsets[row + 1] - 1
         starts, stops = origins[first] - text_start, np.minimum(origins[after], text_stop) - text_start
         places = range_columns(batch["doc_id"].to_numpy()[row], batch["variant"].to_numpy()[row], starts, stops)
-        yield pa.record_batch({**places, "hash_high": high.copy(), "hash_low": low.astype(np.int32)})
+        is_echo = np.ones(len(row), bool)
+        is_echo[np.unique(high + row, return_index=True)[1]] = False
+        yield pa.record_batch(places | {"hash_high": high.copy(), "hash_low": low.astype(np.int32), "is_echo": is_echo})
 
 
 def _opening_words(words: Words) -> np.ndarray:

@@ -34,7 +34,7 @@ def remove_repeated_sentences(
     First occurrences are a minimum that starts on the map side, and the join back salts hot hashes, so a span
     may be in any share of the documents.
 
-    A null text is empty. Rows that agree in id and text get the same result, and a row without a ``doc_id`` is
+    A null text is empty. Rows with the same ``doc_id`` are not earlier than one another, and a row without one is
     returned whole and removes nothing. Other columns are ignored, and no rows give no rows.
     """
     if sentences < 1:
@@ -43,10 +43,10 @@ def remove_repeated_sentences(
     named = texts.where(F.col("doc_id").isNotNull())
     spans = materialize(named.mapInArrow(partial(hash_spans, sentences, min_bytes, long_bytes), SPANS))
 
-    place = F.struct(*KEY, "item")
-    occurrences = spans.groupBy(*_HASH).agg(F.min(place).alias("first"), F.count("*").alias("count"))
-    repeated = materialize(occurrences.where(F.col("count") > 1).drop("count"))
-    later = materialize(lookup(spans, repeated, _HASH, "inner").where(place > F.col("first")).select(*KEY, "item"))
+    holders = spans.groupBy(*_HASH).agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+    repeated = materialize(holders.where(F.col("first_id") < F.col("last_id")).drop("last_id"))
+    is_later = F.col("is_echo") | (F.col("doc_id") > F.col("first_id"))
+    later = materialize(lookup(spans, repeated, _HASH).where(is_later).select(*KEY, "item"))
     release(spans, repeated)
 
     cut = cut_ranges(texts, later)

@@ -56,12 +56,12 @@ def _sentence_spans(data, sentences, min_bytes, long_bytes):
 
 
 def without_repeated_sentences(docs, sentences=3, min_bytes=50, long_bytes=200):
-    """``(doc_id, text, runs)`` per row. Different texts under one id must not share a span."""
-    seen, cuts = set(), {}
+    """``(doc_id, text, runs)`` per row."""
+    earliest, cuts = {}, {}
     for doc_id, data in sorted({(doc_id, _utf8(text)) for doc_id, text in docs if doc_id is not None}):
-        removed = bytearray(len(data))
+        removed, seen = bytearray(len(data)), set()
         for span, start, stop in _sentence_spans(data, sentences, min_bytes, long_bytes):
-            if span in seen:
+            if earliest.setdefault(span, doc_id) < doc_id or span in seen:
                 removed[start:stop] = b"\1" * (stop - start)
             seen.add(span)
         cuts[doc_id, data] = _cut(data, removed)
