@@ -5,11 +5,12 @@ from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridmetrics.llm.documents import KEY, keyed_texts
-from gridmetrics.llm.kernels.merges import MARGIN, cut_chunks, decode_lists, encode_texts, split_chunks, trim_chunks
+from gridmetrics.llm.kernels.merges import MARGIN, character_kinds, cut_chunks, decode_lists, encode_texts, split_chunks
 from gridmetrics.session import shuffle_partitions
 from gridmetrics.sources.scratch import materialize
 
@@ -44,19 +45,20 @@ def encode_documents(
     """
     if not 2 * MARGIN <= overlap_chars <= chunk_chars:
         raise ValueError(f"overlap_chars must be between {2 * MARGIN} and chunk_chars, got {overlap_chars}")
-    spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(ranks)
+    merges, kinds = map(docs.sparkSession.sparkContext.broadcast, (ranks, character_kinds()))
+
+    def encode(rows: DataFrame, keys: str) -> DataFrame:
+        return rows.mapInArrow(lambda part: encode_texts(merges.value, kinds.value, part), f"{keys}, ids array<int>")
+
     texts = keyed_texts(docs).withColumn("text", F.make_valid_utf8("text"))
     longest = chunk_chars + overlap_chars
     is_long = (F.octet_length("text") > longest) & (F.length("text") > longest)
+    whole = {"lengths": F.lit(None).cast("array<long>"), "first": F.lit(0), "stop": F.lit(longest)}
+    direct = encode(texts.where(~is_long).drop("variant").withColumns(whole), "doc_id long")
 
-    single = texts.where(~is_long).select("doc_id", "text", F.lit(None).cast("array<long>").alias("lengths"))
-    direct = single.mapInArrow(lambda rows: encode_texts(shared.value, rows), "doc_id long, ids array<int>")
-
-    stretches = _stitch(_split_in_chunks(texts.where(is_long), chunk_chars, overlap_chars))
-    schema = f"{_OWNER}, copies long, start long, ids array<int>"
+    stretches = _stitch(_split_in_chunks(texts.where(is_long), kinds, chunk_chars, overlap_chars))
     assembled = (
-        stretches.mapInArrow(lambda rows: encode_texts(shared.value, trim_chunks(rows)), schema)
+        encode(stretches, f"{_OWNER}, copies long, start long")
         .groupBy("key", "copies")
         .agg(F.flatten(_in_order(F.col("ids"))).alias("ids"))
         .select("key.doc_id", "ids", F.explode(F.sequence(F.lit(1), "copies")))
@@ -80,7 +82,7 @@ def decode_ids(ids: Column | str, ranks: dict[bytes, int]) -> Column:
     return decode(ids)
 
 
-def _split_in_chunks(texts: DataFrame, size: int, overlap: int) -> DataFrame:
+def _split_in_chunks(texts: DataFrame, kinds: Broadcast, size: int, overlap: int) -> DataFrame:
     """The pre-tokenised chunks of the texts. Rows that agree in id and text share theirs, as ``copies``."""
     owned = texts.select(F.struct(*KEY).alias("key"), "text")
     chunks = owned.mapInArrow(partial(cut_chunks, size, overlap), f"{_OWNER}, start long, text string")
@@ -89,7 +91,7 @@ def _split_in_chunks(texts: DataFrame, size: int, overlap: int) -> DataFrame:
         chunks.repartition(shuffle_partitions(texts.sparkSession), "key", "start")
         .groupBy("key", "start", "text")
         .count()
-        .mapInArrow(partial(split_chunks, size, overlap), schema)
+        .mapInArrow(lambda part: split_chunks(kinds.value, size, overlap, part), schema)
     )
 
 

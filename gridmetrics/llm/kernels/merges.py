@@ -1,60 +1,73 @@
 """Byte-level BPE: splitting texts into pre-tokens, merging their bytes into tokens, and the way back."""
 
+import sys
 from array import array
 from collections.abc import Iterable, Iterator
-from itertools import accumulate, pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 import tiktoken
 
-from gridmetrics.llm.kernels.arrays import binary_array, flatten_bytes, list_array, offsets_of, portions, text_portions
+from gridmetrics.llm.kernels.arrays import (
+    binary_array,
+    flatten_bytes,
+    list_array,
+    offsets_of,
+    owners_of,
+    portions,
+    text_portions,
+)
 
 # The pre-tokens of the GPT-2 family of vocabularies: contractions, words, numbers, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The pattern never looks back, so cutting a text moves only the boundaries within a contraction's length of the cut.
 MARGIN = 4
 
+_CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
+_OTHER, _LETTER, _NUMBER, _WHITE_SPACE = range(4)
+
 _MAX_REMEMBERED = 1 << 18
-_MAX_REMEMBERED_LENGTH = 64
-_IDS_AT_ONCE = 1 << 20
+_MAX_REMEMBERED_BYTES = 64
+_IDS_AT_ONCE = 1 << 18
 
 
-class _PackedIds(dict):
-    """The ids of pre-tokens as 32-bit integers, merged on first use and remembered within bounds."""
+def character_kinds() -> np.ndarray:
+    """The class of every code point in :data:`SPLIT_PATTERN`, by the version of Unicode that tiktoken knows."""
+    characters = "".join(map(chr, range(sys.maxunicode + 1))).encode(errors="ignore").decode()
+    single_bytes = {bytes([value]): value for value in range(256)}
+    kinds = np.full(sys.maxunicode + 1, _OTHER, np.int8)
+    for kind, pattern in ((_LETTER, r"\p{L}"), (_NUMBER, r"\p{N}"), (_WHITE_SPACE, r"\s")):
+        # An encoding skips whatever its pattern does not match.
+        sieve = tiktoken.Encoding("class", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
+        kinds[list(map(ord, sieve.decode(sieve.encode_ordinary(characters))))] = kind
+    return kinds
 
-    def __init__(self, ranks: dict[bytes, int]) -> None:
-        # With a pattern that takes its whole input, the library does no more than merge one pre-token's bytes.
-        merger = tiktoken.Encoding("merges", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
-        self._merge = merger.encode_ordinary
 
-    def __missing__(self, pretoken: str) -> bytes:
-        packed = array("i", self._merge(pretoken)).tobytes()
-        if len(self) >= _MAX_REMEMBERED:
-            # The newest entry makes room: what a text uses often has turned up early.
-            self.popitem()
-        if len(pretoken) <= _MAX_REMEMBERED_LENGTH:
-            self[pretoken] = packed
-        return packed
+def split_texts(kinds: np.ndarray, texts: pa.Array) -> pa.ListArray:
+    """The lengths, in characters, of the matches of :data:`SPLIT_PATTERN` in each text.
 
+    All boundaries are found at once, which is several times faster than matching the pattern.
+    """
+    offsets = offsets_of(pc.utf8_length(texts).to_numpy())
+    codes = np.frombuffer("".join([*texts.to_pylist(), "\0" * MARGIN]).encode("utf-32-le"), np.uint32)
+    kind, starts_text = kinds.take(codes), np.zeros(len(codes), bool)
+    starts_text[offsets] = True
+    is_boundary = starts_text | (kind != np.roll(kind, 1))
 
-def encode_texts(ranks: dict[bytes, int], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each ``text`` by its ``ids``. The ``lengths`` of its pre-tokens are used if they are not null."""
-    known, split = _PackedIds(ranks), regex.compile(SPLIT_PATTERN).findall
+    # The last white space before a word stands alone, unless it is a plain space, which joins the word.
+    last_space = np.flatnonzero((kind[:-1] == _WHITE_SPACE) & is_boundary[1:] & ~starts_text[1:])
+    is_boundary[last_space], is_boundary[last_space + 1] = True, codes[last_space] != ord(" ")
 
-    def encode(text: str, lengths: list[int] | None) -> bytes:
-        if lengths is None:
-            pretokens = split(text, concurrent=False)
-        else:
-            pretokens = map(text.__getitem__, starmap(slice, pairwise(accumulate(lengths, initial=0))))
-        return b"".join(map(known.__getitem__, pretokens))
+    apostrophes = np.flatnonzero(is_boundary & (codes == ord("'")))
+    for ending in _CONTRACTIONS:
+        at = apostrophes
+        for step, letter in enumerate(ending, 1):
+            at = at[(codes[at + step] == ord(letter)) & ~starts_text[at + step]]
+        is_boundary[at + 1], is_boundary[at + 1 + len(ending)] = False, True
 
-    for batch in text_portions(batches):
-        packed = list(map(encode, batch["text"].to_pylist(), batch["lengths"].to_pylist()))
-        ids = list_array(np.frombuffer(b"".join(packed), np.int32), np.fromiter(map(len, packed), np.int64) // 4)
-        yield batch.drop_columns(["text", "lengths"]).append_column("ids", ids)
+    boundaries = np.flatnonzero(is_boundary)
+    return list_array(np.diff(boundaries), np.diff(np.searchsorted(boundaries, offsets)))
 
 
 def cut_chunks(size: int, overlap: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,39 +80,45 @@ def cut_chunks(size: int, overlap: int, batches: Iterable[pa.RecordBatch]) -> It
         yield owners.append_column("start", pa.array(starts)).append_column("text", pa.array(chunks))
 
 
-def split_chunks(size: int, overlap: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def split_chunks(
+    kinds: np.ndarray, size: int, overlap: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Add the ``lengths`` of each chunk's pre-tokens, and their boundaries in its overlaps, ``head`` and ``tail``.
 
     Boundaries count from the start of the document. Those within :data:`MARGIN` of a cut are left out.
     """
-    split = regex.compile(SPLIT_PATTERN).findall
     for batch in text_portions(batches):
-        added = {"lengths": [], "head": [], "tail": []}
-        for start, text in zip(batch["start"].to_pylist(), batch["text"].to_pylist()):
-            lengths = np.fromiter(map(len, split(text, concurrent=False)), np.int64)
-            boundaries = start + np.cumsum(lengths)
-            added["lengths"].append(lengths)
-            for name, cut in (("head", start), ("tail", start + size)):
-                added[name].append(boundaries[(boundaries >= cut + MARGIN) & (boundaries <= cut + overlap - MARGIN)])
-        for name, lists in added.items():
-            batch = batch.append_column(name, pa.array(lists, pa.list_(pa.int64())))
+        lengths = split_texts(kinds, batch["text"])
+        rows, ends = _rows_and_ends(lengths)
+        batch = batch.append_column("lengths", lengths)
+        for name, cut in (("head", 0), ("tail", size)):
+            inside = (ends >= cut + MARGIN) & (ends <= cut + overlap - MARGIN)
+            boundaries = batch["start"].to_numpy()[rows[inside]] + ends[inside]
+            batch = batch.append_column(name, list_array(boundaries, np.bincount(rows[inside], minlength=len(batch))))
         yield batch
 
 
-def trim_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut the ``text`` and ``lengths`` of each chunk down to the boundaries ``first`` and ``stop`` in it.
+def encode_texts(
+    ranks: dict[bytes, int], kinds: np.ndarray, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Give the ``ids`` of each ``text`` between its boundaries ``first`` and ``stop``, in place of those columns.
 
-    A text without ``lengths`` is split first.
+    ``lengths`` lists the pre-tokens of the text, or is null if it has not been split yet.
     """
-    split = regex.compile(SPLIT_PATTERN).findall
+    known = _PackedIds(ranks)
     for batch in text_portions(batches):
-        texts, kept = [], []
-        for text, lengths, first, stop in zip(*batch.select(["text", "lengths", "first", "stop"]).to_pydict().values()):
-            lengths = lengths or list(map(len, split(text, concurrent=False)))
-            texts.append(text[first:stop])
-            kept.append([own for own, end in zip(lengths, accumulate(lengths)) if first < end <= stop])
+        lengths = split_texts(kinds, batch["text"]) if batch["lengths"].null_count else batch["lengths"]
+        rows, ends = _rows_and_ends(lengths)
+        wanted = (ends > batch["first"].to_numpy()[rows]) & (ends <= batch["stop"].to_numpy()[rows])
+
+        data, _ = flatten_bytes(batch["text"])
+        character_starts = np.flatnonzero(np.append(data & 0xC0 != 0x80, True))
+        pieces = binary_array(data, character_starts[offsets_of(lengths.flatten().to_numpy())]).dictionary_encode()
+        packed = pa.array(map(known.__getitem__, pieces.dictionary.to_numpy(zero_copy_only=False)), pa.binary())
+        ids, offsets = flatten_bytes(packed.take(pieces.indices.filter(wanted)))
+        counts = np.diff(offsets[np.searchsorted(rows[wanted], np.arange(len(batch) + 1))]) // 4
         rest = batch.drop_columns(["text", "lengths", "first", "stop"])
-        yield rest.append_column("text", pa.array(texts)).append_column("lengths", pa.array(kept, pa.list_(pa.int64())))
+        yield rest.append_column("ids", list_array(ids.view(np.int32), counts))
 
 
 def decode_lists(tokens: pa.BinaryArray, lists: pa.ListArray) -> pa.Array:
@@ -113,3 +132,25 @@ def decode_lists(tokens: pa.BinaryArray, lists: pa.ListArray) -> pa.Array:
         is_whole = np.diff(np.searchsorted(np.flatnonzero(found.is_null()), ends)) == 0
         decoded.append(pc.if_else(pc.and_(is_whole, lists[part].is_valid()), binary_array(data, offsets[ends]), None))
     return pa.concat_arrays(decoded)
+
+
+class _PackedIds(dict):
+    """The ids of pre-tokens as 32-bit integers, merged on first use and remembered within bounds."""
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        # With a pattern that takes its whole input, the library does no more than merge one pre-token's bytes.
+        merger = tiktoken.Encoding("merges", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
+        self._merge = merger.encode_ordinary
+
+    def __missing__(self, pretoken: bytes) -> bytes:
+        packed = array("i", self._merge(pretoken.decode())).tobytes()
+        # What texts use often turns up early, so nothing is evicted.
+        if len(self) < _MAX_REMEMBERED and len(pretoken) <= _MAX_REMEMBERED_BYTES:
+            self[pretoken] = packed
+        return packed
+
+
+def _rows_and_ends(lengths: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """For each pre-token, the row of its text and where in that text it ends."""
+    counts, totals = pc.list_value_length(lengths).to_numpy(), offsets_of(lengths.flatten().to_numpy())
+    return owners_of(counts), totals[1:] - np.repeat(totals[offsets_of(counts)[:-1]], counts)

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmetrics import llm
+from gridmetrics.session import session_settings
+from gridmetrics.sources.scratch import materialize
 from gridmetrics.sources.tables import InputTable
 
 DOCUMENTS = InputTable("documents", "doc_id bigint, text string, lang string, source string, n_chars bigint")
@@ -134,9 +136,12 @@ FROM normalized WINDOW ranked AS (PARTITION BY content ORDER BY size DESC, doc_i
 def byte_bpe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of tokens of each document, with digests of its ids and of the bytes that they decode to."""
     ranks = llm.load_ranks(tokenizer_file(BYTE_RANKS))
-    return llm.encode_documents(DOCUMENTS.load(spark, data_dir), ranks).select(
+    digests = llm.encode_documents(DOCUMENTS.load(spark, data_dir), ranks).select(
         "doc_id",
         F.array_size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2(llm.decode_ids("ids", ranks), 256).alias("decoded_sha256"),
     )
+    # Encoder and decoder run side by side in each task, and a lazy result would feed both with large batches.
+    with session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}):
+        return materialize(digests)

@@ -1,10 +1,16 @@
 from pathlib import Path
 from random import Random
 
+import numpy as np
+import pyarrow as pa
 import pytest
+import regex
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from gridmetrics.llm import count_tokens, decode_ids, encode_documents
+from gridmetrics.llm.kernels.merges import SPLIT_PATTERN, character_kinds, encode_texts, split_texts
 from gridmetrics.llm.queries import PIECE_MODEL, tokenizer_file
 from tests.llm.brute_force import byte_bpe_ids, in_order, piece_counts
 from tests.llm.corpora import DOCS
@@ -29,6 +35,11 @@ def model_path():
     return tokenizer_file(PIECE_MODEL)
 
 
+@pytest.fixture(scope="module")
+def kinds():
+    return character_kinds()
+
+
 @pytest.mark.parametrize("max_common", [0, 100])
 def test_counts_are_the_models_whichever_way_a_pretoken_is_joined(spark, model_path, max_common):
     docs = jumbled_documents()
@@ -46,6 +57,23 @@ def test_a_model_that_rewrites_its_input_is_refused(no_docs, model_path, tmp_pat
         count_tokens(no_docs, str(tmp_path / "model"))
 
 
+@settings(database=None, deadline=None, max_examples=300)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.characters(max_codepoint=0x24F)).map("".join), max_size=4))
+def test_texts_are_split_as_by_the_pattern(kinds, texts):
+    expected = [list(map(len, regex.findall(SPLIT_PATTERN, text))) for text in texts]
+    assert split_texts(kinds, pa.array(texts, pa.string())).to_pylist() == expected
+
+
+def test_every_character_is_classed_as_the_library_does(kinds, ranks):
+    changes = np.flatnonzero(np.diff(kinds))
+    characters = [chr(code) for code in [*changes, *(changes + 1), *range(0xE000, 0x34000, 7)]]
+    docs = list(enumerate(f"{character}'s 1{character} \n\n{character}" for character in characters))
+    texts = pa.array([text for _, text in docs])
+    batch = {"text": texts, "lengths": split_texts(kinds, texts), "first": [0] * len(docs), "stop": [99] * len(docs)}
+    found = pa.Table.from_batches(encode_texts(ranks, kinds, [pa.record_batch(batch)]))
+    assert list(enumerate(found["ids"].to_pylist())) == byte_bpe_ids(docs, ranks)
+
+
 @pytest.mark.parametrize(("chunk", "overlap"), [(9, 8), (23, 12)])
 def test_ids_do_not_depend_on_where_texts_are_cut(spark, ranks, chunk, overlap):
     docs = jumbled_documents()
@@ -66,7 +94,8 @@ def test_bytes_that_are_not_utf8_are_replaced(spark, ranks):
 
 def test_decoding_gives_raw_bytes_and_null_for_unknown_ids(spark, ranks):
     half = ranks[b"\xc3"]
-    lists = frame(spark, "n int, ids array<int>", enumerate([[half], [], None, [half, None], [-1], [10**6], [half] * 2]))
+    cases = [[half], [], None, [half, None], [-1], [10**6], [half] * 2]
+    lists = frame(spark, "n int, ids array<int>", enumerate(cases))
     decoded = [value for _, value in tuples(lists.select("n", decode_ids("ids", ranks)))]
     assert decoded == [b"\xc3", b"", None, None, None, None, b"\xc3\xc3"]
 
