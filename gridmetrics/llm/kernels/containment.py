@@ -25,12 +25,13 @@ MATCHES = "array<struct<item_id: long, containment: double>>"
 # Small enough for a portion's hashes to stay in the processor's cache.
 _PORTION_BYTES = 1 << 18
 _MATCHES = pa.list_(pa.struct([("item_id", pa.int64()), ("containment", pa.float64())]))
-_FILTER_BITS = 22
+# A table of flags turns away most minima that no item has. It is no larger than needed, to stay in the cache too.
+_FILTER_SLOTS_PER_MINIMUM = 32
+_MAX_FILTER_BITS = 22
 # Up to this length, minima are found faster across many segments at once than along each.
 _MAX_STACKED_SEGMENT = 32
 # An odd multiplier (2^64 divided by the golden ratio) mixes low bits into high ones.
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_UNMIX = np.uint64(pow(int(_MIX), -1, 1 << 64))
 
 
 class ItemIndex:
@@ -41,7 +42,7 @@ class ItemIndex:
         self._ids = items["item_id"].to_pylist()
         self._items = _shingles(items["text"].combine_chunks(), width)
         sizes = np.array([len(set(self._items.of_text(item))) for item in range(len(items))], np.int64)
-        numbers, hashes = np.flatnonzero(sizes), _hashes(self._items)
+        numbers, hashes = np.flatnonzero(sizes), _hashes(self._items, width)
         segments = 1 << np.log2(sizes[numbers]).astype(np.int64)
         agreement = np.maximum(threshold * sizes[numbers], 1) / (sizes[numbers] + segments - 1)
         needed = np.ceil(np.log(miss_rate) / np.log(np.maximum(1 - agreement, miss_rate))).astype(np.int64)
@@ -49,7 +50,8 @@ class ItemIndex:
         signatures = np.array([np.minimum.reduceat(hashes * factor, self._items.first[numbers]) for factor in factors])
 
         self._partitions = []
-        self._maybe_indexed = np.zeros(1 << _FILTER_BITS, bool)
+        filter_bits = min((signatures.size * _FILTER_SLOTS_PER_MINIMUM).bit_length(), _MAX_FILTER_BITS)
+        self._maybe_indexed = np.zeros(1 << filter_bits, bool)
         for segment in np.unique(segments).tolist():
             members = segments == segment
             functions = needed[members].max()
@@ -57,7 +59,7 @@ class ItemIndex:
             order = np.argsort(minima)
             owners = np.tile(numbers[members], functions)
             self._partitions.append((segment, factors[:functions], minima[order], owners[order]))
-            self._maybe_indexed[_filter_slots(minima)] = True
+            self._maybe_indexed[self._filter_slots(minima)] = True
 
     def search(self, texts: pa.Array) -> pa.Array:
         """For each text, the items that it contains to at least the threshold, with that share."""
@@ -73,17 +75,26 @@ class ItemIndex:
 
     def _candidates(self, shingles: Shingles) -> set[tuple[int, int]]:
         """The pairs of a text and an item that agree on a minimum in some segment."""
-        hashes, found = _hashes(shingles), set()
+        hashes, found = _hashes(shingles, self._width), set()
         for segment, factors, indexed, owners in self._partitions:
             texts, starts, stops = split_ranges(shingles.first[:-1], shingles.first[1:], segment)
-            for minima in _segment_minima(hashes, starts, stops, factors):
-                hits = np.flatnonzero(self._maybe_indexed[_filter_slots(minima)])
-                first, after = (np.searchsorted(indexed, minima[hits], side) for side in ("left", "right"))
-                for hit in np.flatnonzero(first < after):
-                    text = int(texts[hits[hit]])
-                    found.update((text, item) for item in owners[first[hit] : after[hit]].tolist())
+            plausible = map(self._filtered, _segment_minima(hashes, starts, stops, factors))
+            places, minima = map(np.concatenate, zip(*plausible))
+            first = np.searchsorted(indexed, minima)
+            hits = np.flatnonzero(indexed.take(first, mode="clip") == minima)
+            after = np.searchsorted(indexed, minima[hits], "right")
+            for text, start, stop in set(zip(texts[places[hits]].tolist(), first[hits].tolist(), after.tolist())):
+                found.update((text, item) for item in owners[start:stop].tolist())
         return found
 
+    def _filtered(self, minima: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places and values of the minima that an item may have."""
+        places = self._maybe_indexed.take(self._filter_slots(minima)).nonzero()[0]
+        return places, minima[places]
+
+    def _filter_slots(self, minima: np.ndarray) -> np.ndarray:
+        return minima.view(np.int64) & len(self._maybe_indexed) - 1
+
 
 def search_texts(index: ItemIndex, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each ``text`` by its ``matches``."""
@@ -95,13 +106,35 @@ def _shingles(texts: pa.Array, width: int) -> Shingles:
     return Words(pc.utf8_lower(texts), LETTERS_AND_DIGITS).shingles(width)
 
 
-def _hashes(shingles: Shingles) -> np.ndarray:
-    """A polynomial hash of each shingle's bytes, taken from running sums over all of them."""
-    powers, inverses = (np.cumprod(np.broadcast_to(base, len(shingles.data) + 1)) for base in (_MIX, _UNMIX))
-    sums = np.cumsum(np.frombuffer(b"\0" + shingles.data, np.uint8) * powers)
-    aligned = (sums[shingles.stops] - sums[shingles.starts]) * inverses[shingles.starts]
-    mixed = (aligned ^ aligned >> 32) * _MIX
-    return mixed ^ mixed >> 32
+def _hashes(shingles: Shingles, width: int) -> np.ndarray:
+    """A polynomial hash of the hashes of each shingle's words. A short shingle repeats its last word."""
+    words, last = _word_hashes(shingles.data, shingles.word_starts), shingles.after - 1
+    hashes = np.zeros(len(last), np.uint64)
+    for place in range(width):
+        hashes += words.take(np.minimum(shingles.opening + place, last))
+        hashes *= _MIX
+    return _mixed(hashes)
+
+
+def _word_hashes(data: bytes, word_starts: np.ndarray) -> np.ndarray:
+    """For each word, the sum of the hashes of its blocks of eight bytes. Most words have only one."""
+    eights = np.ndarray(len(data), "<u8", data + bytes(8), strides=1)
+
+    def block_hashes(starts: np.ndarray, left: np.ndarray) -> np.ndarray:
+        beyond_word = (np.maximum(8 - left, 0) * 8).view(np.uint64)
+        return _mixed(_mixed(eights[starts] << beyond_word) + left.view(np.uint64))
+
+    starts, stops = word_starts[:-1], word_starts[1:] - 1
+    hashes = block_hashes(starts, stops - starts)
+    long = np.flatnonzero(stops - starts > 8)
+    owners, blocks, _ = split_ranges(starts[long] + 8, stops[long], 8)
+    np.add.at(hashes, long[owners], block_hashes(blocks, stops[long[owners]] - blocks))
+    return hashes
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    spread = (values ^ values >> 32) * _MIX
+    return spread ^ spread >> 32
 
 
 def _segment_minima(
@@ -114,7 +147,3 @@ def _segment_minima(
     # One column per segment. A text's last segment is filled up with copies of its last shingle.
     columns = hashes[np.minimum(starts + np.arange(longest)[:, None], stops - 1)]
     return ((columns * factor).min(axis=0) for factor in factors)
-
-
-def _filter_slots(minima: np.ndarray) -> np.ndarray:
-    return (minima >> 16).view(np.int64) & (1 << _FILTER_BITS) - 1

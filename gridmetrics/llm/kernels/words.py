@@ -28,20 +28,27 @@ LETTERS_AND_DIGITS = _alphabet(bytes(code for code in range(128) if not chr(code
 
 @dataclass(frozen=True)
 class Shingles:
-    """Shingle ``i`` is ``data[starts[i]:stops[i]]``, and text ``t`` has those from ``first[t]`` to ``first[t + 1]``."""
+    """Runs of the words that lie in ``data`` at ``word_starts``.
+
+    Shingle ``i`` has the words from ``opening[i]`` to ``after[i]``, and text ``t`` has the shingles from
+    ``first[t]`` to ``first[t + 1]``.
+    """
 
     data: bytes
-    starts: np.ndarray
-    stops: np.ndarray
+    word_starts: np.ndarray
+    opening: np.ndarray
+    after: np.ndarray
     first: np.ndarray
 
     def hashes(self) -> np.ndarray:
-        digests = map(xxhash.xxh64_intdigest, substrings(self.data, self.starts, self.stops), repeat(HASH_SEED))
-        return np.fromiter(digests, np.uint64, len(self.starts))
+        digests = map(xxhash.xxh64_intdigest, self._spelled(slice(None)), repeat(HASH_SEED))
+        return np.fromiter(digests, np.uint64, len(self.opening))
 
     def of_text(self, text: int) -> Iterator[bytes]:
-        own = slice(self.first[text], self.first[text + 1])
-        return substrings(self.data, self.starts[own], self.stops[own])
+        return self._spelled(slice(self.first[text], self.first[text + 1]))
+
+    def _spelled(self, some: slice) -> Iterator[bytes]:
+        return substrings(self.data, self.word_starts[self.opening[some]], self.word_starts[self.after[some]] - 1)
 
 
 class Words:
@@ -70,4 +77,4 @@ class Words:
         counts = np.maximum(n_words - width + 1, n_words > 0)
         opening = ragged_range(self.first[:-1], counts)
         after = np.minimum(opening + width, np.repeat(self.first[1:], counts))
-        return Shingles(self.data, self.starts[opening], self.starts[after] - 1, offsets_of(counts))
+        return Shingles(self.data, self.starts, opening, after, offsets_of(counts))

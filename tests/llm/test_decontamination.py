@@ -39,6 +39,13 @@ def test_items_of_all_sizes_are_found_in_pieces_in_long_documents(spark, block_b
     assert in_order(matches(found)) == expected
 
 
+def test_words_of_any_length_match_at_any_place(spark):
+    items = [(size, " ".join(letter * size for letter in "abcde")) for size in (1, 7, 8, 9, 16, 17, 5000)]
+    docs = [(size * 10 + shift, f"{'z' * shift} {text}{' z' * shift}") for size, text in items for shift in range(3)]
+    found = find_contamination(frame(spark, DOCS, docs), frame(spark, ITEMS, items))
+    assert in_order(matches(found)) == [(doc_id, [(doc_id // 10, 1.0)]) for doc_id, _ in docs]
+
+
 def test_awkward_rows(spark, awkward_docs, awkward_rows):
     texts = dict(awkward_rows)
     items = [(1, None), (2, "..."), (3, "Word!"), (None, texts[20][:200]), *[(4, texts[31])] * 2, (5, texts[41])]
