@@ -10,8 +10,10 @@ from gridmetrics.llm.kernels.arrays import substrings, text_portions
 from gridmetrics.llm.kernels.cuts import RANGES, range_columns
 from gridmetrics.llm.kernels.words import NON_SPACES, Words
 
-SPANS = f"{RANGES}, hash_high long, hash_low int, is_echo boolean"
+SPANS = f"{RANGES}, hash_high long, hash_low int, is_repeat boolean"
 
+# So many spans are compared with one another before the shuffle. They take about 17 MB.
+_SPANS_AT_ONCE = 1 << 19
 _FULL_STOPS = list(b".!?")
 _CLOSERS = list(b"\"')]")
 
@@ -19,25 +21,48 @@ _CLOSERS = list(b"\"')]")
 def hash_spans(
     sentences: int, min_bytes: int, long_bytes: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The byte range and a 96-bit hash of every span of sentences, and whether its own text has had it before."""
+    """The byte range and a 96-bit hash of every span of sentences, and whether it is already known to be a repeat."""
+    held, count = [], 0
     for batch in text_portions(batches):
-        words = Words(batch["text"], NON_SPACES)
-        opening = _opening_words(words)
-        row = np.searchsorted(words.first, opening, side="right") - 1
-        borders = np.append(words.starts[opening], len(words.data))
-        first, after = _spans(borders, np.searchsorted(row, row, side="right"), sentences, min_bytes, long_bytes)
-
-        digests = b"".join(map(xxhash.xxh3_128_digest, substrings(words.data, borders[first], borders[after])))
-        high, low = np.frombuffer(digests, "<i8").reshape(-1, 2).T
-        # A sentence owns the white space after it, up to the end of its text.
-        origins = np.append(words.origins[opening], len(words.source))
-        row = row[first]
-        text_start, text_stop = words.source_offsets[row], words.source_offsets[row + 1] - 1
-        starts, stops = origins[first] - text_start, np.minimum(origins[after], text_stop) - text_start
-        places = range_columns(batch["doc_id"].to_numpy()[row], batch["variant"].to_numpy()[row], starts, stops)
-        is_echo = np.ones(len(row), bool)
-        is_echo[np.unique(high + row, return_index=True)[1]] = False
-        yield pa.record_batch(places | {"hash_high": high.copy(), "hash_low": low.astype(np.int32), "is_echo": is_echo})
+        held.append(_hashed_spans(batch, sentences, min_bytes, long_bytes))
+        count += len(held[-1])
+        if count >= _SPANS_AT_ONCE:
+            yield _with_repeats(pa.concat_batches(held))
+            held, count = [], 0
+    if count:
+        yield _with_repeats(pa.concat_batches(held))
+
+
+def _hashed_spans(batch: pa.RecordBatch, sentences: int, min_bytes: int, long_bytes: int) -> pa.RecordBatch:
+    """The spans of some texts. One that its own text has had before ``is_echo``."""
+    words = Words(batch["text"], NON_SPACES)
+    opening = _opening_words(words)
+    row = np.searchsorted(words.first, opening, side="right") - 1
+    borders = np.append(words.starts[opening], len(words.data))
+    first, after = _spans(borders, np.searchsorted(row, row, side="right"), sentences, min_bytes, long_bytes)
+
+    digests = b"".join(map(xxhash.xxh3_128_digest, substrings(words.data, borders[first], borders[after])))
+    high, low = np.frombuffer(digests, "<i8").reshape(-1, 2).T
+    # A sentence owns the white space after it, up to the end of its text.
+    origins = np.append(words.origins[opening], len(words.source))
+    row = row[first]
+    text_start, text_stop = words.source_offsets[row], words.source_offsets[row + 1] - 1
+    starts, stops = origins[first] - text_start, np.minimum(origins[after], text_stop) - text_start
+    places = range_columns(batch["doc_id"].to_numpy()[row], batch["variant"].to_numpy()[row], starts, stops)
+    is_echo = np.ones(len(row), bool)
+    is_echo[np.unique(high + row, return_index=True)[1]] = False
+    return pa.record_batch(places | {"hash_high": high.copy(), "hash_low": low.astype(np.int32), "is_echo": is_echo})
+
+
+def _with_repeats(spans: pa.RecordBatch) -> pa.RecordBatch:
+    """Mark the echoes, and the spans that a document with a smaller id has among these, as ``is_repeat``."""
+    order = np.argsort(spans["hash_high"].to_numpy())
+    high, low, doc_ids = (spans[name].to_numpy()[order] for name in ("hash_high", "hash_low", "doc_id"))
+    groups = np.flatnonzero(np.concatenate([[True], (high[1:] != high[:-1]) | (low[1:] != low[:-1])]))
+    first_ids = np.repeat(np.minimum.reduceat(doc_ids, groups), np.diff(groups, append=len(order)))
+    is_repeat = spans["is_echo"].to_numpy(zero_copy_only=False, writable=True)
+    is_repeat[order[doc_ids > first_ids]] = True
+    return spans.drop_columns("is_echo").append_column("is_repeat", pa.array(is_repeat))
 
 
 def _opening_words(words: Words) -> np.ndarray:

@@ -2,20 +2,17 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridmetrics.llm.documents import KEY, cut_ranges, keyed_texts
 from gridmetrics.llm.kernels.sentences import SPANS, hash_spans
-from gridmetrics.operators.relational import lookup
-from gridmetrics.sources.scratch import materialize, release
+from gridmetrics.sources.scratch import materialize
 
 SENTENCES = 3
 MIN_BYTES = 50
 LONG_BYTES = 200
 
-_HASH = ("hash_high", "hash_low")
-
 
 def remove_repeated_sentences(
     docs: DataFrame, sentences: int = SENTENCES, min_bytes: int = MIN_BYTES, long_bytes: int = LONG_BYTES
@@ -31,8 +28,9 @@ def remove_repeated_sentences(
     sentences until it has ``min_bytes``; and fewer sentences are a span too if they have ``long_bytes``. Spans are
     compared by a 96-bit hash that ignores the case of A-Z and the kind and amount of white space.
 
-    First occurrences are a minimum that starts on the map side, and the join back salts hot hashes, so a span
-    may be in any share of the documents.
+    All spans of the corpus meet in one shuffle by hash. A task first marks the repeats among its own spans, and
+    those are salted by their document. So a span may be in any share of the documents: as in a partial aggregate,
+    its hash receives only the earliest holder from each batch of half a million spans.
 
     A null text is empty. Rows with the same ``doc_id`` are not earlier than one another, and a row without one is
     returned whole and removes nothing. Other columns are ignored, and no rows give no rows.
@@ -41,13 +39,11 @@ def remove_repeated_sentences(
         raise ValueError(f"sentences must be at least 1, got {sentences}")
     texts = keyed_texts(docs)
     named = texts.where(F.col("doc_id").isNotNull())
-    spans = materialize(named.mapInArrow(partial(hash_spans, sentences, min_bytes, long_bytes), SPANS))
+    spans = named.mapInArrow(partial(hash_spans, sentences, min_bytes, long_bytes), SPANS)
 
-    holders = spans.groupBy(*_HASH).agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-    repeated = materialize(holders.where(F.col("first_id") < F.col("last_id")).drop("last_id"))
-    is_later = F.col("is_echo") | (F.col("doc_id") > F.col("first_id"))
-    later = materialize(lookup(spans, repeated, _HASH).where(is_later).select(*KEY, "item"))
-    release(spans, repeated)
+    salt = F.when(F.col("is_repeat"), F.col("doc_id"))
+    met = spans.withColumn("first_id", F.min("doc_id").over(Window.partitionBy("hash_high", "hash_low", salt)))
+    later = met.where(F.col("is_repeat") | (F.col("doc_id") > F.col("first_id")))
 
-    cut = cut_ranges(texts, later)
+    cut = cut_ranges(texts, materialize(later.select(*KEY, "item")))
     return cut.select("doc_id", F.col("kept").cast("string").alias("text"), "n_bytes", "n_removed", "spans")

@@ -1,6 +1,9 @@
 from random import Random
 
+import pyarrow as pa
+
 from gridmetrics.llm import remove_repeated_sentences
+from gridmetrics.llm.kernels.sentences import hash_spans
 from tests.llm.brute_force import in_order, without_repeated_sentences
 from tests.llm.corpora import DOCS, prose, words
 from tests.support.frames import frame, tuples
@@ -38,5 +41,14 @@ def test_a_span_in_every_third_document(spark, no_broadcasts):
     assert cuts(found) == without_repeated_sentences(docs, sentences=2, min_bytes=0)
 
 
+def test_a_hot_span_leaves_each_batch_with_one_unmarked_holder():
+    ids = range(700_000, 0, -1)
+    docs = pa.record_batch({"doc_id": ids, "variant": [0] * len(ids), "text": ["The same again."] * len(ids)})
+    batches = [batch.to_pandas() for batch in hash_spans(1, 0, 200, [docs])]
+    assert len(batches) > 1 and sum(map(len, batches)) == len(ids)
+    for spans in batches:
+        assert spans.doc_id[~spans.is_repeat].tolist() == [spans.doc_id.min()]
+
+
 def test_no_rows(no_docs):
     assert remove_repeated_sentences(no_docs).collect() == []
