@@ -7,6 +7,7 @@ from gridmetrics.operators.grid.boards import pack_boards
 from gridmetrics.operators.grid.heat_maps import tile_pyramid
 from gridmetrics.operators.grid.rasters import pack_rows
 from gridmetrics.operators.grid.sketches import daily_coverage
+from gridmetrics.session import session_settings
 from gridmetrics.sources.tables import CELL_READINGS, GRIDS
 from gridmetrics.sources.versioned import VersionedTable
 
@@ -29,7 +30,14 @@ def export_rasters(spark: SparkSession, readings: str, grids: str, output: str)
 def export_pyramid(spark: SparkSession, readings: str, output: str, levels: int = 12) -> VersionedTable:
     """Store the heat maps at every zoom level, with one folder per level."""
     tiles = tile_pyramid(CELL_READINGS.read(spark, readings), levels)
-    return VersionedTable(spark, output).replace(tiles, partition_by=["level"])
+    settings = {
+        # Tiles take several times more memory while they are grouped than in the shuffle that sizes their task.
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+        # With a file open for every level, and one to spare, a task never holds its tiles to sort them by level.
+        "spark.sql.maxConcurrentOutputFileWriters": str(levels + 1),
+    }
+    with session_settings(spark, settings):
+        return VersionedTable(spark, output).replace(tiles, partition_by=["level"])
 
 
 def export_coverage(spark: SparkSession, readings: str, output: str) -> VersionedTable:

@@ -1,11 +1,12 @@
 """Operators on the values of sparse grids: peaks, hole filling, smoothing and zoom levels."""
 
-from functools import partial
+from functools import partial, reduce
 from itertools import product
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridmetrics.functions.arrays import integer_array
 from gridmetrics.functions.coordinates import PATCH_SIDE
 from gridmetrics.functions.numbers import add_up, quotient
 from gridmetrics.kernels import box_sums
@@ -24,6 +25,8 @@ DENSE_TILE_SIZE = 16
 # Sums grow ninefold with each pass of smoothing and must stay within 64 bits.
 MAX_SMOOTHING_PASSES = 19
 
+# At this level of the pyramid, a tile is a patch.
+_PATCH_LEVEL = PATCH_SIDE.bit_length() - 1
 # The pyramid's tiles up to this level are rolled up inside one task.
 _LOCAL_LEVELS = 6
 
@@ -77,36 +80,47 @@ def smooth(readings: DataFrame, passes: int, extents: Extents = None) -> DataFra
 def tile_pyramid(readings: DataFrame, levels: int) -> DataFrame:
     """Count, sum and maximum of the cell values in tiles of ``2 ** level`` a side, for ``1..levels``.
 
-    Once the patches are partitioned by zone, the many small tiles within a zone need no shuffle of their
-    own, and the higher levels start from one row per zone.
+    Most tiles are no larger than a patch, and are read off its row without being grouped. Once the patches'
+    totals are partitioned by zone, the tiles within a zone need no shuffle of their own, and the higher
+    levels start from one row per zone.
     """
     if not 1 <= levels <= 62:
         raise ValueError(f"levels must be in 1..62, got {levels}")
-    zone = [*GRID, "zone_r", "zone_c"]
-    row, col, slot = F.col("top") - 1, F.col("left") - 1, F.col("slot")
-    corners = [PATCH_SIDE * down + across for down, across in product(range(0, PATCH_SIDE, 2), repeat=2)]
-    quad = [F.get("values", slot + (PATCH_SIDE * dr + dc)) for dr, dc in product((0, 1), repeat=2)]
-    finest = (
-        pack_values(readings)
-        .withColumns({"zone_r": F.shiftright(row, _LOCAL_LEVELS), "zone_c": F.shiftright(col, _LOCAL_LEVELS)})
+    patches, zone = pack_values(readings), [*GRID, "zone_r", "zone_c"]
+    totals = (
+        _cut_patches(patches, _PATCH_LEVEL)
+        .withColumns({f"zone_{axis}": F.shiftright(f"tile_{axis}", _LOCAL_LEVELS - _PATCH_LEVEL) for axis in "rc"})
         .repartition(*zone)
-        .withColumn("slot", F.explode(F.lit(corners)))
-        .where(F.coalesce(*quad).isNotNull())
+    )
+    parts = [_cut_patches(patches, level) for level in range(1, min(levels + 1, _PATCH_LEVEL))]
+    if levels >= _PATCH_LEVEL:
+        parts.append(totals)
+    if levels > _PATCH_LEVEL:
+        parts.append(_zoom_out(totals, zone, _PATCH_LEVEL + 1, min(levels, _LOCAL_LEVELS)))
+    if levels > _LOCAL_LEVELS:
+        zones = _zoom_out(totals, zone, _LOCAL_LEVELS, _LOCAL_LEVELS)
+        parts.append(_zoom_out(zones, GRID, _LOCAL_LEVELS + 1, levels))
+    return reduce(DataFrame.unionByName, (part.drop("zone_r", "zone_c") for part in parts))
+
+
+def _cut_patches(patches: DataFrame, level: int) -> DataFrame:
+    """The tiles of a level at which each of them lies within one patch."""
+    side, slot = 2**level, F.col("slot")
+    corners = (PATCH_SIDE * down + across for down, across in product(range(0, PATCH_SIDE, side), repeat=2))
+    values = [F.get("values", slot + (PATCH_SIDE * dr + dc)) for dr, dc in product(range(side), repeat=2)]
+    return (
+        patches.withColumn("slot", F.explode(integer_array(corners)))
+        .where(F.coalesce(*values).isNotNull())
         .select(
-            *zone,
-            F.lit(1).alias("level"),
-            F.shiftright(row + quotient(slot, PATCH_SIDE), 1).alias("tile_r"),
-            F.shiftright(col + slot % PATCH_SIDE, 1).alias("tile_c"),
-            add_up(value.isNotNull().cast("long") for value in quad).alias("n_cells"),
-            add_up(map(F.zeroifnull, quad)).alias("total_v"),
-            F.greatest(*quad).alias("max_v"),
+            *GRID,
+            F.lit(level).alias("level"),
+            F.shiftright(F.col("top") - 1 + quotient(slot, PATCH_SIDE), level).alias("tile_r"),
+            F.shiftright(F.col("left") - 1 + slot % PATCH_SIDE, level).alias("tile_c"),
+            add_up(value.isNotNull().cast("long") for value in values).alias("n_cells"),
+            add_up(map(F.zeroifnull, values)).alias("total_v"),
+            F.greatest(*values).alias("max_v"),
         )
     )
-    pyramid = _zoom_out(finest, zone, 1, min(levels, _LOCAL_LEVELS)).drop("zone_r", "zone_c")
-    if levels > _LOCAL_LEVELS:
-        zones = _zoom_out(finest, zone, _LOCAL_LEVELS, _LOCAL_LEVELS)
-        pyramid = pyramid.unionByName(_zoom_out(zones, GRID, _LOCAL_LEVELS + 1, levels))
-    return pyramid
 
 
 def _zoom_out(tiles: DataFrame, by: list[str], first: int, last: int) -> DataFrame:

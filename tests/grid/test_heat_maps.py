@@ -1,11 +1,11 @@
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import product
 
 import pytest
 from pyspark.errors import PySparkException
 
 from gridmetrics.operators.grid.extents import Extent
-from gridmetrics.operators.grid.heat_maps import KERNEL_TILE_SIZE, fill_gaps, hot_spots, smooth
+from gridmetrics.operators.grid.heat_maps import KERNEL_TILE_SIZE, fill_gaps, hot_spots, smooth, tile_pyramid
 from gridmetrics.operators.grid.tiles import Tiling
 from tests.support.brute_force import around, scatter, within
 from tests.support.frames import cells_frame, tuples
@@ -46,6 +46,17 @@ def test_smoothing_refuses_to_overflow(spark):
         smooth(cells_frame(spark, {"g": {(1, 1): 2**60}}), passes=3).collect()
 
 
+@pytest.mark.parametrize("levels", [1, 2, 3, 7])
+def test_a_pyramid_has_every_tile_up_to_its_last_level(spark, levels):
+    values = {(r, c): (r * c) % 7 - 5 for r, c in scatter(11, range(-70, 70), range(-9, 9), 0.2)}
+    tiles = defaultdict(list)
+    for ((r, c), value), level in product(values.items(), range(1, levels + 1)):
+        tiles[level, (r - 1) // 2**level, (c - 1) // 2**level].append(value)
+    assert tuples(tile_pyramid(cells_frame(spark, {"g": values}), levels)) == sorted(
+        ("g", *tile, len(found), sum(found), max(found)) for tile, found in tiles.items()
+    )
+
+
 def test_holes_are_filled_wherever_their_four_neighbours_lie(spark):
     holes = list(product((16, 17, 20), repeat=2))
     halves = {f"{hole} {half}": (hole, sorted(around(hole))[half : half + 4]) for hole in holes for half in (0, 4)}

@@ -7,6 +7,7 @@ from io import StringIO
 import pytest
 
 from gridmetrics.operators.grid.boards import unpack_boards
+from gridmetrics.operators.grid.heat_maps import tile_pyramid
 from gridmetrics.operators.grid.passes import PASSES_PER_LEG, neighborhood_filter
 from gridmetrics.operators.grid.rules import STANDARD_RULE
 from gridmetrics.operators.telemetry.requests import read_payloads, route_requests, validate_requests
@@ -55,6 +56,11 @@ def test_a_whole_leg_of_passes_shuffles_no_more_than_one_pass(spark, sample_dir)
         assert nodes(neighborhood_filter(readings, STANDARD_RULE, passes=passes)).count("Exchange") == 2
 
 
+def test_the_finest_zoom_levels_group_nothing_but_patches(spark, awkward_dir):
+    plan = explained(tile_pyramid(CELL_READINGS.load(spark, awkward_dir), levels=2))
+    assert set(re.findall(r"Keys \[\d+\]: (.*)", re.sub(r"#\w+", "", plan))) == {"[grid_id, top, left]"}
+
+
 def test_columns_and_filters_reach_a_single_scan(spark, sample_dir):
     plan = explained(layers.intersect_cells(spark, sample_dir))
     assert "In(layer, [base,overlay])" in plan
