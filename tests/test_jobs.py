@@ -110,6 +110,14 @@ def test_sweep_runs_every_boards_own_passes_on_tasks_that_follow_the_volume(spar
     ]
 
 
+def test_sweep_fills_the_tasks_of_its_lowest_degree_of_parallelism(spark, tmp_path):
+    source = write_table(tables.BOARDS, tmp_path, [(number, 3, 4, buffer(GLIDER, 8)) for number in range(12)])
+    sweep_engines(spark, source, str(tmp_path / "metrics"), parallelisms=[6, 3], entries_per_task=200)
+    assert tuples(read_metrics(spark, str(tmp_path / "metrics")).select("engine", "cpus")) == [
+        (engine, tasks) for engine in ("apache_spark", "c_mpi_omp") for tasks in (6, 12)
+    ]
+
+
 def test_each_engine_can_go_on_from_its_own_output(spark, tmp_path):
     boards = write_table(tables.BOARDS, tmp_path, [(1, 3, 4, buffer(GLIDER, 8)), (2, 3, 4, [])])
     cells, metrics = write_cells(tables.CELL_READINGS, tmp_path, GLIDER), str(tmp_path / "metrics")
