@@ -13,7 +13,7 @@ from gridmetrics.sources.files import Location, appender
 class Ledger:
     """An append-only table. Any Parquet reader can read it; it expects one writer at a time.
 
-    ``partition_by`` is a part of the key, usually a day, and an append looks only at the partitions that it
+    If ``partition_by`` is a part of the key, usually a day, an append looks only at the partitions that it
     touches. ``shelve_by`` names a column that sorts the rows into outer folders above the partitions.
     """
 
@@ -43,7 +43,8 @@ class Ledger:
         """
         rows = rows.select(*self._columns())
         if Location(self.spark, self.path).exists():
-            stored = self.read_touched_by(rows if source is None else source) if self.partition_by else self.read()
+            can_prune = self.partition_by in self.key
+            stored = self.read_touched_by(rows if source is None else source) if can_prune else self.read()
             rows = rows.join(stored, list(self.key), "left_anti")
         folders = [name for name in (self.shelve_by, self.partition_by) if name]
         if folders:
