Keep the state of stream_cell_edits per tile, not per position

Symptom: stream_cell_edits shuffled 54 MB to apply 4 MB of edits.
Evidence: Every edit was copied to nine positions, each with a state row of its own, so 357,000 edits became 1,552,486 shuffled rows.
Fix: One state row now holds the latest edits of a 4 x 4 tile and its halo, so an edit goes to one to four rows. A batch rewrites all edited cells of the tiles it touches. The state layout is new, so an existing stream needs a new progress folder and reads its feed again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 498 -> 411 s, shuffle 0.65 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 369 -> 117 MB; at 6 GB of input CPU 1691 -> 902 s, shuffle 3.89 -> 1.03 GB, spill 2.05 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 34 -> 18 s, peak JVM execution memory of a task 1778 -> 470 MB; with hot keys, at 1 GB of input CPU 452 -> 499 s, shuffle 0.66 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 369 -> 117 MB.

@@ -1,11 +1,19 @@
 """Corrections to cells: ``set`` and ``clear`` edits, of which the latest per position wins."""
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridmetrics.functions.coordinates import NEIGHBOR_STEPS, step_array
+from gridmetrics.functions.coordinates import step_array
 from gridmetrics.functions.numbers import add_up, all_present
-from gridmetrics.operators.grid.keys import CELL, GRID
+from gridmetrics.operators.grid.keys import CELL, TILE
+from gridmetrics.operators.grid.stencils import neighbor_values, own_value
+from gridmetrics.operators.grid.tiles import Tiling
+
+# Larger tiles copy fewer edits into halos, but an edit then rewrites more state and more stored rows.
+# A stream cannot resume from progress that was recorded with another size.
+EDIT_TILE_SIZE = 4
 
 
 def edit_problem() -> Column:
@@ -26,20 +34,23 @@ def winning_edits(edits: DataFrame) -> DataFrame:
 def edited_neighborhoods(edits: DataFrame) -> DataFrame:
     """Every edited position with ``cleared``, its value ``v`` and its ``n`` set neighbours.
 
-    Each edit is offered to the nine positions that it affects, and each of those remembers the latest
-    edit from every direction. As one aggregation this works on a stream, where a batch then costs in
-    proportion to its own edits and not to the size of the grids.
+    Each small tile remembers the latest edit of its own positions and of its halo, so an edit goes to
+    between one and four tiles. As one aggregation this works on a stream, where a batch then yields the
+    edited positions of the tiles that it touches, whatever the size of the grids.
     """
-    directions = [(0, 0), *NEIGHBOR_STEPS]
-    own, *around = (F.max(F.when(F.col("direction") == number, F.col("edit"))) for number in range(len(directions)))
+    tiling = Tiling(EDIT_TILE_SIZE, halo=1)
+    placed = tiling.place(edits.where(edit_problem().isNull()).withColumn("edit", _ranked_edit()))
+    latest = (F.max(F.when(F.col("slot") == slot, F.col("edit"))) for slot in range(tiling.window**2))
+    own, around = own_value(), neighbor_values(tiling)
     set_around = add_up(F.coalesce((~edit["cleared"]).cast("long"), F.lit(0)) for edit in around)
     return (
-        edits.where(edit_problem().isNull())
-        .withColumn("edit", _ranked_edit())
-        .select(*CELL, "edit", F.posexplode(step_array(directions)).alias("direction", "step"))
-        .groupBy(*GRID, (F.col("r") + F.col("step.dr")).alias("r"), (F.col("c") + F.col("step.dc")).alias("c"))
-        .agg(own["cleared"].alias("cleared"), own["v"].alias("v"), set_around.alias("n"))
-        .where(F.col("cleared").isNotNull())
+        placed.groupBy(*TILE)
+        .agg(F.array(*latest).alias("values"))
+        .select("*", F.inline(step_array([*product(range(tiling.size), repeat=2)])))
+        .withColumns({"r": F.col("tile_top") + F.col("dr"), "c": F.col("tile_left") + F.col("dc")})
+        .withColumn("slot", tiling.slot())
+        .where(own.isNotNull())
+        .select(*CELL, own["cleared"].alias("cleared"), own["v"].alias("v"), set_around.alias("n"))
     )
 
 

@@ -2,6 +2,7 @@
 
 from datetime import UTC, datetime
 from functools import partial
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
@@ -19,6 +20,7 @@ from gridmetrics.sources.ledger import Ledger
 from gridmetrics.sources.versioned import VersionedTable
 from gridmetrics.streaming import dashboard, grids, metrics, requests, windows
 from gridmetrics.streaming.runner import Pace, start
+from tests.support.brute_force import around, scatter
 from tests.support.failures import crash_after
 from tests.support.files import as_arrow, deliver, instalments, run_sql, write_table
 from tests.support.frames import assert_same_rows, frame, tuples
@@ -121,6 +123,40 @@ def test_cell_edits(spark, awkward_dir, inbox, table, progress):
     assert_same_rows(read_cell_table(spark, table), run_sql(plans.STREAM_CELL_EDITS_SQL, awkward_dir))
 
 
+def test_edits_keep_state_per_tile_and_not_per_position(spark, inbox, table, progress):
+    square = product(range(2, 12), repeat=2)
+    edits = [(number, "g", *cell, "set", 1, at(12, 0)) for number, cell in enumerate(square)]
+    deliver(as_arrow(tables.CELL_EDITS, edits), inbox)
+    query = grids.maintain_edited_grids(spark, str(inbox), table, progress)
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numRowsUpdated == 9
+
+
+def test_odd_and_late_edits_leave_counts_right_across_seams(spark, inbox, table, progress):
+    low, high = -(2**31), 2**31 - 1
+    cells = scatter(1, range(-6, 8), range(-6, 8), 0.8) | {(low, high), (low + 1, high - 1), (high, low)}
+    cleared = scatter(2, range(-6, 8), range(-6, 8), 0.3)
+    sets = [(number, "g", *cell, "set", None, at(12, 0)) for number, cell in enumerate(cells)]
+    tying_clears = [(1000 + number, "g", *cell, "clear", None, at(12, 0)) for number, cell in enumerate(cleared)]
+    late_sets = [(2000 + number, "g", *cell, "set", 7, at(11, 0)) for number, cell in enumerate(cells | cleared)]
+    unusable = [
+        (3000, None, 1, 1, "set", 9, at(13, 0)),
+        (3001, "g", None, 1, "set", 9, at(13, 0)),
+        (3002, "g", 1, None, "set", 9, at(13, 0)),
+        (3003, "g", 1, 1, None, 9, at(13, 0)),
+        (3004, "g", 1, 1, "SET", 9, at(13, 0)),
+        (3005, "g", 8, 1, "set", 9, None),
+    ]
+    for edits, left in [([], set()), (sets + sets + unusable, cells), (tying_clears, cells - cleared)]:
+        deliver(as_arrow(tables.CELL_EDITS, edits), inbox)
+        grids.maintain_edited_grids(spark, str(inbox), table, progress).awaitTermination()
+        expected = sorted(("g", *cell, 0, len(around(cell) & left)) for cell in left)
+        assert tuples(read_cell_table(spark, table)) == expected
+    deliver(as_arrow(tables.CELL_EDITS, late_sets + sets), inbox)
+    grids.maintain_edited_grids(spark, str(inbox), table, progress).awaitTermination()
+    assert tuples(read_cell_table(spark, table)) == expected
+
+
 def test_run_summary(spark, awkward_dir, inbox, table, progress):
     job = partial(metrics.maintain_run_summary, spark, str(inbox), table, progress)
     feed_with_restarts(job, {inbox: rows_of(tables.RUN_METRICS, awkward_dir)})
