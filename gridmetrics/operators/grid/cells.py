Shuffle the readings of grid_input_audit once, by grid

Symptom: grid_input_audit shuffled 204 MB to audit 55 MB of readings.
Evidence: Dealing rows by all six columns scattered each grid over every task. That shuffle took 197 MB, its map-side table held 117 MB a task to drop 1.5% of the rows, and 215,017 partial totals followed for 20,202 grids. With a catalogue too large to broadcast, the plan shuffled every row again to find its extent.
Fix: Deal the readings by grid, then compare them, look up extents and add them up where they land. A sample picks the large grids, which are cut into parts, and the hot rows, which are still combined first; it never affects the result.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 397 -> 496 s, shuffle 2.20 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 1.11 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 872 -> 705 MB; at 6 GB of input CPU 2386 -> 1470 s, shuffle 15.02 -> 8.57 GB, spill 0.12 -> 0.00 GB, read 3.35 -> 6.65 GB, longest task 38 -> 15 s, peak JVM execution memory of a task 885 -> 738 MB; with hot keys, at 1 GB of input CPU 594 -> 384 s, shuffle 2.15 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 1.10 GB, longest task 34 -> 10 s, peak JVM execution memory of a task 872 -> 705 MB.

@@ -9,8 +9,9 @@ from gridmetrics.functions.bitmaps import total_bits
 from gridmetrics.functions.coordinates import cell_index
 from gridmetrics.functions.numbers import all_present, floor_div
 from gridmetrics.functions.times import HOUR_US, micros_between
+from gridmetrics.operators.copies import KeyParts
 from gridmetrics.operators.grid.blocks import blocks_in_extent, pack_blocks, unpack_blocks
-from gridmetrics.operators.grid.extents import Extents, position_exists, with_extent
+from gridmetrics.operators.grid.extents import Extents, position_exists, with_extent, with_extent_in_place
 from gridmetrics.operators.grid.keys import CELL, GRID
 from gridmetrics.operators.grid.patches import pack_values, unpack_values
 
@@ -76,7 +77,8 @@ def audit_readings(readings: DataFrame, grids: DataFrame) -> DataFrame:
     """Check readings against the catalogue, with one row for each grid that either of them names.
 
     Counts rows that are exact repeats, that lack a coordinate or that lie outside the extent, and gives
-    the bounding box of all complete positions.
+    the bounding box of all complete positions. The readings are shuffled once, by grid or by part of a
+    large grid, and are compared, checked and added up where they land.
     """
     copies = F.col("copies")
     placed = all_present("r", "c")
@@ -91,9 +93,9 @@ def audit_readings(readings: DataFrame, grids: DataFrame) -> DataFrame:
         for axis in ("r", "c")
         for extreme in (F.min, F.max)
     }
-    distinct_rows = readings.where(all_present(*GRID)).groupBy(*readings.columns).agg(F.count("*").alias("copies"))
+    parts = KeyParts(readings.where(all_present(*GRID)), GRID)
     observed = (
-        with_extent(distinct_rows, grids, readings)
+        with_extent_in_place(parts.count_copies(), grids, parts.parts_of(grids))
         .groupBy(*GRID)
         .agg(*(value.alias(name) for name, value in (counts | bounds).items()))
     )

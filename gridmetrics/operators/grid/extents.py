@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridmetrics.functions import bitmaps
 from gridmetrics.functions.numbers import all_present
 from gridmetrics.operators.grid.keys import GRID
-from gridmetrics.operators.relational import lookup
+from gridmetrics.operators.relational import fits_broadcast, lookup
 
 # Stands for "no edge" in kernels: beyond any coordinate, yet safe to subtract one from.
 _ENDLESS = 1 << 62
@@ -37,6 +37,18 @@ def with_extent(rows: DataFrame, extents: Extents, source: DataFrame | None = No
     return rows.withColumns({"height": F.lit(height).cast("int"), "width": F.lit(width).cast("int")})
 
 
+def with_extent_in_place(rows: DataFrame, extents: Extents, keys: DataFrame) -> DataFrame:
+    """Like :func:`with_extent`, for rows that are partitioned by the columns of ``keys`` and are not to move again.
+
+    A catalogue that is too large to broadcast is looked up for the distinct ``keys``, which then come to
+    the rows. They must include the key of every row of a listed grid.
+    """
+    if not isinstance(extents, DataFrame) or fits_broadcast(extents.select(*GRID, "height", "width")):
+        return with_extent(rows, extents)
+    sized = with_extent(keys.distinct(), extents, keys).where(is_bounded())
+    return rows.join(sized.hint("shuffle_hash"), keys.columns, "left")
+
+
 def with_edges(rows: DataFrame) -> DataFrame:
     """Restate ``height`` and ``width`` for a kernel, without nulls: ``first``, ``last_r``, ``last_c``."""
     edges = {

@@ -1,11 +1,13 @@
 from datetime import UTC, date, datetime
 from itertools import combinations, product
 
+import pytest
 from pyspark.sql import functions as F
 
 from gridmetrics.operators.grid import bands, boards, cells, layers, rasters, sketches
 from gridmetrics.operators.grid.extents import Extent
 from gridmetrics.operators.grid.rules import STANDARD_RULE
+from gridmetrics.session import session_settings
 from gridmetrics.sources.scratch import materialize
 from gridmetrics.sources.tables import CELL_READINGS, GRIDS
 from tests.support.brute_force import GLIDER, moved, run_passes, scatter
@@ -23,6 +25,25 @@ def test_index_leaves_room_for_a_border(spark):
     assert tuples(indexed) == [("g", 1, 2, 12), ("g", 8, 8, 88)]
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_the_audit_counts_odd_rows_of_large_and_small_grids(spark, broadcast_limit):
+    noon = datetime(2026, 2, 2, 12, tzinfo=UTC)
+    large = [("large", r, c, 1, "base", noon) for r, c in product(range(100), repeat=2)]
+    stuck = [("large", 200, 1)] * 30000
+    odd = [("odd", 1, 1, None, layer) for layer in (None, None, "", "base", "base ")]
+    odd += [("odd",), ("odd",), ("odd", 9, None), ("odd", None, 9), ("odd", 1, 1, 0), ("ODD", -3, 4), (None, 1, 1)]
+    readings = frame(spark, CELL_READINGS.schema, large + stuck + odd + large[-300:])
+    grids = frame(spark, GRIDS.schema, [("large", 99, 99), ("odd", 0, 5), ("unused", 2, None)])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        assert tuples(cells.audit_readings(readings, grids)) == [
+            ("ODD", False, 1, 0, 0, 0, -3, -3, 4, 4),
+            ("large", True, 40300, 29999 + 300, 0, 199 + 30000 + 3, 0, 200, 0, 99),
+            ("odd", True, 10, 2, 4, 6, 1, 1, 1, 1),
+            ("unused", True, 0, 0, 0, 0, None, None, None, None),
+        ]
+        assert tuples(cells.audit_readings(readings.limit(0), grids).select("listed", "readings")) == [(True, 0)] * 3
+
+
 def test_last_band_takes_the_remainder(spark):
     column = cells_frame(spark, {"g": {(r, 1): r for r in range(1, 9)}})
     stats = bands.band_stats(column, frame(spark, GRIDS.schema, [("g", 8, 1, 3)]))

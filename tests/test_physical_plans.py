@@ -26,6 +26,11 @@ def nodes(result) -> list[str]:
     return re.findall(r"^\(\d+\) (\w+)", explained(result), re.MULTILINE)
 
 
+def shuffled_columns(result) -> list[set[str]]:
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", explained(result))
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
 def unpacked_boards(spark, data_dir):
     return unpack_boards(BOARDS.load(spark, data_dir))
 
@@ -74,6 +79,15 @@ def test_the_catalogue_is_broadcast_only_while_it_is_small(spark, sample_dir):
     assert "Broadcast" not in plan and "_salt" in plan
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_the_audit_shuffles_readings_once_and_by_grid(spark, awkward_dir, broadcast_limit):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        audit = cells.grid_input_audit(spark, awkward_dir)
+        plan = re.sub(r"#\w+", "", explained(audit))
+    assert sum("r" in columns for columns in shuffled_columns(audit)) == 1
+    assert "hashpartitioning(grid_id, pmod(" in plan
+
+
 def test_filtering_parsed_lines_does_not_parse_them_again(spark, sample_dir):
     parsed = metrics.read_metrics(spark, sample_dir)
     assert explained(parsed.where("valid")).count("from_json") == explained(parsed).count("from_json")
