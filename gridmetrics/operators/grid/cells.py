@@ -12,8 +12,10 @@ from gridmetrics.functions.times import HOUR_US, micros_between
 from gridmetrics.operators.copies import KeyParts
 from gridmetrics.operators.grid.blocks import blocks_in_extent, pack_blocks, unpack_blocks
 from gridmetrics.operators.grid.extents import Extents, position_exists, with_extent, with_extent_in_place
-from gridmetrics.operators.grid.keys import CELL, GRID
+from gridmetrics.operators.grid.keys import CELL, GRID, TILE, TILE_CORNER, ZONE_CORNER
 from gridmetrics.operators.grid.patches import pack_values, unpack_values
+from gridmetrics.operators.grid.tiles import Tiling
+from gridmetrics.session import shuffle_partitions
 
 # Beyond this magnitude a double no longer tells adjacent bins apart reliably.
 MAX_BINNED_VALUE = 1e15
@@ -36,13 +38,28 @@ def bin_cells(readings: DataFrame, *more: Column) -> DataFrame:
     return readings.where(all_present(*CELL)).groupBy(*CELL).agg(F.count("*").alias("readings"), total, *more)
 
 
-def cell_values(readings: DataFrame, extents: Extents = None) -> DataFrame:
+def cell_values(readings: DataFrame, extents: Extents = None, zones: Tiling | None = None) -> DataFrame:
     """One row ``grid_id, r, c, v`` per occupied cell that exists on its grid.
 
     This is :func:`clip` of :func:`bin_cells`, but it shuffles and looks up patches and not single cells.
+    With ``zones``, large tiles of whole patches, a cell comes once for every zone that holds it, halo included.
+    It then has its zone's corner and a hash ``zone``, and the rows are partitioned by grid and ``zone``.
     """
-    cells = unpack_values(with_extent(pack_values(readings), extents, readings))
-    return cells.where(position_exists()).drop("height", "width")
+    patches = pack_values(readings)
+    sized = _deal_to_zones(patches, zones, extents, readings) if zones else with_extent(patches, extents, readings)
+    return unpack_values(sized).where(position_exists()).drop("height", "width")
+
+
+def _deal_to_zones(patches: DataFrame, zones: Tiling, extents: Extents, readings: DataFrame) -> DataFrame:
+    """The patches of ``readings`` in their zones, with their grids' extents.
+
+    Patches expand into many cells, so adaptive execution is kept from merging partitions by their size.
+    """
+    zone, partitions = F.xxhash64(*TILE), shuffle_partitions(patches.sparkSession)
+    dealt = zones.spread(patches, "top", "left").repartition(partitions, *GRID, zone).withColumn("zone", zone)
+    occupied = zones.spread(readings.where(all_present(*CELL))).select(*GRID, zone.alias("zone"))
+    sized = with_extent_in_place(dealt, extents, occupied, source=readings)
+    return sized.withColumnsRenamed(dict(zip(TILE_CORNER, ZONE_CORNER)))
 
 
 def events_to_readings(
@@ -95,7 +112,7 @@ def audit_readings(readings: DataFrame, grids: DataFrame) -> DataFrame:
     }
     parts = KeyParts(readings.where(all_present(*GRID)), GRID)
     observed = (
-        with_extent_in_place(parts.count_copies(), grids, parts.parts_of(grids))
+        with_extent_in_place(parts.count_copies(), grids, parts.parts_of(grids), source=grids)
         .groupBy(*GRID)
         .agg(*(value.alias(name) for name, value in (counts | bounds).items()))
     )

@@ -21,6 +21,8 @@ from gridmetrics.operators.relational import collect_items
 # Kernels skip a tile's empty space, so their tiles can be large. A tile that is laid out in full is small.
 KERNEL_TILE_SIZE = 256
 DENSE_TILE_SIZE = 16
+# Small tiles are cut from larger zones after the shuffle, so that few patches are copied into halos.
+ZONE_SIZE = 8 * DENSE_TILE_SIZE
 
 # Sums grow ninefold with each pass of smoothing and must stay within 64 bits.
 MAX_SMOOTHING_PASSES = 19
@@ -48,11 +50,12 @@ def fill_gaps(readings: DataFrame, min_neighbors: int, extents: Extents = None)
     """The cells, plus the holes with at least ``min_neighbors`` (4..8) cells around, ``filled`` with their mean."""
     if not 4 <= min_neighbors <= 8:
         raise ValueError(f"min_neighbors must be in 4..8, got {min_neighbors}")
-    tiling, slot = Tiling(DENSE_TILE_SIZE, halo=1), F.col("slot")
+    zones = Tiling.around_origin(ZONE_SIZE, halo=1, unit=PATCH_SIDE)
+    tiling, slot = Tiling(DENSE_TILE_SIZE, halo=1, origin=zones.origin), F.col("slot")
     own, around = own_value(), neighbor_values(tiling)
     n = add_up(value.isNotNull().cast("int") for value in around)
     mean = add_up(map(F.zeroifnull, around)) / n
-    tiles = collect_items(tile_entries(cell_values(readings, extents), tiling), TILE)
+    tiles = collect_items(tile_entries(cell_values(readings, extents, zones), tiling, zones), TILE, dealt_by="zone")
     # With four neighbours or more, a hole lies inside the extent and next to the span of its tile's cells.
     span = F.sequence(F.array_min("items.slot") - 1, F.array_max("items.slot") + 1)
     return (

@@ -5,13 +5,19 @@ from pyspark.sql import functions as F
 
 from gridmetrics.functions.arrays import dense_array
 from gridmetrics.functions.coordinates import NEIGHBOR_STEPS
-from gridmetrics.operators.grid.keys import TILE
+from gridmetrics.functions.numbers import all_of
+from gridmetrics.operators.grid.keys import TILE, TILE_CORNER, ZONE_CORNER
 from gridmetrics.operators.grid.tiles import Tiling
 
 
-def tile_entries(cells: DataFrame, tiling: Tiling) -> DataFrame:
-    """Each of the unique ``cells`` as a ``(slot, v)`` struct ``item``, once for every tile that needs it."""
-    return tiling.spread(cells).select(*TILE, F.struct(tiling.slot().alias("slot"), "v").alias("item"))
+def tile_entries(cells: DataFrame, tiling: Tiling, zones: Tiling) -> DataFrame:
+    """Each cell of a ``zone`` as a ``(slot, v)`` struct ``item``, once for every tile of that zone that needs it.
+
+    The zones must consist of whole tiles, and their halo must cover that of the tiles.
+    """
+    offsets = (F.col(tile) - F.col(zone) for tile, zone in zip(TILE_CORNER, ZONE_CORNER))
+    needed = tiling.spread(cells).where(all_of(offset.between(0, zones.size - 1) for offset in offsets))
+    return needed.select("zone", *TILE, F.struct(tiling.slot().alias("slot"), "v").alias("item"))
 
 
 def lay_out(tiles: DataFrame, tiling: Tiling) -> DataFrame:

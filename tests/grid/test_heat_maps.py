@@ -5,10 +5,12 @@ import pytest
 from pyspark.errors import PySparkException
 
 from gridmetrics.operators.grid.extents import Extent
-from gridmetrics.operators.grid.heat_maps import KERNEL_TILE_SIZE, fill_gaps, hot_spots, smooth, tile_pyramid
+from gridmetrics.operators.grid.heat_maps import KERNEL_TILE_SIZE, ZONE_SIZE, fill_gaps, hot_spots, smooth, tile_pyramid
 from gridmetrics.operators.grid.tiles import Tiling
+from gridmetrics.session import session_settings
+from gridmetrics.sources.tables import CELL_READINGS, GRIDS
 from tests.support.brute_force import around, scatter, within
-from tests.support.frames import cells_frame, tuples
+from tests.support.frames import cells_frame, frame, tuples
 
 # Cells with many equal values around the corner where four tiles meet.
 SEAM = Tiling.around_origin(KERNEL_TILE_SIZE, halo=0).origin + KERNEL_TILE_SIZE
@@ -63,3 +65,24 @@ def test_holes_are_filled_wherever_their_four_neighbours_lie(spark):
     grids = cells_frame(spark, {name: dict(zip(cells, (1, 2, 3, 4))) for name, (_, cells) in halves.items()})
     filled = fill_gaps(grids, min_neighbors=4).where("filled")
     assert tuples(filled) == sorted((name, *hole, 2.5, True) for name, (hole, _) in halves.items())
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_holes_among_odd_readings_are_filled_across_the_seams_of_zones(spark, broadcast_limit):
+    first = Tiling.around_origin(ZONE_SIZE, halo=0).origin
+    near = [seam + step for seam in (first, first + ZONE_SIZE) for step in range(-6, 6)]
+    values = {(r, c): (r * c) % 5 - 2 for r, c in scatter(12, near, near, 0.65) | {(2**31 - 1, -(2**31))}}
+    extents = {"cut": (first + ZONE_SIZE, first + ZONE_SIZE - 1), "flat": (0, 9), "one side": None, "unlisted": None}
+    rows = [(name, *cell, value or None) for name in (*extents, None) for cell, value in values.items()]
+    readings = frame(spark, CELL_READINGS.schema, [*rows, *rows, ("cut", None, 1, 9), ("cut", 1, None, 9)])
+    grids = frame(spark, GRIDS.schema, [("cut", *extents["cut"]), ("flat", 0, 9), ("one side", 5), ("unused", 5, 5)])
+    expected = []
+    for name, extent in extents.items():
+        cells = {cell: 2 * values[cell] for cell in within(values, extent)}
+        expected += [(name, *cell, value, False) for cell, value in cells.items()]
+        for hole in set(product(near, repeat=2)) - set(cells):
+            if len(found := [cells[at] for at in around(hole) if at in cells]) >= 5:
+                expected.append((name, *hole, sum(found) / len(found), True))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        assert tuples(fill_gaps(readings, 5, grids)) == sorted(expected)
+        assert tuples(fill_gaps(readings.limit(0), 5, grids)) == []

@@ -88,6 +88,14 @@ def test_the_audit_shuffles_readings_once_and_by_grid(spark, awkward_dir, broadc
     assert "hashpartitioning(grid_id, pmod(" in plan
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_gap_filling_moves_finished_patches_once_and_no_single_cells(spark, awkward_dir, broadcast_limit):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        shuffles = shuffled_columns(heat_maps.gap_value_fill(spark, awkward_dir))
+    assert sum("values" in columns for columns in shuffles) == 1
+    assert not any(columns & {"item", "v", "buf"} for columns in shuffles)
+
+
 def test_filtering_parsed_lines_does_not_parse_them_again(spark, sample_dir):
     parsed = metrics.read_metrics(spark, sample_dir)
     assert explained(parsed.where("valid")).count("from_json") == explained(parsed).count("from_json")
